@@ -1,0 +1,103 @@
+"""Fitting, saving and applying classifiers of late-shipment risk."""
+
+import math
+from collections.abc import Callable
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockledger.errors import ModelMissingError, SingleClassError
+from dockledger.functions.measures import denoised
+from dockledger.operators.features import ROLLING_MEANS, latest_days
+from dockledger.operators.ordering import SlicedWindow
+from dockledger.sources import files
+
+MODEL_INPUTS = (*ROLLING_MEANS, "qty_ordered", "qty_delivered", "order_value")
+THRESHOLD = 0.5
+
+# Each pass of a fit launches a task per partition, so small inputs are kept in few partitions.
+_MIN_ROWS_PER_TASK = 50_000
+_SAVED_MARK = "_SUCCESS"
+
+
+def fit_logistic(train: DataFrame, c: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
+    """Minimise `c` times the summed log loss of ``label`` plus half the sum of squared weights.
+
+    MLlib averages the loss and by default penalises standardised weights. The settings here
+    restate that for a summed loss and for weights on the unscaled inputs.
+    """
+    return _fit(
+        train,
+        lambda rows: LogisticRegression(
+            regParam=1 / (c * rows), standardization=False, maxIter=max_iterations, tol=1e-10
+        ),
+    )
+
+
+def fit_boosted(train: DataFrame, trees: int = 15, depth: int = 4) -> PipelineModel:
+    """Fit gradient-boosted trees on the same inputs as `fit_logistic`."""
+    return _fit(train, lambda _: GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=1))
+
+
+def _fit(train: DataFrame, classifier_for: Callable[[int], Estimator]) -> PipelineModel:
+    rows, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not 0 < positives < rows:
+        raise SingleClassError(
+            "The late-shipment model needs both classes among its train labels, "
+            f"but {positives} of the {rows} train rows are labelled late."
+        )
+    assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
+    examples = train.select(*MODEL_INPUTS, "label").coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
+    return Pipeline(stages=[assembler, classifier_for(rows)]).fit(examples)
+
+
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model in place of the one at `path`. It has several parts, so a mark comes last."""
+    model.write().overwrite().save(path)
+    files.write_text(spark, files.child(path, _SAVED_MARK))
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, files.child(path, _SAVED_MARK))
+
+
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    if not is_saved(spark, path):
+        raise ModelMissingError(f"There is no complete model in {path}. Run train_late_model first.")
+    return PipelineModel.load(path)
+
+
+def logistic_weights(model: PipelineModel) -> dict[str, float]:
+    """The intercept, then what one unit of each input adds to the log odds of lateness."""
+    fitted = model.stages[-1]
+    inputs = zip(model.stages[0].getInputCols(), fitted.coefficients.toArray().tolist(), strict=True)
+    return {"intercept": fitted.intercept, **dict(inputs)}
+
+
+def with_prediction(scored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    return scored.withColumn("prediction", (F.col("probability") >= threshold).cast("int"))
+
+
+def score(model: PipelineModel, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Add the ``probability`` of lateness and a ``prediction`` of 1 from `threshold` upwards."""
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return with_prediction(model.transform(rows).select(*rows.columns, probability), threshold)
+
+
+def score_without_model(rows: DataFrame) -> DataFrame:
+    """Score rows by their recent lateness alone. A model has to beat this to be of use."""
+    return with_prediction(rows.withColumn("probability", denoised(1 - F.col("roll_on_time_7"))))
+
+
+def rank_by_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Score each supplier's latest day, and number the suppliers from the riskiest down."""
+    scored = score(model, latest_days(features))
+    window = SlicedWindow([], [-F.col("probability"), "supplier_id"])
+    return window.with_columns(
+        scored.select("supplier_id", "date", "probability", "prediction"),
+        risk_rank=window.row_number(),
+    )

@@ -1,0 +1,54 @@
+"""Starting a Spark session, and small helpers for running actions in it."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+DEFAULT_SETTINGS = {
+    # Hot join keys are split, and small lookups broadcast, from the sizes seen at run time.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression makes large plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session. Master, memory and partition counts come from spark-submit or `settings`."""
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("dockledger").config(map=chosen).getOrCreate()
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a Spark action per item at the same time, so small jobs fill the gaps of large ones."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached for the actions inside the block. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed values as a table. Unlike `createDataFrame`, this starts no Python workers."""
+    records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.sql("SELECT 1").select(F.inline(records.cast(f"array<struct<{schema}>>")))

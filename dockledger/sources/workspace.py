@@ -1,0 +1,52 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Mapping
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockledger.errors import DockledgerError
+from dockledger.session import map_concurrently
+from dockledger.sources.files import child
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may go without."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise DockledgerError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockledger-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder in the shared space, grouped by Spark application."""
+    application = spark.sparkContext.applicationId
+    return child(shared_folder(spark), f"dockledger-{application}", f"{purpose}-{uuid4().hex}")
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` with `rows`, and return the stored table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`store` several tables at the same time, each under its name in `folder`."""
+    spark = next(iter(tables.values())).sparkSession
+    stored = map_concurrently(spark, lambda name: store(tables[name], child(folder, name)), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared space, where they survive the loss of any executor.
+
+    Later steps read only the columns they need, and Spark plans their joins from the true size.
+    """
+    return store(rows, fresh_folder(rows.sparkSession, "scratch"))
