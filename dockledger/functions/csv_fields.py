@@ -9,15 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockledger.schemas import MONEY
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A-?[0-9]++"
-_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-
-def is_well_quoted(line: Column) -> Column:
-    """Whether each field is free of quotes or wholly wrapped in them with inner ones doubled."""
-    return ~line.contains('"') | line.rlike(_LINE)
+_DIGITS = r"\A-?[0-9]++"
+_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -33,33 +30,53 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def is_integer(field: Column) -> Column:
-    """Whether a field is an optional minus and digits, of any length."""
-    return field.rlike(rf"{_INTEGER}\z")
+def _is_number(field: Column, decimals: str = "[0-9]++") -> Column:
+    return field.rlike(rf"{_DIGITS}(?:\.{decimals})?\z")
 
 
-def is_number(field: Column) -> Column:
-    """Whether a field is an integer, optionally followed by a point and more digits."""
-    return field.rlike(rf"{_INTEGER}(?:\.[0-9]++)?\z")
+def _is_day(field: Column) -> Column:
+    return field.rlike(_DAY) & field.try_cast("date").isNotNull()
 
 
-def typed_value(field: Column, kind: T.DataType) -> Column:
-    """The value of a field; null if the field is empty or does not fit the type.
+def _whole_part(field: Column) -> Column:
+    return F.substring_index(field, ".", 1)
+
+
+def fits_type(field: Column, type_name: Column) -> Column:
+    """Whether a field is empty or spells a value of the named type. Any text is a string.
 
     Integers may end in ``.0``, which is how dataframe tools export an id column that has gaps.
     """
-    match kind:
-        case T.StringType():
-            return F.when(field != "", field)
-        case T.IntegerType() | T.LongType():
-            digits = F.substring_index(field, ".", 1)
-            return F.when(field.rlike(rf"{_INTEGER}(?:\.0)?\z"), digits.try_cast(kind))
-        case T.DecimalType():
-            pattern = rf"{_INTEGER}(?:\.[0-9]{{1,{kind.scale}}})?\z"
-            return F.when(field.rlike(pattern), field.try_cast(kind))
-        case T.DoubleType():
-            number = field.try_cast(kind)
-            return F.when(is_number(field) & (F.abs(number) < float("inf")), number)
-        case T.DateType():
-            return F.when(field.rlike(_DATE), field.try_cast(kind))
-    raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
+    whole, money = _whole_part(field), MONEY.simpleString()
+    checks = {
+        "bigint": _is_number(field, "0") & whole.try_cast("bigint").isNotNull(),
+        "int": _is_number(field, "0") & whole.try_cast("int").isNotNull(),
+        "date": _is_day(field),
+        money: _is_number(field, f"[0-9]{{1,{MONEY.scale}}}") & field.try_cast(money).isNotNull(),
+        "double": _is_number(field) & (F.abs(field.try_cast("double")) < float("inf")),
+    }
+    verdict = F.when(field == "", True)
+    for name, check in checks.items():
+        verdict = verdict.when(type_name == name, check)
+    return verdict.otherwise(True)
+
+
+def typed_value(field: Column, kind: T.DataType) -> Column:
+    """The value of a field that `fits_type`; null if the field is empty."""
+    text = F.when(field != "", field)
+    return (_whole_part(text) if isinstance(kind, T.IntegralType) else text).try_cast(kind.simpleString())
+
+
+def narrowest_kind(field: Column) -> Column:
+    """An aggregate: the first of empty, integer, float, date and text that fits all fields."""
+    empty, integer, decimal, day = 1, 2, 4, 8
+    kinds_fitted = F.bit_and(
+        F.when(field == "", empty | integer | decimal | day)
+        .when(field.rlike(rf"{_DIGITS}\z"), integer | decimal)
+        .when(_is_number(field), decimal)
+        .when(_is_day(field), day)
+        .otherwise(0)
+    )
+    names = {empty: "empty", integer: "integer", decimal: "float", day: "date"}
+    fitting = [F.when(kinds_fitted.bitwiseAND(kind) != 0, name) for kind, name in names.items()]
+    return F.coalesce(*fitting, F.lit("text"))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger.operators.contracts import order_totals, with_overrun
 from dockledger.operators.deliveries import late_days, merge_bursts
-from dockledger.operators.relational import union_all
-from dockledger.sources.stores import MergeTable, key_bucket
+from dockledger.sources.stores import MergeTable
 
 MIN_BURST_SHIPMENTS = 3
 
@@ -24,21 +23,17 @@ class ContractOverruns:
             contracts.sparkSession,
             folder,
             "contract_id bigint, committed_value decimal(18,2), actual_spend decimal(38,2), "
-            "overrun decimal(38,2), order_rows bigint, bucket int",
+            "overrun decimal(38,2), order_rows bigint",
             keys=["contract_id"],
-            partition="bucket",
         )
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
-        spend = (
-            order_totals(orders.where(F.col("contract_id").isNotNull()), "contract_id")
-            .withColumnRenamed("spend", "actual_spend")
-            .withColumn("bucket", key_bucket("contract_id"))
-        )
+        citing = orders.where(F.col("contract_id").isNotNull())
+        spend = order_totals(citing, "contract_id").withColumnRenamed("spend", "actual_spend")
         self._table.add_totals(load_id, spend, lambda sums: with_overrun(sums, self._contracts))
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("overrun").isNotNull()).drop("bucket")
+        return self._table.read().where(F.col("overrun").isNotNull())
 
 
 class LateBursts:
@@ -53,18 +48,15 @@ class LateBursts:
             suppliers.sparkSession,
             folder,
             "supplier_id bigint, first_date date, last_date date, late_shipments bigint, "
-            "worst_days_late bigint, bucket int",
+            "worst_days_late bigint",
             keys=["supplier_id"],
-            partition="bucket",
         )
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            bursts = merge_bursts(union_all([stored, load]))
-            return bursts.withColumn("bucket", key_bucket("supplier_id"))
+            return merge_bursts(stored.unionByName(load))
 
         self._table.merge(load_id, late_days(shipments, self._suppliers), combine)
 
     def read(self) -> DataFrame:
-        bursts = self._table.read().drop("bucket")
-        return bursts.where(F.col("late_shipments") >= MIN_BURST_SHIPMENTS)
+        return self._table.read().where(F.col("late_shipments") >= MIN_BURST_SHIPMENTS)

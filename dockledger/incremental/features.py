@@ -8,7 +8,7 @@ from dockledger.functions.months import month_label
 from dockledger.ml.late_model import score
 from dockledger.operators import features
 from dockledger.operators.features import DAILY_TOTALS, DAY_KEY, ROLLING_MEANS, ROLLING_ROWS
-from dockledger.sources.stores import MergeTable, key_bucket
+from dockledger.sources.stores import MergeTable
 
 _DAY_SCHEMA = (
     "date date, qty_ordered bigint, order_value decimal(38,2), qty_delivered bigint, "
@@ -53,16 +53,13 @@ class FeatureStore:
             folder,
             f"supplier_id bigint, {_DAY_SCHEMA}, on_time double, target_late int, "
             f"defect_rate double, fill_rate double, {_ROLLING_SCHEMA}, is_new boolean, "
-            "load_id string, year_month string",
+            "load_id string",
             keys=DAY_KEY,
-            partition="year_month",
         )
 
     def apply(self, load_id: str, events: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            return features.repaired_features(stored, load).withColumns(
-                {"load_id": F.lit(load_id), "year_month": month_label("date")}
-            )
+            return features.repaired_features(stored, load).withColumn("load_id", F.lit(load_id))
 
         totals = features.daily_totals(events, self._suppliers)
         self._table.merge(load_id, totals, combine, on=["supplier_id"])
@@ -90,16 +87,15 @@ class SupplierRisk:
             suppliers.sparkSession,
             folder,
             f"supplier_id bigint, date date, {_ROLLING_SCHEMA}, probability double, "
-            f"prediction int, recent_days array<struct<{_DAY_SCHEMA}>>, bucket int",
+            f"prediction int, recent_days array<struct<{_DAY_SCHEMA}>>",
             keys=["supplier_id"],
-            partition="bucket",
         )
 
     def apply(self, load_id: str, events: DataFrame) -> None:
         self._table.merge(load_id, features.daily_totals(events, self._suppliers), self._rescore)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("recent_days", "bucket")
+        return self._table.read().drop("recent_days")
 
     def _rescore(self, stored: DataFrame, load: DataFrame) -> DataFrame:
         days = features.add_daily_totals(stored.select("supplier_id", F.inline("recent_days")), load)
@@ -113,4 +109,4 @@ class SupplierRisk:
             )
             .select("*", F.inline(F.slice("recent_days", 1, 1)))
         )
-        return score(self._model, latest).withColumn("bucket", key_bucket("supplier_id"))
+        return score(self._model, latest)

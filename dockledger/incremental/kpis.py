@@ -42,7 +42,6 @@ class MonthlyLeakage:
             "year_month string, spend_in_contract decimal(38,2), "
             "spend_outside_contract decimal(38,2), total_spend decimal(38,2), leakage_rate double",
             keys=["year_month"],
-            partition="year_month",
         )
 
     def apply(self, load_id: str, orders: DataFrame) -> None:

@@ -24,10 +24,10 @@ def _with_month(rows: DataFrame, day: str) -> DataFrame:
     return rows.withColumn("year_month", month_label(day))
 
 
-def _in_months_near(rows: DataFrame, day: str, days: int = 0) -> Column:
-    """A partition filter for the months from each row's `day` to `days` later, or earlier."""
-    reached = F.explode_outer(F.sequence(day, F.date_add(day, days))).alias("reached")
-    months = _with_month(rows.select(day).distinct().select(reached), "reached")
+def _in_months_near(days: DataFrame, margin: int = 0) -> Column:
+    """A partition filter for the months within `margin` days of a one-column table of dates."""
+    near = F.explode_outer(F.sequence(F.date_sub("day", margin), F.date_add("day", margin)))
+    months = _with_month(days.toDF("day").distinct().select(near.alias("day")), "day")
     return in_partitions_of(months, "year_month")
 
 
@@ -75,7 +75,8 @@ class OrderIntake:
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
         # What an interrupted attempt wrote for this load is about to be replaced, so is not "seen".
-        seen = self._both().where(_in_months_near(orders, "order_date") & (F.col("load_id") != load_id))
+        earlier = self._both().where(F.col("load_id") != load_id)
+        seen = earlier.where(_in_months_near(orders.select("order_date")))
         offered = orders.select(*ORDERS.columns).distinct()
         fresh = _with_month(join_null_safe(offered, seen, ORDERS.columns, "left_anti"), "order_date")
         passes = F.col("reason").isNull()
@@ -116,18 +117,17 @@ class OrderDispatches:
 
     def apply(self, load_id: str, orders: DataFrame, shipments: DataFrame) -> None:
         shipped = shipments.select("order_id", "shipped_date").dropna()
-        self._shipping_days.append(load_id, _with_month(shipped.distinct(), "shipped_date"))
-
-        def changes(stored: DataFrame) -> DataFrame:
-            in_reach = stored.where(_in_months_near(shipped, "shipped_date", -DISPATCH_WINDOW_DAYS))
-            reopened = in_reach.join(shipped.select("order_id").distinct(), "order_id", "left_semi")
-            due = union_all(rows.select("order_id", "order_date") for rows in (reopened, orders))
-            days = self._shipping_days.read().where(
-                _in_months_near(due, "order_date", DISPATCH_WINDOW_DAYS)
-            )
-            return _with_month(first_dispatches(due, days), "order_date")
+        self._shipping_days.append(load_id, _with_month(shipped, "shipped_date"))
 
-        self._matches.upsert(load_id, changes)
+        dates = orders.select("order_date").union(shipped.select("shipped_date"))
+        in_reach = _in_months_near(dates, DISPATCH_WINDOW_DAYS)
+        reopened = self._matches.read(in_reach).join(
+            shipped.select("order_id").distinct(), "order_id", "left_semi"
+        )
+        known_matches = reopened.withColumnRenamed("first_shipped", "shipped_date")
+        days = union_all([self._shipping_days.read().where(in_reach), known_matches])
+        matches = first_dispatches(union_all([orders, reopened]), days)
+        self._matches.upsert(load_id, _with_month(matches, "order_date"))
 
     def read(self) -> DataFrame:
         return self._matches.read().drop("year_month")

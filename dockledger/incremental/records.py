@@ -1,43 +1,29 @@
 """Current and historical records: shipments, suppliers and stock positions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockledger.functions.months import month_label
 from dockledger.operators.fulfilment import latest_shipments
 from dockledger.operators.history import extend_versions
 from dockledger.operators.inventory import current_positions
 from dockledger.operators.relational import union_all
-from dockledger.sources.stores import MergeTable, key_bucket
+from dockledger.schemas import SHIPMENTS
+from dockledger.sources.stores import MergeTable
 
 
 class CurrentShipments:
-    """The latest report of every shipment. Loads may come in any order.
-
-    A shipment stays in the partition of the month in which it was first received, so a load
-    rewrites only the recent months that hold its shipments.
-    """
+    """The latest report of every shipment. Loads may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergeTable(
-            spark,
-            folder,
-            "shipment_id string, order_id bigint, supplier_id bigint, shipped_date date, "
-            "delivered_date date, qty_delivered bigint, defect_units bigint, "
-            "loaded_at timestamp_ntz, first_month string",
-            keys=["shipment_id"],
-            partition="first_month",
-        )
+        self._table = MergeTable(spark, folder, SHIPMENTS.loaded_schema.toDDL(), SHIPMENTS.key)
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            first_month = F.coalesce(F.max("first_month"), month_label(F.min("loaded_at")))
-            return latest_shipments(union_all([stored, load]), first_month=first_month)
+            return latest_shipments(stored.unionByName(load))
 
         self._table.merge(load_id, shipments, combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("first_month")
+        return self._table.read()
 
 
 class SupplierHistory:
@@ -49,19 +35,15 @@ class SupplierHistory:
             folder,
             "supplier_id bigint, version_no int, supplier_name string, country string, "
             "lead_time_days int, quality_score double, valid_from timestamp_ntz, "
-            "valid_to timestamp_ntz, is_current boolean, bucket int",
-            keys=["supplier_id"],
-            partition="bucket",
+            "valid_to timestamp_ntz, is_current boolean",
+            keys=["supplier_id", "version_no"],
         )
 
     def apply(self, load_id: str, suppliers: DataFrame) -> None:
-        def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            return extend_versions(stored, load).withColumn("bucket", key_bucket("supplier_id"))
-
-        self._table.merge(load_id, suppliers, combine)
+        self._table.merge(load_id, suppliers, extend_versions, on=["supplier_id"])
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
 
 class InventoryPositions:
@@ -72,17 +54,15 @@ class InventoryPositions:
             spark,
             folder,
             "sku string, date date, on_hand bigint, backorder bigint, out_of_stock boolean, "
-            "loaded_at timestamp_ntz, bucket int",
+            "loaded_at timestamp_ntz",
             keys=["sku"],
-            partition="bucket",
         )
 
     def apply(self, load_id: str, inventory: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            positions = current_positions(union_all([stored, load]))
-            return positions.withColumn("bucket", key_bucket("sku"))
+            return current_positions(union_all([stored, load]))
 
         self._table.merge(load_id, inventory, combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("loaded_at", "bucket")
+        return self._table.read().drop("loaded_at")

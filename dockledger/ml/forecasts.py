@@ -1,9 +1,8 @@
-"""Monthly forecasts per supplier: ordered units from a straight line, rates from a seasonal model."""
+"""Monthly forecasts per supplier: units from a straight line, rates from a seasonal model."""
 
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
 from statistics import NormalDist
 
 import numpy as np
@@ -14,26 +13,19 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.measures import clip, ratio
 from dockledger.functions.months import month_from_number, month_label, month_number
+from dockledger.ml import seasonal
 from dockledger.operators.dashboard import monthly_rates
 from dockledger.operators.relational import union_all
 from dockledger.sources.workspace import materialize
 
 # The task code travels with the job, so executors need only NumPy, pandas and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(seasonal)
 
 HORIZON_MONTHS = 3
 MIN_DEMAND_HISTORY_MONTHS = 6
 BAND_COVERAGE = 0.8
 
-_MONTHS_BETWEEN_TREND_CHANGES = 4
-_YEARLY_HARMONICS = (1, 2)
-# Prior variances of the model's terms, as multiples of the noise variance.
-_LEVEL_VARIANCE = 1e3
-_TREND_VARIANCES = (1e-4, 1e-2, 1.0)
-_SEASON_VARIANCES = (1e-2, 1.0, 100.0)
-# A short series is taken to be as noisy as this until it shows otherwise.
-_ASSUMED_NOISE = 0.1
-
 
 def demand_forecast(orders: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Extend each supplier's least-squares line through its monthly ordered units.
@@ -89,24 +81,25 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Forecast each of the `rate_series` for the months that follow the latest one of any.
 
-    A rate is a ``trend``, which may change slope every few months, plus a yearly ``seasonal`` wave
-    plus noise, in the manner of Taylor and Letham, "Forecasting at Scale" (2018). The band from
+    One supplier's history is too noisy to show the seasons that all of them share. So the mean of
+    all suppliers is forecast once, and each supplier's distance from it on its own. The band from
     ``lower`` to ``upper`` is meant to hold the share `coverage` of the actual rates.
     """
-    points = F.sort_array(F.collect_list(F.struct(month_number("month").alias("month"), "rate")))
-    histories = materialize(
-        series.groupBy("supplier_id", "kpi")
-        .agg(points.alias("points"))
-        .select("supplier_id", "kpi", F.col("points.month").alias("months"), F.col("points.rate").alias("rates"))
-    )
-    last_month = histories.agg(F.max(F.array_max("months"))).first()[0] or 0
-    predictions = histories.mapInPandas(
-        partial(_forecast_batches, future=last_month + np.arange(1, horizon + 1)),
-        "supplier_id bigint, kpi string, history_months int, month int, "
-        "trend double, seasonal double, deviation double",
+    points = materialize(series.withColumn("month", month_number("month")))
+    means = sorted(points.groupBy("kpi", "month").avg("rate").collect())
+    overall = pd.DataFrame(means, columns=["kpi", "month", "rate"])
+    predictions = (
+        points.groupBy("supplier_id", "kpi")
+        .agg(F.sort_array(F.collect_list(F.struct("month", "rate"))).alias("history"))
+        .select("supplier_id", "kpi", "history.month", "history.rate")
+        .mapInPandas(
+            partial(_forecast_batches, overall=overall, horizon=horizon),
+            "supplier_id bigint, kpi string, history_months int, month int, "
+            "trend double, seasonal double, variance double",
+        )
     )
     expected = F.col("trend") + F.col("seasonal")
-    margin = F.col("deviation") * NormalDist().inv_cdf((1 + coverage) / 2)
+    margin = F.sqrt("variance") * NormalDist().inv_cdf((1 + coverage) / 2)
     return predictions.select(
         "supplier_id",
         "kpi",
@@ -120,44 +113,17 @@ def seasonal_forecast(
     )
 
 
-def _forecast_batches(batches: Iterator[pd.DataFrame], future: np.ndarray) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame(
-            (supplier_id, kpi, len(months), *prediction)
-            for supplier_id, kpi, months, rates in batch.itertuples(index=False)
-            for prediction in zip(future, *_predict(months, rates, future), strict=True)
-        )
-
+def _forecast_batches(
+    batches: Iterator[pd.DataFrame], overall: pd.DataFrame, horizon: int
+) -> Iterator[pd.DataFrame]:
+    future = overall["month"].max() + np.arange(1, horizon + 1)
+    shared = {kpi: (of["month"].values, of["rate"].values) for kpi, of in overall.groupby("kpi")}
+    shared_outlook = {kpi: seasonal.predict(*history, future) for kpi, history in shared.items()}
 
-def _predict(months: np.ndarray, rates: np.ndarray, future: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The trend, seasonal part and standard deviation of one series in the `future` months.
+    def forecasts(batch: pd.DataFrame) -> Iterator[tuple]:
+        for supplier_id, kpi, months, rates in batch.itertuples(index=False):
+            own_outlook = seasonal.predict(months, rates - np.interp(months, *shared[kpi]), future)
+            for month, parts in zip(future, shared_outlook[kpi] + own_outlook, strict=True):
+                yield supplier_id, kpi, len(months), month, *parts
 
-    This is Bayesian linear regression. It is solved for several degrees of freedom to bend and to
-    swing, and the answers are averaged by how well each explains the series.
-    """
-    seen = len(months)
-    times = np.concatenate([months, future])
-    bends = np.arange(months[0], future[-1], _MONTHS_BETWEEN_TREND_CHANGES)
-    ramps = np.maximum(times[:, None] - bends, 0.0)
-    angles = 2 * np.pi / 12 * np.outer(times, _YEARLY_HARMONICS)
-    waves = np.hstack([np.sin(angles), np.cos(angles)])
-
-    variances = np.array(list(product(_TREND_VARIANCES, _SEASON_VARIANCES)))[:, :, None, None]
-    trend = _LEVEL_VARIANCE + variances[:, 0] * (ramps @ ramps.T)
-    season = variances[:, 1] * (waves @ waves.T)
-    covariance = trend + season + np.eye(len(times))
-    past, ahead = covariance[:, :seen, :seen], covariance[:, seen:, :seen]
-
-    level = rates.mean()
-    precision = np.linalg.inv(past)
-    loadings = precision @ (rates - level)
-    noise = (loadings @ (rates - level) + _ASSUMED_NOISE**2) / seen
-    log_evidence = -(np.linalg.slogdet(past)[1] + seen * np.log(noise)) / 2
-    belief = np.exp(log_evidence - log_evidence.max())
-    belief /= belief.sum()
-
-    trends, seasons = (np.einsum("vfs,vs->vf", part[:, seen:, :seen], loadings) for part in (trend, season))
-    unexplained = covariance.diagonal(axis1=1, axis2=2)[:, seen:] - (ahead @ precision * ahead).sum(2)
-    means = trends + seasons
-    variance = belief @ (noise[:, None] * unexplained + (means - belief @ means) ** 2)
-    return level + belief @ trends, belief @ seasons, np.sqrt(variance)
+    return (pd.DataFrame(forecasts(batch)) for batch in batches)

@@ -1,13 +1,12 @@
 """Fitting, saving and applying classifiers of late-shipment risk."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.errors import ModelMissingError, SingleClassError
@@ -30,29 +29,54 @@ def fit_logistic(train: DataFrame, c: float = 1.0, max_iterations: int = 1000) -
     MLlib averages the loss and by default penalises standardised weights. The settings here
     restate that for a summed loss and for weights on the unscaled inputs.
     """
-    return _fit(
-        train,
-        lambda rows: LogisticRegression(
-            regParam=1 / (c * rows), standardization=False, maxIter=max_iterations, tol=1e-10
-        ),
+    rows, scales = _inspect(train)
+    penalty = 1 / (c * rows)
+    classifier = LogisticRegression(
+        regParam=penalty,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=_tolerance(scales, penalty),
     )
+    return _fit(classifier, train, rows)
 
 
 def fit_boosted(train: DataFrame, trees: int = 15, depth: int = 4) -> PipelineModel:
     """Fit gradient-boosted trees on the same inputs as `fit_logistic`."""
-    return _fit(train, lambda _: GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=1))
+    rows, _ = _inspect(train)
+    return _fit(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, seed=1), train, rows)
 
 
-def _fit(train: DataFrame, classifier_for: Callable[[int], Estimator]) -> PipelineModel:
-    rows, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def _inspect(train: DataFrame) -> tuple[int, list[Row]]:
+    """The row count, and each input's deviation and typical size. Both classes must occur."""
+    rows, positives, *scales = train.selectExpr(
+        "count(*)",
+        "count_if(label = 1)",
+        *[f"(stddev({name}), exp(avg(ln(abs({name})))))" for name in MODEL_INPUTS],
+    ).first()
     if not 0 < positives < rows:
         raise SingleClassError(
             "The late-shipment model needs both classes among its train labels, "
             f"but {positives} of the {rows} train rows are labelled late."
         )
+    return rows, scales
+
+
+def _tolerance(scales: list[Row], penalty: float) -> float:
+    """MLlib's usual tolerance, tightened by as much as standardising distorts any input.
+
+    The solver judges progress in units of standard deviations. A few huge orders inflate those and
+    an almost constant input shrinks them; either way it would stop far short of the minimum.
+    """
+    distortions = [
+        max(deviation / typical, penalty / deviation**2) for deviation, typical in scales if deviation
+    ]
+    return 1e-6 / max([1, *distortions])
+
+
+def _fit(classifier: Estimator, train: DataFrame, rows: int) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features")
     examples = train.select(*MODEL_INPUTS, "label").coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK))
-    return Pipeline(stages=[assembler, classifier_for(rows)]).fit(examples)
+    return Pipeline(stages=[assembler, classifier]).fit(examples)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:

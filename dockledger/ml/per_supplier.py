@@ -75,35 +75,32 @@ def _fit_supplier(history: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([result], _RESULT)
 
 
-def _sigmoid(log_odds):
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _newton(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, float]:
-    """The intercept, weights and objective of the penalised logistic fit.
-
-    Inputs range from fractions to millions. They are centred and scaled to keep the steps well
-    conditioned, and the penalty is scaled back so that the minimum stays the same.
-    """
-    centre, spread = inputs.mean(axis=0), np.maximum(inputs.std(axis=0), 1.0)
-    design = np.column_stack([np.ones(len(inputs)), (inputs - centre) / spread])
-    penalty = np.concatenate([[0.0], spread**-2])
+    """The intercept, weights and objective of the penalised logistic fit."""
+    centre = np.median(inputs, axis=0)
+    design = np.column_stack([np.ones(len(inputs)), inputs - centre])
+    # With punctual rows mirrored, ``signed @ point`` is the log odds of each row's own label.
+    signed = design * (2 * labels - 1)[:, None]
+    penalty = np.r_[0.0, np.ones(len(centre))]
 
     def objective_at(point: np.ndarray) -> float:
-        log_odds = design @ point
-        return np.logaddexp(0, log_odds * (1 - 2 * labels)).sum() + penalty @ point**2 / 2
+        return np.logaddexp(0, -signed @ point).sum() + penalty @ point**2 / 2
 
-    point = np.zeros(design.shape[1])
+    point = np.zeros(len(penalty))
     objective = objective_at(point)
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = _sigmoid(design @ point)
-        gradient = design.T @ (chance - labels) + penalty * point
-        curvature = (design.T * (chance * (1 - chance))) @ design + np.diag(penalty + 1e-12)
-        step = np.linalg.solve(curvature, gradient)
-        if gradient @ step < 1e-11 * objective:
-            break
+        miss = _sigmoid(-signed @ point)
+        gradient = penalty * point - miss @ signed
+        curvature = (signed.T * (miss * (1 - miss))) @ signed + np.diag(penalty)
+        # The slight damping keeps the system solvable when huge inputs are multiples of each other.
+        step = np.linalg.solve(curvature + np.diag(curvature.diagonal() * 1e-13), gradient)
         while (trial := objective_at(point - step)) > objective:
             step /= 2
-        point, objective = point - step, trial
-    weights = point[1:] / spread
-    return point[0] - centre @ weights, weights, objective
+        gain, point, objective = objective - trial, point - step, trial
+        if gain <= 1e-14 * objective:
+            break
+    return point[0] - centre @ point[1:], point[1:], objective

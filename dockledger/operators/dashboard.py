@@ -5,8 +5,6 @@ out once and then joined to the filters that picked it.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,15 +127,10 @@ def _with_recent_rates(series: DataFrame, by: Sequence[str], order: Sequence[str
 
 def _line_columns(width: Column, clipped: Column) -> list[Column]:
     """The plotted ``rate`` and its mean over the last `width` rows. Clipping comes first."""
-
-    def shown(back: int) -> Column:
-        rate = F.col("recent")[back]
-        return F.when(clipped, clip(rate)).otherwise(rate)
-
-    frame = [F.when(width > back, shown(back)) for back in range(_MAX_SMOOTHING)]
-    summed = reduce(add, [F.coalesce(rate, F.lit(0.0)) for rate in frame])
-    counted = reduce(add, [rate.isNotNull().cast("int") for rate in frame])
-    return [shown(0).alias("rate"), ratio(summed, counted).alias("smooth")]
+    shown = F.when(clipped, F.transform("recent", lambda rate: clip(rate))).otherwise(F.col("recent"))
+    frame = F.array_compact(F.slice(shown, 1, width))
+    summed = F.aggregate(frame, F.lit(0.0), lambda so_far, rate: so_far + rate)
+    return [shown[0].alias("rate"), ratio(summed, F.size(frame)).alias("smooth")]
 
 
 def filter_trends(kpi: DataFrame, rate: str, selections: DataFrame, target_pct: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Matching shipments to their own orders: what was received, what is owed, and what left when."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.measures import total
@@ -22,11 +22,11 @@ SHIPMENT_PRECEDENCE = (
 )
 
 
-def latest_shipments(shipments: DataFrame, **aggregates: Column) -> DataFrame:
+def latest_shipments(shipments: DataFrame) -> DataFrame:
     """The last report of each shipment, so deliveries and corrections replace dispatch notices."""
     identified = shipments.where(F.col("shipment_id").isNotNull())
-    latest = greatest_per_key(identified, ["shipment_id"], SHIPMENT_PRECEDENCE, **aggregates)
-    return latest.select(*SHIPMENTS.loaded_schema.fieldNames(), *aggregates)
+    latest = greatest_per_key(identified, ["shipment_id"], SHIPMENT_PRECEDENCE)
+    return latest.select(*SHIPMENTS.loaded_schema.fieldNames())
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ class SlicedWindow:
         in_ranges = rows.repartitionByRange(*self._by, *self._order)
         return materialize(in_ranges.withColumn(SLICE, F.spark_partition_id()))
 
-    def evaluate(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
+    def evaluate(self, sliced: DataFrame, /, **functions: SlicedFunction) -> DataFrame:
         """Add a column per function to rows from `slice`, which may have been filtered since."""
         keys = [SLICE, *self._by]
         carried = (
@@ -54,7 +54,7 @@ class SlicedWindow:
             {name: function.finish(F.col(name)) for name, function in functions.items()}
         )
 
-    def with_columns(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
+    def with_columns(self, rows: DataFrame, /, **functions: SlicedFunction) -> DataFrame:
         """Slice `rows` and add a column per function."""
         return self.evaluate(self.slice(rows), **functions).drop(SLICE)
 

@@ -6,7 +6,6 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockledger.functions.measures import ratio, total_if
 from dockledger.operators.relational import join_lookup, union_all
@@ -138,19 +137,16 @@ def with_quarantine_reason(
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values each of `columns` lacks. NaN is missing; empty text is not."""
-
-    def outcome(name: str) -> Column:
-        missing = F.col(name).isNull()
-        if isinstance(rows.schema[name].dataType, T.DoubleType | T.FloatType):
-            missing |= F.isnan(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(missing).alias("null_count"),
-        )
-
-    counts = _report(rows, (), [outcome(name) for name in columns])
-    return counts.withColumn("null_share", ratio("null_count", "row_count"))
+    floats = {name for name, kind in rows.dtypes if kind in ("float", "double")}
+    present = [F.count(F.nanvl(name, F.lit(None)) if name in floats else name) for name in columns]
+    return (
+        rows.agg(F.count("*"), *present)
+        .toDF("row_count", *columns)
+        .unpivot("row_count", None, "column_name", "present")
+        .withColumn("null_count", F.col("row_count") - F.col("present"))
+        .select("column_name", "row_count", "null_count")
+        .withColumn("null_share", ratio("null_count", "row_count"))
+    )
 
 
 def negative_samples(rows: DataFrame, column: str, key: str, size: int = 5) -> DataFrame:

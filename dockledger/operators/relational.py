@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -35,13 +36,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def greatest_per_key(
-    rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Per key, the `ranking` columns of the row that is greatest by them in turn, null lowest.
 
     This is an aggregate, not a window: each task sends one candidate per key into the shuffle.
     """
-    others = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("winner"), *others)
-    return winners.select(*keys, "winner.*", *aggregates)
+    # Spark sorts for this aggregate, and text keys often start alike, so a hash is sorted first.
+    is_text = isinstance(rows.schema[keys[0]].dataType, T.StringType)
+    grouping = [F.xxhash64(*keys), *keys] if is_text else keys
+    winners = rows.groupBy(*grouping).agg(F.max(F.struct(*ranking)).alias("winner"))
+    return winners.select(*keys, "winner.*")

@@ -6,10 +6,9 @@ The raw folder holds either ``<drop id>/*.csv`` files or their lines as ``csv_li
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.operators.relational import union_all
 from dockledger.plans.common import as_report, output_folder
-from dockledger.schemas import ENTITIES, ORDERS, SUPPLIERS
-from dockledger.sources.csv_drops import CsvDrops
+from dockledger.schemas import ENTITIES, ORDERS, SUPPLIERS, Entity
+from dockledger.sources.csv_drops import CsvDrops, typed_rows
 from dockledger.sources.curation import DropGate, curate_rows
 from dockledger.sources.files import child
 from dockledger.sources.raw_files import read_raw_lines
@@ -21,22 +20,24 @@ QUARANTINE = "quarantine"
 DROP_FINDINGS = "drop_findings"
 
 
+def _read_files(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return typed_rows(CsvDrops(read_raw_lines(spark, data_dir), [entity]).checked_lines(), entity)
+
+
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows from every readable line of the raw order files."""
-    return as_report(CsvDrops(read_raw_lines(spark, data_dir)).read(ORDERS))
+    return as_report(_read_files(spark, data_dir, ORDERS))
 
 
 def read_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows from every readable line of the raw supplier files."""
-    return CsvDrops(read_raw_lines(spark, data_dir)).read(SUPPLIERS)
+    return _read_files(spark, data_dir, SUPPLIERS)
 
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line that cannot be read and why, so that its sender can repair it."""
-    drops = CsvDrops(read_raw_lines(spark, data_dir))
-    shown = ["drop_id", "file_name", "line_no", "line_text", "reason", "column_name"]
-    lines = union_all(drops.parse(entity).select(*shown) for entity in ENTITIES)
-    return lines.where(F.col("reason").isNotNull())
+    lines = CsvDrops(read_raw_lines(spark, data_dir)).checked_lines()
+    return lines.where(F.col("reason").isNotNull()).drop("values")
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

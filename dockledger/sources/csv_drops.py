@@ -4,11 +4,13 @@ Line 1 of a file is its header, and columns are found by exact name in any order
 non-empty line is one record, so lines are parsed independently wherever they happen to lie.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dockledger.functions.csv_fields import is_integer, is_number, split_fields, typed_value
+from dockledger.functions.csv_fields import fits_type, narrowest_kind, split_fields, typed_value
 from dockledger.schemas import ENTITIES, Entity
 from dockledger.sources.workspace import materialize
 
@@ -17,147 +19,114 @@ HEADER_LINE_NO = 1
 
 
 class CsvDrops:
-    """The files behind a table of ``drop_id, file_name, line_no, line_text``."""
+    """The files of `entities` behind a table of ``drop_id, file_name, line_no, line_text``."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
         self._all_lines = lines
-        known = lines.where(F.col("file_name").isin([entity.file_name for entity in ENTITIES]))
-        filled = known.where(F.col("line_text") != "")
-        split = filled.withColumn("fields", split_fields(F.col("line_text")))
-        self._data_lines = split.where(F.col("line_no") != HEADER_LINE_NO)
+        self._entities = entities
+        is_wanted = F.col("file_name").isin([entity.file_name for entity in entities])
+        split = lines.where(is_wanted & (F.col("line_text") != "")).withColumn(
+            "fields", split_fields(F.col("line_text"))
+        )
+        is_header = F.col("line_no") == HEADER_LINE_NO
+        self._data_lines = split.where(~is_header)
         # Once stored, the headers have a known size, so Spark can broadcast them when they are few
         # and split the large files in a shuffle when they are not.
-        self._headers = materialize(
-            split.where(F.col("line_no") == HEADER_LINE_NO).select(
-                *FILE_KEY, F.col("fields").alias("header")
-            )
-        ).where(F.col("header").isNotNull())
+        headers = split.where(is_header).select(*FILE_KEY, F.col("fields").alias("header"))
+        self._headers = materialize(headers).dropna()
 
     def drop_ids(self) -> DataFrame:
         return self._all_lines.select("drop_id").distinct()
 
     def missing_parts(self) -> DataFrame:
         """What each drop lacks: a ``column_name``, or, where that is null, a file or its header."""
-        needs = [
-            F.struct(F.lit(entity.file_name).alias("file_name"), F.lit(entity.columns).alias("needed"))
-            for entity in ENTITIES
-        ]
-        lacking = F.array_except("needed", "header")
+        lacking = F.array_except(F.map_keys("declared"), "header")
         return (
             self.drop_ids()
-            .select("drop_id", F.inline(F.array(*needs)))
+            .select("drop_id", F.explode(self._declared_types()).alias("file_name", "declared"))
             .join(self._headers, FILE_KEY, "left")
             .where(F.col("header").isNull() | (F.size(lacking) > 0))
             .select(*FILE_KEY, F.explode_outer(lacking).alias("column_name"))
         )
 
-    def parse(self, entity: Entity) -> DataFrame:
-        """Every data line of the entity's files, with its values typed by the declared schema.
+    def checked_lines(self) -> DataFrame:
+        """Every data line, checked against the declared schema of its file in a single pass.
 
         ``reason`` is null for a sound line, else ``quoting``, ``field_count`` or ``value``. For
-        the last, ``column_name`` is the leftmost column whose value does not fit its type.
+        the last, ``column_name`` is the leftmost column whose value does not fit its type. A sound
+        line of a file with all its columns has their ``values``, in the declared order.
         """
-        layouts = self._headers.where(F.col("file_name") == entity.file_name).select(
-            "drop_id",
-            F.size("header").alias("field_count"),
-            *[_position_in_header(name).alias(f"{name}_position") for name in entity.columns],
-        )
-        lines = (
-            self._data_lines.where(F.col("file_name") == entity.file_name)
-            .join(layouts, "drop_id")
-            .withColumns(
-                {
-                    f"{name}_text": F.try_element_at("fields", f"{name}_position")
-                    for name in entity.columns
-                }
-            )
-            .withColumns(
-                {
-                    column.name: typed_value(F.col(f"{column.name}_text"), column.dataType)
-                    for column in entity.schema
-                }
-            )
-            .withColumn("unfit", F.least(*[_if_unfit(name) for name in entity.columns])["name"])
+        declared = self._declared_types()[F.col("file_name")]
+
+        def position(name: Column) -> Column:
+            return F.array_position("header", name).cast("int")
+
+        layouts = self._headers.withColumns(
+            {
+                "types": F.transform(
+                    "header", lambda name, index: F.when(position(name) > index, declared[name])
+                ),
+                "positions": F.transform(F.map_keys(declared), position),
+            }
         )
         broken_shape = F.when(F.col("fields").isNull(), "quoting").when(
-            F.size("fields") != F.col("field_count"), "field_count"
-        )
-        return lines.select(
-            *FILE_KEY,
-            "line_no",
-            "line_text",
-            broken_shape.when(F.col("unfit").isNotNull(), "value").alias("reason"),
-            F.when(broken_shape.isNull(), F.col("unfit")).alias("column_name"),
-            *entity.columns,
+            F.size("fields") != F.size("header"), "field_count"
         )
-
-    def read(self, entity: Entity) -> DataFrame:
-        """The sound lines of those of the entity's files that have all of its columns."""
-        is_complete = F.size(F.array_except(F.lit(entity.columns), "header")) == 0
-        complete = self._headers.where((F.col("file_name") == entity.file_name) & is_complete)
+        first_unfit = F.array_position(F.zip_with("fields", "types", fits_type), False)
+        unfit_column = F.when(broken_shape.isNull(), F.get("header", first_unfit.cast("int") - 1))
+        is_readable = F.col("reason").isNull() & (F.array_min("positions") > 0)
+        values = F.transform("positions", lambda place: F.element_at("fields", place))
         return (
-            self.parse(entity)
-            .where(F.col("reason").isNull())
-            .join(complete, "drop_id", "left_semi")
-            .select("drop_id", "line_no", *entity.columns)
+            self._data_lines.join(layouts, FILE_KEY)
+            # As a generator, the costly check is not copied into every filter that uses its result.
+            .withColumn("column_name", F.explode(F.array(unfit_column)))
+            .withColumn("reason", broken_shape.when(F.col("column_name").isNotNull(), "value"))
+            .select(
+                *FILE_KEY,
+                "line_no",
+                "line_text",
+                "reason",
+                "column_name",
+                F.when(is_readable, values).alias("values"),
+            )
         )
 
     def infer_schemas(self) -> DataFrame:
         """The narrowest type that fits all values of each header field, extra columns included."""
-        field_counts = self._headers.select(*FILE_KEY, F.size("header").alias("field_count"))
-        field = F.col("field")
-        kind = (
-            F.when(field == "", "empty")
-            .when(is_integer(field), "integer")
-            .when(is_number(field), "float")
-            .when(typed_value(field, T.DateType()).isNotNull(), "date")
-            .otherwise("text")
-        )
-        kinds = ("empty", "integer", "float", "date", "text")
+        fields = F.when(F.size("fields") == F.size("header"), F.col("fields"))
         tallies = (
-            self._data_lines.join(field_counts, FILE_KEY)
-            .select(
-                *FILE_KEY,
-                F.posexplode(
-                    F.when(F.size("fields") == F.col("field_count"), F.col("fields"))
-                ).alias("index", "field"),
-            )
-            .groupBy(*FILE_KEY, "index", kind.alias("kind"))
-            .count()
+            self._data_lines.join(self._headers, FILE_KEY)
+            .select(*FILE_KEY, F.posexplode(fields).alias("index", "field"))
             .groupBy(*FILE_KEY, "index")
-            .agg(*[F.sum(F.when(F.col("kind") == k, F.col("count"))).alias(k) for k in kinds])
-        )
-        filled = F.col("integer") + F.col("float") + F.col("date") + F.col("text")
-        inferred_type = (
-            F.when(filled == 0, "empty")
-            .when(filled == F.col("integer"), "integer")
-            .when(filled == F.col("integer") + F.col("float"), "float")
-            .when(filled == F.col("date"), "date")
-            .otherwise("text")
+            .agg(
+                F.count_if(F.col("field") != "").alias("filled_values"),
+                F.count_if(F.col("field") == "").alias("empty_values"),
+                narrowest_kind(F.col("field")).alias("inferred_type"),
+            )
         )
         return (
             self._headers.select(*FILE_KEY, F.posexplode("header").alias("index", "column_name"))
             .join(tallies, [*FILE_KEY, "index"], "left")
-            .fillna(0, list(kinds))
-            .select(
-                *FILE_KEY,
-                (F.col("index") + 1).alias("column_no"),
-                "column_name",
-                filled.alias("filled_values"),
-                F.col("empty").alias("empty_values"),
-                inferred_type.alias("inferred_type"),
-            )
+            .fillna({"filled_values": 0, "empty_values": 0, "inferred_type": "empty"})
+            .withColumn("index", F.col("index") + 1)
+            .withColumnRenamed("index", "column_no")
         )
 
-
-def _position_in_header(name: str) -> Column:
-    """Where a name first stands in the header, from 1; null if it is absent."""
-    position = F.array_position("header", name).cast("int")
-    return F.when(position > 0, position)
-
-
-def _if_unfit(name: str) -> Column:
-    """The column's position and name if its text is not empty and yet gave no value."""
-    is_unfit = (F.col(f"{name}_text") != "") & F.col(name).isNull()
-    where = F.struct(F.col(f"{name}_position").alias("position"), F.lit(name).alias("name"))
-    return F.when(is_unfit, where)
+    def _declared_types(self) -> Column:
+        """A map from file name to a map from column name to type name."""
+        declared = {
+            entity.file_name: {column.name: column.dataType.simpleString() for column in entity.schema}
+            for entity in self._entities
+        }
+        return F.from_json(F.lit(json.dumps(declared)), "map<string, map<string, string>>")
+
+
+def typed_rows(checked_lines: DataFrame, entity: Entity) -> DataFrame:
+    """The readable lines of an entity's files as rows of its declared schema."""
+    values = F.col("values")
+    columns = [
+        typed_value(values[index], column.dataType).alias(column.name)
+        for index, column in enumerate(entity.schema)
+    ]
+    readable = checked_lines.where((F.col("file_name") == entity.file_name) & values.isNotNull())
+    return readable.select("drop_id", "line_no", *columns)

@@ -1,7 +1,7 @@
 """The two ways from raw input to curated tables: refuse whole drops, or quarantine single rows."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +13,9 @@ from dockledger.operators.quality import DEFAULT_RULES, Rule, Tables
 from dockledger.operators.relational import union_all
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
 from dockledger.session import map_concurrently
-from dockledger.sources.csv_drops import CsvDrops
+from dockledger.sources.csv_drops import CsvDrops, typed_rows
 from dockledger.sources.files import child
-from dockledger.sources.workspace import materialize, store
+from dockledger.sources.workspace import materialize, store, store_all
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +45,9 @@ class DropGate:
     """
 
     def __init__(self, lines: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES):
-        self._spark = lines.sparkSession
         self._drops = CsvDrops(lines)
-        self._parsed = self._per_entity(
-            lambda entity: materialize(self._drops.parse(entity).drop("line_text"))
-        )
+        self._lines = materialize(self._drops.checked_lines().drop("line_text"), "file_name")
+        self._rows = {entity: typed_rows(self._lines, entity) for entity in ENTITIES}
         self.findings = materialize(
             union_all([self._missing_parts(), self._malformed_lines(), self._broken_rules(rules)])
         )
@@ -72,13 +70,13 @@ class DropGate:
 
     def publish(self, curated_dir: str) -> dict[Entity, DataFrame]:
         """Replace the five curated tables with the admitted rows, and return the stored tables."""
-        paths = curated_paths(curated_dir)
-
-        def write(entity: Entity) -> DataFrame:
-            admitted = self._parsed[entity].join(self.findings, "drop_id", "left_anti")
-            return store(admitted.select(*entity.columns, "drop_id", "line_no"), paths[entity])
-
-        return self._per_entity(write)
+        refused = self.findings.select("drop_id")
+        admitted = {
+            entity.curated_name: rows.join(refused, "drop_id", "left_anti")
+            for entity, rows in self._rows.items()
+        }
+        stored = store_all(admitted, curated_dir)
+        return {entity: stored[entity.curated_name] for entity in ENTITIES}
 
     def summary(self, curated: Tables) -> DataFrame:
         """Each drop's status and how many of its rows the `curated` tables hold."""
@@ -96,24 +94,19 @@ class DropGate:
             )
         )
 
-    def _per_entity(self, action: Callable[[Entity], DataFrame]) -> dict[Entity, DataFrame]:
-        return dict(zip(ENTITIES, map_concurrently(self._spark, action, ENTITIES), strict=True))
-
     def _missing_parts(self) -> DataFrame:
         problem = F.when(F.col("column_name").isNull(), "no_header").otherwise("no_column")
         return _findings(self._drops.missing_parts(), "incomplete", problem, F.lit(1).cast("long"))
 
     def _malformed_lines(self) -> DataFrame:
-        place = ["drop_id", "file_name", "reason", "column_name"]
-        lines = union_all(rows.select(*place) for rows in self._parsed.values())
-        counted = lines.where(F.col("reason").isNotNull()).groupBy(*place).count()
+        malformed = self._lines.where(F.col("reason").isNotNull())
+        counted = malformed.groupBy("drop_id", "file_name", "reason", "column_name").count()
         return _findings(counted, "malformed", F.col("reason"), F.col("count"))
 
     def _broken_rules(self, rules: Sequence[Rule]) -> DataFrame:
-        sound = {entity: rows.where(F.col("reason").isNull()) for entity, rows in self._parsed.items()}
         file_names = F.lit([rule.entity.file_name for rule in rules])
         broken = (
-            quality.rule_report(sound, rules, by=["drop_id"])
+            quality.rule_report(self._rows, rules, by=["drop_id"])
             .where(~F.col("passed"))
             .withColumn("file_name", F.element_at(file_names, F.col("rule_no")))
         )

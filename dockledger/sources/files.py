@@ -24,12 +24,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder; 0 if it does not exist."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

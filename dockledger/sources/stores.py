@@ -1,12 +1,11 @@
-"""Partitioned Parquet tables that take each load exactly once, even if a job stops and is rerun.
+"""Parquet tables that take each load exactly once, even if a job is stopped and run again.
 
-Both kinds rely on Spark's dynamic partition overwrite, so partitions that a load does not touch
-keep their files and any Parquet reader can read the result. A table has one writer at a time.
+A load writes only its own rows, into folders of its own, so its cost follows the size of the load
+and not that of the table. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +15,7 @@ from dockledger.operators.relational import join_null_safe
 from dockledger.session import cached
 from dockledger.sources import files
 
-KEY_BUCKETS = 16
-
-_STAGED_MARK = "_staged_"
-
-
-def key_bucket(key: str) -> Column:
-    """A partition value for tables that have no month to be divided by."""
-    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
+LOADS_PER_SNAPSHOT = 16
 
 
 def in_partitions_of(rows: DataFrame, partition: str) -> Column:
@@ -43,53 +35,62 @@ class AppendTable:
         self._partition = partition
 
     def read(self) -> DataFrame:
-        return _read(self._spark, self._schema, self._folder, files.exists(self._spark, self._folder))
+        if not files.exists(self._spark, self._folder):
+            return _no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._folder)
 
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add a load's rows. Giving the load again replaces what it wrote before."""
         stamped = rows.withColumn("load_id", F.lit(_checked(load_id)))
-        _overwrite(stamped, self._folder, "dynamic", self._partition, "load_id")
+        arranged = stamped.hint("rebalance", self._partition)
+        _overwrite(arranged, self._folder, "dynamic", [self._partition, "load_id"])
 
 
 class MergeTable:
-    """A table whose rows are replaced by key. A key must stay in the partition it started in.
+    """A table whose rows are replaced by key: a snapshot, and the rows that later loads changed.
 
-    ``data`` holds the table and ``loads`` one empty file per applied load. The new content of the
-    touched partitions is written to ``staged`` before it replaces anything, so a write that was
-    cut short is finished from there and never recomputed from half-updated data.
+    For each key, the rows of the last load that had it are current. A load counts from the moment
+    its marker file appears in ``loads``, so readers never see part of one, and whatever a stopped
+    load left behind is overwritten. Every `LOADS_PER_SNAPSHOT` loads, the changes are folded into a
+    new snapshot; two folders take turns to hold it.
+
+    If `partition` is given, it must follow from the key.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: str | None = None,
     ):
         self._spark = spark
-        self._schema = schema
+        self._folder = folder
+        self._schema = T.StructType.fromDDL(schema)
         self._keys = list(keys)
         self._partition = partition
-        self._data = files.child(folder, "data")
-        self._staged = files.child(folder, "staged")
-        self._loads = files.child(folder, "loads")
 
-    def read(self) -> DataFrame:
-        return _read(self._spark, self._schema, self._data, self._has_loads())
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows, optionally of the `partitions` that meet a condition."""
+        versions = self._versions(partitions)
+        return self._current(versions, among=versions)
 
-    def upsert(self, load_id: str, changes: Callable[[DataFrame], DataFrame]) -> None:
-        """Store `changes(stored)` in place of all rows with their keys, unless the load is known."""
-        self._finish_staged_load()
-        if self._is_applied(_checked(load_id)):
+    def upsert(self, load_id: str, rows: DataFrame) -> None:
+        """Store `rows` in place of all rows with their keys, unless the load is already applied."""
+        marker = self._marker(load_id)
+        if files.exists(self._spark, marker):
             return
-        stored = self.read()
-        changed = changes(stored).to(stored.schema)
-        if not self._has_loads():
-            _overwrite(changed, self._data, "static", self._partition)
-            self._mark_applied(load_id)
-            return
-        with cached(changed):
-            touched = stored.where(in_partitions_of(changed, self._partition))
-            kept = join_null_safe(touched, changed.select(*self._keys), self._keys, "left_anti")
-            _overwrite(kept.unionByName(changed), self._staged, "static", self._partition)
-        files.write_text(self._spark, files.child(self._staged, _STAGED_MARK + load_id))
-        self._finish_staged_load()
+        load_no = self._load_count()
+        changed = rows.to(self._schema)
+        if load_no and load_no % LOADS_PER_SNAPSHOT == 0:
+            with cached(changed):
+                replaced = changed.select(*self._keys)
+                kept = join_null_safe(self.read(), replaced, self._keys, "left_anti")
+                self._write(kept.unionByName(changed), load_no)
+        else:
+            self._write(changed, load_no)
+        files.write_text(self._spark, marker)
 
     def merge(
         self,
@@ -98,19 +99,17 @@ class MergeTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         on: Sequence[str] | None = None,
     ) -> None:
-        """Upsert `combine(matched, load)`, given the stored rows that match the load `on` its keys.
-
-        If the load has the partition column, only its partitions are searched for matches.
-        """
+        """Upsert `combine(stored, load)`, given the stored rows that match the load `on` keys."""
+        if files.exists(self._spark, self._marker(load_id)):
+            return
+        if self._load_count() == 0:
+            self.upsert(load_id, combine(self.read(), load))
+            return
         on = list(on or self._keys)
-
-        def changes(stored: DataFrame) -> DataFrame:
-            if self._partition in load.columns and self._has_loads():
-                stored = stored.where(in_partitions_of(load, self._partition))
-            return combine(join_null_safe(stored, load.select(*on).distinct(), on, "left_semi"), load)
-
-        with cached(load) if self._has_loads() else nullcontext():
-            self.upsert(load_id, changes)
+        with cached(load):
+            versions = self._versions(self._partition and in_partitions_of(load, self._partition))
+            matched = join_null_safe(versions, load.select(*on).distinct(), on, "left_semi")
+            self.upsert(load_id, combine(self._current(matched, among=versions), load))
 
     def add_totals(
         self, load_id: str, totals: DataFrame, derive: Callable[[DataFrame], DataFrame]
@@ -124,43 +123,60 @@ class MergeTable:
 
         self.merge(load_id, totals, combine)
 
-    def _finish_staged_load(self) -> None:
-        for name in files.list_names(self._spark, self._staged):
-            load_id = name.removeprefix(_STAGED_MARK)
-            if name.startswith(_STAGED_MARK) and not self._is_applied(load_id):
-                staged = self._spark.read.schema(self._schema).parquet(self._staged)
-                _writer(staged, "dynamic", self._partition).parquet(self._data)
-                self._mark_applied(load_id)
-
-    def _has_loads(self) -> bool:
-        return files.exists(self._spark, self._loads)
-
-    def _is_applied(self, load_id: str) -> bool:
-        return files.exists(self._spark, files.child(self._loads, load_id))
-
-    def _mark_applied(self, load_id: str) -> None:
-        files.write_text(self._spark, files.child(self._loads, load_id))
+    def _versions(self, partitions: Column | None) -> DataFrame:
+        """The rows of the snapshot, with ``change_no`` 0, and of the applied loads since."""
+        schema = T.StructType([*self._schema, T.StructField("change_no", T.IntegerType())])
+        last_load = self._load_count() - 1
+        if last_load < 0:
+            return _no_rows(self._spark, schema)
+        rows = self._spark.read.schema(schema).parquet(self._generation(last_load))
+        applied = rows.where(F.col("change_no") <= last_load % LOADS_PER_SNAPSHOT)
+        return applied if partitions is None else applied.where(partitions)
+
+    def _current(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """Those of `rows` whose key has no later change `among` the versions."""
+        if (self._load_count() - 1) % LOADS_PER_SNAPSHOT:
+            last_changes = (
+                among.where(F.col("change_no") > 0)
+                .groupBy(*self._keys)
+                .agg(F.max("change_no").alias("last_change"))
+            )
+            rows = join_null_safe(rows, last_changes, self._keys, "left").where(
+                F.col("change_no") == F.coalesce("last_change", F.lit(0))
+            )
+        return rows.select(*self._schema.fieldNames())
+
+    def _write(self, rows: DataFrame, load_no: int) -> None:
+        folder, change_no = self._generation(load_no), load_no % LOADS_PER_SNAPSHOT
+        levels = [self._partition] if self._partition else []
+        if levels:
+            rows = rows.hint("rebalance", *levels)
+        if change_no:
+            _overwrite(rows, files.child(folder, f"change_no={change_no}"), "static", levels)
+        else:
+            _overwrite(rows.withColumn("change_no", F.lit(0)), folder, "static", ["change_no", *levels])
+
+    def _generation(self, load_no: int) -> str:
+        return files.child(self._folder, f"generation-{load_no // LOADS_PER_SNAPSHOT % 2}")
+
+    def _marker(self, load_id: str) -> str:
+        return files.child(self._folder, "loads", _checked(load_id))
+
+    def _load_count(self) -> int:
+        return files.count_entries(self._spark, files.child(self._folder, "loads"))
 
 
 def _checked(load_id: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load_id):
         raise ValueError(f"A load id must be usable as a file name, unlike {load_id!r}")
     return load_id
 
 
-def _read(spark: SparkSession, schema: str, folder: str, is_written: bool) -> DataFrame:
-    """A table with its columns in the declared order; empty if nothing has been written yet."""
-    declared = T.StructType.fromDDL(schema)
-    reader = spark.read.schema(declared)
-    rows = reader.parquet(folder) if is_written else reader.parquet().limit(0)
-    return rows.select(*declared.fieldNames())
-
-
-def _overwrite(rows: DataFrame, folder: str, scope: str, *partitions: str) -> None:
-    """Write whole partitions, rebalanced so that large ones are split and small ones combined."""
-    _writer(rows.hint("rebalance", partitions[0]), scope, *partitions).parquet(folder)
+def _no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """An empty table, which the optimizer removes from the joins and unions that it is part of."""
+    return spark.read.schema(schema).parquet().limit(0)
 
 
-def _writer(rows: DataFrame, scope: str, *partitions: str):
+def _overwrite(rows: DataFrame, folder: str, scope: str, partitions: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    return writer.partitionBy(*partitions)
+    writer.partitionBy(*partitions).parquet(folder)

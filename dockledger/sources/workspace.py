@@ -31,9 +31,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"dockledger-{application}", f"{purpose}-{uuid4().hex}")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with `rows`, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -44,9 +44,9 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return dict(zip(tables, stored, strict=True))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared space, where they survive the loss of any executor.
 
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
-    return store(rows, fresh_folder(rows.sparkSession, "scratch"))
+    return store(rows, fresh_folder(rows.sparkSession, "scratch"), partition)

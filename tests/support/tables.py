@@ -44,7 +44,8 @@ def query(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            pattern = str(path / "*.parquet" if path.is_dir() else path)
+            database.read_parquet(pattern, union_by_name=True).create_view(name)
         return pa.table(database.sql(sql))
 
 
