@@ -16,8 +16,8 @@ from dockledger.plans.end_to_end import Flow
 from dockledger.plans.features import features_of
 from dockledger.plans.risk import model_path
 from dockledger.plans.warehouse import WAREHOUSE
-from dockledger.session import start_session
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.session import start_session
 from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import Warehouse
 from dockledger.streaming.runner import Pace

@@ -64,7 +64,9 @@ def fits_type(field: Column, type_name: Column) -> Column:
 def typed_value(field: Column, kind: T.DataType) -> Column:
     """The value of a field that `fits_type`; null if the field is empty."""
     text = F.when(field != "", field)
-    return (_whole_part(text) if isinstance(kind, T.IntegralType) else text).try_cast(kind.simpleString())
+    if isinstance(kind, T.IntegralType):
+        text = _whole_part(text)
+    return text.try_cast(kind.simpleString())
 
 
 def narrowest_kind(field: Column) -> Column:

@@ -40,7 +40,7 @@ class DailyActivity:
 
 
 class FeatureStore:
-    """The feature table, fed by `activity_events`.
+    """The feature table, fed by orders and shipments.
 
     A load rewrites the days that it touches and the neighbouring rows whose label or rolling means
     look at those days. Earlier orders and shipments are never read again.
@@ -57,11 +57,11 @@ class FeatureStore:
             keys=DAY_KEY,
         )
 
-    def apply(self, load_id: str, events: DataFrame) -> None:
+    def apply(self, load_id: str, orders: DataFrame, shipments: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
             return features.repaired_features(stored, load).withColumn("load_id", F.lit(load_id))
 
-        totals = features.daily_totals(events, self._suppliers)
+        totals = features.daily_totals(features.activity_events(orders, shipments), self._suppliers)
         self._table.merge(load_id, totals, combine, on=["supplier_id"])
 
     def read(self) -> DataFrame:
@@ -98,7 +98,8 @@ class SupplierRisk:
         return self._table.read().drop("recent_days")
 
     def _rescore(self, stored: DataFrame, load: DataFrame) -> DataFrame:
-        days = features.add_daily_totals(stored.select("supplier_id", F.inline("recent_days")), load)
+        kept_days = stored.select("supplier_id", F.inline("recent_days"))
+        days = features.add_daily_totals(kept_days, load)
         day = F.struct("date", *DAILY_TOTALS)
         latest = (
             features.with_daily_ratios(features.latest_days(days, ROLLING_ROWS))

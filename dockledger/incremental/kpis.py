@@ -24,7 +24,10 @@ class MonthlyOnTime:
         )
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
-        counts = kpis.on_time_counts(shipments, self._suppliers, self._orders)
+        # Order ids rise over time, so the load's range of them lets the scan skip most old orders.
+        lowest, highest = shipments.agg(F.min("order_id"), F.max("order_id")).first()
+        orders = self._orders.where(F.col("order_id").between(lowest, highest))
+        counts = kpis.on_time_counts(shipments, self._suppliers, orders)
         self._table.add_totals(load_id, counts, kpis.with_on_time_rate)
 
     def read(self) -> DataFrame:
@@ -99,9 +102,10 @@ class MonthlyFillRate:
 
     def effect_of(self, load_id: str, suppliers: DataFrame) -> DataFrame:
         """The fill rates of known `suppliers`, with what the most recent load did to each."""
-        change_type = F.when(F.col("load_id") == load_id, F.col("change_type")).otherwise("unchanged")
+        change = F.when(F.col("load_id") == load_id, F.col("change_type"))
         return (
             self.read()
             .join(supplier_ids(suppliers), "supplier_id", "left_semi")
-            .select(*self._KEYS, "qty_ordered", "qty_delivered", "fill_rate", change_type.alias("change_type"))
+            .withColumn("change_type", change.otherwise("unchanged"))
+            .select(*self._KEYS, "qty_ordered", "qty_delivered", "fill_rate", "change_type")
         )

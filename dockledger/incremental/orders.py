@@ -9,9 +9,9 @@ from dockledger.operators.fulfilment import DISPATCH_WINDOW_DAYS, first_dispatch
 from dockledger.operators.quality import with_quarantine_reason
 from dockledger.operators.relational import join_null_safe, union_all
 from dockledger.operators.star import fact_order
+from dockledger.runtime.files import child
+from dockledger.runtime.session import cached
 from dockledger.schemas import ORDERS
-from dockledger.session import cached
-from dockledger.sources.files import child
 from dockledger.sources.stores import AppendTable, MergeTable, in_partitions_of
 
 _ORDER_SCHEMA = (
@@ -32,7 +32,7 @@ def _in_months_near(days: DataFrame, margin: int = 0) -> Column:
 
 
 class MonthlyOrderFact:
-    """The order fact, divided by order month. A late order adds files to its month, nothing more."""
+    """The order fact, divided by order month. A late order only adds files to its month."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_ORDER_SCHEMA}, order_value decimal(38,2), year_month string"
@@ -77,8 +77,8 @@ class OrderIntake:
         # What an interrupted attempt wrote for this load is about to be replaced, so is not "seen".
         earlier = self._both().where(F.col("load_id") != load_id)
         seen = earlier.where(_in_months_near(orders.select("order_date")))
-        offered = orders.select(*ORDERS.columns).distinct()
-        fresh = _with_month(join_null_safe(offered, seen, ORDERS.columns, "left_anti"), "order_date")
+        offered = _with_month(orders.select(*ORDERS.columns).distinct(), "order_date")
+        fresh = join_null_safe(offered, seen, ORDERS.columns, "left_anti")
         passes = F.col("reason").isNull()
         with cached(with_quarantine_reason(ORDERS, fresh, self._suppliers)) as judged:
             self._curated.append(load_id, judged.where(passes).drop("reason"))

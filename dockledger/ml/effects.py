@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.measures import ratio
 from dockledger.functions.months import label_months
-from dockledger.session import small_table
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.session import small_table
+from dockledger.runtime.workspace import materialize
 
 PENALTY = 10.0
 
@@ -70,15 +70,16 @@ def _supplier_shares(
     def deliveries_in(label: Column) -> Column:
         return F.coalesce(F.try_element_at("by_month", label), F.lit(0))
 
+    by_month = F.map_from_entries(F.collect_list(F.struct("year_month", "deliveries")))
     rows = (
         cells.groupBy("supplier_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("year_month", "deliveries"))).alias("by_month"),
+            by_month.alias("by_month"),
             (F.sum("deliveries") + penalty).alias("mass"),
             F.sum("excess").alias("excess"),
         )
         .withColumn("profile", array_to_vector(F.transform(F.lit(labels), deliveries_in)))
-        .select("profile", "mass", "excess", F.explode("by_month").alias("year_month", "deliveries"))
+        .select("*", F.explode("by_month").alias("year_month", "deliveries"))
         .withColumn("share", F.col("deliveries") / F.col("mass"))
         .groupBy("year_month")
         .agg(
@@ -88,4 +89,5 @@ def _supplier_shares(
         .collect()
     )
     rows.sort(key=lambda row: row.year_month)
-    return np.array([row.coupling.toArray() for row in rows]), np.array([row.absorbed for row in rows])
+    coupling = np.array([row.coupling.toArray() for row in rows])
+    return coupling, np.array([row.absorbed for row in rows])

@@ -16,7 +16,7 @@ from dockledger.functions.months import month_from_number, month_label, month_nu
 from dockledger.ml import seasonal
 from dockledger.operators.dashboard import monthly_rates
 from dockledger.operators.relational import union_all
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.workspace import materialize
 
 # The task code travels with the job, so executors need only NumPy, pandas and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

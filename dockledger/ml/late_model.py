@@ -13,7 +13,7 @@ from dockledger.errors import ModelMissingError, SingleClassError
 from dockledger.functions.measures import denoised
 from dockledger.operators.features import ROLLING_MEANS, latest_days
 from dockledger.operators.ordering import SlicedWindow
-from dockledger.sources import files
+from dockledger.runtime import files
 
 MODEL_INPUTS = (*ROLLING_MEANS, "qty_ordered", "qty_delivered", "order_value")
 THRESHOLD = 0.5
@@ -68,7 +68,9 @@ def _tolerance(scales: list[Row], penalty: float) -> float:
     an almost constant input shrinks them; either way it would stop far short of the minimum.
     """
     distortions = [
-        max(deviation / typical, penalty / deviation**2) for deviation, typical in scales if deviation
+        max(deviation / typical, penalty / deviation**2)
+        for deviation, typical in scales
+        if deviation
     ]
     return 1e-6 / max([1, *distortions])
 
@@ -91,14 +93,14 @@ def is_saved(spark: SparkSession, path: str) -> bool:
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     if not is_saved(spark, path):
-        raise ModelMissingError(f"There is no complete model in {path}. Run train_late_model first.")
+        raise ModelMissingError(f"There is no complete model in {path}. Run train_late_model.")
     return PipelineModel.load(path)
 
 
 def logistic_weights(model: PipelineModel) -> dict[str, float]:
     """The intercept, then what one unit of each input adds to the log odds of lateness."""
-    fitted = model.stages[-1]
-    inputs = zip(model.stages[0].getInputCols(), fitted.coefficients.toArray().tolist(), strict=True)
+    assembler, fitted = model.stages
+    inputs = zip(assembler.getInputCols(), fitted.coefficients.toArray().tolist(), strict=True)
     return {"intercept": fitted.intercept, **dict(inputs)}
 
 

@@ -83,6 +83,16 @@ def classification_report(scored: DataFrame) -> DataFrame:
     return summary.select(F.inline("lines"), "accuracy")
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """The mean probability beside the actual share of late rows, per equal band of probability."""
+    band = F.least(F.floor(F.col("probability") * bands) + 1, F.lit(bands)).cast("int")
+    return scored.groupBy(band.alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("late_share"),
+    )
+
+
 def evaluation(scored: DataFrame) -> DataFrame:
     """The `classification_report` with the `roc_auc` beside every line."""
     area = roc_auc(scored).select("roc_auc").scalar()

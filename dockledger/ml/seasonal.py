@@ -30,7 +30,8 @@ def predict(months: np.ndarray, values: np.ndarray, future: np.ndarray) -> np.nd
     """A row of trend, seasonal part and variance for each of the `future` month numbers."""
     seen = len(months)
     times = np.concatenate([months, future])
-    ramps = np.maximum(times[:, None] - np.arange(months[0], future[-1], _MONTHS_BETWEEN_BENDS), 0.0)
+    bends = np.arange(months[0], future[-1], _MONTHS_BETWEEN_BENDS)
+    ramps = np.maximum(times[:, None] - bends, 0.0)
     angles = 2 * np.pi / 12 * np.outer(times, _YEARLY_HARMONICS)
     waves = np.hstack([np.sin(angles), np.cos(angles)])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockledger.errors import DockledgerError
 from dockledger.functions.measures import clip
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.workspace import materialize
 
 MEASURES = ("on_time_rate", "fill_rate", "defect_rate")
 
@@ -51,7 +51,8 @@ def segment_suppliers(profiles: DataFrame, segments: int = 4) -> DataFrame:
         F.min("supplier_id").alias("first_id"), mean_point.alias("centre")
     )
     in_order = sorted(clusters.collect(), key=lambda cluster: cluster.first_id)
-    segment = F.array_position(F.lit([row.cluster for row in in_order]), F.col("cluster")).cast("int")
+    numbering = F.lit([row.cluster for row in in_order])
+    segment = F.array_position(numbering, F.col("cluster")).cast("int")
     centre = F.element_at(F.lit([row.centre for row in in_order]), segment)
     return members.select(
         "supplier_id", *MEASURES, segment.alias("segment"), _distance(centre).alias("distance")

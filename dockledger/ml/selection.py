@@ -14,7 +14,7 @@ from dockledger.ml import metrics
 from dockledger.ml.late_model import fit_logistic, score, score_without_model
 from dockledger.ml.splits import TRAIN_SHARE, DayCounts
 from dockledger.operators.relational import union_all
-from dockledger.session import map_concurrently, small_table
+from dockledger.runtime.session import map_concurrently, small_table
 
 BACKTEST_CUTS = tuple(Fraction(tenths, 10) for tenths in range(5, 10))
 STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -69,7 +69,8 @@ def tune_strength(train: DataFrame, strengths: Sequence[float] = STRENGTHS) -> D
         if not (fitted.has_both_classes and held_out.rows):
             return None
         model = fit_logistic(train.where(F.col("date") <= cut), c)
-        return score(model, train.where(F.col("date") > cut)).agg(metrics.mean_log_loss()).first()[0]
+        scored = score(model, train.where(F.col("date") > cut))
+        return scored.agg(metrics.mean_log_loss()).first()[0]
 
     losses = map_concurrently(train.sparkSession, validation_loss, strengths)
     trials = list(zip(losses, strengths, strict=True))

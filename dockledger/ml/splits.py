@@ -97,7 +97,7 @@ def split_by_time(features: DataFrame, share: Fraction = TRAIN_SHARE) -> DataFra
     for name, part in ((TRAIN, counts.through(cut)), (TEST, counts.after(cut))):
         if part.rows and not part.has_both_classes:
             median = exact_median(rows.where(in_split(name)), _punctuality())
-            log.warning("The %s split has one class; relabelled as roll_on_time_7 < %s", name, median)
+            log.warning("The %s split has one class; late is now roll_on_time_7 < %s", name, median)
             fallback_median = F.when(in_split(name), median).otherwise(fallback_median)
     return _with_label(rows, fallback_median)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.relational import join_lookup
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.workspace import materialize
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     links = materialize(
         links.where(F.col("node") != F.col("parent"))
-        .select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
+        .select(F.greatest("node", "parent"), F.least("node", "parent"))
+        .toDF("node", "parent")
         .distinct()
     )
     while not _are_stars(links):

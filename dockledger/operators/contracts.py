@@ -1,9 +1,9 @@
 """How contracts are used: why spend leaks, what could have been covered, and when they run out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.measures import order_value, ratio, total
+from dockledger.functions.measures import order_value, ratio, total, total_if
 from dockledger.functions.months import label_months, month_start
 from dockledger.operators.relational import greatest_per_key
 from dockledger.operators.timelines import join_timeline, term_timeline
@@ -13,7 +13,7 @@ def _identified(contracts: DataFrame) -> DataFrame:
     return contracts.where(F.col("contract_id").isNotNull())
 
 
-def order_totals(orders: DataFrame, *keys) -> DataFrame:
+def order_totals(orders: DataFrame, *keys: Column | str) -> DataFrame:
     """``order_rows`` and ``spend`` per value of `keys`."""
     return orders.groupBy(*keys).agg(
         F.count("*").alias("order_rows"), total(order_value()).alias("spend")
@@ -115,8 +115,12 @@ def coverage_gaps(contracts: DataFrame, orders: DataFrame) -> DataFrame:
 
 def commitments(contracts: DataFrame) -> DataFrame:
     """Each contract's ``committed_value`` as last received."""
-    latest = greatest_per_key(_identified(contracts), ["contract_id"], ["loaded_at", "committed_value"])
-    return latest.drop("loaded_at")
+    precedence = ["loaded_at", "committed_value"]
+    return greatest_per_key(_identified(contracts), ["contract_id"], precedence).drop("loaded_at")
+
+
+def _positive_commitment() -> Column:
+    return F.when(F.col("committed_value") > 0, F.col("committed_value"))
 
 
 def burn_down(contracts: DataFrame, orders: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def burn_down(contracts: DataFrame, orders: DataFrame) -> DataFrame:
         .orderBy("month")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    commitment = F.when(F.col("committed_value") > 0, F.col("committed_value"))
+    commitment = _positive_commitment()
     exhausted_in = F.when(F.col("cumulative_spend") >= commitment, F.col("month"))
     return (
         monthly.join(commitments(contracts), "contract_id")
@@ -145,9 +149,40 @@ def burn_down(contracts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def outlook(contracts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Where each contract that is in term on the latest order day will end up at its pace so far.
+
+    A contract is taken as last received, and only the orders dated within its term count.
+    """
+    terms = ["loaded_at", "committed_value", "end_date", "start_date", "supplier_id"]
+    running = (
+        greatest_per_key(_identified(contracts), ["contract_id"], terms)
+        .withColumn("today", orders.agg(F.max("order_date")).scalar())
+        .where(F.col("today").between(F.col("start_date"), F.col("end_date")))
+    )
+    in_term = F.col("order_date") >= F.col("start_date")
+    days_gone, days_in_all = (F.datediff(day, "start_date") + 1 for day in ("today", "end_date"))
+    projected = ratio("spend", days_gone) * days_in_all
+    return (
+        running.join(order_totals(orders, "contract_id", "order_date"), "contract_id", "left")
+        .groupBy(*running.columns)
+        .agg(total_if(in_term, "spend").alias("spend"))
+        .select(
+            "contract_id",
+            "supplier_id",
+            "end_date",
+            F.datediff("end_date", "today").alias("days_left"),
+            "committed_value",
+            F.col("spend").alias("spend_to_date"),
+            projected.alias("projected_spend"),
+            ratio(projected, _positive_commitment()).alias("projected_utilization"),
+        )
+    )
+
+
 def with_overrun(spend: DataFrame, contracts: DataFrame) -> DataFrame:
     """Add to each contract's ``actual_spend`` its commitment and, if that is passed, the excess."""
-    excess = F.col("actual_spend") - F.col("committed_value")
+    excess = F.col("actual_spend") - _positive_commitment()
     return spend.join(commitments(contracts), "contract_id", "left").withColumn(
-        "overrun", F.when((F.col("committed_value") > 0) & (excess > 0), excess)
+        "overrun", F.when(excess > 0, excess)
     )

@@ -14,7 +14,7 @@ from dockledger.functions.months import month_from_label
 from dockledger.functions.text import ALL, supplier_label
 from dockledger.operators.relational import join_lookup, union_all
 from dockledger.operators.star import dim_supplier
-from dockledger.session import small_table
+from dockledger.runtime.session import small_table
 
 CARDS = ("on_time", "fill_rate", "utilization", "leakage")
 SMOOTHING_RANGE = (1, 6)
@@ -50,12 +50,12 @@ def with_defaults(filters: DataFrame) -> DataFrame:
     def setting(name: str, default: int, limits: tuple[int, int]) -> Column:
         return clip(F.coalesce(name, F.lit(default)), *limits)
 
+    targets = ("on_time_target_pct", "fill_target_pct")
     return filters.withColumns(
         {
             "smoothing_months": setting("smoothing_months", DEFAULT_SMOOTHING, SMOOTHING_RANGE),
-            "on_time_target_pct": setting("on_time_target_pct", DEFAULT_TARGET_PCT, TARGET_PCT_RANGE),
-            "fill_target_pct": setting("fill_target_pct", DEFAULT_TARGET_PCT, TARGET_PCT_RANGE),
             "clip_rates": F.coalesce("clip_rates", F.lit(True)),
+            **{name: setting(name, DEFAULT_TARGET_PCT, TARGET_PCT_RANGE) for name in targets},
         }
     )
 
@@ -102,18 +102,18 @@ def selectable_series(kpi: DataFrame, rate: str) -> DataFrame:
     ``All`` is the plain mean of a month's rates, whatever the volume behind them. A point that a
     supplier's series holds several times is given once, with its number of ``copies``.
     """
-    is_all = F.grouping("supplier_id") == 1
     point = ["month", "supplier_id", "own_rate"]
+    is_all = F.col("supplier_id").isNull()
     return (
         monthly_rates(kpi, rate, "supplier_id")
         .withColumn("own_rate", F.col("rate"))
         .groupingSets([point, ["month"]], *point)
-        .agg(F.avg("rate").alias("mean"), F.count("*").alias("rows"), is_all.alias("is_all"))
+        .agg(F.avg("rate").alias("mean"), F.count("*").alias("rows"))
         .select(
-            F.when(F.col("is_all"), ALL).otherwise(F.col("supplier_id").cast("string")).alias("supplier_id"),
+            F.coalesce(F.col("supplier_id").cast("string"), F.lit(ALL)).alias("supplier_id"),
             "month",
-            F.when(F.col("is_all"), F.col("mean")).otherwise(F.col("own_rate")).alias("rate"),
-            F.when(F.col("is_all"), 1).otherwise(F.col("rows")).alias("copies"),
+            F.when(is_all, F.col("mean")).otherwise(F.col("own_rate")).alias("rate"),
+            F.when(is_all, 1).otherwise(F.col("rows")).alias("copies"),
         )
     )
 
@@ -127,7 +127,8 @@ def _with_recent_rates(series: DataFrame, by: Sequence[str], order: Sequence[str
 
 def _line_columns(width: Column, clipped: Column) -> list[Column]:
     """The plotted ``rate`` and its mean over the last `width` rows. Clipping comes first."""
-    shown = F.when(clipped, F.transform("recent", lambda rate: clip(rate))).otherwise(F.col("recent"))
+    recent = F.col("recent")
+    shown = F.when(clipped, F.transform(recent, lambda rate: clip(rate))).otherwise(recent)
     frame = F.array_compact(F.slice(shown, 1, width))
     summed = F.aggregate(frame, F.lit(0.0), lambda so_far, rate: so_far + rate)
     return [shown[0].alias("rate"), ratio(summed, F.size(frame)).alias("smooth")]
@@ -147,17 +148,15 @@ def filter_trends(kpi: DataFrame, rate: str, selections: DataFrame, target_pct:
         by=["supplier_id"],
         order=["month", "rate", "copy"],
     )
-    return (
-        join_lookup(selections, series, "supplier_id")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), stands_for.otherwise(1))))
-        .select(
-            "filter_id",
-            "supplier_id",
-            "month",
-            *_line_columns(F.col("smoothing_months"), F.col("clip_rates")),
-            (F.col(target_pct) / 100).alias("target"),
-        )
+    points = join_lookup(selections, series, "supplier_id").select(
+        "filter_id",
+        "supplier_id",
+        "month",
+        *_line_columns(F.col("smoothing_months"), F.col("clip_rates")),
+        (F.col(target_pct) / 100).alias("target"),
+        stands_for.otherwise(1).alias("copies"),
     )
+    return points.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def leakage_trends(leakage: DataFrame, filters: DataFrame) -> DataFrame:
@@ -235,7 +234,9 @@ def headlines(
 def default_headlines(trends: DataFrame, utilization: DataFrame) -> DataFrame:
     """The four all-supplier cards, taken from `default_trends` without a second pass over facts."""
     latest = trends.groupBy("kpi").agg(F.max_by("raw_rate", "month").alias("value"))
-    mean = utilization.agg(F.lit("utilization").alias("kpi"), F.avg("utilization_ratio").alias("value"))
+    mean = utilization.agg(
+        F.lit("utilization").alias("kpi"), F.avg("utilization_ratio").alias("value")
+    )
     cards = small_table(trends.sparkSession, [(kpi,) for kpi in CARDS], "kpi string")
     return _with_display(cards.join(latest.unionByName(mean), "kpi", "left"))
 

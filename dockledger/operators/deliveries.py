@@ -1,21 +1,16 @@
 """Delivery performance beyond the KPIs: who is late, where, for how long, and with what defects."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.measures import denoised, ratio, total, total_if, transit_days
-from dockledger.functions.months import (
-    label_months,
-    month_from_label,
-    month_number,
-    month_start,
-)
+from dockledger.functions.months import label_months, month_from_label, month_number, month_start
 from dockledger.functions.text import ALL, country_code
 from dockledger.operators.history import lead_time_timeline
 from dockledger.operators.kpis import lead_time_versions, within_lead_time
 from dockledger.operators.relational import union_all
 from dockledger.operators.timelines import join_timeline
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.workspace import materialize
 
 
 def country_rollup(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -34,8 +29,9 @@ def country_rollup(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
         )
     )
     amounts = ("deliveries", "on_time_deliveries", "qty_delivered", "defect_units")
+    lead_times = lead_time_versions(suppliers, country_code("country").alias("country"))
     by_country = (
-        cells.join(lead_time_versions(suppliers, country_code("country").alias("country")), "supplier_id")
+        cells.join(lead_times, "supplier_id")
         .withColumn("on_time_deliveries", F.when(within_lead_time(), F.col("deliveries")))
         .groupBy("country", "month")
         .agg(*[F.sum(F.col(name) * F.col("versions")).alias(name) for name in amounts])
@@ -60,18 +56,23 @@ def country_rollup(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
+def allowed_days(suppliers: DataFrame) -> DataFrame:
+    """The most generous lead time that each supplier has ever had, if it has had any."""
+    longest = suppliers.groupBy("supplier_id").agg(F.max("lead_time_days").alias("allowed_days"))
+    return longest.where(F.col("allowed_days").isNotNull())
+
+
 def lateness(shipments: DataFrame, suppliers: DataFrame, period: str) -> DataFrame:
     """The number of ``shipments`` per supplier, value of the column `period` and ``days_late``.
 
-    A supplier is held to the most generous lead time that it has ever had. Shipments that lack a
-    date or a lead time cannot be judged and are left out; early ones have negative ``days_late``.
+    A supplier is held to its `allowed_days`. Shipments that lack a date or a lead time cannot be
+    judged and are left out; early ones have negative ``days_late``.
     """
-    allowed = suppliers.groupBy("supplier_id").agg(F.max("lead_time_days").alias("allowed_days"))
     return (
         shipments.dropna(subset=["shipped_date", "delivered_date"])
         .groupBy("supplier_id", period, transit_days().cast("long").alias("transit_days"))
         .agg(F.count("*").alias("shipments"))
-        .join(allowed.where(F.col("allowed_days").isNotNull()), "supplier_id")
+        .join(allowed_days(suppliers), "supplier_id")
         .select(
             "supplier_id",
             period,
@@ -188,7 +189,7 @@ def on_time_then_and_now(shipments: DataFrame, suppliers: DataFrame) -> DataFram
         .withColumn("transit_days", transit_days())
     )
 
-    def rate(lead_time: str):
+    def rate(lead_time: str) -> Column:
         return ratio(total_if(within_lead_time(lead_time), "shipments"), F.sum("shipments"))
 
     return (

@@ -18,6 +18,8 @@ from dockledger.functions.measures import (
 )
 from dockledger.operators.kpis import lead_time_versions, within_lead_time
 from dockledger.operators.relational import union_all
+from dockledger.runtime.session import empty_table
+from dockledger.schemas import ORDERS
 
 DAY_KEY = ("supplier_id", "date")
 QUANTITIES = ("qty_ordered", "order_value", "qty_delivered", "defect_units")
@@ -125,7 +127,8 @@ def with_late_label(
 def with_rolling_means(days: DataFrame, rows: int = ROLLING_ROWS) -> DataFrame:
     """Add the `ROLLING_MEANS` over a supplier's last `rows` active days, this one included."""
     recent = supplier_days().rowsBetween(1 - rows, 0)
-    return days.withColumns({name: F.avg(rate).over(recent) for name, rate in ROLLING_MEANS.items()})
+    means = {name: F.avg(rate).over(recent) for name, rate in ROLLING_MEANS.items()}
+    return days.withColumns(means)
 
 
 def with_features(totals: DataFrame) -> DataFrame:
@@ -133,6 +136,22 @@ def with_features(totals: DataFrame) -> DataFrame:
     return with_rolling_means(with_late_label(with_daily_ratios(totals)))
 
 
+def daily_orders(orders: DataFrame) -> DataFrame:
+    """The units and value ordered per supplier and order day."""
+    return (
+        orders.dropna(subset=["supplier_id", "order_date"])
+        .groupBy("supplier_id", F.col("order_date").alias("date"))
+        .agg(total("qty_ordered").alias("qty_ordered"), total(order_value()).alias("order_value"))
+    )
+
+
+def daily_deliveries(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The units, defects and on-time share per known supplier and delivery day."""
+    no_orders = empty_table(shipments.sparkSession, ORDERS.schema)
+    totals = daily_totals(activity_events(no_orders, shipments), suppliers)
+    return with_daily_ratios(totals).select(*DAY_KEY, "qty_delivered", "defect_units", "on_time")
+
+
 def daily_activity(orders: DataFrame, shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     """What each supplier was ordered and delivered on each day with any activity."""
     totals = daily_totals(activity_events(orders, shipments), suppliers)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.functions.measures import total
-from dockledger.functions.months import month_from_number, month_number
+from dockledger.functions.measures import ratio, total, total_if, transit_days
+from dockledger.functions.months import label_months, month_from_number, month_number, month_start
+from dockledger.operators.deliveries import allowed_days
 from dockledger.operators.relational import greatest_per_key, union_all
 from dockledger.schemas import SHIPMENTS
 
@@ -36,8 +37,13 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return greatest_per_key(identified, ["order_id"], precedence).drop("loaded_at")
 
 
+def _live_orders(orders: DataFrame) -> DataFrame:
+    return latest_orders(orders).where(F.col("order_date").isNotNull() & (F.col("qty_ordered") > 0))
+
+
 def _receipts(shipments: DataFrame) -> DataFrame:
-    return latest_shipments(shipments).dropna(subset=["order_id", "delivered_date", "qty_delivered"])
+    needed = ["order_id", "delivered_date", "qty_delivered"]
+    return latest_shipments(shipments).dropna(subset=needed)
 
 
 def order_fulfilment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -68,9 +74,45 @@ def order_fulfilment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def on_time_in_full(orders: DataFrame, shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier and order month, the orders that came whole with no delivery late.
+
+    Deliveries are held to the most generous lead time of the order's supplier. Orders that lack a
+    date, a positive quantity or such a lead time are left out.
+    """
+    received = (
+        _receipts(shipments)
+        .groupBy("order_id")
+        .agg(
+            F.sum("qty_delivered").alias("received"),
+            F.when(F.count("shipped_date") == F.count("*"), F.max(transit_days())).alias("slowest"),
+        )
+    )
+    is_whole = F.col("received") >= F.col("qty_ordered")
+    outcomes = (
+        _live_orders(orders)
+        .join(received, "order_id", "left")
+        .withColumns({"month": month_start("order_date"), "whole": is_whole})
+        .groupBy("supplier_id", "month", "whole", "slowest")
+        .count()
+    )
+    is_perfect = F.col("whole") & (F.col("slowest") <= F.col("allowed_days"))
+    return (
+        outcomes.join(allowed_days(suppliers), "supplier_id")
+        .groupBy("supplier_id", "month")
+        .agg(
+            F.sum("count").alias("orders"),
+            total_if(F.col("whole"), "count").alias("in_full_orders"),
+            total_if(is_perfect, "count").alias("on_time_in_full_orders"),
+        )
+        .withColumn("on_time_in_full_rate", ratio("on_time_in_full_orders", "orders"))
+        .transform(label_months)
+    )
+
+
 def open_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each supplier's unfilled orders at every month end up to that of the latest order."""
-    live = latest_orders(orders).where(F.col("order_date").isNotNull() & (F.col("qty_ordered") > 0))
+    live = _live_orders(orders)
     last_month = live.agg(month_number(F.max("order_date"))).scalar()
 
     # An order's shortfall changes only in the month it is placed and in months with receipts.
@@ -87,7 +129,10 @@ def open_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = (
         movements.groupBy("order_id", "month")
-        .agg(total("qty_delivered").alias("received"), *[F.max(name).alias(name) for name in details])
+        .agg(
+            total("qty_delivered").alias("received"),
+            *[F.max(name).alias(name) for name in details],
+        )
         .select(
             *[F.max(name).over(so_far).alias(name) for name in details],
             F.sum("received").over(so_far).alias("received"),

@@ -15,11 +15,12 @@ def _is_out_of_stock() -> Column:
 
 def daily_counts(inventory: DataFrame) -> DataFrame:
     """The valid count of each SKU and day."""
-    return greatest_per_key(inventory.dropna(subset=["sku", "date"]), ["sku", "date"], _RECOUNT_PRECEDENCE)
+    placed = inventory.dropna(subset=["sku", "date"])
+    return greatest_per_key(placed, ["sku", "date"], _RECOUNT_PRECEDENCE)
 
 
 def current_positions(inventory: DataFrame) -> DataFrame:
-    """Each SKU's valid count of its latest day. A late count of an older day does not replace it."""
+    """Each SKU's valid count of its latest day, whenever that count was received."""
     latest = greatest_per_key(
         inventory.dropna(subset=["sku", "date"]), ["sku"], ["date", *_RECOUNT_PRECEDENCE]
     )

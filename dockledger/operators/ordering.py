@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.operators.relational import join_lookup, join_null_safe
-from dockledger.sources.workspace import materialize
+from dockledger.runtime.workspace import materialize
 
 SLICE = "_slice"
 

@@ -62,7 +62,9 @@ def daily_calendar(orders: DataFrame) -> DataFrame:
             total(order_value()).alias("spend"),
         )
     )
-    weeks = daily.withColumn("date", F.explode(F.sequence("order_date", F.date_add("order_date", 6))))
+    # Each day is handed to the seven days whose week it is part of, so no window spans all dates.
+    week_ends = F.sequence("order_date", F.date_add("order_date", 6))
+    weeks = daily.withColumn("date", F.explode(week_ends))
     same_day = F.col("date") == F.col("order_date")
     month_so_far = Window.partitionBy("year_month").orderBy("date")
     return (
@@ -70,7 +72,9 @@ def daily_calendar(orders: DataFrame) -> DataFrame:
         .join(weeks, "date", "left")
         .groupBy("year_month", "date")
         .agg(
-            *[total_if(same_day, name).alias(name) for name in ("order_rows", "active_suppliers", "spend")],
+            total_if(same_day, "order_rows").alias("order_rows"),
+            total_if(same_day, "active_suppliers").alias("active_suppliers"),
+            total_if(same_day, "spend").alias("spend"),
             total("spend").alias("spend_7d"),
         )
         .withColumn("month_to_date", F.sum("spend").over(month_so_far))
@@ -82,12 +86,11 @@ def reconciliation(
     orders: DataFrame, shipments: DataFrame, suppliers: DataFrame, contracts: DataFrame
 ) -> DataFrame:
     """How far each report's total strays from the facts through dropped or multiplied rows."""
-    leakage, utilization, activity = (
-        "kpi_spend_leakage",
-        "kpi_contract_utilization",
-        "supplier_daily_activity",
-    )
-    spend, cited_spend = total(order_value()), total_if(F.col("contract_id").isNotNull(), order_value())
+    leakage = "kpi_spend_leakage"
+    utilization = "kpi_contract_utilization"
+    activity = "supplier_daily_activity"
+    spend = total(order_value())
+    cited_spend = total_if(F.col("contract_id").isNotNull(), order_value())
     facts = [
         _totals(
             orders,

@@ -65,8 +65,11 @@ def scorecard(
     suppliers: DataFrame, contracts: DataFrame, orders: DataFrame, shipments: DataFrame
 ) -> DataFrame:
     """Punctuality, fill, contract use, spend and defects of every listed supplier."""
-    utilization = _mean(kpis.contract_utilization(contracts, orders, suppliers), "utilization_ratio")
-    spend = with_shared_rank(supplier_spend(suppliers, orders), "spend", "supplier_id", "spend_rank")
+    per_contract = kpis.contract_utilization(contracts, orders, suppliers)
+    utilization = _mean(per_contract, "utilization_ratio")
+    spend = with_shared_rank(
+        supplier_spend(suppliers, orders), value="spend", key="supplier_id", name="spend_rank"
+    )
     return (
         delivery_profiles(suppliers, orders, shipments)
         .join(utilization, "supplier_id", "left")
@@ -89,10 +92,9 @@ def identity_groups(suppliers: DataFrame, orders: DataFrame) -> DataFrame:
     Each id is linked only to the smallest id with the same name, so a common name adds one link
     per bearer and not one per pair.
     """
-    names = (
-        suppliers.select(F.col("supplier_id").alias("node"), comparable_name("supplier_name").alias("name"))
-        .where(F.col("node").isNotNull() & (F.col("name") != ""))
-    )
+    names = suppliers.select(
+        F.col("supplier_id").alias("node"), comparable_name("supplier_name").alias("name")
+    ).where(F.col("node").isNotNull() & (F.col("name") != ""))
     first_bearers = names.groupBy("name").agg(F.min("node").alias("parent"))
     roots = smallest_connected(join_lookup(names, first_bearers, "name"))
 

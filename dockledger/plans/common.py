@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.sources.workspace import fresh_folder
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,11 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def state_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The part of the `output_folder` in which a job keeps a table from one run to the next."""
+    return child(output_folder(spark, out_dir, job), job)
+
+
 def as_report(rows: DataFrame) -> DataFrame:
     """Show money as doubles. Sums and stored tables stay exact; only the last step converts."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, T.DecimalType)]

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import dashboard, kpis
-from dockledger.plans.common import as_report, output_folder
+from dockledger.plans.common import output_folder
 from dockledger.plans.kpis import kpi_contract_utilization, kpi_fill_rate, kpi_on_time_rate
 from dockledger.plans.warehouse import WAREHOUSE
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store_all
 from dockledger.schemas import CONTRACTS, ORDERS, SHIPMENTS, SUPPLIERS
-from dockledger.sources.files import child
 from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import (
     FILL_RATE_VIEW,
@@ -16,7 +17,6 @@ from dockledger.sources.warehouse import (
     UTILIZATION_VIEW,
     Warehouse,
 )
-from dockledger.sources.workspace import store_all
 
 DASHBOARD = "dashboard"
 
@@ -24,9 +24,8 @@ DASHBOARD = "dashboard"
 def publish_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
     """Store the default view of a built warehouse: trends, headlines, directory and contracts."""
     warehouse.register()
-    on_time, fill_rate, utilization, leakage, suppliers = map(
-        warehouse.read, (ON_TIME_VIEW, FILL_RATE_VIEW, UTILIZATION_VIEW, LEAKAGE_VIEW, "dim_supplier")
-    )
+    on_time, fill_rate, leakage = map(warehouse.read, (ON_TIME_VIEW, FILL_RATE_VIEW, LEAKAGE_VIEW))
+    utilization, suppliers = warehouse.read(UTILIZATION_VIEW), warehouse.read("dim_supplier")
     panels = store_all(
         {
             "trends": dashboard.default_trends(on_time, fill_rate, leakage),

@@ -6,9 +6,9 @@ from dockledger.ml import effects
 from dockledger.operators import deliveries, fulfilment, sketches
 from dockledger.plans.common import output_folder
 from dockledger.plans.kpis import kpi_on_time_rate
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import store
 
 
 def country_delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,12 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.order_fulfilment(tables.orders, tables.shipments)
 
 
+def on_time_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each supplier's monthly orders that arrived whole and without a late part."""
+    tables = InputTables(spark, data_dir)
+    return fulfilment.on_time_in_full(tables.orders, tables.shipments, tables.suppliers)
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undelivered orders and units per supplier at every month end, with the oldest one's age."""
     tables = InputTables(spark, data_dir)

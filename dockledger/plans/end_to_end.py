@@ -17,12 +17,12 @@ from dockledger.plans.features import FEATURE_TABLE, store_features
 from dockledger.plans.ingest import CURATED, DROP_FINDINGS
 from dockledger.plans.risk import TEST_SCORES, train_and_report
 from dockledger.plans.warehouse import WAREHOUSE
-from dockledger.session import small_table
+from dockledger.runtime.files import child
+from dockledger.runtime.session import empty_table
+from dockledger.runtime.workspace import store
 from dockledger.sources.curation import DropGate, curated_paths
-from dockledger.sources.files import child
 from dockledger.sources.raw_files import read_raw_lines
 from dockledger.sources.warehouse import KPI_VIEWS, TABLES, Warehouse
-from dockledger.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ class Flow:
             for stage, outputs in self.outputs.items()
             for name, rows in outputs.items()
         ]
-        none = small_table(self.spark, [], "stage string, output_name string, row_count bigint")
+        none = empty_table(self.spark, "stage string, output_name string, row_count bigint")
         return union_all(counts) if counts else none
 
     def _curate(self) -> Outputs:
@@ -87,7 +87,9 @@ class Flow:
 
     def _store_features(self) -> Outputs:
         star = self.outputs["warehouse"]
-        features = supplier_features(star["fact_order"], star["fact_shipment"], star["dim_supplier"])
+        features = supplier_features(
+            star["fact_order"], star["fact_shipment"], star["dim_supplier"]
+        )
         return {FEATURE_TABLE: store_features(features, self.out_dir)}
 
     def _train(self) -> Outputs:

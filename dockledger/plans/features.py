@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import features
 from dockledger.plans.common import as_report, output_folder
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import store
 
 FEATURE_TABLE = "supplier_daily_features"
 
@@ -20,6 +20,17 @@ def store_features(rows: DataFrame, folder: str) -> DataFrame:
     return store(rows, child(folder, "feature_store", FEATURE_TABLE))
 
 
+def supplier_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and value ordered from each supplier on each day."""
+    return as_report(features.daily_orders(InputTables(spark, data_dir).orders))
+
+
+def supplier_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units, defects and on-time share delivered by each supplier on each day."""
+    tables = InputTables(spark, data_dir)
+    return features.daily_deliveries(tables.shipments, tables.suppliers)
+
+
 def supplier_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's orders and deliveries on every day that has either."""
     tables = InputTables(spark, data_dir)

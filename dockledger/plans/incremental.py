@@ -1,48 +1,32 @@
-"""Jobs that build a stored table from the rows received before a day, then merge in the rest.
+"""Jobs that keep a stored table current from the rows received since their last run.
 
-They are backfills. To apply further loads, use the tables of `dockledger.incremental` directly.
+On an empty output folder, a job first backfills the table from the rows received before `cutoff`
+and then merges in the rest as one load. Later runs on that folder merge in only what is new.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.incremental.features import FeatureStore
 from dockledger.incremental.kpis import MonthlyFillRate
+from dockledger.incremental.loads import apply_new_loads
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
-from dockledger.operators.features import activity_events
-from dockledger.plans.common import as_report, output_folder
-from dockledger.plans.features import FEATURE_TABLE
-from dockledger.sources.files import child
+from dockledger.plans.common import as_report, state_folder
 from dockledger.sources.tables import InputTables
 
 FACT_CUTOFF = date(2025, 12, 1)
 SUPPLIER_CUTOFF = date(2025, 1, 1)
 
 
-@dataclass(frozen=True)
-class _Load:
-    id: str
-    rows: Column
-
-
-def _loads(cutoff: date) -> tuple[_Load, _Load]:
-    is_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return _Load(f"before-{cutoff}", is_earlier), _Load(f"from-{cutoff}", ~is_earlier)
-
-
 def upsert_shipments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = FACT_CUTOFF
 ) -> DataFrame:
     """Keep one row per shipment, in which deliveries and corrections replace dispatch notices."""
-    tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "upsert_shipments")
-    shipments = CurrentShipments(spark, child(folder, "current_shipments"))
-    for load in _loads(cutoff):
-        shipments.apply(load.id, tables.shipments.where(load.rows))
+    folder = state_folder(spark, out_dir, "upsert_shipments")
+    shipments = CurrentShipments(spark, folder)
+    apply_new_loads([InputTables(spark, data_dir).shipments], shipments.apply, folder, cutoff)
     return shipments.read()
 
 
@@ -50,11 +34,9 @@ def supplier_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = SUPPLIER_CUTOFF
 ) -> DataFrame:
     """Keep a versioned supplier dimension that shows which attributes held when."""
-    tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "supplier_history")
-    history = SupplierHistory(spark, child(folder, "supplier_history"))
-    for load in _loads(cutoff):
-        history.apply(load.id, tables.suppliers.where(load.rows))
+    folder = state_folder(spark, out_dir, "supplier_history")
+    history = SupplierHistory(spark, folder)
+    apply_new_loads([InputTables(spark, data_dir).suppliers], history.apply, folder, cutoff)
     return history.read()
 
 
@@ -62,13 +44,10 @@ def reload_late_order_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = FACT_CUTOFF
 ) -> DataFrame:
     """Add a load to the order fact stored by month, and show which months it touched."""
-    tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "reload_late_order_months")
-    fact = MonthlyOrderFact(spark, child(folder, "fact_order_by_month"))
-    loads = _loads(cutoff)
-    for load in loads:
-        fact.apply(load.id, tables.orders.where(load.rows))
-    return as_report(fact.effect_of(loads[-1].id))
+    folder = state_folder(spark, out_dir, "reload_late_order_months")
+    fact = MonthlyOrderFact(spark, folder)
+    last_load = apply_new_loads([InputTables(spark, data_dir).orders], fact.apply, folder, cutoff)
+    return as_report(fact.effect_of(last_load))
 
 
 def incremental_fill_rate(
@@ -76,12 +55,10 @@ def incremental_fill_rate(
 ) -> DataFrame:
     """Update stored monthly fill rates from a load alone, and show what it changed."""
     tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "incremental_fill_rate")
-    rates = MonthlyFillRate(spark, child(folder, "monthly_fill_rate"))
-    loads = _loads(cutoff)
-    for load in loads:
-        rates.apply(load.id, tables.orders.where(load.rows), tables.shipments.where(load.rows))
-    return rates.effect_of(loads[-1].id, tables.suppliers)
+    folder = state_folder(spark, out_dir, "incremental_fill_rate")
+    rates = MonthlyFillRate(spark, folder)
+    last_load = apply_new_loads([tables.orders, tables.shipments], rates.apply, folder, cutoff)
+    return rates.effect_of(last_load, tables.suppliers)
 
 
 def incremental_feature_store(
@@ -89,10 +66,7 @@ def incremental_feature_store(
 ) -> DataFrame:
     """Update the stored features with a load, repairing the means and labels that it changes."""
     tables = InputTables(spark, data_dir)
-    folder = output_folder(spark, out_dir, "incremental_feature_store")
-    features = FeatureStore(tables.suppliers, child(folder, FEATURE_TABLE))
-    loads = _loads(cutoff)
-    for load in loads:
-        events = activity_events(tables.orders.where(load.rows), tables.shipments.where(load.rows))
-        features.apply(load.id, events)
-    return as_report(features.effect_of(loads[-1].id))
+    folder = state_folder(spark, out_dir, "incremental_feature_store")
+    features = FeatureStore(tables.suppliers, folder)
+    last_load = apply_new_loads([tables.orders, tables.shipments], features.apply, folder, cutoff)
+    return as_report(features.effect_of(last_load))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.plans.common import as_report, output_folder
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store
 from dockledger.schemas import ENTITIES, ORDERS, SUPPLIERS, Entity
 from dockledger.sources.csv_drops import CsvDrops, typed_rows
 from dockledger.sources.curation import DropGate, curate_rows
-from dockledger.sources.files import child
 from dockledger.sources.raw_files import read_raw_lines
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import store
 
 CURATED = "curated"
 QUARANTINE = "quarantine"

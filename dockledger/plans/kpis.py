@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dockledger.operators import kpis
 from dockledger.operators.relational import union_all
 from dockledger.plans.common import as_report, output_folder
+from dockledger.runtime.files import child
 from dockledger.sources.exports import export_kpis
-from dockledger.sources.files import child
 from dockledger.sources.tables import InputTables
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dockledger.operators import quality
 from dockledger.operators.relational import union_all
 from dockledger.plans.common import output_folder
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store
 from dockledger.schemas import CONTRACTS, ENTITIES, ORDERS, SHIPMENTS, SUPPLIERS, Entity
-from dockledger.sources.files import child
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import store
 
 log = logging.getLogger(__name__)
 

@@ -13,10 +13,10 @@ from dockledger.operators.features import DAY_KEY
 from dockledger.operators.sketches import column_quantiles
 from dockledger.plans.common import output_folder
 from dockledger.plans.features import features_of, store_features
-from dockledger.session import map_concurrently, small_table
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.session import map_concurrently, small_table
+from dockledger.runtime.workspace import materialize, store
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,12 @@ def _labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_by_time(_working_features(spark, data_dir, *late_model.MODEL_INPUTS))
 
 
+def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _labelled_examples(spark, data_dir)
+    model = late_model.fit_logistic(rows.where(in_split(TRAIN)))
+    return late_model.score(model, rows.where(in_split(TEST)))
+
+
 def time_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split and label of every feature row, with all suppliers cut at one date."""
     return _labelled_days(spark, data_dir).select(*_LABEL_COLUMNS)
@@ -96,7 +102,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC per split of scoring by recent lateness, with no model."""
-    return metrics.roc_auc(late_model.score_without_model(_labelled_days(spark, data_dir)), ["split"])
+    scored = late_model.score_without_model(_labelled_days(spark, data_dir))
+    return metrics.roc_auc(scored, ["split"])
 
 
 def baseline_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +121,12 @@ def train_late_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def late_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model's ROC AUC and classification report on the held-out period."""
-    rows = _labelled_examples(spark, data_dir)
-    model = late_model.fit_logistic(rows.where(in_split(TRAIN)))
-    return metrics.evaluation(late_model.score(model, rows.where(in_split(TEST))))
+    return metrics.evaluation(_held_out_scores(spark, data_dir))
+
+
+def late_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model's probabilities came true in the held-out period, in ten bands."""
+    return metrics.calibration(_held_out_scores(spark, data_dir))
 
 
 def late_model_coefficients(
@@ -161,7 +171,7 @@ def late_model_boosted(spark: SparkSession, data_dir: str, out_dir: str | None =
     fits = {"boosted_trees": late_model.fit_boosted, "logistic": late_model.fit_logistic}
     fitted = map_concurrently(spark, lambda fit: fit(rows.where(in_split(TRAIN))), fits.values())
     models = dict(zip(fits, fitted, strict=True))
-    late_model.save_model(spark, models["boosted_trees"], child(folder, _MODELS, "late_shipment_boosted"))
+    late_model.save_model(spark, models["boosted_trees"], model_path(folder) + "_boosted")
     return selection.compare_models(models, rows.where(in_split(TEST)))
 
 

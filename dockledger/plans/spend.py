@@ -25,6 +25,12 @@ def contract_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(contracts.burn_down(tables.contracts, tables.orders))
 
 
+def contract_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spend that each running contract is heading for, to renegotiate before its term ends."""
+    tables = InputTables(spark, data_dir)
+    return as_report(contracts.outlook(tables.contracts, tables.orders))
+
+
 def contract_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps between a supplier's contract terms, and the spend that fell into them."""
     tables = InputTables(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT contract_id, year_month, spend, if(committed_value > 0, committed_value, NULL) AS commitment,
+    SELECT contract_id, year_month, spend,
+           if(committed_value > 0, committed_value, NULL) AS commitment,
            sum(spend) OVER (PARTITION BY contract_id ORDER BY year_month) AS so_far
     FROM (
         SELECT contract_id, strftime(order_date, '%Y-%m') AS year_month,

@@ -17,7 +17,8 @@ FROM (
                     THEN NULL
                 ELSE 'unknown_supplier' END
     FROM purchase_orders
-    UNION ALL SELECT 'shipments', if(qty_delivered < 0, 'negative_qty_delivered', NULL) FROM shipments
+    UNION ALL
+    SELECT 'shipments', if(qty_delivered < 0, 'negative_qty_delivered', NULL) FROM shipments
     UNION ALL SELECT 'contracts', NULL FROM contracts
     UNION ALL SELECT 'inventory', NULL FROM inventory
 )

@@ -10,7 +10,9 @@ WITH latest AS (
 cards AS (
     SELECT filter_id, kpi,
            CASE kpi
-               WHEN 'utilization' THEN (SELECT avg(utilization_ratio) FROM $kpi_contract_utilization)
+               WHEN 'utilization' THEN (
+                   SELECT avg(utilization_ratio) FROM $kpi_contract_utilization
+               )
                WHEN 'leakage' THEN (
                    SELECT leakage_rate FROM $kpi_spend_leakage
                    WHERE year_month IS NOT NULL ORDER BY year_month DESC LIMIT 1

@@ -1,7 +1,9 @@
 WITH versions AS $supplier_history
 SELECT supplier_id, strftime(delivered_date, '%Y-%m') AS year_month, count(*) AS deliveries,
-       count(*) FILTER (delivered_date - shipped_date <= held.lead_time_days) / count(*) AS rate_then,
-       count(*) FILTER (delivered_date - shipped_date <= today.lead_time_days) / count(*) AS rate_now
+       count(*) FILTER (delivered_date - shipped_date <= held.lead_time_days) / count(*)
+           AS rate_then,
+       count(*) FILTER (delivered_date - shipped_date <= today.lead_time_days) / count(*)
+           AS rate_now
 FROM shipments
 JOIN versions held USING (supplier_id)
 JOIN versions today USING (supplier_id)

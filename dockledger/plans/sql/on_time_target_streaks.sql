@@ -5,7 +5,9 @@ WITH monthly AS (
     GROUP BY ALL
 ),
 misses AS (
-    SELECT *, date_diff('month', lag(month) OVER (PARTITION BY supplier_id ORDER BY month), month) AS gap
+    SELECT *,
+           date_diff('month', lag(month) OVER (PARTITION BY supplier_id ORDER BY month), month)
+               AS gap
     FROM monthly
     WHERE round(rate, 9) < 0.95
 )

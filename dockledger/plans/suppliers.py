@@ -47,5 +47,5 @@ def supplier_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's on-time and fill rates in the next three months, with uncertainty bands."""
-    series = forecasts.rate_series(kpi_on_time_rate(spark, data_dir), kpi_fill_rate(spark, data_dir))
-    return forecasts.seasonal_forecast(series)
+    on_time, fill_rate = kpi_on_time_rate(spark, data_dir), kpi_fill_rate(spark, data_dir)
+    return forecasts.seasonal_forecast(forecasts.rate_series(on_time, fill_rate))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import star
 from dockledger.plans.common import as_report, output_folder
+from dockledger.runtime.files import child
+from dockledger.runtime.workspace import store
 from dockledger.schemas import ENTITIES
-from dockledger.sources.files import child
 from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import TABLES, Warehouse
-from dockledger.sources.workspace import store
 
 WAREHOUSE = "warehouse"
 

@@ -40,7 +40,10 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a file; empty if it does not exist."""
     file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

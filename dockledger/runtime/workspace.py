@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.errors import DockledgerError
-from dockledger.session import map_concurrently
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.session import map_concurrently
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

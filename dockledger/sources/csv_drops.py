@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.csv_fields import fits_type, narrowest_kind, split_fields, typed_value
+from dockledger.runtime.workspace import materialize
 from dockledger.schemas import ENTITIES, Entity
-from dockledger.sources.workspace import materialize
 
 FILE_KEY = ["drop_id", "file_name"]
 HEADER_LINE_NO = 1
@@ -115,7 +115,7 @@ class CsvDrops:
     def _declared_types(self) -> Column:
         """A map from file name to a map from column name to type name."""
         declared = {
-            entity.file_name: {column.name: column.dataType.simpleString() for column in entity.schema}
+            entity.file_name: {field.name: field.dataType.simpleString() for field in entity.schema}
             for entity in self._entities
         }
         return F.from_json(F.lit(json.dumps(declared)), "map<string, map<string, string>>")

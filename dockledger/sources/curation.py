@@ -11,11 +11,11 @@ from dockledger.functions.measures import total
 from dockledger.operators import quality
 from dockledger.operators.quality import DEFAULT_RULES, Rule, Tables
 from dockledger.operators.relational import union_all
+from dockledger.runtime.files import child
+from dockledger.runtime.session import map_concurrently
+from dockledger.runtime.workspace import materialize, store, store_all
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
-from dockledger.session import map_concurrently
 from dockledger.sources.csv_drops import CsvDrops, typed_rows
-from dockledger.sources.files import child
-from dockledger.sources.workspace import materialize, store, store_all
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,8 @@ class DropGate:
             .groupBy("drop_id")
             .agg(
                 F.max("status").alias("status"),
-                *[total(name).alias(name) for name in (*_ROW_COUNTS.values(), "orders_with_contract")],
+                *[total(name).alias(name) for name in _ROW_COUNTS.values()],
+                total("orders_with_contract").alias("orders_with_contract"),
             )
         )
 
@@ -133,7 +134,8 @@ def curate_rows(
     rows per table and outcome, counted from what was written.
     """
     passes = F.col("reason").isNull()
-    suppliers = quality.with_quarantine_reason(SUPPLIERS, tables[SUPPLIERS], rules=rules).where(passes)
+    judged_suppliers = quality.with_quarantine_reason(SUPPLIERS, tables[SUPPLIERS], rules=rules)
+    suppliers = judged_suppliers.where(passes)
     paths = curated_paths(curated_dir)
 
     def write(destination: tuple[Entity, bool]) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.session import map_concurrently
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
+from dockledger.runtime.session import map_concurrently
 
 
 def export_kpis(
@@ -24,8 +24,8 @@ def export_kpis(
 
     def export(name: str) -> DataFrame:
         rows, path = exports[name], child(out_dir, name)
-        order = [F.asc_nulls_last(key) for key in ("year_month", "supplier_id") if key in rows.columns]
-        rows.orderBy(*order).write.csv(path, mode="overwrite", header=True)
+        keys = [key for key in ("year_month", "supplier_id") if key in rows.columns]
+        rows.orderBy(*map(F.asc_nulls_last, keys)).write.csv(path, mode="overwrite", header=True)
         return spark.read.csv(path, rows.schema, header=True, enforceSchema=False, mode="FAILFAST")
 
     return dict(zip(exports, map_concurrently(spark, export, exports), strict=True))

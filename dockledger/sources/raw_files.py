@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockledger.sources import files
+from dockledger.runtime import files
+from dockledger.runtime.workspace import materialize
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import materialize
 
 LOOSE_FILES_DROP_ID = 0
 

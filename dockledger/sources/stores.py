@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockledger.operators.relational import join_null_safe
-from dockledger.session import cached
-from dockledger.sources import files
+from dockledger.runtime import files
+from dockledger.runtime.session import cached, empty_table
 
 LOADS_PER_SNAPSHOT = 16
 
@@ -36,7 +36,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         if not files.exists(self._spark, self._folder):
-            return _no_rows(self._spark, self._schema)
+            return empty_table(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(self._folder)
 
     def append(self, load_id: str, rows: DataFrame) -> None:
@@ -128,7 +128,7 @@ class MergeTable:
         schema = T.StructType([*self._schema, T.StructField("change_no", T.IntegerType())])
         last_load = self._load_count() - 1
         if last_load < 0:
-            return _no_rows(self._spark, schema)
+            return empty_table(self._spark, schema)
         rows = self._spark.read.schema(schema).parquet(self._generation(last_load))
         applied = rows.where(F.col("change_no") <= last_load % LOADS_PER_SNAPSHOT)
         return applied if partitions is None else applied.where(partitions)
@@ -154,7 +154,8 @@ class MergeTable:
         if change_no:
             _overwrite(rows, files.child(folder, f"change_no={change_no}"), "static", levels)
         else:
-            _overwrite(rows.withColumn("change_no", F.lit(0)), folder, "static", ["change_no", *levels])
+            snapshot = rows.withColumn("change_no", F.lit(0))
+            _overwrite(snapshot, folder, "static", ["change_no", *levels])
 
     def _generation(self, load_no: int) -> str:
         return files.child(self._folder, f"generation-{load_no // LOADS_PER_SNAPSHOT % 2}")
@@ -172,11 +173,6 @@ def _checked(load_id: str) -> str:
     return load_id
 
 
-def _no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    """An empty table, which the optimizer removes from the joins and unions that it is part of."""
-    return spark.read.schema(schema).parquet().limit(0)
-
-
 def _overwrite(rows: DataFrame, folder: str, scope: str, partitions: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partitions).parquet(folder)

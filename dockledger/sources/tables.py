@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dockledger import schemas
+from dockledger.runtime import files
 from dockledger.schemas import Entity
-from dockledger.sources import files
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,9 @@ class InputTables:
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = files.child(self.folder, f"{{{entity.name}.parquet}}")
-        return self.spark.readStream.schema(entity.loaded_schema).options(**options).parquet(path)
+        # By default Spark skips a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.options(maxFileAge="36500d", **options)
+        return reader.schema(entity.loaded_schema).parquet(path)
 
     def _scan(self, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

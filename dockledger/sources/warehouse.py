@@ -10,14 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockledger.errors import WarehouseMissingError
 from dockledger.operators import kpis, star
 from dockledger.operators.relational import union_all
+from dockledger.runtime import files
+from dockledger.runtime.session import map_concurrently
+from dockledger.runtime.workspace import store
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
-from dockledger.session import map_concurrently
-from dockledger.sources import files
-from dockledger.sources.workspace import store
 
 TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], Entity]] = {
     "dim_supplier": (star.dim_supplier, SUPPLIERS),
@@ -90,10 +91,7 @@ class Warehouse:
         tables = _tables_from(curated)
         for name in tables:
             derive, entity = TABLES[name]
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self._qualified(name)})
-            self.spark.catalog.createTable(
-                self._qualified(name), self._location(name), "parquet", derive(staged[entity]).schema
-            )
+            self._register_table(name, derive(staged[entity]).schema)
 
         views = [name for name, (_, inputs) in KPI_VIEWS.items() if set(inputs) <= set(tables)]
         for name in views:
@@ -119,13 +117,21 @@ class Warehouse:
 
         return union_all(measure(name) for name in names)
 
+    def _register_table(self, name: str, columns: StructType) -> None:
+        """Point the catalog at a stored table. It is never dropped, as others may be reading it."""
+        table, location = self._qualified(name), self._location(name)
+        if self.spark.catalog.tableExists(table):
+            arguments = {"table": table, "location": location}
+            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", arguments)
+        else:
+            self.spark.catalog.createTable(table, location, "parquet", columns)
+
     @property
     def _manifest(self) -> str:
         return files.child(self.folder, "_curated_tables.json")
 
     def _curated_paths(self) -> dict[Entity, str]:
-        is_present = files.exists(self.spark, self._manifest)
-        manifest = files.read_text(self.spark, self._manifest) if is_present else ""
+        manifest = files.read_text(self.spark, self._manifest)
         if not manifest:
             raise WarehouseMissingError(
                 f"There is no complete warehouse in {self.folder}. "

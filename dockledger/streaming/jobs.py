@@ -15,11 +15,11 @@ from dockledger.incremental.records import InventoryPositions
 from dockledger.ml.late_model import is_saved, load_model
 from dockledger.operators.features import activity_events
 from dockledger.operators.relational import union_all
-from dockledger.plans.common import as_report, output_folder
+from dockledger.plans.common import as_report, output_folder, state_folder
 from dockledger.plans.features import features_of, store_features
 from dockledger.plans.risk import fit_and_save, model_path
+from dockledger.runtime.files import child
 from dockledger.schemas import INVENTORY, ORDERS, SHIPMENTS, Entity
-from dockledger.sources.files import child
 from dockledger.sources.tables import InputTables
 from dockledger.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -33,16 +33,12 @@ def _follow_activity(tables: InputTables, pace: Pace) -> DataFrame:
     return activity_events(_follow(tables, ORDERS, pace), _follow(tables, SHIPMENTS, pace))
 
 
-def _own_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    return child(output_folder(spark, out_dir, job), job)
-
-
 def stream_order_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Take in orders, dropping resent copies and sending rule breakers to quarantine."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_order_intake")
+    folder = state_folder(spark, out_dir, "stream_order_intake")
     intake = OrderIntake(tables.suppliers, folder)
     run_stream(_follow(tables, ORDERS, pace, *ORDERS.columns), intake.apply, folder, pace)
     return as_report(intake.read())
@@ -53,7 +49,7 @@ def stream_on_time_rate(
 ) -> DataFrame:
     """Keep the monthly on-time KPI current as shipment reports arrive."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_on_time_rate")
+    folder = state_folder(spark, out_dir, "stream_on_time_rate")
     kpi = MonthlyOnTime(tables.suppliers, tables.orders, folder)
     columns = ("order_id", "supplier_id", "shipped_date", "delivered_date")
     run_stream(_follow(tables, SHIPMENTS, pace, *columns), kpi.apply, folder, pace)
@@ -65,7 +61,7 @@ def stream_spend_leakage(
 ) -> DataFrame:
     """Keep monthly spend leakage current as orders arrive."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_spend_leakage")
+    folder = state_folder(spark, out_dir, "stream_spend_leakage")
     kpi = MonthlyLeakage(tables.contracts, folder)
     columns = ("contract_id", "order_date", "qty_ordered", "unit_price")
     run_stream(_follow(tables, ORDERS, pace, *columns), kpi.apply, folder, pace)
@@ -77,7 +73,7 @@ def stream_daily_activity(
 ) -> DataFrame:
     """Keep the daily supplier series current from the order and the shipment stream."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_daily_activity")
+    folder = state_folder(spark, out_dir, "stream_daily_activity")
     activity = DailyActivity(tables.suppliers, folder)
     run_stream(_follow_activity(tables, pace), activity.apply, folder, pace)
     return as_report(activity.read())
@@ -88,7 +84,7 @@ def stream_contract_overruns(
 ) -> DataFrame:
     """Keep a live list of the contracts whose spend has passed their commitment."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_contract_overruns")
+    folder = state_folder(spark, out_dir, "stream_contract_overruns")
     overruns = ContractOverruns(tables.contracts, folder)
     columns = ("contract_id", "qty_ordered", "unit_price")
     run_stream(_follow(tables, ORDERS, pace, *columns), overruns.apply, folder, pace)
@@ -100,7 +96,7 @@ def stream_order_shipment_match(
 ) -> DataFrame:
     """Match the order stream with the shipment stream, to show what was not sent within 30 days."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_order_shipment_match")
+    folder = state_folder(spark, out_dir, "stream_order_shipment_match")
     dispatches = OrderDispatches(spark, folder)
     orders = _follow(tables, ORDERS, pace, "order_id", "order_date")
     shipments = _follow(tables, SHIPMENTS, pace, "order_id", "shipped_date")
@@ -117,9 +113,10 @@ def stream_inventory_position(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each SKU's current stock position as counts and recounts arrive."""
-    folder = _own_folder(spark, out_dir, "stream_inventory_position")
+    folder = state_folder(spark, out_dir, "stream_inventory_position")
     positions = InventoryPositions(spark, folder)
-    run_stream(_follow(InputTables(spark, data_dir), INVENTORY, pace), positions.apply, folder, pace)
+    counts = _follow(InputTables(spark, data_dir), INVENTORY, pace)
+    run_stream(counts, positions.apply, folder, pace)
     return positions.read()
 
 
@@ -128,7 +125,7 @@ def stream_late_delivery_bursts(
 ) -> DataFrame:
     """Detect supply disruptions as bursts of late deliveries from one supplier."""
     tables = InputTables(spark, data_dir)
-    folder = _own_folder(spark, out_dir, "stream_late_delivery_bursts")
+    folder = state_folder(spark, out_dir, "stream_late_delivery_bursts")
     bursts = LateBursts(tables.suppliers, folder)
     columns = ("supplier_id", "shipped_date", "delivered_date")
     run_stream(_follow(tables, SHIPMENTS, pace, *columns), bursts.apply, folder, pace)

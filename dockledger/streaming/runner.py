@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dockledger.sources.files import child
+from dockledger.runtime.files import child
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from dockledger.session import start_session
+from dockledger.runtime.session import start_session
 from tests.support import messy
 from tests.support.tables import write_tables
 

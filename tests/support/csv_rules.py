@@ -141,7 +141,8 @@ def inferred_schemas(lines: list[tuple]) -> list[tuple]:
     }
     columns = []
     for file in files_of(lines):
-        rows = [row for row in map(split, file.lines.values()) if row and len(row) == len(file.header)]
+        split_lines = map(split, file.lines.values())
+        rows = [row for row in split_lines if row and len(row) == len(file.header)]
         for index, name in enumerate(file.header):
             filled = [row[index] for row in rows if row[index]]
             kind = next(kind for kind, fits in kinds.items() if all(map(fits, filled)))
@@ -156,13 +157,15 @@ def _status(files: dict[str, File]) -> str:
     if any(file.fault(text) for file in files.values() for text in file.lines.values()):
         return "malformed"
     suppliers, orders, shipments = (
-        list(files[name].records().values()) for name in ("suppliers.csv", "orders.csv", "shipments.csv")
+        list(files[name].records().values())
+        for name in ("suppliers.csv", "orders.csv", "shipments.csv")
     )
     checked = ("lead_time_days", "quality_score", "qty_ordered", "unit_price", "qty_delivered")
     known = {row["supplier_id"] for row in suppliers}
+    amounts = [row.get(name) or 0 for row in suppliers + orders + shipments for name in checked]
     is_invalid = (
         any(None in (row["supplier_id"], row["supplier_name"]) for row in suppliers)
-        or any((row.get(name) or 0) < 0 for row in suppliers + orders + shipments for name in checked)
+        or any(amount < 0 for amount in amounts)
         or any(row["supplier_id"] not in known for row in orders)
     )
     return "invalid" if is_invalid else "published"

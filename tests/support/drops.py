@@ -5,7 +5,10 @@ from collections import defaultdict
 from pathlib import Path
 
 SOUND = {
-    "suppliers": ["supplier_id,supplier_name,country,lead_time_days,quality_score", "1,Alder,US,5,0.9"],
+    "suppliers": [
+        "supplier_id,supplier_name,country,lead_time_days,quality_score",
+        "1,Alder,US,5,0.9",
+    ],
     "contracts": [
         "contract_id,supplier_id,start_date,end_date,committed_value,currency",
         "10,1,2024-01-01,2024-12-31,-1000,USD",

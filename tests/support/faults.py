@@ -18,7 +18,7 @@ def stopped_at(owner, name: str, after: bool = False) -> Iterator[None]:
             original(*args, **kwargs)
         raise RuntimeError("stopped on purpose")
 
-    with mock.patch.object(owner, name, dying), pytest.raises(Exception, match="stopped on purpose"):
+    with mock.patch.object(owner, name, dying), pytest.raises(Exception, match="on purpose"):
         yield
 
 

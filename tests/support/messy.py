@@ -9,7 +9,7 @@ from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-NAMES = ["Alder", "alder", " ALDER  ", "Birch & Co", 'Cedar, "East"', "Dąb", "DĄB", "榆树", "", "x" * 3000]
+NAMES = ["Alder", "alder", " ALDER  ", "B & Co", 'C, "East"', "Dąb", "DĄB", "榆树", "", "x" * 3000]
 COUNTRIES = ["US", "us", " de ", "", "é", "All"]
 
 
@@ -24,7 +24,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         return date(2024, 10, 1) + timedelta(dice.randrange(spread))
 
     def loaded_at() -> datetime:
-        return datetime(2024, 10, 1) + timedelta(pick([0, 30, 91, 92, 150, 425, 426, 440]), pick([0, 86399]))
+        days, seconds = pick([0, 30, 91, 92, 150, 425, 426, 440]), pick([0, 86399])
+        return datetime(2024, 10, 1) + timedelta(days, seconds)
 
     def rows(count: int, make: Callable[[], tuple]) -> list[tuple]:
         made = [tuple(None if dice.random() < 0.06 else v for v in make()) for _ in range(count)]
@@ -40,7 +41,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     def contract() -> tuple:
         start = day()
         end = start + timedelta(pick([-5, 0, 1, 10, 30, 90])) if dice.random() < 0.97 else date.max
-        return key(40), key(26), start, end, Decimal(pick([-100, 0, 160, 1600, 9000])), pick(["USD", "usd"])
+        ids = key(40), key(26)
+        return *ids, start, end, Decimal(pick([-100, 0, 160, 1600, 9000])), pick(["USD", "usd"])
 
     def order() -> tuple:
         price = Decimal(pick(["-1.50", "0.00", "0.10", "2.50", "19.99"]))
@@ -50,10 +52,13 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         order_id, shipped = key(420), day()
         shipment_id = f"{order_id}-{pick(['a', 'A', 'a ', dice.randrange(40)])}"
         delivered = shipped + timedelta(pick([-1, 0, 1, 2, 3, 3, 4, 5, 6, 10, 12]))
-        return shipment_id, order_id, key(26), shipped, delivered, pick([-10, 0, 5, 10, 10, 20]), pick([0] * 9 + [1, 30])
+        supplier_id, units = key(26), pick([-10, 0, 5, 10, 10, 20])
+        defects = pick([0] * 9 + [1, 30])
+        return shipment_id, order_id, supplier_id, shipped, delivered, units, defects
 
     def count() -> tuple:
-        return day(70), pick(["A-1", "A-1", "a-1", "A-1 ", "B-2", ""]), pick([-3, 0, 0, 8, 40]), pick([0, 2, 7])
+        skus = ["A-1", "A-1", "a-1", "A-1 ", "B-2", ""]
+        return day(70), pick(skus), pick([-3, 0, 0, 8, 40]), pick([0, 2, 7])
 
     suppliers = rows(60, supplier) + [(25, "Patient", "US", 2**31 - 1, 1.0, loaded_at())]
     labels = [f"{row[0]} — {row[1]}" for row in suppliers] + ["All", "all", None, "1 - Alder"]

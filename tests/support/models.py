@@ -44,7 +44,8 @@ def report(labels, predictions) -> list[tuple]:
     classes = []
     for label in (0, 1):
         precision, recall = (
-            correct[side == label].mean() if label in side else 0.0 for side in (predictions, labels)
+            correct[side == label].mean() if label in side else 0.0
+            for side in (predictions, labels)
         )
         classes.append([precision, recall, 2 * precision * recall / ((precision + recall) or 1)])
     support = np.bincount(labels, minlength=2)

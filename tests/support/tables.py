@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -59,6 +60,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in arrow.columns], strict=True))
 
 
+def as_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     inexact = [value for value in row if isinstance(value, float)]

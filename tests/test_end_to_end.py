@@ -12,15 +12,23 @@ from dockledger.plans.end_to_end import run_end_to_end
 from dockledger.schemas import ENTITIES, MONEY
 from tests.support import csv_rules, drops
 from tests.support.faults import stopped_at
-from tests.support.tables import assert_as_defined, assert_rows, defined, query, rows_of, write_tables
+from tests.support.tables import (
+    assert_as_defined,
+    assert_rows,
+    defined,
+    query,
+    rows_of,
+    write_tables,
+)
 
 
 def published_tables(lines, folder) -> str:
     """Input tables that hold the rows of the drops which pass the gate."""
     passing = {row[0] for row in csv_rules.gate(lines) if row[1] == "published"}
+    admitted = [line for line in lines if line[0] in passing]
     tables = {}
     for entity in ENTITIES:
-        rows = csv_rules.typed_rows([line for line in lines if line[0] in passing], entity.file_name)
+        rows = csv_rules.typed_rows(admitted, entity.file_name)
         tables[entity.name] = [
             (*map(as_stored, row[2:], entity.schema), datetime(2024, 1, 1)) for row in rows
         ]
@@ -45,7 +53,8 @@ def expected_counts(data_dir) -> list[tuple]:
 def test_a_restarted_run_gives_every_output_once(spark, sample_dir, tmp_path):
     with stopped_at(late_model, "save_model", after=True):
         run_end_to_end(spark, sample_dir, tmp_path / "out")
-    published = published_tables(rows_of(query(sample_dir, "FROM csv_lines")), tmp_path / "published")
+    lines = rows_of(query(sample_dir, "FROM csv_lines"))
+    published = published_tables(lines, tmp_path / "published")
     assert_rows(run_end_to_end(spark, sample_dir, tmp_path / "out"), expected_counts(published))
 
 
@@ -73,8 +82,9 @@ def test_command_line_from_csv_files_to_sql_dashboard_and_scores(spark, tiny_dir
 
     assert cli.main(["run", drops.write_files(tmp_path / "raw", lines), out, "--save", saved]) == 0
     assert_rows(spark.read.parquet(saved), expected_counts(published))
-    assert cli.main(["sql", out, "SELECT * FROM v_kpi_supplier_fillrate", "--save", f"{saved}2"]) == 0
-    assert_as_defined(spark.read.parquet(f"{saved}2"), published, "kpi_fill_rate")
+    answer = str(tmp_path / "answer")
+    assert cli.main(["sql", out, "SELECT * FROM v_kpi_supplier_fillrate", "--save", answer]) == 0
+    assert_as_defined(spark.read.parquet(answer), published, "kpi_fill_rate")
     for arguments, shown in [
         (["sql", out, "SELECT max(year) AS last_year FROM dim_date"], "last_year"),
         (["dashboard", out], "utilization"),

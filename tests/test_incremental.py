@@ -1,7 +1,7 @@
 """Tables that are built load by load end up as if they had been built at once."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 from dockledger.incremental.features import FeatureStore
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
-from dockledger.operators.features import activity_events
 from dockledger.plans import incremental
 from dockledger.plans.common import as_report
 from dockledger.schemas import ORDERS, SHIPMENTS, SUPPLIERS
+from dockledger.sources.stores import MergeTable
 from dockledger.sources.tables import InputTables
-from tests.support.faults import data_files
-from tests.support.tables import assert_as_defined, frame, query, rows_of
+from tests.support.faults import data_files, stopped_at
+from tests.support.tables import (
+    assert_as_defined,
+    assert_rows,
+    defined,
+    frame,
+    query,
+    rows_of,
+    write_tables,
+)
 
 
 def shuffled_rows(data_dir, entity):
@@ -39,6 +47,30 @@ def test_running_a_job_twice_changes_nothing(spark, tiny_dir, tmp_path, job):
     assert_as_defined(job(spark, tiny_dir, tmp_path), tiny_dir, job.__name__)
 
 
+def test_later_runs_take_only_new_rows_even_if_more_arrive_after_a_stop(spark, tiny_dir, tmp_path):
+    def run():
+        cutoff = date(2024, 6, 1)
+        return incremental.incremental_fill_rate(spark, data_dir, tmp_path / "out", cutoff)
+
+    def receive(first, last):
+        period = f"loaded_at::VARCHAR >= '{first}' AND loaded_at::VARCHAR < '{last}'"
+        arrived = {
+            name: rows_of(query(tiny_dir, f"FROM {name} WHERE {period}"))
+            for name in (ORDERS.name, SHIPMENTS.name)
+        }
+        write_tables(tmp_path / "data", f"from-{first}", **arrived)
+
+    data_dir = write_tables(tmp_path / "data", suppliers=shuffled_rows(tiny_dir, SUPPLIERS))
+    receive("2023", "2024-03")
+    run()
+    receive("2024-03", "2025-03-15")
+    with stopped_at(MergeTable, "upsert", after=True):
+        run()
+    receive("2025-03-15", "2027")
+    expected = defined(tiny_dir, "incremental_fill_rate").drop_columns("change_type")
+    assert_rows(run().drop("change_type"), rows_of(expected))
+
+
 def test_shipment_loads_may_overlap_and_come_in_any_order(spark, messy_dir, tmp_path):
     rows = shuffled_rows(messy_dir, SHIPMENTS)
     shipments = CurrentShipments(spark, str(tmp_path))
@@ -60,13 +92,14 @@ def test_supplier_history_from_several_loads(spark, messy_dir, tmp_path):
 def test_a_few_late_rows_repair_only_their_neighbours(spark, tiny_dir, tmp_path):
     orders, shipments = shuffled_rows(tiny_dir, ORDERS), shuffled_rows(tiny_dir, SHIPMENTS)
     store = FeatureStore(InputTables(spark, tiny_dir).suppliers, str(tmp_path))
-    for load_id, part in {"bulk": slice(20, None), "late": slice(10), "later": slice(10, 20)}.items():
+    loads = {"bulk": slice(20, None), "late": slice(10), "later": slice(10, 20)}
+    for load_id, part in loads.items():
         before = data_files(tmp_path)
-        events = activity_events(
+        store.apply(
+            load_id,
             frame(spark, orders[part], ORDERS.loaded_schema),
             frame(spark, shipments[part], SHIPMENTS.loaded_schema),
         )
-        store.apply(load_id, events)
 
     assert_as_defined(as_report(store.read()), tiny_dir, "build_feature_store")
     after = data_files(tmp_path)

@@ -13,7 +13,14 @@ from dockledger.ml.late_model import MODEL_INPUTS
 from dockledger.ml.per_supplier import fit_each_supplier
 from dockledger.plans import risk
 from tests.support import models
-from tests.support.tables import assert_as_defined, assert_rows, defined, rows_of, write_tables
+from tests.support.tables import (
+    as_pandas,
+    assert_as_defined,
+    assert_rows,
+    defined,
+    rows_of,
+    write_tables,
+)
 
 KEY = ["supplier_id", "date"]
 LOADED = datetime(2025, 1, 1)
@@ -23,10 +30,6 @@ def examples_of(data_dir):
     return defined(data_dir, "labelled_features").to_pandas().sort_values(KEY, ignore_index=True)
 
 
-def as_pandas(rows, *order):
-    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
-
-
 @pytest.fixture(scope="module")
 def examples(sample_dir):
     return examples_of(sample_dir)
@@ -70,7 +73,7 @@ def short_histories_dir(tmp_path_factory):
     return write_tables(folder, suppliers=suppliers, shipments=shipments)
 
 
-def test_training_scores_the_test_split_and_stores_everything(spark, sample_dir, test, exact, tmp_path):
+def test_training_scores_the_test_split_and_stores_all(spark, sample_dir, test, exact, tmp_path):
     scored = as_pandas(risk.train_late_model(spark, sample_dir, tmp_path), *KEY)
 
     assert scored[[*KEY, "label"]].values.tolist() == test[[*KEY, "label"]].values.tolist()
@@ -95,6 +98,15 @@ def test_metrics(spark, sample_dir, test, exact):
     assert found == [pytest.approx((*line, area), abs=1e-3) for line in expected]
 
 
+def test_calibration(spark, sample_dir, test, exact):
+    scored = test.assign(chance=models.probabilities(exact, test))
+    bands = scored.groupby((scored.chance * 10).astype(int) + 1)
+    assert sorted(rows_of(risk.late_model_calibration(spark, sample_dir))) == [
+        pytest.approx((band, len(rows), rows.chance.mean(), rows.label.mean()), rel=0.01)
+        for band, rows in bands
+    ]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "short_histories_dir"])
 def test_saved_weights_reach_the_minimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -155,13 +167,14 @@ def test_tuning(spark, tiny_dir):
     assert found.is_best.tolist() == (found.index == found.log_loss.idxmin()).tolist()
     for trial in found.itertuples():
         chance = models.probabilities(models.minimiser(fitted, trial.c), held_out)
-        loss = -np.log(np.where(held_out.label == 1, chance, 1 - chance).clip(1e-6, 1 - 1e-6)).mean()
+        of_own_label = np.where(held_out.label == 1, chance, 1 - chance)
+        loss = -np.log(of_own_label.clip(1e-6, 1 - 1e-6)).mean()
         assert (trial.fit_rows, trial.validation_rows) == (len(fitted), len(held_out))
         assert trial.log_loss == pytest.approx(loss, rel=1e-4)
 
 
 def test_boosted_trees_hold_their_own_on_held_out_days(spark, sample_dir, test, exact, tmp_path):
-    found = as_pandas(risk.late_model_boosted(spark, sample_dir, tmp_path), "model").set_index("model")
+    found = as_pandas(risk.late_model_boosted(spark, sample_dir, tmp_path)).set_index("model")
 
     assert set(found.test_rows) == {len(test)}
     logistic = models.roc_auc(test.label, models.probabilities(exact, test))
@@ -177,7 +190,8 @@ def test_models_per_supplier(spark, request, tables, tmp_path):
     own_splits = defined(data_dir, "supplier_split_labels").to_pandas()[[*KEY, "split"]]
     rows = examples_of(data_dir).drop(columns="split").merge(own_splits)
     rows["label"] = rows.target_late
-    found = {row.supplier_id: row for row in risk.supplier_late_models(spark, data_dir, tmp_path).collect()}
+    listed = risk.supplier_late_models(spark, data_dir, tmp_path).collect()
+    found = {row.supplier_id: row for row in listed}
     stored = spark.read.parquet(str(tmp_path / "models" / "per_supplier")).where("fitted").collect()
     weights = {row.supplier_id: np.array([row.intercept, *row.weights]) for row in stored}
 
@@ -188,7 +202,8 @@ def test_models_per_supplier(spark, request, tables, tmp_path):
         expected = [supplier_id, len(fitted), positives, False, None, None]
         if 10 <= positives <= len(fitted) - 10:
             best = models.minimiser(fitted)
-            expected[3:] = True, models.objective(best, fitted), models.probabilities(best, history)[-1]
+            latest_chance = models.probabilities(best, history)[-1]
+            expected[3:] = True, models.objective(best, fitted), latest_chance
             assert weights[supplier_id] == pytest.approx(best, abs=1e-5)
         assert list(found[supplier_id]) == pytest.approx(expected, abs=1e-6)
 
@@ -210,11 +225,12 @@ def test_training_on_one_class_fails_and_saves_nothing(spark, request, tables, t
         late_model.load_model(spark, risk.model_path(tmp_path))
 
 
-def test_selection_reports_no_measure_where_nothing_can_be_fitted(spark, orders_only_dir, empty_dir):
+def test_no_measure_is_reported_where_nothing_can_be_fitted(spark, orders_only_dir, empty_dir):
     first_day = date(2024, 1, 1)
     folds = [(fold, first_day, 1, int(fold == 5), 0, None) for fold in range(1, 6)]
     assert_rows(risk.late_model_backtest(spark, orders_only_dir), folds)
     assert_rows(risk.late_model_backtest(spark, empty_dir), [])
     assert_rows(risk.supplier_late_models(spark, empty_dir), [])
-    trials = [(n, c, 0, 0, None, False) for n, c in enumerate([0.001, 0.01, 0.1, 1.0, 10.0], start=1)]
+    strengths = [0.001, 0.01, 0.1, 1.0, 10.0]
+    trials = [(number, c, 0, 0, None, False) for number, c in enumerate(strengths, start=1)]
     assert_rows(risk.late_model_tuning(spark, empty_dir), trials)

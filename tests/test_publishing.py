@@ -25,17 +25,19 @@ from tests.support.tables import (
 def test_a_later_session_sees_the_rebuilt_warehouse(spark, tiny_dir, messy_dir, tmp_path):
     out = tmp_path / "site's data"
     warehouse.build_warehouse(spark, tiny_dir, out).collect()
-    assert_as_defined(warehouse.build_warehouse(spark, messy_dir, out), messy_dir, "build_warehouse")
+    rebuilt = warehouse.build_warehouse(spark, messy_dir, out)
+    assert_as_defined(rebuilt, messy_dir, "build_warehouse")
 
     later = spark.newSession()
     assert len(Warehouse(later, str(out / "warehouse"), schema="elsewhere").register()) == 15
     assert_as_defined(later.sql("SELECT * FROM elsewhere.dim_supplier"), messy_dir, "dim_supplier")
-    assert_as_defined(later.sql("SELECT * FROM v_kpi_supplier_ontime"), messy_dir, "kpi_on_time_rate")
+    assert_as_defined(later.table("v_kpi_supplier_ontime"), messy_dir, "kpi_on_time_rate")
 
 
 def test_the_dashboard_refuses_a_missing_or_half_built_warehouse(spark, empty_dir, tmp_path):
     def publish():
-        dashboard.publish_dashboard(Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "shown")
+        source = Warehouse(spark, str(tmp_path / "warehouse"))
+        dashboard.publish_dashboard(source, tmp_path / "shown")
 
     with pytest.raises(WarehouseMissingError, match="build_warehouse"):
         publish()
@@ -71,12 +73,13 @@ def test_lists_come_in_id_order_with_nulls_last(spark, messy_dir, job):
 def test_exports_are_sorted_across_their_files_and_replaced(spark, tiny_dir, messy_dir, tmp_path):
     kpis.export_kpi_files(spark, tiny_dir, tmp_path)
     with settings(spark, AS_IF_LARGE):
-        assert_as_defined(kpis.export_kpi_files(spark, messy_dir, tmp_path), messy_dir, "export_kpi_files")
+        read_back = kpis.export_kpi_files(spark, messy_dir, tmp_path)
+    assert_as_defined(read_back, messy_dir, "export_kpi_files")
 
     for name, rate in {"on_time": "on_time_rate", "fill_rate": "fill_rate"}.items():
         parts = sorted((tmp_path / "exports" / name).glob("*.csv"))
         rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-        order = [(row["year_month"] == "", row["year_month"], int(row["supplier_id"])) for row in rows]
+        order = [(row["year_month"] or "last", int(row["supplier_id"])) for row in rows]
         assert len(parts) > 1
         assert list(rows[0]) == ["supplier_id", "year_month", rate]
         assert order == sorted(order)
@@ -85,7 +88,8 @@ def test_exports_are_sorted_across_their_files_and_replaced(spark, tiny_dir, mes
 
 def test_an_export_keeps_null_apart_from_zero(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchase_orders=[(*[None] * 6, datetime(2024, 1, 1))])
-    assert_rows(kpis.export_kpi_files(spark, data_dir), [("leakage", None, None, None, 0.0, None, None)])
+    read_back = kpis.export_kpi_files(spark, data_dir)
+    assert_rows(read_back, [("leakage", None, None, None, 0.0, None, None)])
 
 
 @pytest.mark.parametrize("job", [warehouse.fact_order, features.build_feature_store])

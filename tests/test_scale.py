@@ -4,6 +4,7 @@ import random
 import re
 import statistics
 from datetime import date
+from itertools import pairwise
 from types import SimpleNamespace
 from unittest import mock
 
@@ -18,8 +19,8 @@ from dockledger.operators.ordering import SLICE, SlicedWindow, with_shared_rank
 from dockledger.operators.relational import join_lookup
 from dockledger.operators.timelines import join_timeline, term_timeline
 from dockledger.plans import features, kpis
+from dockledger.runtime.workspace import shared_folder
 from dockledger.sources.tables import InputTables
-from dockledger.sources.workspace import shared_folder
 from tests.support.tables import AS_IF_LARGE, assert_rows, frame, rows_of, settings
 
 TINY_SKEW_LIMITS = AS_IF_LARGE | {
@@ -43,7 +44,9 @@ def plan_of(capsys):
 def hot_facts(spark):
     """A third of the rows have key 0."""
     return spark.range(0, 30_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "date'2024-01-01' + int(id % 300) AS day", "xxhash64(id) AS payload"
+        "if(id % 3 = 0, 0, id) AS key",
+        "date'2024-01-01' + int(id % 300) AS day",
+        "xxhash64(id) AS payload",
     )
 
 
@@ -61,13 +64,15 @@ def test_a_hot_key_is_split_in_a_join_with_a_timeline(spark, hot_facts, plan_of)
         rows = joined.collect()
         assert "skew=true" in plan_of(joined)
     assert len(rows) == 30_000
-    assert {(row.covering, row.terms) for row in rows if row[:2] == (0, date(2024, 1, 31))} == {(200, 10_000)}
+    on_one_day = [row for row in rows if (row.key, row.day) == (0, date(2024, 1, 31))]
+    assert {(row.covering, row.terms) for row in on_one_day} == {(200, 10_000)}
 
 
 def test_sliced_windows_equal_plain_ones_and_split_a_large_group(spark):
     dice = random.Random(5)
+    teams, notes = ["big", "big", "big", None, "small"], [None, "a", "b"]
     rows = [
-        (dice.choice(["big", "big", "big", None, "small"]), position, dice.randint(-9, 9), dice.choice([None, "a", "b"]))
+        (dice.choice(teams), position, dice.randint(-9, 9), dice.choice(notes))
         for position in range(400)
     ]
     table = frame(spark, rows, "team string, position int, amount int, note string")
@@ -100,7 +105,8 @@ def test_ranks_and_medians_with_ties_that_span_slices(spark):
     table = frame(spark, enumerate(values), "id int, value double")
     with settings(spark, AS_IF_LARGE):
         ranked = with_shared_rank(table, "value", "id", "rank").select("id", "rank")
-        assert_rows(ranked, enumerate(1 + sum(other > value for other in values) for value in values))
+        ranks = [1 + sum(other > value for other in values) for value in values]
+        assert_rows(ranked, enumerate(ranks))
         for size in (1, 186, 199, 200):
             part = table.where(F.col("id") < size)
             assert exact_median(part, F.col("value")) == statistics.median(values[:size])
@@ -110,11 +116,12 @@ def test_ranks_and_medians_with_ties_that_span_slices(spark):
 def test_a_long_chain_is_connected_in_few_passes(spark, shuffled):
     chain = random.Random(6).sample(range(500), 500) if shuffled else list(range(500))
     star = [(2000, leaf) for leaf in range(1000, 1100)]
-    links = frame(spark, [*zip(chain, chain[1:], strict=False), *star, (7000, 7000)], "node long, parent long")
+    links = frame(spark, [*pairwise(chain), *star, (7000, 7000)], "node long, parent long")
     with mock.patch.object(components, "materialize", wraps=components.materialize) as stored:
         roots = components.smallest_connected(links)
-    expected = [(node, 0) for node in range(1, 500)] + [(node, 1000) for node in [*range(1001, 1100), 2000]]
-    assert_rows(roots, expected)
+    in_chain = [(node, 0) for node in range(1, 500)]
+    in_star = [(node, 1000) for node in [*range(1001, 1100), 2000]]
+    assert_rows(roots, in_chain + in_star)
     assert stored.call_count <= 25
 
 

@@ -7,7 +7,9 @@ from dockledger.ml.late_model import MODEL_INPUTS
 from dockledger.plans import deliveries, risk
 from tests.support.tables import assert_rows, defined, query, rows_of, write_tables
 
-each_input = pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "many_ids_dir", "empty_dir"])
+each_input = pytest.mark.parametrize(
+    "tables", ["sample_dir", "messy_dir", "many_ids_dir", "empty_dir"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +50,8 @@ def test_heavy_suppliers(spark, request, tables):
                   (sum(count(*)) OVER (PARTITION BY month))::BIGINT
            FROM shipments WHERE supplier_id NOT NULL AND shipped_date NOT NULL GROUP BY 1, 2""",
     )
-    found = {row[:2]: row[2:] for row in rows_of(deliveries.approx_heavy_suppliers(spark, data_dir))}
+    heavy = deliveries.approx_heavy_suppliers(spark, data_dir)
+    found = {row[:2]: row[2:] for row in rows_of(heavy)}
     for month, supplier_id, rows, month_rows in rows_of(exact):
         if reported := found.pop((month, supplier_id), None):
             assert rows >= 0.005 * month_rows

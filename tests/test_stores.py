@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from dockledger.sources import files, stores
+from dockledger.runtime import files
+from dockledger.sources import stores
 from dockledger.sources.stores import AppendTable, MergeTable
 from tests.support.faults import data_files, stopped_at
 from tests.support.tables import assert_rows, frame
@@ -22,7 +23,8 @@ def add(spark, table, load_id, rows):
 
 
 @pytest.mark.parametrize("partition", [None, "month"])
-def test_totals_stay_right_across_snapshots_stops_and_repeats(spark, tmp_path, monkeypatch, partition):
+def test_totals_survive_snapshots_stops_and_repeats(spark, tmp_path, monkeypatch, partition):
+    items, months = [None, 1, 2], [None, "2024-01", "2024-02"]
     monkeypatch.setattr(stores, "LOADS_PER_SNAPSHOT", 3)
     dice, expected = random.Random(1), Counter()
 
@@ -32,10 +34,7 @@ def test_totals_stay_right_across_snapshots_stops_and_repeats(spark, tmp_path, m
 
     for number, size in enumerate([0, 6, 6, 6, 0, 6, 6, 6]):
         table = totals_table(spark, tmp_path, partition)
-        load = [
-            (dice.choice([None, 1, 2]), dice.randint(-5, 5), dice.choice([None, "2024-01", "2024-02"]))
-            for _ in range(size)
-        ]
+        load = [(dice.choice(items), dice.randint(-5, 5), dice.choice(months)) for _ in range(size)]
         if number in (0, 2, 3):
             with stopped_at(files, "write_text"):
                 add(spark, table, "abandoned", [(1, 1000, "2024-01"), (9, 9, "2030-01")])

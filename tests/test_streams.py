@@ -9,9 +9,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from dockledger.incremental.orders import OrderIntake
 from dockledger.operators.features import ROLLING_MEANS
 from dockledger.plans import risk
-from dockledger.sources import files
+from dockledger.runtime import files
 from dockledger.sources.stores import AppendTable, MergeTable
 from dockledger.streaming import jobs
 from dockledger.streaming.runner import Pace
@@ -31,15 +32,15 @@ def run_in_instalments(spark, job, data_folder, out_folder):
     data_dir = write_tables(data_folder, **{name: tables.pop(name) for name in fixed})
     for rows in tables.values():
         random.Random(4).shuffle(rows)
-    only_appends = job is jobs.stream_order_intake
-    stops = [
-        stopped_at(AppendTable, "append", after=True) if only_appends else stopped_at(files, "write_text"),
-        stopped_at(*(AppendTable, "append") if only_appends else (MergeTable, "upsert"), after=True),
-    ]
+    if job is jobs.stream_order_intake:
+        stops = [(AppendTable, "append", True), (OrderIntake, "apply", True)]
+    else:
+        stops = [(files, "write_text", False), (MergeTable, "upsert", True)]
     for part in range(3):
-        write_tables(data_folder, f"more-{part}", **{name: rows[part::3] for name, rows in tables.items()})
+        instalment = {name: rows[part::3] for name, rows in tables.items()}
+        write_tables(data_folder, f"more-{part}", **instalment)
         if part:
-            with stops[part - 1]:
+            with stopped_at(*stops[part - 1]):
                 job(spark, data_dir, out_folder)
         result = job(spark, data_dir, out_folder)
     return result
@@ -64,8 +65,8 @@ def test_instalments_and_stops_lose_and_double_nothing(spark, messy_dir, tmp_pat
 
 
 def assert_risk_of_latest_days(found, data_dir):
-    examples = defined(data_dir, "labelled_features").to_pandas().sort_values(["supplier_id", "date"])
-    latest = examples.groupby("supplier_id").tail(1)
+    examples = defined(data_dir, "labelled_features").to_pandas()
+    latest = examples.sort_values(["supplier_id", "date"]).groupby("supplier_id").tail(1)
     shown = ["supplier_id", "date", *ROLLING_MEANS]
     assert_rows(found.select(*shown), latest[shown].itertuples(index=False, name=None))
     scores = found.toArrow().to_pandas().sort_values("supplier_id")
@@ -102,7 +103,8 @@ def test_a_late_report_unites_two_bursts(spark, tmp_path):
     def late_on(*days):
         return [("note", 1, 1, date(2024, 1, 1), date(2024, 1, day), 1, 0, LOADED) for day in days]
 
-    write_tables(tmp_path, suppliers=[(1, "Alder", "US", 2, 0.9, LOADED)], shipments=late_on(10, 16, 20))
+    supplier = (1, "Alder", "US", 2, 0.9, LOADED)
+    write_tables(tmp_path, suppliers=[supplier], shipments=late_on(10, 16, 20))
     write_tables(tmp_path, "late", shipments=late_on(13))
     bursts = jobs.stream_late_delivery_bursts(spark, str(tmp_path), pace=Pace(max_files=1))
     assert_rows(bursts, [(1, date(2024, 1, 10), date(2024, 1, 16), 3, 13)])
@@ -121,7 +123,8 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tm
 
     (tmp_path / "data" / "inventory.parquet").mkdir(parents=True)
     arguments = spark, str(tmp_path / "data"), tmp_path / "out"
-    live = threading.Thread(target=jobs.stream_inventory_position, args=(*arguments, Pace(interval="1 second")))
+    pace = Pace(interval="1 second")
+    live = threading.Thread(target=jobs.stream_inventory_position, args=(*arguments, pace))
     live.start()
     try:
         count_arrives(0, on_hand=5)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockledger.ml import forecasts
 from dockledger.ml.segments import MEASURES, segment_suppliers
 from dockledger.plans import deliveries, kpis, suppliers
-from tests.support.tables import assert_rows, defined, frame, rows_of, settings
+from tests.support.tables import as_pandas, assert_rows, defined, frame, rows_of, settings
 
 PROFILES = "supplier_id bigint, on_time_rate double, fill_rate double, defect_rate double"
 SERIES = "supplier_id bigint, kpi string, month date, rate double"
@@ -20,7 +20,7 @@ SERIES = "supplier_id bigint, kpi string, month date, rate double"
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_segments_are_a_settled_k_means_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    found = suppliers.supplier_segments(spark, data_dir).toArrow().to_pandas().sort_values("supplier_id")
+    found = as_pandas(suppliers.supplier_segments(spark, data_dir), "supplier_id")
     cards = defined(data_dir, "supplier_scorecard").to_pandas().set_index("supplier_id")
     measures = cards[list(MEASURES)].dropna().clip(0, 1).sort_index()
 
@@ -37,7 +37,8 @@ def test_segments_are_a_settled_k_means_solution(spark, request, tables):
 
 
 def test_segments_do_not_depend_on_row_order_or_partitions(spark):
-    rows = [(number, *point) for number, point in enumerate(np.random.default_rng(1).random((60, 3)).tolist())]
+    points = np.random.default_rng(1).random((60, 3)).tolist()
+    rows = [(number, *point) for number, point in enumerate(points)]
     first = rows_of(segment_suppliers(frame(spark, rows, PROFILES)))
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert_rows(segment_suppliers(frame(spark, rows[::-1], PROFILES).repartition(5)), first)
@@ -45,7 +46,7 @@ def test_segments_do_not_depend_on_row_order_or_partitions(spark):
 
 def test_fewer_distinct_points_than_segments(spark):
     rows = [(3, 0.1, 2.0, 0.1), (1, 0.7, 1.0, 0.1), (2, 0.1, 1.5, 0.1), (0, None, 1.0, 0.1)]
-    found = segment_suppliers(frame(spark, rows, PROFILES)).select("supplier_id", "segment", "distance")
+    found = segment_suppliers(frame(spark, rows, PROFILES)).drop(*MEASURES)
     assert_rows(found, [(1, 1, 0.0), (2, 2, 0.0), (3, 2, 0.0)])
 
 
@@ -53,10 +54,12 @@ def test_fewer_distinct_points_than_segments(spark):
 def test_effects_equal_ridge_regression_on_indicator_columns(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     rows = defined(data_dir, "shipment_lateness").to_pandas()
-    levels = {"supplier": rows.supplier_id.astype(str), "month": rows.delivered_date.astype(str).str[:7]}
+    months = rows.delivered_date.astype(str).str[:7]
+    levels = {"supplier": rows.supplier_id.astype(str), "month": months}
     indicators = pd.get_dummies(pd.DataFrame(levels), dtype=float)
     design, late = indicators.to_numpy(), (rows.days_late > 0).to_numpy(float)
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (late - late.mean()))
+    ridge = 10 * np.eye(design.shape[1])
+    effects = np.linalg.solve(design.T @ design + ridge, design.T @ (late - late.mean()))
     assert_rows(
         deliveries.lateness_effects(spark, data_dir),
         [
@@ -74,14 +77,15 @@ def test_forecast_follows_a_season_and_a_change_of_trend(spark):
         return 0.95 - 0.02 * max(month - 24, 0)
 
     noise = np.random.default_rng(0).normal(0, 0.005, 36).tolist()
+    starts = [date(2022 + month // 12, month % 12 + 1, 1) for month in range(36)]
     rows = [
-        (supplier_id, "on_time", date(2022 + month // 12, month % 12 + 1, 1), shape(month) + noise[month])
+        (supplier_id, "on_time", starts[month], shape(month) + noise[month])
         for supplier_id, shape in enumerate([seasonal, declining])
         for month in range(36)
         if month != 17
     ]
-    found = forecasts.seasonal_forecast(frame(spark, rows, SERIES)).orderBy("supplier_id", "year_month")
-    assert [(row.year_month, row.forecast) for row in found.collect()] == [
+    found = sorted(forecasts.seasonal_forecast(frame(spark, rows, SERIES)).collect())
+    assert [(row.year_month, row.forecast) for row in found] == [
         (f"2025-0{ahead + 1}", pytest.approx(shape(36 + ahead), abs=0.02))
         for shape in (seasonal, declining)
         for ahead in range(3)
@@ -89,31 +93,36 @@ def test_forecast_follows_a_season_and_a_change_of_trend(spark):
 
 
 def test_forecast_of_held_out_months(spark, sample_dir):
-    series = forecasts.rate_series(kpis.kpi_on_time_rate(spark, sample_dir), kpis.kpi_fill_rate(spark, sample_dir))
+    series = forecasts.rate_series(
+        kpis.kpi_on_time_rate(spark, sample_dir), kpis.kpi_fill_rate(spark, sample_dir)
+    )
     held_out_from = date(2025, 10, 1)
     predicted = forecasts.seasonal_forecast(series.where(F.col("month") < held_out_from))
 
-    actual = series.toArrow().to_pandas().sort_values("month")
+    actual = as_pandas(series, "month")
     actual["year_month"] = actual.month.astype(str).str[:7]
-    past = actual[actual.month < held_out_from].groupby(["supplier_id", "kpi"]).rate.agg(["last", "mean"])
-    both = predicted.toArrow().to_pandas().merge(actual).merge(past.reset_index())
+    past = actual[actual.month < held_out_from].groupby(["supplier_id", "kpi"]).rate
+    both = as_pandas(predicted).merge(actual).merge(past.agg(["last", "mean"]).reset_index())
     for _, rows in both.groupby("kpi"):
-        error = {name: ((rows[name] - rows.rate) ** 2).mean() ** 0.5 for name in ("forecast", "last", "mean")}
+        misses = rows[["forecast", "last", "mean"]].sub(rows.rate, axis="index")
+        error = (misses**2).mean() ** 0.5
         assert error["forecast"] < error["last"]
         assert error["forecast"] < error["mean"] * 1.05
         assert 0.7 < rows.rate.between(rows.lower, rows.upper).mean() < 0.95
 
 
 def test_every_series_gets_three_months_inside_their_bands(spark, messy_dir):
-    found = suppliers.kpi_seasonal_forecast(spark, messy_dir).toArrow().to_pandas()
-    rated = defined(messy_dir, "supplier_rate_series").to_pandas().dropna().query("supplier_id != 'All'")
+    found = as_pandas(suppliers.kpi_seasonal_forecast(spark, messy_dir))
+    series = defined(messy_dir, "supplier_rate_series").to_pandas()
+    rated = series.dropna().query("supplier_id != 'All'")
     sizes = found.groupby([found.supplier_id.astype(str), "kpi"]).year_month.nunique()
     assert sizes.to_dict() == dict.fromkeys(zip(rated.supplier_id, rated.kpi, strict=True), 3)
     assert found.eval("0 <= lower <= forecast <= upper <= 1").all()
 
 
 @pytest.mark.parametrize(
-    "job", [suppliers.supplier_segments, suppliers.kpi_seasonal_forecast, deliveries.lateness_effects]
+    "job",
+    [suppliers.supplier_segments, suppliers.kpi_seasonal_forecast, deliveries.lateness_effects],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert_rows(job(spark, empty_dir), [])

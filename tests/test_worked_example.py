@@ -18,7 +18,11 @@ def on(month, day):
 
 
 TABLES = {
-    "suppliers": [(1, "Alder", "US", 5, 0.9), (2, "Birch", "DE", 2, 0.8), (3, "Cedar", "MX", 0, 0.95)],
+    "suppliers": [
+        (1, "Alder", "US", 5, 0.9),
+        (2, "Birch", "DE", 2, 0.8),
+        (3, "Cedar", "MX", 0, 0.95),  # never trades
+    ],
     "contracts": [
         (10, 1, on(1, 10), on(1, 31), Decimal(1000), "USD"),
         (11, 2, on(1, 1), on(12, 31), Decimal(0), "USD"),
@@ -112,8 +116,10 @@ def test_only_the_one_class_test_split_is_relabelled(spark, data_dir):
 
 
 def test_a_mean_of_exactly_the_threshold_is_not_late(spark):
-    days = [(1, on(1, 1) + timedelta(40 * n), float(share)) for n, share in enumerate([0, 1, 1, 1, 1, 0])]
-    labelled = features.with_late_label(frame(spark, days, "supplier_id long, date date, on_time double"))
+    shares = [0.0, 1.0, 1.0, 1.0, 1.0, 0.0]
+    days = [(1, on(1, 1) + timedelta(40 * number), share) for number, share in enumerate(shares)]
+    table = frame(spark, days, "supplier_id long, date date, on_time double")
+    labelled = features.with_late_label(table)
     assert [row.target_late for row in labelled.orderBy("date").collect()] == [0, 1, 1, 0, 0, 0]
 
 
