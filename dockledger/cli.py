@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.catalog import JOBS
 from dockledger.errors import DockledgerError
-from dockledger.ml.late_model import load_model, rank_by_risk
+from dockledger.ml.logistic import LogisticModel
+from dockledger.ml.scoring import rank_by_risk
 from dockledger.plans.dashboard import DASHBOARD, publish_dashboard
 from dockledger.plans.end_to_end import Flow
 from dockledger.plans.features import features_of
@@ -76,7 +77,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    model = load_model(spark, model_path(args.out_dir))
+    model = LogisticModel.load(spark, model_path(args.out_dir))
     return rank_by_risk(model, features_of(InputTables(spark, args.data_dir)))
 
 

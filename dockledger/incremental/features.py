@@ -1,11 +1,10 @@
 """The daily supplier series, its features, and the risk scores that follow from them."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.months import month_label
-from dockledger.ml.late_model import score
+from dockledger.ml.scoring import RiskModel, score
 from dockledger.operators import features
 from dockledger.operators.features import DAILY_TOTALS, DAY_KEY, ROLLING_MEANS, ROLLING_ROWS
 from dockledger.sources.stores import MergeTable
@@ -80,7 +79,7 @@ class SupplierRisk:
     withdrawn, hence a day that has dropped out of the last seven can never matter again.
     """
 
-    def __init__(self, model: PipelineModel, suppliers: DataFrame, folder: str):
+    def __init__(self, model: RiskModel, suppliers: DataFrame, folder: str):
         self._model = model
         self._suppliers = suppliers
         self._table = MergeTable(

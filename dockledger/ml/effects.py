@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.measures import ratio
 from dockledger.functions.months import label_months
-from dockledger.runtime.session import small_table
+from dockledger.runtime.session import empty_table, small_table
 from dockledger.runtime.workspace import materialize
 
 PENALTY = 10.0
@@ -27,7 +27,7 @@ def lateness_effects(monthly_lateness: DataFrame, penalty: float = PENALTY) -> D
     counts = [F.sum("deliveries").alias("deliveries"), F.sum("late_shipments").alias("late")]
     months = sorted(cells.groupBy("year_month").agg(*counts).collect())
     if not months:
-        return small_table(spark, [], _SCHEMA)
+        return empty_table(spark, _SCHEMA)
 
     labels, deliveries, late = (list(column) for column in zip(*months, strict=True))
     overall_rate = sum(late) / sum(deliveries)

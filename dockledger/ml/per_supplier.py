@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dockledger.ml.late_model import MODEL_INPUTS
+from dockledger.ml import newton
+from dockledger.ml.scoring import MODEL_INPUTS
 from dockledger.ml.splits import TRAIN, in_split
 
 # The task code travels with the job, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(newton)
 
 MIN_ROWS_PER_CLASS = 10
 
-_MAX_NEWTON_STEPS = 1000
 _RESULT = pa.schema(
     [
         ("supplier_id", pa.int64()),
@@ -65,9 +66,10 @@ def _fit_supplier(history: pa.Table) -> pa.Table:
     }
     if result["fitted"]:
         inputs = np.column_stack([history[name].to_numpy() for name in MODEL_INPUTS])
-        intercept, weights, objective = _newton(inputs[is_train], labels)
+        search = _minimise(inputs[is_train], labels)
+        intercept, *weights = search.weights
         result |= {
-            "objective": objective,
+            "objective": search.objective,
             "probability": _sigmoid(intercept + inputs[-1] @ weights),
             "intercept": intercept,
             "weights": dict(zip(MODEL_INPUTS, weights, strict=True)),
@@ -79,28 +81,17 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _newton(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, float]:
-    """The intercept, weights and objective of the penalised logistic fit."""
+def _minimise(inputs: np.ndarray, labels: np.ndarray) -> newton.NewtonSearch:
     centre = np.median(inputs, axis=0)
-    design = np.column_stack([np.ones(len(inputs)), inputs - centre])
-    # With punctual rows mirrored, ``signed @ point`` is the log odds of each row's own label.
-    signed = design * (2 * labels - 1)[:, None]
-    penalty = np.r_[0.0, np.ones(len(centre))]
-
-    def objective_at(point: np.ndarray) -> float:
-        return np.logaddexp(0, -signed @ point).sum() + penalty @ point**2 / 2
-
-    point = np.zeros(len(penalty))
-    objective = objective_at(point)
-    for _ in range(_MAX_NEWTON_STEPS):
-        miss = _sigmoid(-signed @ point)
-        gradient = penalty * point - miss @ signed
-        curvature = (signed.T * (miss * (1 - miss))) @ signed + np.diag(penalty)
-        # The slight damping keeps the system solvable when huge inputs are multiples of each other.
-        step = np.linalg.solve(curvature + np.diag(curvature.diagonal() * 1e-13), gradient)
-        while (trial := objective_at(point - step)) > objective:
-            step /= 2
-        gain, point, objective = objective - trial, point - step, trial
-        if gain <= 1e-14 * objective:
-            break
-    return point[0] - centre @ point[1:], point[1:], objective
+    # With punctual rows mirrored, ``mirrored @ point`` is the log odds of each row's own label.
+    mirrored = np.column_stack([np.ones(len(inputs)), inputs - centre]) * (2 * labels - 1)[:, None]
+    search = newton.NewtonSearch(centre)
+    while not search.is_done:
+        log_odds = mirrored @ search.trial
+        miss = _sigmoid(-log_odds)
+        search.advance(
+            loss=np.logaddexp(0, -log_odds).sum(),
+            gradient=-miss @ mirrored,
+            curvature=(mirrored.T * (miss * (1 - miss))) @ mirrored,
+        )
+    return search

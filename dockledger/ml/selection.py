@@ -6,15 +6,15 @@ from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.ml import metrics
-from dockledger.ml.late_model import fit_logistic, score, score_without_model
+from dockledger.ml.logistic import Fit, fit_together
+from dockledger.ml.scoring import RiskModel, score
 from dockledger.ml.splits import TRAIN_SHARE, DayCounts
 from dockledger.operators.relational import union_all
-from dockledger.runtime.session import map_concurrently, small_table
+from dockledger.runtime.session import small_table
 
 BACKTEST_CUTS = tuple(Fraction(tenths, 10) for tenths in range(5, 10))
 STRENGTHS = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -46,17 +46,18 @@ def backtest(features: DataFrame, cuts: Sequence[Fraction] = BACKTEST_CUTS) -> D
         [(f.number, f.cut, f.train.rows, f.test.rows, f.test.positives) for f in folds],
         "fold int, cut_date date, train_rows bigint, test_rows bigint, test_positives bigint",
     )
-
-    def fit_and_score(fold: _Fold) -> DataFrame:
-        model = fit_logistic(rows.where(F.col("date") <= fold.cut))
-        test = rows.where((F.col("date") > fold.cut) & (F.col("date") <= fold.end))
-        return score(model, test).select(F.lit(fold.number).alias("fold"), "label", "probability")
-
     usable = [fold for fold in folds if fold.train.has_both_classes and fold.test.has_both_classes]
     if not usable:
         return sizes.withColumn("roc_auc", F.lit(None).cast("double"))
-    areas = metrics.roc_auc(union_all(map_concurrently(spark, fit_and_score, usable)), ["fold"])
-    return sizes.join(areas.select("fold", "roc_auc"), "fold", "left")
+
+    models = fit_together(rows, [Fit(through=fold.cut) for fold in usable])
+    scored = union_all(
+        model.with_probability(rows)
+        .where((F.col("date") > fold.cut) & (F.col("date") <= fold.end))
+        .withColumn("fold", F.lit(fold.number))
+        for fold, model in zip(usable, models, strict=True)
+    )
+    return sizes.join(metrics.roc_auc(scored, ["fold"]).select("fold", "roc_auc"), "fold", "left")
 
 
 def tune_strength(train: DataFrame, strengths: Sequence[float] = STRENGTHS) -> DataFrame:
@@ -65,14 +66,13 @@ def tune_strength(train: DataFrame, strengths: Sequence[float] = STRENGTHS) -> D
     cut = counts.cut(TRAIN_SHARE)
     fitted, held_out = counts.through(cut), counts.after(cut)
 
-    def validation_loss(c: float) -> float | None:
-        if not (fitted.has_both_classes and held_out.rows):
-            return None
-        model = fit_logistic(train.where(F.col("date") <= cut), c)
-        scored = score(model, train.where(F.col("date") > cut))
-        return scored.agg(metrics.mean_log_loss()).first()[0]
+    losses = [None] * len(strengths)
+    if fitted.has_both_classes and held_out.rows:
+        models = fit_together(train, [Fit(c, through=cut) for c in strengths])
+        scored = _score_with_each(dict(enumerate(models)), train.where(F.col("date") > cut))
+        for number, loss in scored.groupBy("model").agg(metrics.mean_log_loss()).collect():
+            losses[number] = loss
 
-    losses = map_concurrently(train.sparkSession, validation_loss, strengths)
     trials = list(zip(losses, strengths, strict=True))
     best = min(((loss, c) for loss, c in trials if loss is not None), default=None)
     return small_table(
@@ -86,14 +86,15 @@ def tune_strength(train: DataFrame, strengths: Sequence[float] = STRENGTHS) -> D
     )
 
 
-def compare_models(models: Mapping[str, PipelineModel], test: DataFrame) -> DataFrame:
-    """One line of test measures per model, and one for scoring by ``recent_lateness`` alone."""
-    scorings = {name: score(model, test) for name, model in models.items()}
-    scorings["recent_lateness"] = score_without_model(test)
-    scored = union_all(
-        rows.select(F.lit(name).alias("model"), "label", "probability", "prediction")
-        for name, rows in scorings.items()
+def _score_with_each(models: Mapping[int | str, RiskModel], rows: DataFrame) -> DataFrame:
+    return union_all(
+        score(model, rows).withColumn("model", F.lit(name)) for name, model in models.items()
     )
+
+
+def compare_models(models: Mapping[str, RiskModel], test: DataFrame) -> DataFrame:
+    """One line of measures per model; precision, recall and F1 are those of the late class."""
+    scored = _score_with_each(models, test)
     summary = scored.groupBy("model").agg(
         F.count("*").alias("test_rows"),
         metrics.mean_log_loss().alias("log_loss"),

@@ -147,7 +147,7 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 
 def daily_deliveries(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The units, defects and on-time share per known supplier and delivery day."""
-    no_orders = empty_table(shipments.sparkSession, ORDERS.schema)
+    no_orders = empty_table(shipments.sparkSession, ORDERS.schema.toDDL())
     totals = daily_totals(activity_events(no_orders, shipments), suppliers)
     return with_daily_ratios(totals).select(*DAY_KEY, "qty_delivered", "defect_units", "on_time")
 

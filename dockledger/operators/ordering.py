@@ -35,7 +35,9 @@ class SlicedWindow:
         self._by = list(by)
         self._order = list(order)
         self._rows = Window.partitionBy(SLICE, *by).orderBy(*order)
-        self._slices = Window.partitionBy(*by).orderBy(SLICE)
+        # This window has one row per slice. Without groups it still names a partition that holds
+        # all of them, or Spark would warn, wrongly, that all data moves to one task.
+        self._slices = Window.partitionBy(*by or [F.col(SLICE) >= 0]).orderBy(SLICE)
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Cut `rows` into slices. They are stored, as the cuts come from a sample and must stay."""

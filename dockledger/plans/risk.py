@@ -3,11 +3,13 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.ml import late_model, metrics, selection, splits
+from dockledger.ml import metrics, selection, splits
+from dockledger.ml.boosted import fit_boosted
+from dockledger.ml.logistic import TERMS, LogisticModel, fit_logistic
 from dockledger.ml.per_supplier import fit_each_supplier
+from dockledger.ml.scoring import MODEL_INPUTS, RecentLateness, rank_by_risk, score
 from dockledger.ml.splits import TEST, TRAIN, in_split
 from dockledger.operators.features import DAY_KEY
 from dockledger.operators.sketches import column_quantiles
@@ -35,21 +37,21 @@ class Training(NamedTuple):
 
 def model_path(folder: str) -> str:
     """Where an output folder keeps the logistic late-shipment model."""
-    return child(folder, _MODELS, "late_shipment")
+    return child(folder, _MODELS, "late_shipment.json")
 
 
-def fit_and_save(features: DataFrame, folder: str) -> tuple[PipelineModel, DataFrame]:
+def fit_and_save(features: DataFrame, folder: str) -> tuple[LogisticModel, DataFrame]:
     """Fit on the train split of stored `features` and save; returns the model and the split."""
     rows = splits.split_by_time(features)
-    model = late_model.fit_logistic(rows.where(in_split(TRAIN)))
-    late_model.save_model(features.sparkSession, model, model_path(folder))
+    model = fit_logistic(rows.where(in_split(TRAIN)))
+    model.save(features.sparkSession, model_path(folder))
     return model, rows
 
 
 def train_and_report(features: DataFrame, folder: str) -> Training:
     """Fit and save the model, then store and log how it does on the test split."""
     model, rows = fit_and_save(features, folder)
-    scored = late_model.score(model, rows.where(in_split(TEST)))
+    scored = score(model, rows.where(in_split(TEST)))
     scores = store(
         scored.select(*DAY_KEY, "label", "probability", "prediction", "label_fallback"),
         child(folder, _MODELS, TEST_SCORES),
@@ -75,13 +77,13 @@ def _labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_by_time(_working_features(spark, data_dir, *late_model.MODEL_INPUTS))
+    return splits.split_by_time(_working_features(spark, data_dir, *MODEL_INPUTS))
 
 
 def _held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _labelled_examples(spark, data_dir)
-    model = late_model.fit_logistic(rows.where(in_split(TRAIN)))
-    return late_model.score(model, rows.where(in_split(TEST)))
+    model = fit_logistic(rows.where(in_split(TRAIN)))
+    return score(model, rows.where(in_split(TEST)))
 
 
 def time_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,19 +99,19 @@ def supplier_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the model inputs in train and test, to spot drift between them."""
-    return column_quantiles(_labelled_examples(spark, data_dir), "split", late_model.MODEL_INPUTS)
+    return column_quantiles(_labelled_examples(spark, data_dir), "split", MODEL_INPUTS)
 
 
 def baseline_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC per split of scoring by recent lateness, with no model."""
-    scored = late_model.score_without_model(_labelled_days(spark, data_dir))
+    scored = score(RecentLateness(), _labelled_days(spark, data_dir))
     return metrics.roc_auc(scored, ["split"])
 
 
 def baseline_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test split's classification report for scoring by recent lateness, with no model."""
     test = _labelled_days(spark, data_dir).where(in_split(TEST))
-    return metrics.classification_report(late_model.score_without_model(test))
+    return metrics.classification_report(score(RecentLateness(), test))
 
 
 def train_late_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -134,12 +136,11 @@ def late_model_coefficients(
 ) -> DataFrame:
     """The weights of the trained model, as read back from its saved copy."""
     folder = output_folder(spark, out_dir, "late_model_coefficients")
-    _, rows = fit_and_save(_stored_features(spark, data_dir, folder), folder)
-    train_rows = rows.where(in_split(TRAIN)).count()
-    weights = late_model.logistic_weights(late_model.load_model(spark, model_path(folder)))
+    fit_and_save(_stored_features(spark, data_dir, folder), folder)
+    saved = LogisticModel.load(spark, model_path(folder))
     return small_table(
         spark,
-        [(term, number, weights[term], train_rows) for number, term in enumerate(weights)],
+        [(term, index, saved.weights[term], saved.train_rows) for index, term in enumerate(TERMS)],
         "term string, term_no int, weight double, train_rows bigint",
     )
 
@@ -151,12 +152,12 @@ def score_supplier_risk(
     folder = output_folder(spark, out_dir, "score_supplier_risk")
     features = _stored_features(spark, data_dir, folder)
     fit_and_save(features, folder)
-    return late_model.rank_by_risk(late_model.load_model(spark, model_path(folder)), features)
+    return rank_by_risk(LogisticModel.load(spark, model_path(folder)), features)
 
 
 def late_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the model at five points in time, and test each fit on the period that follows."""
-    return selection.backtest(_working_features(spark, data_dir, *late_model.MODEL_INPUTS))
+    return selection.backtest(_working_features(spark, data_dir, *MODEL_INPUTS))
 
 
 def late_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +169,10 @@ def late_model_boosted(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Train and save boosted trees, and compare them with the logistic model on the test split."""
     folder = output_folder(spark, out_dir, "late_model_boosted")
     rows = _labelled_examples(spark, data_dir)
-    fits = {"boosted_trees": late_model.fit_boosted, "logistic": late_model.fit_logistic}
-    fitted = map_concurrently(spark, lambda fit: fit(rows.where(in_split(TRAIN))), fits.values())
-    models = dict(zip(fits, fitted, strict=True))
-    late_model.save_model(spark, models["boosted_trees"], model_path(folder) + "_boosted")
+    train = rows.where(in_split(TRAIN))
+    boosted, logistic = map_concurrently(spark, lambda fit: fit(train), [fit_boosted, fit_logistic])
+    boosted.save(child(folder, _MODELS, "late_shipment_boosted"))
+    models = {"boosted_trees": boosted, "logistic": logistic, "recent_lateness": RecentLateness()}
     return selection.compare_models(models, rows.where(in_split(TEST)))
 
 

@@ -8,7 +8,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,12 +48,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer removes from the joins and unions it is part of."""
-    return spark.read.schema(schema).parquet().limit(0)
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed values as a table. Unlike `createDataFrame`, this starts no Python workers."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
     return spark.sql("SELECT 1").select(F.inline(records.cast(f"array<struct<{schema}>>")))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, which the optimizer removes from the joins and unions it is part of."""
+    return small_table(spark, [], schema).limit(0)

@@ -125,7 +125,7 @@ class MergeTable:
 
     def _versions(self, partitions: Column | None) -> DataFrame:
         """The rows of the snapshot, with ``change_no`` 0, and of the applied loads since."""
-        schema = T.StructType([*self._schema, T.StructField("change_no", T.IntegerType())])
+        schema = f"{self._schema.toDDL()}, change_no int"
         last_load = self._load_count() - 1
         if last_load < 0:
             return empty_table(self._spark, schema)

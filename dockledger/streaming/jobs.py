@@ -7,12 +7,13 @@ goes on from there. A `Pace` with an interval keeps it running.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.errors import ModelMissingError
 from dockledger.incremental.alerts import ContractOverruns, LateBursts
 from dockledger.incremental.features import DailyActivity, SupplierRisk
 from dockledger.incremental.kpis import MonthlyLeakage, MonthlyOnTime
 from dockledger.incremental.orders import OrderDispatches, OrderIntake
 from dockledger.incremental.records import InventoryPositions
-from dockledger.ml.late_model import is_saved, load_model
+from dockledger.ml.logistic import LogisticModel
 from dockledger.operators.features import activity_events
 from dockledger.operators.relational import union_all
 from dockledger.plans.common import as_report, output_folder, state_folder
@@ -141,9 +142,15 @@ def stream_supplier_risk(
     """
     tables = InputTables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "stream_supplier_risk")
-    if not is_saved(spark, model_path(out_dir)):
-        fit_and_save(store_features(features_of(tables), out_dir), out_dir)
     folder = child(out_dir, "stream_supplier_risk")
-    risk = SupplierRisk(load_model(spark, model_path(out_dir)), tables.suppliers, folder)
+    risk = SupplierRisk(_saved_model(tables, out_dir), tables.suppliers, folder)
     run_stream(_follow_activity(tables, pace), risk.apply, folder, pace)
     return risk.read()
+
+
+def _saved_model(tables: InputTables, out_dir: str) -> LogisticModel:
+    try:
+        return LogisticModel.load(tables.spark, model_path(out_dir))
+    except ModelMissingError:
+        fit_and_save(store_features(features_of(tables), out_dir), out_dir)
+        return LogisticModel.load(tables.spark, model_path(out_dir))

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from dockledger.ml.late_model import MODEL_INPUTS
+from dockledger.ml.scoring import MODEL_INPUTS
 
 
 def _design(rows: pd.DataFrame) -> np.ndarray:

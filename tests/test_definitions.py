@@ -1,25 +1,39 @@
 """Every job that has a SQL definition returns exactly what that definition states."""
 
+import threading
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from dockledger import definitions
 from dockledger.catalog import JOBS
 from tests.support.tables import AS_IF_LARGE, assert_as_defined, settings
 
-each_defined_job = pytest.mark.parametrize("name", sorted(set(JOBS) & set(definitions.names())))
+DEFINED_JOBS = sorted(set(JOBS) & set(definitions.names()))
+USE_THE_CATALOG = {"build_warehouse", "refresh_dashboard"}
+SETTINGS_BY_TABLES = {"sample_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@each_defined_job
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), sample_dir, name)
+@pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected jobs' outcomes on one set of tables. They are small, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+    catalog_lock = threading.Lock()
 
+    def compare(name):
+        with catalog_lock if name in USE_THE_CATALOG else nullcontext():
+            assert_as_defined(JOBS[name](spark, data_dir), data_dir, name)
 
-@each_defined_job
-def test_on_messy_tables_with_shuffled_joins(spark, messy_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_as_defined(JOBS[name](spark, messy_dir), messy_dir, name)
+    with settings(spark, SETTINGS_BY_TABLES[request.param]), ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(compare, name)
+            for name in DEFINED_JOBS
+            if f"test_job[{request.param}-{name}]" in selected
+        }
 
 
-@each_defined_job
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(JOBS[name](spark, empty_dir), empty_dir, name)
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+def test_job(comparisons, name):
+    comparisons[name].result()

@@ -7,7 +7,7 @@ import pytest
 
 from dockledger import cli
 from dockledger.catalog import JOBS
-from dockledger.ml import late_model
+from dockledger.ml.logistic import LogisticModel
 from dockledger.plans.end_to_end import run_end_to_end
 from dockledger.schemas import ENTITIES, MONEY
 from tests.support import csv_rules, drops
@@ -51,7 +51,7 @@ def expected_counts(data_dir) -> list[tuple]:
 
 
 def test_a_restarted_run_gives_every_output_once(spark, sample_dir, tmp_path):
-    with stopped_at(late_model, "save_model", after=True):
+    with stopped_at(LogisticModel, "save", after=True):
         run_end_to_end(spark, sample_dir, tmp_path / "out")
     lines = rows_of(query(sample_dir, "FROM csv_lines"))
     published = published_tables(lines, tmp_path / "published")
@@ -99,7 +99,7 @@ def test_command_line_from_csv_files_to_sql_dashboard_and_scores(spark, tiny_dir
     ("arguments", "message"),
     [
         (["dashboard", "{folder}"], "no complete warehouse"),
-        (["score", "{folder}", "{folder}"], "no complete model"),
+        (["score", "{folder}", "{folder}"], "no saved model"),
         (["job", "dim_date", "{folder}", "--out-dir", "{folder}"], "stores nothing"),
         (["job", "fact_order", "{folder}", "--every", "1 minute"], "not a stream"),
     ],

@@ -2,16 +2,19 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 
 from dockledger.errors import ModelMissingError, SingleClassError
-from dockledger.ml import late_model
-from dockledger.ml.late_model import MODEL_INPUTS
+from dockledger.ml.logistic import LogisticModel, fit_logistic
 from dockledger.ml.per_supplier import fit_each_supplier
+from dockledger.ml.scoring import MODEL_INPUTS, score
 from dockledger.plans import risk
+from dockledger.runtime.workspace import materialize
 from tests.support import models
 from tests.support.tables import (
     as_pandas,
@@ -85,8 +88,8 @@ def test_training_scores_the_test_split_and_stores_all(spark, sample_dir, test,
     assert_rows(spark.read.parquet(str(tmp_path / "models" / "test_metrics")), expected)
 
     features = spark.read.parquet(str(tmp_path / "feature_store" / "supplier_daily_features"))
-    reloaded = late_model.load_model(spark, risk.model_path(tmp_path))
-    again = scored[KEY].merge(as_pandas(late_model.score(reloaded, features), *KEY))
+    reloaded = LogisticModel.load(spark, risk.model_path(tmp_path))
+    again = scored[KEY].merge(as_pandas(score(reloaded, features), *KEY))
     assert again.probability.tolist() == scored.probability.tolist()
 
 
@@ -119,17 +122,36 @@ def test_saved_weights_reach_the_minimum(spark, request, tables):
     assert models.objective(found.weight.to_numpy(), rows) == pytest.approx(lowest, rel=1e-6)
 
 
-@pytest.mark.parametrize("label", [0, 1])
-def test_one_huge_order_does_not_stop_the_fits_early(spark, train, label):
-    rows = train.head(3000)[[*KEY, *MODEL_INPUTS, "label", "target_late", "split"]].copy()
+def with_a_huge_order(rows, label):
     rows.loc[rows.index[rows.label == label][0], ["qty_ordered", "order_value"]] = 10**9, 3e10
+
+
+def with_a_steady_defect_rate(rows):
+    rows["roll_defect_7"] = np.resize([0.1, np.nextafter(0.1, 1)], len(rows))
+
+
+def with_one_standing_order(rows):
+    rows[["qty_ordered", "order_value"]] = 500, 12_500.0
+
+
+@pytest.mark.parametrize(
+    "distort",
+    [
+        partial(with_a_huge_order, label=0),
+        partial(with_a_huge_order, label=1),
+        with_a_steady_defect_rate,
+        with_one_standing_order,
+    ],
+)
+def test_badly_scaled_inputs_do_not_stop_the_fits_early(spark, train, distort):
+    rows = train.head(3000)[[*KEY, *MODEL_INPUTS, "label", "target_late", "split"]].copy()
     rows["supplier_id"] = 1
-    table = spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
-    lowest = models.objective(models.minimiser(rows), rows)
+    distort(rows)
+    table = materialize(spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))
+    lowest = pytest.approx(models.objective(models.minimiser(rows), rows), rel=1e-9)
 
-    weights = late_model.logistic_weights(late_model.fit_logistic(table))
-    assert models.objective(np.array([*weights.values()]), rows) == pytest.approx(lowest, rel=1e-6)
-    assert fit_each_supplier(table).first().objective == pytest.approx(lowest, rel=1e-9)
+    assert models.objective(np.array([*fit_logistic(table).weights.values()]), rows) == lowest
+    assert fit_each_supplier(table).first().objective == lowest
 
 
 def test_risk_ranking(spark, sample_dir, examples, exact):
@@ -181,7 +203,7 @@ def test_boosted_trees_hold_their_own_on_held_out_days(spark, sample_dir, test,
     assert found.roc_auc["logistic"] == pytest.approx(logistic, rel=1e-4)
     assert found.roc_auc["boosted_trees"] > found.roc_auc["recent_lateness"] > 0.6
     assert found.log_loss["boosted_trees"] < found.log_loss["logistic"] * 1.02
-    assert late_model.is_saved(spark, tmp_path / "models" / "late_shipment_boosted")
+    assert PipelineModel.load(str(tmp_path / "models" / "late_shipment_boosted")).stages[-1].trees
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "messy_dir"])
@@ -222,7 +244,7 @@ def test_training_on_one_class_fails_and_saves_nothing(spark, request, tables, t
         risk.train_late_model(spark, request.getfixturevalue(tables), tmp_path)
     assert not (tmp_path / "models").exists()
     with pytest.raises(ModelMissingError):
-        late_model.load_model(spark, risk.model_path(tmp_path))
+        LogisticModel.load(spark, risk.model_path(tmp_path))
 
 
 def test_no_measure_is_reported_where_nothing_can_be_fitted(spark, orders_only_dir, empty_dir):

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from dockledger.ml.late_model import MODEL_INPUTS
+from dockledger.ml.scoring import MODEL_INPUTS
 from dockledger.plans import deliveries, risk
 from tests.support.tables import assert_rows, defined, query, rows_of, write_tables
 

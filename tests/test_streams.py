@@ -5,6 +5,7 @@ import threading
 import time
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from dockledger.sources.stores import AppendTable, MergeTable
 from dockledger.streaming import jobs
 from dockledger.streaming.runner import Pace
 from tests.support import messy, models
-from tests.support.faults import data_files, stopped_at
+from tests.support.faults import stopped_at
 from tests.support.tables import assert_as_defined, assert_rows, defined, write_tables
 
 LOADED = datetime(2025, 1, 1)
@@ -82,10 +83,10 @@ def test_risk_stream_trains_a_model_if_there_is_none(spark, sample_dir):
 def test_risk_stream_applies_the_saved_model_to_instalments(spark, messy_dir, tmp_path):
     out = tmp_path / "out"
     risk.train_late_model(spark, messy_dir, out)
-    saved = data_files(out / "models")
+    saved_at = Path(risk.model_path(out)).stat().st_mtime_ns
     found = run_in_instalments(spark, jobs.stream_supplier_risk, tmp_path / "data", out)
     assert_risk_of_latest_days(found, messy_dir)
-    assert data_files(out / "models") == saved
+    assert Path(risk.model_path(out)).stat().st_mtime_ns == saved_at
 
 
 def test_a_credit_withdraws_an_overrun_alert(spark, tmp_path):
