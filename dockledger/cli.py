@@ -6,13 +6,20 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.catalog import JOBS
 from dockledger.errors import DockledgerError
 from dockledger.ml.logistic import LogisticModel
 from dockledger.ml.scoring import rank_by_risk
-from dockledger.plans.dashboard import DASHBOARD, publish_dashboard
+from dockledger.operators.dashboard import DEFAULT_SMOOTHING, DEFAULT_TARGET_PCT, single_filter
+from dockledger.plans.dashboard import (
+    DASHBOARD,
+    FILTERED_PANELS,
+    filtered_panels,
+    publish_dashboard,
+)
 from dockledger.plans.end_to_end import Flow
 from dockledger.plans.features import features_of
 from dockledger.plans.risk import model_path
@@ -25,7 +32,7 @@ from dockledger.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if the data or a missing output did not allow it."""
+    """Run one command. The exit code is 1 if a path, a query or the data did not allow it."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():
@@ -34,14 +41,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dockledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session()
     try:
-        result = args.action(SparkSession.getActiveSession() or start_session(), args)
-    except DockledgerError as failure:
+        result = args.action(spark, args)
+        if args.save:
+            result.write.parquet(args.save)
+            result = spark.read.parquet(args.save)
+    except (DockledgerError, AnalysisException) as failure:
         print(f"error: {failure}", file=sys.stderr)
         return 1
-    if args.save:
-        result.write.parquet(args.save)
-        result = result.sparkSession.read.parquet(args.save)
     result.show(args.show, truncate=60)
     return 0
 
@@ -76,6 +84,19 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return publish_dashboard(warehouse, child(args.out_dir, DASHBOARD))["headlines"]
 
 
+def _view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    chosen = single_filter(
+        spark,
+        supplier_labels=args.supplier,
+        smoothing_months=args.smoothing,
+        on_time_target_pct=args.target,
+        fill_target_pct=args.target,
+        clip_rates=not args.no_clip,
+    )
+    panel = filtered_panels(Warehouse(spark, child(args.out_dir, WAREHOUSE)), chosen)[args.panel]
+    return panel.orderBy(*panel.columns).drop("filter_id")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     model = LogisticModel.load(spark, model_path(args.out_dir))
     return rank_by_risk(model, features_of(InputTables(spark, args.data_dir)))
@@ -99,6 +120,14 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "query a built warehouse", "out_dir", "query")
     command("dashboard", _dashboard, "publish the dashboard of a built warehouse", "out_dir")
     command("score", _score, "rank suppliers by risk with a saved model", "data_dir", "out_dir")
+
+    view = command("view", _view, "show one dashboard panel under your own settings", "out_dir")
+    view.add_argument("panel", choices=FILTERED_PANELS)
+    view.add_argument("--supplier", action="append", default=[], metavar="LABEL")
+    view.add_argument("--smoothing", type=int, default=DEFAULT_SMOOTHING, metavar="MONTHS")
+    view.add_argument("--target", type=int, default=DEFAULT_TARGET_PCT, metavar="PERCENT")
+    view.add_argument("--no-clip", action="store_true", help="let rates leave the range 0..1")
+
     job = command("job", _job, "run one job on a folder of input tables")
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")

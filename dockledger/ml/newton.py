@@ -26,8 +26,8 @@ class NewtonSearch:
 
     @property
     def weights(self) -> list[float]:
-        """The best intercept and weights so far, for inputs that are not centred."""
-        intercept, *weights = self._best.tolist()
+        """The intercept and weights after the last step, for inputs that are not centred."""
+        intercept, *weights = self.trial.tolist()
         return [intercept - float(self._centre @ weights), *weights]
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:

@@ -10,6 +10,7 @@ from dockledger.functions.measures import denoised
 from dockledger.operators.features import ROLLING_MEANS, latest_days
 from dockledger.operators.ordering import SlicedWindow
 
+# The feature columns that a model sees, and the probability from which it predicts lateness.
 MODEL_INPUTS = (*ROLLING_MEANS, "qty_ordered", "qty_delivered", "order_value")
 THRESHOLD = 0.5
 

@@ -17,6 +17,8 @@ from dockledger.operators.star import dim_supplier
 from dockledger.runtime.session import small_table
 
 CARDS = ("on_time", "fill_rate", "utilization", "leakage")
+
+# The limits and defaults of the dashboard's settings, in months and in percent.
 SMOOTHING_RANGE = (1, 6)
 DEFAULT_SMOOTHING = 3
 TARGET_PCT_RANGE = (50, 100)

@@ -32,6 +32,7 @@ ROLLING_MEANS = {
 }
 FEATURE_COLUMNS = (*ACTIVITY_COLUMNS, "target_late", "defect_rate", "fill_rate", *ROLLING_MEANS)
 
+# Spans in active days, and the mean on-time share below which the days ahead count as late.
 ROLLING_ROWS = 7
 LABEL_HORIZON_ROWS = 7
 LABEL_MIN_ROWS = 3

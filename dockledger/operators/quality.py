@@ -48,6 +48,7 @@ class Rule:
 
 _SUPPLIER_FOUND = "_supplier_found"
 
+# The quality gate. The order gives the rules their numbers and decides a row's first reason.
 DEFAULT_RULES = (
     Rule(SUPPLIERS, Check.NOT_NULL, "supplier_id"),
     Rule(SUPPLIERS, Check.NOT_NULL, "supplier_name"),

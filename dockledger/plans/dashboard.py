@@ -19,6 +19,7 @@ from dockledger.sources.warehouse import (
 )
 
 DASHBOARD = "dashboard"
+FILTERED_PANELS = ("headlines", "on_time", "fill_rate", "leakage")
 
 
 def publish_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
@@ -38,13 +39,27 @@ def publish_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
     return panels | store_all({"headlines": headlines}, folder)
 
 
+def filtered_panels(warehouse: Warehouse, filters: DataFrame) -> dict[str, DataFrame]:
+    """The `FILTERED_PANELS` of a built warehouse under any settings. Nothing is stored."""
+    warehouse.register()
+    on_time, fill_rate, leakage = map(warehouse.read, (ON_TIME_VIEW, FILL_RATE_VIEW, LEAKAGE_VIEW))
+    picks = dashboard.resolve_filters(filters, warehouse.read("dim_supplier"))
+    panels = (
+        dashboard.headlines(on_time, fill_rate, warehouse.read(UTILIZATION_VIEW), leakage, picks),
+        dashboard.filter_trends(on_time, "on_time_rate", picks, "on_time_target_pct"),
+        dashboard.filter_trends(fill_rate, "fill_rate", picks, "fill_target_pct"),
+        dashboard.leakage_trends(leakage, filters),
+    )
+    return dict(zip(FILTERED_PANELS, panels, strict=True))
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the KPI views, publish the dashboard's default view, and return its trend lines."""
     tables = InputTables(spark, data_dir)
     folder = output_folder(spark, out_dir, "refresh_dashboard")
     warehouse = Warehouse(spark, child(folder, WAREHOUSE))
     needed = (SUPPLIERS, CONTRACTS, ORDERS, SHIPMENTS)
-    warehouse.build({entity: tables.path(entity.name) for entity in needed})
+    warehouse.build({entity: tables.path(entity) for entity in needed})
     return publish_dashboard(warehouse, child(folder, DASHBOARD))["trends"]
 
 

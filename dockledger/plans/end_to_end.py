@@ -5,6 +5,7 @@ Every stage replaces its outputs, so a run that was stopped anywhere is simply s
 
 import logging
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class Flow:
     outputs: dict[str, Outputs] = field(default_factory=dict, init=False)
     failed_stage: str | None = field(default=None, init=False)
 
-    def run(self) -> "Flow":
+    def run(self) -> Self:
         """Run the stages in order, up to the first that the data does not allow."""
         stages = {
             "curate": self._curate,
@@ -54,6 +55,9 @@ class Flow:
                 log.error("Stage %s failed, so the run stops: %s", name, failure)
                 self.failed_stage = name
                 break
+            except Exception as failure:
+                failure.add_note(f"Stage {name} failed, so the run stopped.")
+                raise
             log.info("Stage %s is done", name)
         return self
 
@@ -83,6 +87,7 @@ class Flow:
     def _publish_warehouse(self) -> Outputs:
         warehouse = Warehouse(self.spark, child(self.out_dir, WAREHOUSE))
         warehouse.build(curated_paths(child(self.out_dir, CURATED)))
+        warehouse.register()
         return {name: warehouse.read(name) for name in (*TABLES, *KPI_VIEWS)}
 
     def _store_features(self) -> Outputs:
@@ -93,8 +98,8 @@ class Flow:
         return {FEATURE_TABLE: store_features(features, self.out_dir)}
 
     def _train(self) -> Outputs:
-        training = train_and_report(self.outputs["features"][FEATURE_TABLE], self.out_dir)
-        return {TEST_SCORES: training.test_scores}
+        features = self.outputs["features"][FEATURE_TABLE]
+        return {TEST_SCORES: train_and_report(features, self.out_dir)}
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that train, judge and apply the late-shipment risk model."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +27,6 @@ _MODELS = "models"
 _LABEL_COLUMNS = (*DAY_KEY, "split", "label", "label_fallback")
 
 
-class Training(NamedTuple):
-    """The stored results of one training run."""
-
-    test_scores: DataFrame
-    test_metrics: DataFrame
-
-
 def model_path(folder: str) -> str:
     """Where an output folder keeps the logistic late-shipment model."""
     return child(folder, _MODELS, "late_shipment.json")
@@ -48,8 +40,8 @@ def fit_and_save(features: DataFrame, folder: str) -> tuple[LogisticModel, DataF
     return model, rows
 
 
-def train_and_report(features: DataFrame, folder: str) -> Training:
-    """Fit and save the model, then store and log how it does on the test split."""
+def train_and_report(features: DataFrame, folder: str) -> DataFrame:
+    """Fit and save the model, store and log its test metrics, and return its stored test scores."""
     model, rows = fit_and_save(features, folder)
     scored = score(model, rows.where(in_split(TEST)))
     scores = store(
@@ -59,7 +51,7 @@ def train_and_report(features: DataFrame, folder: str) -> Training:
     report = store(metrics.evaluation(scores), child(folder, _MODELS, "test_metrics"))
     for line in report.collect():
         log.info("Test metrics: %s", line.asDict())
-    return Training(scores, report)
+    return scores
 
 
 def _stored_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -117,8 +109,8 @@ def baseline_classification_report(spark: SparkSession, data_dir: str) -> DataFr
 def train_late_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the model on the earlier supplier days, save it, and score the later ones."""
     folder = output_folder(spark, out_dir, "train_late_model")
-    training = train_and_report(_stored_features(spark, data_dir, folder), folder)
-    return training.test_scores.drop("label_fallback")
+    scores = train_and_report(_stored_features(spark, data_dir, folder), folder)
+    return scores.drop("label_fallback")
 
 
 def late_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Publish staging views, dimensions, facts and KPI views, and list their control totals."""
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, child(output_folder(spark, out_dir, "build_warehouse"), WAREHOUSE))
-    names = warehouse.build({entity: tables.path(entity.name) for entity in ENTITIES})
-    return warehouse.control_totals(names)
+    warehouse.build({entity: tables.path(entity) for entity in ENTITIES})
+    return warehouse.control_totals(warehouse.register())
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ class DropGate:
         )
 
     def _missing_parts(self) -> DataFrame:
-        problem = F.when(F.col("column_name").isNull(), "no_header").otherwise("no_column")
+        problem = F.when(F.col("column_name").isNull(), "no_file_or_header").otherwise("no_column")
         return _findings(self._drops.missing_parts(), "incomplete", problem, F.lit(1).cast("long"))
 
     def _malformed_lines(self) -> DataFrame:

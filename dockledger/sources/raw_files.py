@@ -1,44 +1,51 @@
 """Reading a raw folder as numbered CSV lines: ``drop_id, file_name, line_no, line_text``."""
 
+import logging
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.runtime import files
 from dockledger.runtime.workspace import materialize
-from dockledger.sources.tables import InputTables
+from dockledger.schemas import CSV_LINES
+
+log = logging.getLogger(__name__)
 
 LOOSE_FILES_DROP_ID = 0
 
 
 def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The lines of a raw folder: its ``csv_lines.parquet`` if it has one, else its CSV files."""
-    landed = InputTables(spark, raw_dir)
-    if files.exists(spark, landed.path("csv_lines")):
-        return landed.csv_lines
+    landed = files.child(raw_dir, "csv_lines.parquet")
+    if files.exists(spark, landed):
+        return spark.read.schema(CSV_LINES).parquet(landed)
     return read_csv_files(spark, raw_dir)
 
 
 def read_csv_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Number the lines of ``<raw_dir>/<drop id>/*.csv``. Files in `raw_dir` itself form drop 0.
 
+    A drop's folder is named by a positive number without leading zeros, so no two share an id.
     A large file is read in blocks by many tasks. Each task numbers its own lines, and the line
     counts of the blocks then give each block its place in the file.
     """
-    depth = len(files.qualified(spark, raw_dir).rstrip("/").split("/"))
-    steps = F.split("_metadata.file_path", "/")
-    drop_id = F.when(F.size(steps) == depth + 1, F.lit(LOOSE_FILES_DROP_ID).cast("long")).when(
-        F.size(steps) == depth + 2, F.get(steps, depth).try_cast("long")
-    )
+    text = spark.read.text(raw_dir, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    depth = len(re.split("/+", files.qualified(spark, raw_dir).rstrip("/")))
+    in_a_drop = rf"^(?:[^/]+/+){{{depth}}}(?:([1-9][0-9]{{0,17}})/)?[^/]+$"
+    if strays := [path for path in text.inputFiles() if not re.match(in_a_drop, path)]:
+        log.warning("%d CSV files belong to no drop, such as %s", len(strays), strays[0])
+
+    path = F.col("_metadata.file_path")
+    folder_number = F.regexp_extract(path, in_a_drop, 1).try_cast("long")
     lines = materialize(
-        spark.read.text(raw_dir, pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .select(
-            drop_id.alias("drop_id"),
+        text.where(path.rlike(in_a_drop)).select(
+            F.coalesce(folder_number, F.lit(LOOSE_FILES_DROP_ID)).alias("drop_id"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
-        .where(F.col("drop_id").isNotNull())
     )
     block_key = ["drop_id", "file_name", "block"]
     so_far = Window.partitionBy("drop_id", "file_name").orderBy("block")

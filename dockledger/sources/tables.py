@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from dockledger import schemas
 from dockledger.runtime import files
@@ -13,7 +12,10 @@ from dockledger.schemas import Entity
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds each table as ``<name>.parquet``, a single file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, a single file or a folder of files.
+
+    A folder of curated tables will do as well. If they came from CSV drops, ``loaded_at`` is null.
+    """
 
     spark: SparkSession
     folder: str
@@ -38,32 +40,28 @@ class InputTables:
     def inventory(self) -> DataFrame:
         return self.read(schemas.INVENTORY)
 
-    @property
-    def csv_lines(self) -> DataFrame:
-        return self._scan("csv_lines", schemas.CSV_LINES)
-
     @property
     def dashboard_filters(self) -> DataFrame:
-        return self._scan("dashboard_filters", schemas.DASHBOARD_FILTERS)
+        path = files.child(self.folder, "dashboard_filters.parquet")
+        return self.spark.read.schema(schemas.DASHBOARD_FILTERS).parquet(path)
 
-    def path(self, name: str) -> str:
-        return files.child(self.folder, f"{name}.parquet")
+    def path(self, entity: Entity) -> str:
+        curated = files.child(self.folder, entity.curated_name)
+        received = files.child(self.folder, f"{entity.name}.parquet")
+        return curated if files.exists(self.spark, curated) else received
 
     def read(self, entity: Entity) -> DataFrame:
-        return self._scan(entity.name, entity.loaded_schema)
+        return self.spark.read.schema(entity.loaded_schema).parquet(self.path(entity))
 
     def by_entity(self, *entities: Entity) -> dict[Entity, DataFrame]:
         return {entity: self.read(entity) for entity in entities}
 
     def stream(self, entity: Entity, options: Mapping[str, str]) -> DataFrame:
         """A table as a file stream, which picks up the files that are added to its folder."""
-        path = self.path(entity.name)
+        path = self.path(entity)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = files.child(self.folder, f"{{{entity.name}.parquet}}")
         # By default Spark skips a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.options(maxFileAge="36500d", **options)
         return reader.schema(entity.loaded_schema).parquet(path)
-
-    def _scan(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))

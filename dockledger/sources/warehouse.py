@@ -20,6 +20,7 @@ from dockledger.runtime.session import map_concurrently
 from dockledger.runtime.workspace import store
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
 
+# Each stored table, with the operator that builds it and the entity it is built from.
 TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], Entity]] = {
     "dim_supplier": (star.dim_supplier, SUPPLIERS),
     "dim_contract": (star.dim_contract, CONTRACTS),
@@ -34,6 +35,7 @@ FILL_RATE_VIEW = "v_kpi_supplier_fillrate"
 UTILIZATION_VIEW = "v_kpi_contract_utilization"
 LEAKAGE_VIEW = "v_kpi_spend_leakage"
 
+# Each KPI view, with its operator and the tables that the operator takes.
 KPI_VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     ON_TIME_VIEW: (kpis.on_time_rate, ("fact_shipment", "dim_supplier", "fact_order")),
     FILL_RATE_VIEW: (kpis.fill_rate, ("fact_order", "fact_shipment", "dim_supplier")),
@@ -60,8 +62,8 @@ class Warehouse:
     folder: str
     schema: str = "analytics"
 
-    def build(self, curated: Mapping[Entity, str]) -> list[str]:
-        """Replace the warehouse with all that the `curated` Parquet tables allow, and register it.
+    def build(self, curated: Mapping[Entity, str]) -> None:
+        """Replace the stored tables with all those that the `curated` Parquet tables allow.
 
         The manifest is emptied first and filled last, so a build that was cut short is never
         taken for a warehouse.
@@ -75,7 +77,6 @@ class Warehouse:
         map_concurrently(self.spark, write, _tables_from(curated))
         paths = {entity.name: files.qualified(self.spark, path) for entity, path in curated.items()}
         files.write_text(self.spark, self._manifest, json.dumps(paths, indent=2))
-        return self.register()
 
     def register(self) -> list[str]:
         """Make a built warehouse queryable in this session, and return its objects' names."""

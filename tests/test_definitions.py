@@ -17,7 +17,7 @@ SETTINGS_BY_TABLES = {"sample_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {
 
 @pytest.fixture(scope="module", params=SETTINGS_BY_TABLES)
 def comparisons(request, spark) -> dict[str, Future]:
-    """The selected jobs' outcomes on one set of tables. They are small, so they run side by side."""
+    """The selected jobs' outcomes on one set of tables. Being small, they run side by side."""
     data_dir = request.getfixturevalue(request.param)
     selected = {item.name for item in request.session.items}
     catalog_lock = threading.Lock()

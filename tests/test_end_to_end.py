@@ -62,7 +62,7 @@ def test_nothing_is_written_if_no_drop_passes(spark, tmp_path, caplog):
     raw_dir = drops.write_files(tmp_path / "raw", drops.drop(1, shipments=None))
     assert_rows(run_end_to_end(spark, raw_dir, tmp_path / "out"), [])
     assert "Stage curate failed" in caplog.text
-    assert "no_header in shipments.csv" in caplog.text
+    assert "no_file_or_header in shipments.csv" in caplog.text
     assert cli.main(["run", raw_dir, str(tmp_path / "out")]) == 1
     assert not (tmp_path / "out").exists()
 
@@ -85,10 +85,16 @@ def test_command_line_from_csv_files_to_sql_dashboard_and_scores(spark, tiny_dir
     answer = str(tmp_path / "answer")
     assert cli.main(["sql", out, "SELECT * FROM v_kpi_supplier_fillrate", "--save", answer]) == 0
     assert_as_defined(spark.read.parquet(answer), published, "kpi_fill_rate")
+    scorecard = JOBS["supplier_scorecard"](spark, f"{out}/curated")
+    assert_as_defined(scorecard, published, "supplier_scorecard")
+
+    supplier_id, name, *_ = rows_of(defined(published, "kpi_fill_rate"))[0]
+    label = f"{supplier_id} — {name}"
     for arguments, shown in [
         (["sql", out, "SELECT max(year) AS last_year FROM dim_date"], "last_year"),
         (["dashboard", out], "utilization"),
-        (["score", tiny_dir, out], "risk_rank"),
+        (["view", out, "fill_rate", "--supplier", label, "--target", "80"], f"{supplier_id}|20"),
+        (["score", f"{out}/curated", out], "risk_rank"),
         (["job", "stream_spend_leakage", tiny_dir, "--out-dir", out], "leakage_rate"),
     ]:
         assert cli.main(arguments) == 0
@@ -100,6 +106,8 @@ def test_command_line_from_csv_files_to_sql_dashboard_and_scores(spark, tiny_dir
     [
         (["dashboard", "{folder}"], "no complete warehouse"),
         (["score", "{folder}", "{folder}"], "no saved model"),
+        (["job", "dim_date", "{folder}/mistyped"], "does not exist"),
+        (["job", "dim_date", "{folder}", "--save", "{folder}"], "already exists"),
         (["job", "dim_date", "{folder}", "--out-dir", "{folder}"], "stores nothing"),
         (["job", "fact_order", "{folder}", "--every", "1 minute"], "not a stream"),
     ],

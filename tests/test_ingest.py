@@ -53,10 +53,15 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tiny_dir, tmp_
         assert_rows(read_raw_lines(spark, raw_dir), lines)
 
 
-def test_five_loose_files_are_one_drop(spark, tmp_path):
+def test_five_loose_files_are_one_drop(spark, tmp_path, caplog):
     drops.write_files(tmp_path, drops.drop(8))
+    drops.write_files(tmp_path / "8" / "archive", drops.drop(9))
+    from_a_spreadsheet = tmp_path / "8" / "suppliers.csv"
+    from_a_spreadsheet.write_text(from_a_spreadsheet.read_text(), encoding="utf-8-sig")
+
     summary = ingest.curate_csv_drops(spark, str(tmp_path / "8"))
     assert_rows(summary, [(0, "published", 1, 1, 2, 1, 0, 1)])
+    assert "5 CSV files belong to no drop" in caplog.text
 
 
 def test_gate_explains_refusals_and_a_rerun_replaces_the_tables(spark, tmp_path):
@@ -76,7 +81,7 @@ def test_gate_explains_refusals_and_a_rerun_replaces_the_tables(spark, tmp_path)
     assert_rows(
         spark.read.parquet(str(out / "drop_findings")),
         [
-            (3, "incomplete", "inventory.csv", "no_header", None, 1),
+            (3, "incomplete", "inventory.csv", "no_file_or_header", None, 1),
             (3, "malformed", "orders.csv", "value", "order_date", 1),
             (3, "invalid", "orders.csv", "not_negative", "qty_ordered", 1),
             (3, "invalid", "orders.csv", "known_supplier", "supplier_id", 1),
