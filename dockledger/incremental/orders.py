@@ -10,7 +10,6 @@ from dockledger.operators.quality import with_quarantine_reason
 from dockledger.operators.relational import join_null_safe, union_all
 from dockledger.operators.star import fact_order
 from dockledger.runtime.files import child
-from dockledger.runtime.session import cached
 from dockledger.schemas import ORDERS
 from dockledger.sources.stores import AppendTable, MergeTable, in_partitions_of
 
@@ -36,7 +35,7 @@ class MonthlyOrderFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_ORDER_SCHEMA}, order_value decimal(38,2), year_month string"
-        self._table = AppendTable(spark, folder, schema, "year_month")
+        self._table = AppendTable(spark, folder, schema, ["year_month"])
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
         self._table.append(load_id, _with_month(fact_order(orders), "order_date"))
@@ -60,36 +59,34 @@ class MonthlyOrderFact:
 
 
 class OrderIntake:
-    """Distinct orders, appended to a ``curated`` table or to ``quarantine`` with their reason.
+    """Distinct orders, appended to a curated table or, with their reason, to a quarantine table.
 
-    A copy has the same order date as its original, so only the load's own months are searched.
+    The two tables are the folders ``destination=curated`` and ``destination=quarantine``, so one
+    write fills both. A copy has the date of its original, so only the load's months are searched.
     """
 
     def __init__(self, suppliers: DataFrame, folder: str):
-        def table(name: str, schema: str) -> AppendTable:
-            return AppendTable(suppliers.sparkSession, child(folder, name), schema, "year_month")
-
         self._suppliers = suppliers
-        self._curated = table("curated", f"{_ORDER_SCHEMA}, year_month string")
-        self._quarantine = table("quarantine", f"{_ORDER_SCHEMA}, reason string, year_month string")
+        self._tables = AppendTable(
+            suppliers.sparkSession,
+            child(folder, "orders"),
+            f"{_ORDER_SCHEMA}, reason string, destination string, year_month string",
+            ["destination", "year_month"],
+        )
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
         # What an interrupted attempt wrote for this load is about to be replaced, so is not "seen".
-        earlier = self._both().where(F.col("load_id") != load_id)
+        earlier = self._tables.read().where(F.col("load_id") != load_id)
         seen = earlier.where(_in_months_near(orders.select("order_date")))
         offered = _with_month(orders.select(*ORDERS.columns).distinct(), "order_date")
         fresh = join_null_safe(offered, seen, ORDERS.columns, "left_anti")
-        passes = F.col("reason").isNull()
-        with cached(with_quarantine_reason(ORDERS, fresh, self._suppliers)) as judged:
-            self._curated.append(load_id, judged.where(passes).drop("reason"))
-            self._quarantine.append(load_id, judged.where(~passes))
+        judged = with_quarantine_reason(ORDERS, fresh, self._suppliers)
+        destination = F.when(F.col("reason").isNull(), "curated").otherwise("quarantine")
+        self._tables.append(load_id, judged.withColumn("destination", destination))
 
     def read(self) -> DataFrame:
         outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
-        return self._both().select(*ORDERS.columns, outcome)
-
-    def _both(self) -> DataFrame:
-        return union_all([self._curated.read(), self._quarantine.read()])
+        return self._tables.read().select(*ORDERS.columns, outcome)
 
 
 class OrderDispatches:
@@ -104,7 +101,7 @@ class OrderDispatches:
             spark,
             child(folder, "shipping_days"),
             "order_id bigint, shipped_date date, year_month string",
-            "year_month",
+            ["year_month"],
         )
         self._matches = MergeTable(
             spark,

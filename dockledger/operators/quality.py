@@ -13,6 +13,8 @@ from dockledger.schemas import CONTRACTS, ORDERS, SHIPMENTS, SUPPLIERS, Entity
 
 Tables = Mapping[Entity, DataFrame]
 
+_SUPPLIER_FOUND = "_supplier_found"
+
 
 class Check(StrEnum):
     NOT_NULL = "not_null"
@@ -39,14 +41,14 @@ class Rule:
 
     def is_broken(self) -> Column:
         """True for an offending row. Zero, null and NaN are not negative."""
-        return {
-            Check.NOT_NULL: F.col(self.column).isNull(),
-            Check.NOT_NEGATIVE: F.col(self.column) < 0,
-            Check.KNOWN_SUPPLIER: F.col(_SUPPLIER_FOUND).isNull(),
-        }[self.check]
-
+        match self.check:
+            case Check.NOT_NULL:
+                return F.isnull(self.column)
+            case Check.NOT_NEGATIVE:
+                return F.col(self.column) < 0
+            case Check.KNOWN_SUPPLIER:
+                return F.isnull(_SUPPLIER_FOUND)
 
-_SUPPLIER_FOUND = "_supplier_found"
 
 # The quality gate. The order gives the rules their numbers and decides a row's first reason.
 DEFAULT_RULES = (

@@ -18,6 +18,7 @@ DEFAULT_SETTINGS = {
     # Hot join keys are split, and small lookups broadcast, from the sizes seen at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

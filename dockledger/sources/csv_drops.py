@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.csv_fields import fits_type, narrowest_kind, split_fields, typed_value
+from dockledger.operators.relational import across_all_cores
 from dockledger.runtime.workspace import materialize
 from dockledger.schemas import ENTITIES, Entity
 
@@ -24,15 +25,16 @@ class CsvDrops:
     def __init__(self, lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
         self._all_lines = lines
         self._entities = entities
-        is_wanted = F.col("file_name").isin([entity.file_name for entity in entities])
-        split = lines.where(is_wanted & (F.col("line_text") != "")).withColumn(
-            "fields", split_fields(F.col("line_text"))
-        )
+        file_names = [entity.file_name for entity in entities]
+        is_wanted = F.col("file_name").isin(file_names) & (F.col("line_text") != "")
         is_header = F.col("line_no") == HEADER_LINE_NO
-        self._data_lines = split.where(~is_header)
+        fields = split_fields(F.col("line_text"))
+
+        data_lines = across_all_cores(lines.where(is_wanted & ~is_header))
+        self._data_lines = data_lines.withColumn("fields", fields)
         # Once stored, the headers have a known size, so Spark can broadcast them when they are few
         # and split the large files in a shuffle when they are not.
-        headers = split.where(is_header).select(*FILE_KEY, F.col("fields").alias("header"))
+        headers = lines.where(is_wanted & is_header).select(*FILE_KEY, fields.alias("header"))
         self._headers = materialize(headers).dropna()
 
     def drop_ids(self) -> DataFrame:

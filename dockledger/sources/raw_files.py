@@ -49,7 +49,7 @@ def read_csv_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     block_key = ["drop_id", "file_name", "block"]
     so_far = Window.partitionBy("drop_id", "file_name").orderBy("block")
-    shifts = (
+    shifts = materialize(
         lines.groupBy(*block_key)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
         .select(*block_key, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))

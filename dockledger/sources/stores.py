@@ -28,11 +28,11 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
 class AppendTable:
     """A table that only grows. Each load owns a ``load_id`` folder in the partitions it feeds."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partitions: Sequence[str]):
         self._spark = spark
         self._folder = folder
         self._schema = f"{schema}, load_id string"
-        self._partition = partition
+        self._partitions = partitions
 
     def read(self) -> DataFrame:
         if not files.exists(self._spark, self._folder):
@@ -42,8 +42,8 @@ class AppendTable:
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add a load's rows. Giving the load again replaces what it wrote before."""
         stamped = rows.withColumn("load_id", F.lit(_checked(load_id)))
-        arranged = stamped.hint("rebalance", self._partition)
-        _overwrite(arranged, self._folder, "dynamic", [self._partition, "load_id"])
+        arranged = stamped.hint("rebalance", *self._partitions)
+        _overwrite(arranged, self._folder, "dynamic", [*self._partitions, "load_id"])
 
 
 class MergeTable:

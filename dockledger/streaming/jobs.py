@@ -138,7 +138,8 @@ def stream_supplier_risk(
 ) -> DataFrame:
     """Keep every supplier's late-shipment risk current under the output folder's saved model.
 
-    If the folder has no model yet, one is first trained on the tables as they stand.
+    If the folder has no model yet, one is first trained on the tables as they stand. After the
+    model is replaced, a supplier gets its new score with its next order or delivery.
     """
     tables = InputTables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "stream_supplier_risk")

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
+            # Any join that loses its condition fails instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # A zone with daylight saving and an odd offset, as no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -60,7 +60,7 @@ def test_a_load_writes_only_its_own_keys(spark, tmp_path):
 
 
 def test_appending_a_load_again_replaces_it(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, "month")
+    table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, ["month"])
     assert_rows(table.read(), [])
     table.append("007", frame(spark, [(1, 1, "2024-01")], SCHEMA))
     for _ in range(2):

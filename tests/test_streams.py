@@ -1,5 +1,6 @@
 """Streams give the batch result for rows that arrive in any order, across stops and restarts."""
 
+import os
 import random
 import threading
 import time
@@ -10,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from dockledger.incremental.orders import OrderIntake
 from dockledger.operators.features import ROLLING_MEANS
 from dockledger.plans import risk
 from dockledger.runtime import files
@@ -34,7 +34,7 @@ def run_in_instalments(spark, job, data_folder, out_folder):
     for rows in tables.values():
         random.Random(4).shuffle(rows)
     if job is jobs.stream_order_intake:
-        stops = [(AppendTable, "append", True), (OrderIntake, "apply", True)]
+        stops = [(AppendTable, "append", False), (AppendTable, "append", True)]
     else:
         stops = [(files, "write_text", False), (MergeTable, "upsert", True)]
     for part in range(3):
@@ -89,6 +89,30 @@ def test_risk_stream_applies_the_saved_model_to_instalments(spark, messy_dir, tm
     assert Path(risk.model_path(out)).stat().st_mtime_ns == saved_at
 
 
+def test_accepted_and_quarantined_orders_are_tables_of_their_own(spark, messy_dir, tmp_path):
+    intake = jobs.stream_order_intake(spark, messy_dir, tmp_path)
+    outcomes = [row.outcome for row in intake.collect()]
+
+    def reasons_in(name):
+        table = tmp_path / "stream_order_intake" / "orders" / f"destination={name}"
+        return spark.read.parquet(str(table)).select("reason")
+
+    assert_rows(reasons_in("curated"), [(None,)] * outcomes.count("accepted"))
+    assert_rows(reasons_in("quarantine"), [(each,) for each in outcomes if each != "accepted"])
+
+
+def test_a_file_that_looks_old_is_still_taken_in(spark, tmp_path):
+    def positions_after(sku):
+        count = (date(2024, 1, 1), sku, 1, 0, LOADED)
+        data_dir = write_tables(tmp_path / "data", sku, inventory=[count])
+        if sku == "restored":
+            os.utime(f"{data_dir}/inventory.parquet/{sku}.parquet", (1e9, 1e9))
+        return jobs.stream_inventory_position(spark, data_dir, tmp_path / "out").select("sku")
+
+    positions_after("fresh")
+    assert_rows(positions_after("restored"), [("fresh",), ("restored",)])
+
+
 def test_a_credit_withdraws_an_overrun_alert(spark, tmp_path):
     def after_order(part, units):
         order = (1, 1, date(2024, 1, 1), units, Decimal(10), 5, LOADED)
