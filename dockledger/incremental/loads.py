@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.errors import DockledgerError
 from dockledger.operators.relational import union_all
 from dockledger.runtime import files
 
@@ -22,7 +23,7 @@ def apply_new_loads(
     """
     spark = inputs[0].sparkSession
     planned, done = files.child(folder, "_planned"), files.child(folder, "_done")
-    newest = union_all(inputs).agg(F.max("loaded_at")).first()[0]
+    newest = _last_receipt(inputs)
 
     number = files.count_entries(spark, done)
     start = files.read_text(spark, files.child(planned, str(number - 1))) or str(datetime.min)
@@ -39,6 +40,14 @@ def apply_new_loads(
     return f"load-{max(number - 1, 1)}"
 
 
+def _last_receipt(inputs: Sequence[DataFrame]) -> datetime | None:
+    received = F.col("loaded_at")
+    newest, untimed = union_all(inputs).agg(F.max(received), F.count_if(received.isNull())).first()
+    if untimed:
+        raise DockledgerError(f"{untimed} rows have no loaded_at, so they belong to no load.")
+    return newest
+
+
 def _received(start: str, end: str) -> Column:
     since, until = (F.lit(moment).cast("timestamp_ntz") for moment in (start, end))
     return (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)

@@ -118,9 +118,7 @@ class OrderDispatches:
 
         dates = orders.select("order_date").union(shipped.select("shipped_date"))
         in_reach = _in_months_near(dates, DISPATCH_WINDOW_DAYS)
-        reopened = self._matches.read(in_reach).join(
-            shipped.select("order_id").distinct(), "order_id", "left_semi"
-        )
+        reopened = self._matches.read(in_reach, shipped.select("order_id").distinct())
         known_matches = reopened.withColumnRenamed("first_shipped", "shipped_date")
         days = union_all([self._shipping_days.read().where(in_reach), known_matches])
         matches = first_dispatches(union_all([orders, reopened]), days)

@@ -36,24 +36,28 @@ def read_csv_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     if strays := [path for path in text.inputFiles() if not re.match(in_a_drop, path)]:
         log.warning("%d CSV files belong to no drop, such as %s", len(strays), strays[0])
 
-    path = F.col("_metadata.file_path")
-    folder_number = F.regexp_extract(path, in_a_drop, 1).try_cast("long")
     lines = materialize(
-        text.where(path.rlike(in_a_drop)).select(
-            F.coalesce(folder_number, F.lit(LOOSE_FILES_DROP_ID)).alias("drop_id"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
+        text.select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    block_key = ["drop_id", "file_name", "block"]
-    so_far = Window.partitionBy("drop_id", "file_name").orderBy("block")
-    shifts = materialize(
+    block_key = ["file_path", "file_block_start"]
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    folder_number = F.regexp_extract("file_path", in_a_drop, 1).try_cast("long")
+    blocks = materialize(
         lines.groupBy(*block_key)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .select(*block_key, (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"))
+        .where(F.col("file_path").rlike(in_a_drop))
+        .select(
+            *block_key,
+            F.coalesce(folder_number, F.lit(LOOSE_FILES_DROP_ID)).alias("drop_id"),
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"),
+        )
     )
-    return lines.join(shifts, block_key).select(
+    return lines.join(blocks, block_key).select(
         "drop_id", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

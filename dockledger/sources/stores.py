@@ -1,7 +1,7 @@
 """Parquet tables that take each load exactly once, even if a job is stopped and run again.
 
-A load writes only its own rows, into folders of its own, so its cost follows the size of the load
-and not that of the table. A table has one writer at a time.
+A load writes only the rows that it adds or changes, into folders of its own. A table has one writer
+at a time.
 """
 
 import re
@@ -67,14 +67,31 @@ class MergeTable:
     ):
         self._spark = spark
         self._folder = folder
-        self._schema = T.StructType.fromDDL(schema)
+        self._schema = schema
         self._keys = list(keys)
         self._partition = partition
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The current rows, optionally of the `partitions` that meet a condition."""
-        versions = self._versions(partitions)
-        return self._current(versions, among=versions)
+    def read(self, partitions: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; if given, only in matching `partitions` and with one of `keys`."""
+        last_load = self._load_count() - 1
+        if last_load < 0:
+            return empty_table(self._spark, self._schema)
+        changes = last_load % LOADS_PER_SNAPSHOT
+        reader = self._spark.read.schema(f"{self._schema}, change_no int")
+        stored = reader.parquet(self._generation(last_load)).where(F.col("change_no") <= changes)
+        if partitions is not None:
+            stored = stored.where(partitions)
+
+        rows = stored if keys is None else join_null_safe(stored, keys, keys.columns, "left_semi")
+        if changes:
+            last_changes = (
+                stored.where(F.col("change_no") > 0)
+                .groupBy(*self._keys)
+                .agg(F.max("change_no").alias("last_change"))
+            )
+            is_current = F.col("change_no") == F.coalesce("last_change", F.lit(0))
+            rows = join_null_safe(rows, last_changes, self._keys, "left").where(is_current)
+        return self._in_schema(rows)
 
     def upsert(self, load_id: str, rows: DataFrame) -> None:
         """Store `rows` in place of all rows with their keys, unless the load is already applied."""
@@ -82,7 +99,7 @@ class MergeTable:
         if files.exists(self._spark, marker):
             return
         load_no = self._load_count()
-        changed = rows.to(self._schema)
+        changed = self._in_schema(rows)
         if load_no and load_no % LOADS_PER_SNAPSHOT == 0:
             with cached(changed):
                 replaced = changed.select(*self._keys)
@@ -105,11 +122,13 @@ class MergeTable:
         if self._load_count() == 0:
             self.upsert(load_id, combine(self.read(), load))
             return
-        on = list(on or self._keys)
         with cached(load):
-            versions = self._versions(self._partition and in_partitions_of(load, self._partition))
-            matched = join_null_safe(versions, load.select(*on).distinct(), on, "left_semi")
-            self.upsert(load_id, combine(self._current(matched, among=versions), load))
+            # Filling the cache shows Spark the load's true size. If it is small, its keys are
+            # broadcast and the stored rows are not shuffled.
+            load.count()
+            partitions = in_partitions_of(load, self._partition) if self._partition else None
+            stored = self.read(partitions, load.select(*on or self._keys).distinct())
+            self.upsert(load_id, combine(stored, load))
 
     def add_totals(
         self, load_id: str, totals: DataFrame, derive: Callable[[DataFrame], DataFrame]
@@ -123,28 +142,8 @@ class MergeTable:
 
         self.merge(load_id, totals, combine)
 
-    def _versions(self, partitions: Column | None) -> DataFrame:
-        """The rows of the snapshot, with ``change_no`` 0, and of the applied loads since."""
-        schema = f"{self._schema.toDDL()}, change_no int"
-        last_load = self._load_count() - 1
-        if last_load < 0:
-            return empty_table(self._spark, schema)
-        rows = self._spark.read.schema(schema).parquet(self._generation(last_load))
-        applied = rows.where(F.col("change_no") <= last_load % LOADS_PER_SNAPSHOT)
-        return applied if partitions is None else applied.where(partitions)
-
-    def _current(self, rows: DataFrame, among: DataFrame) -> DataFrame:
-        """Those of `rows` whose key has no later change `among` the versions."""
-        if (self._load_count() - 1) % LOADS_PER_SNAPSHOT:
-            last_changes = (
-                among.where(F.col("change_no") > 0)
-                .groupBy(*self._keys)
-                .agg(F.max("change_no").alias("last_change"))
-            )
-            rows = join_null_safe(rows, last_changes, self._keys, "left").where(
-                F.col("change_no") == F.coalesce("last_change", F.lit(0))
-            )
-        return rows.select(*self._schema.fieldNames())
+    def _in_schema(self, rows: DataFrame) -> DataFrame:
+        return rows.to(T.StructType.fromDDL(self._schema))
 
     def _write(self, rows: DataFrame, load_no: int) -> None:
         folder, change_no = self._generation(load_no), load_no % LOADS_PER_SNAPSHOT

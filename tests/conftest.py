@@ -16,9 +16,13 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "2g",
-            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny jobs run fastest with little memory and little compiling.
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+            ),
+            "spark.buffer.pageSize": "1m",
             # Any join that loses its condition fails instead of pairing all rows.
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.errors import DockledgerError
 from dockledger.incremental.features import FeatureStore
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
@@ -71,6 +72,12 @@ def test_later_runs_take_only_new_rows_even_if_more_arrive_after_a_stop(spark, t
     assert_rows(run().drop("change_type"), rows_of(expected))
 
 
+def test_rows_without_a_time_of_receipt_are_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, shipments=[("1-1", *[None] * 7)])
+    with pytest.raises(DockledgerError, match="no loaded_at"):
+        incremental.upsert_shipments(spark, data_dir)
+
+
 def test_shipment_loads_may_overlap_and_come_in_any_order(spark, messy_dir, tmp_path):
     rows = shuffled_rows(messy_dir, SHIPMENTS)
     shipments = CurrentShipments(spark, str(tmp_path))
