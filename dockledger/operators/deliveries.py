@@ -99,6 +99,7 @@ def monthly_lateness(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def worst_suppliers(shipments: DataFrame, suppliers: DataFrame, top: int = 10) -> DataFrame:
     """Each month's `top` suppliers by late shipments, then by their summed days late."""
+    # Spark cuts each task's rows to the top ones before the shuffle, so no task gets a whole month.
     worst_first = Window.partitionBy("month").orderBy(
         F.desc("late_shipments"), F.desc("days_late"), "supplier_id"
     )

@@ -180,20 +180,31 @@ def add_daily_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
 
 
 def repaired_features(stored: DataFrame, load: DataFrame) -> DataFrame:
-    """The feature rows that a load of `daily_totals` adds or can change.
+    """The feature rows that a load of `daily_totals` adds to the `stored` ones or can change.
 
-    `stored` holds the full history of the load's suppliers. A touched day feeds the labels of the
-    rows before it and the rolling means of the rows after it.
+    A touched day feeds the labels of the rows before it and the rolling means of those after it.
     """
     reach = supplier_days().rowsBetween(1 - ROLLING_ROWS, LABEL_HORIZON_ROWS)
     return (
-        with_features(add_daily_totals(stored, load))
+        with_features(add_daily_totals(_days_needed_for(load, stored), load))
         .withColumn("in_reach", F.max("in_load").over(reach))
         .where("in_reach")
         .drop("in_load", "in_reach")
     )
 
 
+def _days_needed_for(load: DataFrame, stored: DataFrame) -> DataFrame:
+    """A supplier's stored days from its first day in the load on, and just enough earlier ones.
+
+    The earlier ones are the rows whose labels may change, and the rows behind their rolling means.
+    """
+    starts = load.groupBy("supplier_id").agg(F.min("date").alias("start"))
+    # All days from the start on share the first rank. Spark applies the limit before the shuffle.
+    backwards = Window.partitionBy("supplier_id").orderBy(F.least("date", "start").desc())
+    ranked = stored.join(starts, "supplier_id").withColumn("back", F.dense_rank().over(backwards))
+    return ranked.where(F.col("back") <= LABEL_HORIZON_ROWS + ROLLING_ROWS)
+
+
 def latest_days(features: DataFrame, count: int = 1) -> DataFrame:
     """Each supplier's `count` most recent rows."""
     newest_first = Window.partitionBy("supplier_id").orderBy(F.desc("date"))

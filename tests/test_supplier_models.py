@@ -50,6 +50,13 @@ def test_fewer_distinct_points_than_segments(spark):
     assert_rows(found, [(1, 1, 0.0), (2, 2, 0.0), (3, 2, 0.0)])
 
 
+def test_all_segments_are_used_when_nearly_all_points_coincide(spark):
+    rates = [0.3] * 500 + [0.1 + 0.2, 0.3 + 1e-9, 0.31, 1.0]
+    rows = [(number, rate, 1.0, 0.0) for number, rate in enumerate(rates)]
+    found = as_pandas(segment_suppliers(frame(spark, rows, PROFILES)), "supplier_id")
+    assert found.segment.tolist() == [1] * 501 + [2, 3, 4]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_effects_equal_ridge_regression_on_indicator_columns(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
