@@ -6,8 +6,9 @@ The raw folder holds either ``<drop id>/*.csv`` files or their lines as ``csv_li
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.errors import DockledgerError
 from dockledger.plans.common import as_report, output_folder
-from dockledger.runtime.files import child
+from dockledger.runtime.files import child, qualified
 from dockledger.runtime.workspace import store
 from dockledger.schemas import ENTITIES, ORDERS, SUPPLIERS, Entity
 from dockledger.sources.csv_drops import CsvDrops, typed_rows
@@ -59,5 +60,7 @@ def curate_with_quarantine(
 ) -> DataFrame:
     """Publish the input tables row by row, so that a few bad rows do not block a large load."""
     folder = output_folder(spark, out_dir, "curate_with_quarantine")
+    if qualified(spark, data_dir) == qualified(spark, child(folder, CURATED)):
+        raise DockledgerError(f"The curated tables would replace their own input in {data_dir}.")
     tables = InputTables(spark, data_dir).by_entity(*ENTITIES)
     return curate_rows(tables, child(folder, CURATED), child(folder, QUARANTINE))

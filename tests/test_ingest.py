@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from dockledger.errors import DockledgerError
 from dockledger.plans import ingest, quality
 from dockledger.schemas import ENTITIES
 from dockledger.sources.raw_files import read_raw_lines
@@ -101,6 +102,11 @@ def test_curated_and_quarantined_rows_are_the_input_also_after_a_rerun(
         assert_rows(together, rows_of(query(messy_dir, f"FROM {entity.name}")))
 
 
+def test_curating_never_overwrites_its_own_input(spark, tmp_path):
+    with pytest.raises(DockledgerError, match="their own input"):
+        ingest.curate_with_quarantine(spark, f"{tmp_path}/./curated/", tmp_path)
+
+
 def test_negative_samples_are_stored_whole(spark, messy_dir, tmp_path):
     quality.dq_negative_samples(spark, messy_dir, tmp_path)
     columns = {entity.name: entity.loaded_schema.fieldNames() for entity in ENTITIES}
