@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.operators.relational import join_lookup
-from dockledger.runtime.workspace import materialize
+from dockledger.runtime.workspace import Materializer, materialize
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, table: Materializer = materialize) -> DataFrame:
     """Map each ``node`` to the smallest node that it is connected with, as ``parent``.
 
     `links` has the same two columns, in any direction. A component's smallest node gets no row.
+    `table` stores the links between passes.
     """
-    links = materialize(
+    links = table(
         links.where(F.col("node") != F.col("parent"))
         .select(F.greatest("node", "parent"), F.least("node", "parent"))
         .toDF("node", "parent")
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_large_star(materialize(_small_star(links))))
+        links = table(_large_star(table(_small_star(links))))
     return links
 
 

@@ -31,9 +31,11 @@ def splittable(lookup: DataFrame, key: str) -> DataFrame:
     return lookup.withColumn(key, F.explode(F.array(key)))
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join facts that may pile up on one `key` to a lookup that has few rows per key."""
-    return facts.join(splittable(lookup, key), key, how)
+    return facts.join(splittable(lookup, key if isinstance(key, str) else key[0]), key, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

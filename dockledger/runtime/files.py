@@ -9,29 +9,29 @@ def child(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, which means the same from any working folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
     """The number of entries in a folder; 0 if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     return len(file_system.listStatus(location)) if file_system.exists(location) else 0
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -41,7 +41,7 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a file; empty if it does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return ""
     stream = file_system.open(location)
@@ -51,6 +51,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as an object of it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

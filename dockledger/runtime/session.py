@@ -51,6 +51,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a session `setting` on inside the block. Only who found it off turns it off again."""
+    was_off = spark.conf.get(setting).lower() != "true"
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed values as a table. Unlike `createDataFrame`, this starts no Python workers."""
     records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])

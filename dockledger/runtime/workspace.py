@@ -1,16 +1,21 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.errors import DockledgerError
-from dockledger.runtime.files import child
-from dockledger.runtime.session import map_concurrently
+from dockledger.runtime.files import child, resolve
+from dockledger.runtime.session import map_concurrently, switched_on
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Materializer = Callable[..., DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise DockledgerError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockledger-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="dockledger-")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,3 +59,23 @@ def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     Later steps read only the columns they need, and Spark plans their joins from the true size.
     """
     return store(rows, fresh_folder(rows.sparkSession, "scratch"), partition)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """Give a `materialize` whose tables are removed when the block ends.
+
+    Inside the block, shuffle files go as soon as the table they fed is written, so a long job
+    needs the disk of its largest step and not of all steps together.
+    """
+    folder = fresh_folder(spark, "working")
+
+    def table(rows: DataFrame, partition: str | None = None) -> DataFrame:
+        return store(rows, child(folder, uuid4().hex), partition)
+
+    try:
+        with switched_on(spark, SHUFFLE_CLEANUP_SETTING):
+            yield table
+    finally:
+        file_system, location = resolve(spark, folder)
+        file_system.delete(location, True)
