@@ -23,7 +23,8 @@ class Features(NamedTuple):
 
     A token's own features are the token and its character n-grams. They are listed once per
     distinct token, as ``buckets`` with their ``sources``. ``pairs`` has the bucket of each token
-    together with the one before it.
+    together with the one before it. It comes from the difference of their hashes, so all words
+    said twice in a row share a bucket, and stuttering is recognised in words never seen before.
     """
 
     tokens: Tokens
@@ -49,7 +50,7 @@ class Features(NamedTuple):
             sources.append(token_at[inside])
 
         # Every text follows an end: the first text that of the last.
-        pairs = window_hashes(token_hashes[np.append(tokens.codes[-1], tokens.codes)], 2)
+        pairs = np.diff(hashes[0][np.append(tokens.codes[-1], tokens.codes)])
         buckets = np.concatenate([_buckets(some, n_buckets) for some in hashes])
         return cls(tokens, buckets, np.concatenate(sources), _buckets(pairs, n_buckets))
 
