@@ -23,6 +23,8 @@ from dockledger.runtime.workspace import working_tables
 
 _EVENTS_PER_SHARD = 1 << 18
 _EVENTS_PER_STEP = 256
+# A small shard is gone through repeatedly, as learning takes steps and not passes.
+_MIN_STEPS = 500
 _EVENTS_AT_A_TIME = 2048
 
 
@@ -121,8 +123,9 @@ def _learn_parameters(events: DataFrame, counters: np.ndarray) -> np.ndarray:
 
     def learn(shard: pa.Table) -> pa.Table:
         mixer, shuffled = Mixer(shared.value, Mixer.initial_parameters()), shard.sort_by("draw")
-        stream, occurrences = shuffled["event"].to_numpy(), shuffled["n"].to_numpy()
-        for step in _chunks(len(stream), _EVENTS_PER_STEP):
+        size = max(len(shard), _MIN_STEPS * _EVENTS_PER_STEP)
+        stream, occurrences = (np.resize(shuffled[name], size) for name in ("event", "n"))
+        for step in _chunks(size, _EVENTS_PER_STEP):
             mixer.learn(stream[step], occurrences[step])
         return pa.table({"index": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
