@@ -18,22 +18,25 @@ from dockledger.llm.documents import KEY, KEY_SCHEMA, keyed
 from dockledger.runtime.workspace import materialize, working_tables
 
 SMOOTHING = 0.5
-_LONGEST_FREQUENT_TOKEN = 64
+_LONGEST_FREQUENT_TOKEN = 32
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 100_000) -> DataFrame:
+def unigram_scores(docs: DataFrame, training: DataFrame, n_frequent: int = 1_000_000) -> DataFrame:
     """Score `docs` by the token counts of all `training` rows, repeated ones included.
 
     Returns the key, ``doc_id, n_tokens, n_known, train_tokens`` and the log10 probability
     ``score``. All unseen tokens share one more place in the vocabulary. An empty text is its end
-    alone. `n_frequent` bounds the broadcast, at 64 bytes a token, and does not change the result.
+    alone. `n_frequent` bounds the broadcast, at 32 bytes a token, and does not change the result.
     """
     with working_tables(docs.sparkSession) as table:
         partial = keyed(training).select("text").mapInArrow(_count, "token binary, n long")
         counts = table(partial.groupBy("token").agg(F.sum("n").alias("n")))
         n_distinct, n_all = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
 
-        scored = _with_frequent_tokens(keyed(docs), counts, n_frequent)
+        # Fewer than n_frequent tokens can each have more than that share of all.
+        is_short = F.length("token") <= _LONGEST_FREQUENT_TOKEN
+        frequent = counts.where(is_short & (F.col("n") > n_all / n_frequent)).toArrow()
+        scored = _with_frequent_tokens(keyed(docs), frequent)
         scored = table(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             scored.select("row", F.explode("rare").alias("token"))
@@ -66,10 +69,8 @@ def _count(incoming: Batches) -> Batches:
         yield pa.record_batch({"token": distinct, "n": np.bincount(tokens.codes)})
 
 
-def _with_frequent_tokens(texts: DataFrame, counts: DataFrame, n_frequent: int) -> DataFrame:
+def _with_frequent_tokens(texts: DataFrame, frequent: pa.Table) -> DataFrame:
     """Per text, the log10 ``gain`` of its frequent tokens over unseen ones, and the rest."""
-    short = counts.where(F.length("token") <= _LONGEST_FREQUENT_TOKEN)
-    frequent = short.orderBy(F.desc("n")).limit(n_frequent).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
     def score(incoming: Batches) -> Batches:
