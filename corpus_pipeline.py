@@ -5,14 +5,18 @@ their own columns, whatever those are called. Rows with the same id and text lea
 A null text counts as empty, a null id sorts last, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.llm import packing
 from dockledger.llm.documents import read_table, retain, rewrite
 from dockledger.llm.exact_dedup import exact_duplicates
 from dockledger.llm.quality_rules import apply_quality_rules
-from dockledger.llm.queries import packing_layout
 from dockledger.llm.simhash import near_duplicates
 from dockledger.llm.substring_dedup import repeated_passages
+from dockledger.llm.tokenizer import BYTE_TOKENIZER, tokenizer_path
+from dockledger.runtime.session import start_session
 from dockledger.runtime.workspace import materialize, working_tables
 
 
@@ -39,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and place its pieces in sequences of 2048 tokens."""
-    return packing_layout(docs)
+    return packing.layout(docs, tokenizer_path(BYTE_TOKENIZER), capacity=2048)
 
 
 STAGES = [
@@ -59,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = table(stage(spark, docs, sf_dir))
         return materialize(finish(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder for the layout of the sequences")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.out_dir)

@@ -11,13 +11,14 @@ The result is that of packing the whole corpus at once, however it is partitione
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.llm.bpe import count_ids
+from dockledger.llm.bpe import count_ids, encode
 from dockledger.llm.documents import bind
 from dockledger.llm.tokenizer import ID_TYPE
 from dockledger.operators.ordering import SlicedWindow
@@ -26,6 +27,12 @@ from dockledger.runtime.workspace import working_tables
 _SLOT_COLUMNS = ["size", "first_rank", "end_rank", "abreast", "first_sequence", "first_offset"]
 
 
+def layout(docs: DataFrame, tokenizer_path: str | Path, capacity: int = 2048) -> DataFrame:
+    """Tokenize, cut and pack `docs`. Pieces carry only ``ids_crc32``, so no token is shuffled."""
+    pieces = cut_pieces(encode(docs, tokenizer_path), capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
 def cut_pieces(encoded: DataFrame, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """End each row's ``ids`` with `end_id`, and cut them only if they exceed `capacity`.
 

@@ -4,9 +4,6 @@ Where an operator's output is text or token ids, the report has a digest of it.
 read from `tokenizer_dir`, or else from the folder in the environment variable ``TOKENIZER_DIR``.
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +17,10 @@ from dockledger.llm.quality_rules import apply_quality_rules
 from dockledger.llm.simhash import near_duplicates
 from dockledger.llm.substring_dedup import drop_repeated_passages
 from dockledger.llm.suffix_dedup import drop_repeated_bytes
+from dockledger.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from dockledger.llm.unigram import unigram_scores
 from dockledger.operators.relational import join_lookup
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
 N_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
@@ -85,7 +81,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    return packing.layout(read_table(spark, data_dir, "documents"), path)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,16 +136,6 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize, cut and pack `docs`. Pieces carry a checksum, so no token is shuffled."""
-    pieces = packing.cut_pieces(bpe.encode(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-
-
-def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
-
-
 def _in_fold(fold: int) -> Column:
     """Folds go by a checksum of the id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(fold)

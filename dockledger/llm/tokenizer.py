@@ -2,6 +2,7 @@
 
 import codecs
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -15,6 +16,10 @@ from dockledger.llm.transducer import MergeTransducer
 
 ID_TYPE = np.dtype("<u4")
 
+# The file names of a vocabulary of bare words and of one that keeps every byte.
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+
 # No word, and no composed character, reaches across the place before such a space.
 _SAFE_CUT = re.compile(r" (?=\S)")
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
@@ -98,6 +103,11 @@ class Tokenizer:
         return pack(data, offsets[borders]).to_pylist()
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in `tokenizer_dir`, which defaults to the environment variable ``TOKENIZER_DIR``."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / name
+
+
 def byte_alphabet() -> list[str]:
     """The character for each byte in a vocabulary: itself if visible, else the next from U+0100."""
     spare = iter(range(0x100, 0x200))

@@ -12,7 +12,7 @@ from itertools import combinations, groupby
 import tokenizers
 import xxhash
 
-from dockledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from dockledger.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 
 
 def words(text):

@@ -10,8 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockledger.llm import bpe
-from dockledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from dockledger.llm.tokenizer import Tokenizer
+from dockledger.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, Tokenizer, tokenizer_path
 from dockledger.llm.transducer import MergeTransducer
 from tests.llm import corpus
 from tests.llm.brute_force import library_tokenizer, packed
