@@ -28,6 +28,7 @@ MAX_ANCHOR_BYTES = 2**18
 
 # Small anchors are indexed together up to this size, at which the arrays stay in the CPU's cache.
 _INDEX_BYTES = 56_000
+_WINDOWS_AT_A_TIME = 100_000
 _END, _SEPARATOR, _FIRST_BYTE_SYMBOL = range(3)
 
 
@@ -80,17 +81,22 @@ class _Cutter:
     def outline(self, incoming: Batches) -> Batches:
         """A row per fragment, without bytes. It ``repeats`` if it alone has its anchor twice."""
         for batch in batches.of_limited_size(incoming, "data"):
-            cuts = [self._cut(text) for text in batches.as_bytes(batch["data"])]
+            rows, cuts = [], []
+            for row, text in enumerate(batches.as_bytes(batch["data"])):
+                for first in range(0, len(text) - self.window + 1, _WINDOWS_AT_A_TIME):
+                    rows.append(row)
+                    cuts.append(self._cut(text, first))
             anchors, offsets, sizes, repeats = map(np.concatenate, zip(*cuts, strict=True))
-            owners = np.repeat(np.arange(len(batch)), [len(cut[0]) for cut in cuts])
+            owners = np.repeat(rows, [len(cut[0]) for cut in cuts])
             repeats |= batch["copies"].to_numpy()[owners] > 1
             yield pa.record_batch(
                 [batch["text_id"].take(owners), anchors, offsets, sizes, repeats],
                 names=["text_id", "anchor", "offset", "size", "repeats"],
             )
 
-    def _cut(self, text: bytes) -> tuple[np.ndarray, ...]:
-        grams = window_hashes(np.frombuffer(text, np.uint8), self.window - self.n_grams + 1)
+    def _cut(self, text: bytes, first: int) -> tuple[np.ndarray, ...]:
+        block = np.frombuffer(text, np.uint8)[first : first + _WINDOWS_AT_A_TIME + self.window - 1]
+        grams = window_hashes(block, self.window - self.n_grams + 1)
         anchors = window_minima(grams, self.n_grams)
         starts = batches.run_starts(anchors)
         n_windows = np.append(starts[1:], len(anchors)) - starts
@@ -104,7 +110,7 @@ class _Cutter:
         outlasts = (grams[: len(anchors) - 1] == anchors[1:]) & (anchors[:-1] == anchors[1:])
         repeats = np.logical_or.reduceat(np.append(outlasts, False), starts)
         sizes = n_windows + self.window - 1
-        return anchors[starts], starts.astype(np.int32), sizes.astype(np.int32), repeats
+        return anchors[starts], (first + starts).astype(np.int32), sizes.astype(np.int32), repeats
 
 
 def _digest(data: Column | str) -> Column:
