@@ -26,6 +26,8 @@ HORIZON_MONTHS = 3
 MIN_DEMAND_HISTORY_MONTHS = 6
 BAND_COVERAGE = 0.8
 
+_MATRIX_CELLS_AT_A_TIME = 200_000
+
 
 def demand_forecast(orders: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """Extend each supplier's least-squares line through its monthly ordered units.
@@ -118,12 +120,27 @@ def _forecast_batches(
 ) -> Iterator[pd.DataFrame]:
     future = overall["month"].max() + np.arange(1, horizon + 1)
     shared = {kpi: (of["month"].values, of["rate"].values) for kpi, of in overall.groupby("kpi")}
-    shared_outlook = {kpi: seasonal.predict(*history, future) for kpi, history in shared.items()}
+    shared_outlook = {
+        kpi: seasonal.predict(months[None], rates[None], future)
+        for kpi, (months, rates) in shared.items()
+    }
 
-    def forecasts(batch: pd.DataFrame) -> Iterator[tuple]:
-        for supplier_id, kpi, months, rates in batch.itertuples(index=False):
-            own_outlook = seasonal.predict(months, rates - np.interp(months, *shared[kpi]), future)
-            for month, parts in zip(future, shared_outlook[kpi] + own_outlook, strict=True):
-                yield supplier_id, kpi, len(months), month, *parts
+    def forecast(kpi: str, alike: pd.DataFrame) -> pd.DataFrame:
+        months, rates = np.stack(alike["month"]), np.stack(alike["rate"])
+        own_outlook = seasonal.predict(months, rates - np.interp(months, *shared[kpi]), future)
+        parts = (shared_outlook[kpi] + own_outlook).reshape(-1, 3).T
+        return pd.DataFrame(
+            {
+                "supplier_id": np.repeat(alike["supplier_id"].to_numpy(), horizon),
+                "kpi": kpi,
+                "history_months": months.shape[1],
+                "month": np.tile(future, len(alike)),
+                **dict(zip(("trend", "seasonal", "variance"), parts, strict=True)),
+            }
+        )
 
-    return (pd.DataFrame(forecasts(batch)) for batch in batches)
+    for batch in batches:
+        for (kpi, length), alike in batch.groupby(["kpi", batch["month"].map(len)]):
+            step = _MATRIX_CELLS_AT_A_TIME // (length + horizon) ** 2 + 1
+            for first in range(0, len(alike), step):
+                yield forecast(kpi, alike.iloc[first : first + step])

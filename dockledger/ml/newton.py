@@ -1,5 +1,7 @@
 """Newton's method for penalised logistic regression, whoever sums over the rows."""
 
+import warnings
+
 import numpy as np
 
 MAX_ITERATIONS = 1000
@@ -26,14 +28,20 @@ class NewtonSearch:
 
     @property
     def weights(self) -> list[float]:
-        """The intercept and weights after the last step, for inputs that are not centred."""
-        intercept, *weights = self.trial.tolist()
+        """The intercept and weights with the lowest objective so far, for uncentred inputs."""
+        intercept, *weights = self._best.tolist()
         return [intercept - float(self._centre @ weights), *weights]
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         """Choose the next trial from the summed log loss and its two derivatives at this one."""
         self._iterations += 1
-        self.is_done = self._iterations == MAX_ITERATIONS
+        self._step(loss, gradient, curvature)
+        if self._iterations >= MAX_ITERATIONS and not self.is_done:
+            self.is_done = True
+            message = f"No convergence in {MAX_ITERATIONS} steps; the best point so far is used."
+            warnings.warn(message, RuntimeWarning, stacklevel=2)
+
+    def _step(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         objective = self._c * loss + self._penalty @ self.trial**2 / 2
         if objective > self.objective * (1 + 1e-12):
             self.trial = (self.trial + self._best) / 2
@@ -43,4 +51,4 @@ class NewtonSearch:
         # Slight damping keeps the system solvable when huge inputs are multiples of each other.
         step = np.linalg.solve(curvature + np.diag(curvature.diagonal() * 1e-13), gradient)
         self._best, self.objective, self.trial = self.trial, objective, self.trial - step
-        self.is_done |= gradient @ step / 2 < self._c * _NEGLIGIBLE_GAIN
+        self.is_done = gradient @ step / 2 < self._c * _NEGLIGIBLE_GAIN

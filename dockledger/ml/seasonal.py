@@ -1,4 +1,4 @@
-"""A seasonal model of one short monthly series, small enough to be solved inside a task.
+"""A seasonal model of short monthly series, many of which are solved together inside a task.
 
 A value is a trend that may change slope every few months, plus a yearly wave, plus noise, in the
 manner of Taylor and Letham, "Forecasting at Scale" (2018). It is solved as Bayesian linear
@@ -27,31 +27,40 @@ _PRIOR = np.outer(_PLAUSIBILITIES, _PLAUSIBILITIES).ravel()
 
 
 def predict(months: np.ndarray, values: np.ndarray, future: np.ndarray) -> np.ndarray:
-    """A row of trend, seasonal part and variance for each of the `future` month numbers."""
-    seen = len(months)
-    times = np.concatenate([months, future])
-    bends = np.arange(months[0], future[-1], _MONTHS_BETWEEN_BENDS)
-    ramps = np.maximum(times[:, None] - bends, 0.0)
-    angles = 2 * np.pi / 12 * np.outer(times, _YEARLY_HARMONICS)
-    waves = np.hstack([np.sin(angles), np.cos(angles)])
-
-    trend = _LEVEL_VARIANCE + _VARIANCES[:, 0] * (ramps @ ramps.T)
-    season = _VARIANCES[:, 1] * (waves @ waves.T)
-    covariance = trend + season + np.eye(len(times))
-    past, ahead = covariance[:, :seen, :seen], covariance[:, seen:, :seen]
-
-    level = values.mean()
-    precision = np.linalg.inv(past)
-    loadings = precision @ (values - level)
-    misfit = np.maximum(loadings @ (values - level), 1e-12)
-    log_evidence = -(np.linalg.slogdet(past)[1] + (seen - 1) * np.log(misfit)) / 2
-    belief = _PRIOR * np.exp(log_evidence - log_evidence.max())
-    belief /= belief.sum()
-
-    trends = np.einsum("vfs,vs->vf", trend[:, seen:, :seen], loadings)
-    seasons = np.einsum("vfs,vs->vf", season[:, seen:, :seen], loadings)
-    noise = (misfit + _ASSUMED_NOISE**2) / seen
-    explained = (ahead @ precision * ahead).sum(axis=2)
-    within = noise[:, None] * (covariance.diagonal(axis1=1, axis2=2)[:, seen:] - explained)
-    between = (trends + seasons - belief @ (trends + seasons)) ** 2
-    return np.column_stack([level + belief @ trends, belief @ seasons, belief @ (within + between)])
+    """Trend, seasonal part and variance, per series and for each of the `future` month numbers.
+
+    `months` and `values` have a row per series. The matrices depend only on which months a series
+    has, so they are solved once per pattern of months. Axes are named s for series, v for prior
+    variances, f for future months, and m and n for past ones.
+    """
+    seen = months.shape[1]
+    patterns, pattern_of = np.unique(months, axis=0, return_inverse=True)
+    times = np.hstack([patterns, np.tile(future, (len(patterns), 1))])[:, None, :, None]
+    bends = np.arange(0, future[-1] - patterns.min(), _MONTHS_BETWEEN_BENDS)
+    ramps = np.maximum(times - times[:, :, :1] - bends, 0.0)
+    angles = 2 * np.pi / 12 * times * _YEARLY_HARMONICS
+    waves = np.concatenate([np.sin(angles), np.cos(angles)], axis=-1)
+
+    trend = _LEVEL_VARIANCE + _VARIANCES[:, 0] * (ramps @ ramps.mT)
+    season = _VARIANCES[:, 1] * (waves @ waves.mT)
+    covariance = trend + season + np.eye(seen + len(future))
+    past, ahead = covariance[..., :seen, :seen], covariance[..., seen:, :seen]
+    precision, log_determinant = np.linalg.inv(past), np.linalg.slogdet(past)[1]
+    explained = (ahead @ precision * ahead).sum(axis=-1)
+    unexplained = covariance.diagonal(axis1=-2, axis2=-1)[..., seen:] - explained
+
+    level = values.mean(axis=1, keepdims=True)
+    loadings = np.einsum("svmn,sn->svm", precision[pattern_of], values - level)
+    misfit = np.maximum(np.einsum("svm,sm->sv", loadings, values - level), 1e-12)
+    log_evidence = -(log_determinant[pattern_of] + (seen - 1) * np.log(misfit)) / 2
+    belief = _PRIOR * np.exp(log_evidence - log_evidence.max(axis=1, keepdims=True))
+    belief /= belief.sum(axis=1, keepdims=True)
+
+    def believed(outcomes: np.ndarray) -> np.ndarray:
+        return np.einsum("sv,svf->sf", belief, outcomes)
+
+    trends = np.einsum("svfm,svm->svf", trend[pattern_of, :, seen:, :seen], loadings)
+    seasons = np.einsum("svfm,svm->svf", season[pattern_of, :, seen:, :seen], loadings)
+    within = ((misfit + _ASSUMED_NOISE**2) / seen)[..., None] * unexplained[pattern_of]
+    between = (trends + seasons - believed(trends + seasons)[:, None]) ** 2
+    return np.stack([level + believed(trends), believed(seasons), believed(within + between)], -1)

@@ -1,12 +1,14 @@
 """How contracts are used: why spend leaks, what could have been covered, and when they run out."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.measures import order_value, ratio, total, total_if
 from dockledger.functions.months import label_months, month_start
 from dockledger.operators.relational import greatest_per_key
-from dockledger.operators.timelines import join_timeline, term_timeline
+from dockledger.operators.timelines import join_timeline, latest_credible_day, term_timeline
 
 
 def _identified(contracts: DataFrame) -> DataFrame:
@@ -149,18 +151,20 @@ def burn_down(contracts: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def outlook(contracts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Where each contract that is in term on the latest order day will end up at its pace so far.
+def outlook(contracts: DataFrame, orders: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Where each contract that is in term on the day `as_of` will end up at its pace so far.
 
-    A contract is taken as last received, and only the orders dated within its term count.
+    By default that is the latest credible order day. A contract is taken as last received, and only
+    the orders dated from the start of its term through that day count.
     """
+    today = F.lit(as_of or latest_credible_day(orders, "order_date")).cast("date")
     terms = ["loaded_at", "committed_value", "end_date", "start_date", "supplier_id"]
     running = (
         greatest_per_key(_identified(contracts), ["contract_id"], terms)
-        .withColumn("today", orders.agg(F.max("order_date")).scalar())
+        .withColumn("today", today)
         .where(F.col("today").between(F.col("start_date"), F.col("end_date")))
     )
-    in_term = F.col("order_date") >= F.col("start_date")
+    in_term = F.col("order_date").between(F.col("start_date"), today)
     days_gone, days_in_all = (F.datediff(day, "start_date") + 1 for day in ("today", "end_date"))
     projected = ratio("spend", days_gone) * days_in_all
     return (

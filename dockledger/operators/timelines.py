@@ -6,6 +6,7 @@ one period, and a key has at most one period per calendar day however many terms
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from pyspark.sql import functions as F
 from dockledger.operators.relational import splittable
 
 
+def latest_credible_day(rows: DataFrame, day: str) -> date | None:
+    """The latest `day` that is not after its row was received, so a mistyped year cannot set it."""
+    received = F.coalesce(F.col("loaded_at").cast("date"), F.current_date())
+    return rows.where(F.col(day) <= received).agg(F.max(day)).first()[0]
+
+
 def term_timeline(terms: DataFrame, keys: Sequence[str], peak: str | None = None) -> DataFrame:
     """The timeline of terms that run from ``start_date`` through ``end_date``.
 

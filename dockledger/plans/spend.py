@@ -1,5 +1,7 @@
 """Jobs that analyse spend and the use of contracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import contracts, spend
@@ -25,10 +27,10 @@ def contract_burn_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(contracts.burn_down(tables.contracts, tables.orders))
 
 
-def contract_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_outlook(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The spend that each running contract is heading for, to renegotiate before its term ends."""
     tables = InputTables(spark, data_dir)
-    return as_report(contracts.outlook(tables.contracts, tables.orders))
+    return as_report(contracts.outlook(tables.contracts, tables.orders, as_of))
 
 
 def contract_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT *, (SELECT max(order_date) FROM purchase_orders) AS today
+    SELECT *,
+           (SELECT max(order_date) FROM purchase_orders WHERE order_date <= loaded_at) AS today
     FROM contracts
     WHERE contract_id IS NOT NULL
     QUALIFY row_number() OVER (
@@ -11,7 +12,8 @@ WITH latest AS (
 running AS (
     SELECT *,
            (SELECT coalesce(sum(order_value), 0)::DOUBLE FROM $valued_orders placed
-            WHERE placed.contract_id = latest.contract_id AND order_date >= start_date) AS spend
+            WHERE placed.contract_id = latest.contract_id
+              AND order_date BETWEEN start_date AND today) AS spend
     FROM latest
     WHERE today BETWEEN start_date AND end_date
 )

@@ -1,10 +1,14 @@
 """Jobs that describe, group and forecast suppliers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.ml import forecasts
 from dockledger.ml.segments import segment_suppliers
-from dockledger.operators import suppliers
+from dockledger.operators import kpis, suppliers
+from dockledger.operators.timelines import latest_credible_day
 from dockledger.plans.common import as_report
 from dockledger.plans.kpis import kpi_fill_rate, kpi_on_time_rate
 from dockledger.sources.tables import InputTables
@@ -45,7 +49,18 @@ def supplier_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.demand_forecast(InputTables(spark, data_dir).orders)
 
 
-def kpi_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each supplier's on-time and fill rates in the next three months, with uncertainty bands."""
-    on_time, fill_rate = kpi_on_time_rate(spark, data_dir), kpi_fill_rate(spark, data_dir)
+def kpi_seasonal_forecast(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
+    """Each supplier's on-time and fill rates in the next three months, with uncertainty bands.
+
+    Orders and deliveries count through the day `as_of`, by default the latest credible order day.
+    Both rates are limited to 0..1 as on the dashboard, though the fill rate itself can exceed 1.
+    """
+    tables = InputTables(spark, data_dir)
+    today = F.lit(as_of or latest_credible_day(tables.orders, "order_date"))
+    orders = tables.orders.where(F.col("order_date") <= today)
+    shipments = tables.shipments.where(F.col("delivered_date") <= today)
+    on_time = kpis.on_time_rate(shipments, tables.suppliers, orders)
+    fill_rate = kpis.fill_rate(orders, shipments, tables.suppliers)
     return forecasts.seasonal_forecast(forecasts.rate_series(on_time, fill_rate))

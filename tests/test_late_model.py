@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from dockledger.errors import ModelMissingError, SingleClassError
+from dockledger.ml import newton
 from dockledger.ml.logistic import LogisticModel, fit_logistic
 from dockledger.ml.per_supplier import fit_each_supplier
 from dockledger.ml.scoring import MODEL_INPUTS, score
@@ -256,3 +257,12 @@ def test_no_measure_is_reported_where_nothing_can_be_fitted(spark, orders_only_d
     strengths = [0.001, 0.01, 0.1, 1.0, 10.0]
     trials = [(number, c, 0, 0, None, False) for number, c in enumerate(strengths, start=1)]
     assert_rows(risk.late_model_tuning(spark, empty_dir), trials)
+
+
+def test_a_search_that_runs_out_of_steps_warns_and_keeps_its_best_point(monkeypatch):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
+    search = newton.NewtonSearch(centre=np.zeros(1))
+    search.advance(5.0, np.ones(2), np.eye(2))
+    with pytest.warns(RuntimeWarning, match="No convergence"):
+        search.advance(9.0, np.ones(2), np.eye(2))
+    assert (search.is_done, search.objective, search.weights) == (True, 5.0, [0.0, 0.0])

@@ -1,7 +1,8 @@
 """Segments, lateness effects and rate forecasts, checked by what makes a solution right."""
 
 import math
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.ml import forecasts
+from dockledger.ml.seasonal import predict
 from dockledger.ml.segments import MEASURES, segment_suppliers
-from dockledger.plans import deliveries, kpis, suppliers
-from tests.support.tables import as_pandas, assert_rows, defined, frame, rows_of, settings
+from dockledger.plans import deliveries, kpis, spend, suppliers
+from tests.support import messy
+from tests.support.tables import (
+    as_pandas,
+    assert_rows,
+    defined,
+    frame,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 PROFILES = "supplier_id bigint, on_time_rate double, fill_rate double, defect_rate double"
 SERIES = "supplier_id bigint, kpi string, month date, rate double"
@@ -118,6 +129,29 @@ def test_forecast_of_held_out_months(spark, sample_dir):
         assert 0.7 < rows.rate.between(rows.lower, rows.upper).mean() < 0.95
 
 
+def test_series_solved_together_get_what_they_get_alone():
+    dice, future = np.random.default_rng(2), np.arange(30, 33)
+    months = np.sort([dice.choice(30, 8, replace=False) for _ in range(5)] * 2)
+    values = dice.random(months.shape)
+    alone = [predict(months[[row]], values[[row]], future)[0] for row in range(len(months))]
+    assert np.allclose(predict(months, values, future), alone)
+
+
+@pytest.mark.parametrize("job", [suppliers.kpi_seasonal_forecast, spend.contract_outlook])
+def test_a_mistyped_year_changes_no_outlook(spark, messy_dir, tmp_path, job):
+    day, received = date(2052, 3, 1), datetime(2025, 3, 1)
+    write_tables(tmp_path, **messy.tables(seed=7))
+    data_dir = write_tables(
+        tmp_path,
+        "mistyped",
+        purchase_orders=[(1, 1, day, 5, Decimal(9), 1, received)],
+        shipments=[("1-z", 1, 1, day, day, 5, 0, received)],
+    )
+    expected = rows_of(job(spark, messy_dir))
+    assert expected
+    assert_rows(job(spark, data_dir), expected)
+
+
 def test_every_series_gets_three_months_inside_their_bands(spark, messy_dir):
     found = as_pandas(suppliers.kpi_seasonal_forecast(spark, messy_dir))
     series = defined(messy_dir, "supplier_rate_series").to_pandas()
