@@ -7,6 +7,7 @@ from dockledger.functions.months import month_label
 from dockledger.ml.scoring import RiskModel, score
 from dockledger.operators import features
 from dockledger.operators.features import DAILY_TOTALS, DAY_KEY, ROLLING_MEANS, ROLLING_ROWS
+from dockledger.operators.relational import union_all
 from dockledger.sources.stores import MergeTable
 
 _DAY_SCHEMA = (
@@ -42,7 +43,7 @@ class FeatureStore:
     """The feature table, fed by orders and shipments.
 
     A load rewrites the days that it touches and the neighbouring rows whose label or rolling means
-    look at those days. Earlier orders and shipments are never read again.
+    look at those days. Earlier shipments are read again only for suppliers that gain a row.
     """
 
     def __init__(self, suppliers: DataFrame, folder: str):
@@ -54,14 +55,19 @@ class FeatureStore:
             f"defect_rate double, fill_rate double, {_ROLLING_SCHEMA}, is_new boolean, "
             "load_id string",
             keys=DAY_KEY,
+            sorted_by="supplier_id",
         )
 
-    def apply(self, load_id: str, orders: DataFrame, shipments: DataFrame) -> None:
+    def apply(
+        self, load_id: str, orders: DataFrame, shipments: DataFrame, *catch_up: DataFrame
+    ) -> None:
+        """Add a load, and any further `daily_totals` that earlier loads could not yet count."""
+
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
             return features.repaired_features(stored, load).withColumn("load_id", F.lit(load_id))
 
         totals = features.daily_totals(features.activity_events(orders, shipments), self._suppliers)
-        self._table.merge(load_id, totals, combine, on=["supplier_id"])
+        self._table.merge(load_id, union_all([totals, *catch_up]), combine, on=["supplier_id"])
 
     def read(self) -> DataFrame:
         return self._table.read().select(*features.FEATURE_COLUMNS)

@@ -1,11 +1,15 @@
 """Monthly KPIs, stored with the totals behind them so that a load only has to be added."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.operators import kpis
+from dockledger.operators import closing, kpis
+from dockledger.operators.relational import join_lookup
 from dockledger.operators.suppliers import supplier_ids
-from dockledger.sources.stores import MergeTable
+from dockledger.runtime.workspace import working_tables
+from dockledger.sources.stores import MergeTable, in_ranges_of
 
 
 class MonthlyOnTime:
@@ -24,9 +28,10 @@ class MonthlyOnTime:
         )
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
-        # Order ids rise over time, so the load's range of them lets the scan skip most old orders.
-        lowest, highest = shipments.agg(F.min("order_id"), F.max("order_id")).first()
-        orders = self._orders.where(F.col("order_id").between(lowest, highest))
+        # Order ids rise over time, so the load's ranges of them let the scan skip most old orders.
+        cited = shipments.select("order_id").distinct()
+        nearby = self._orders.where(in_ranges_of(cited, "order_id"))
+        orders = join_lookup(nearby, cited, "order_id", "left_semi")
         counts = kpis.on_time_counts(shipments, self._suppliers, orders)
         self._table.add_totals(load_id, counts, kpis.with_on_time_rate)
 
@@ -109,3 +114,22 @@ class MonthlyFillRate:
             .withColumn("change_type", change.otherwise("unchanged"))
             .select(*self._KEYS, "qty_ordered", "qty_delivered", "fill_rate", "change_type")
         )
+
+
+class ClosedMonths:
+    """The closing figures of every closed month."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "kpi string, supplier_id bigint, year_month string, rate double"
+        self._table = MergeTable(spark, folder, schema, closing.FIGURE_KEY, partition="year_month")
+
+    def record(self, figures: DataFrame) -> None:
+        """Store those `figures` that are not stored yet. If there are none, nothing is written."""
+        news = closing.restatements(self.read(), figures).where(F.col("status") != "unchanged")
+        with working_tables(figures.sparkSession) as table:
+            news = table(news.withColumnRenamed("current_rate", "rate"))
+            if not news.isEmpty():
+                self._table.upsert(uuid4().hex, news)
+
+    def read(self) -> DataFrame:
+        return self._table.read()

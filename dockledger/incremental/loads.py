@@ -1,53 +1,140 @@
-"""Cutting growing input tables into loads by the time at which their rows were received."""
+"""Cutting growing input tables into loads, by keeping a ledger of the files that were applied."""
 
-from collections.abc import Callable, Sequence
-from datetime import date, datetime, time, timedelta
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.errors import DockledgerError
 from dockledger.operators.relational import union_all
-from dockledger.runtime import files
+from dockledger.runtime.files import child
+from dockledger.runtime.manifest import Manifest
+from dockledger.runtime.session import empty_table
+from dockledger.runtime.workspace import materialize, store
+from dockledger.schemas import Entity
+from dockledger.sources.tables import InputTables
+
+_LEDGER_SCHEMA = "file string, file_size bigint, arrival int"
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """The `rows` of the input files that one run found new. The first arrival is number 1."""
+
+    number: int
+    rows: Mapping[Entity, DataFrame]
+    earlier_rows: Callable[[Entity], DataFrame]
+
+    def loads(self, entities: Sequence[Entity], cutoff: date) -> Iterator[tuple]:
+        """A load id and the rows of each entity. The first arrival has a backfill to `cutoff`."""
+        inputs = [self.rows[entity] for entity in entities]
+        if self.number == 1:
+            yield "backfill", *[rows.where(received_before(cutoff)) for rows in inputs]
+            inputs = [rows.where(~received_before(cutoff)) for rows in inputs]
+        yield f"load-{self.number}", *inputs
+
+
+class Ledger:
+    """Which files of some input tables a job has applied, kept in the job's `folder`.
+
+    A new file is taken whatever the times in it. Files must not change once they were applied, but
+    may be removed, and the input folder may move as a whole.
+    """
+
+    def __init__(self, tables: InputTables, entities: Sequence[Entity], folder: str):
+        self._tables = tables
+        self._entities = entities
+        self._folder = child(folder, "applied_files")
+        self._progress = Manifest(tables.spark, self._folder)
+
+    @property
+    def last_load(self) -> str:
+        return f"load-{self._progress.read().get('done', 1)}"
+
+    def arrivals(self) -> Iterator[Arrival]:
+        """Yield what is new. An arrival counts as applied when the next one is asked for.
+
+        Its files are written down first, so a stopped run repeats the very same loads.
+        """
+        progress = {"planned": 0, "done": 0} | self._progress.read()
+        number = progress["planned"]
+        if number > progress["done"]:
+            yield self._arrival(number)
+            self._progress.write(planned=number, done=number)
+        if arrival := self._plan(number + 1):
+            self._progress.write(planned=arrival.number, done=number)
+            yield arrival
+            self._progress.write(planned=arrival.number, done=arrival.number)
+
+    def _plan(self, number: int) -> Arrival | None:
+        listed = union_all(_listing(self._tables, entity) for entity in self._entities)
+        known = self._files_before(number).withColumnRenamed("file_size", "known_size")
+        compared = listed.join(known, "file", "left")
+        if changed := compared.where(F.col("file_size") != F.col("known_size")).first():
+            raise DockledgerError(
+                f"{changed.file} has changed since it was applied. Deliver new rows as new files, "
+                "or rebuild into an empty output folder."
+            )
+        new_files = compared.where(F.col("known_size").isNull()).select("file", "file_size")
+        if store(new_files, child(self._folder, f"arrival={number}")).isEmpty():
+            return None
+        arrival = self._arrival(number)
+        if untimed := union_all(arrival.rows.values()).where(F.col("loaded_at").isNull()).count():
+            raise DockledgerError(f"{untimed} rows have no loaded_at, so they belong to no load.")
+        return arrival
+
+    def _arrival(self, number: int) -> Arrival:
+        new_files = self._files_before(number + 1).where(F.col("arrival") == number)
+        rows = {entity: _rows_in(new_files, self._tables, entity) for entity in self._entities}
+        return Arrival(number, rows, partial(_rows_in, self._files_before(number), self._tables))
+
+    def _files_before(self, number: int) -> DataFrame:
+        spark = self._tables.spark
+        if number == 1:
+            return empty_table(spark, _LEDGER_SCHEMA)
+        recorded = spark.read.schema(_LEDGER_SCHEMA).parquet(self._folder)
+        return recorded.where(F.col("arrival") < number)
 
 
 def apply_new_loads(
-    inputs: Sequence[DataFrame], apply: Callable[..., None], folder: str, backfill_until: date
+    tables: InputTables,
+    entities: Sequence[Entity],
+    apply: Callable[..., None],
+    folder: str,
+    cutoff: date,
 ) -> str:
-    """Call `apply(load_id, *rows)` for all rows that earlier runs on `folder` have not applied.
+    """Call `apply(load_id, *rows)` for what earlier runs have not applied; return the last id."""
+    ledger = Ledger(tables, entities, folder)
+    for arrival in ledger.arrivals():
+        for load in arrival.loads(entities, cutoff):
+            apply(*load)
+    return ledger.last_load
 
-    The first load is the backfill of what was received before `backfill_until`. After it, each run
-    takes everything newer as one load, so new rows must have a later ``loaded_at`` than old ones.
-    A load's end is written down before it is applied, and so a stopped run repeats the very same
-    load. Returns the id of the most recent load after the backfill.
-    """
-    spark = inputs[0].sparkSession
-    planned, done = files.child(folder, "_planned"), files.child(folder, "_done")
-    newest = _last_receipt(inputs)
-
-    number = files.count_entries(spark, done)
-    start = files.read_text(spark, files.child(planned, str(number - 1))) or str(datetime.min)
-    while newest and newest >= datetime.fromisoformat(start):
-        plan = files.child(planned, str(number))
-        end = files.read_text(spark, plan)
-        if not end:
-            limit = datetime.max if number else datetime.combine(backfill_until, time())
-            end = str(min(newest + timedelta.resolution, limit))
-            files.write_text(spark, plan, end)
-        apply(f"load-{number}", *[rows.where(_received(start, end)) for rows in inputs])
-        files.write_text(spark, files.child(done, str(number)))
-        number, start = number + 1, end
-    return f"load-{max(number - 1, 1)}"
-
-
-def _last_receipt(inputs: Sequence[DataFrame]) -> datetime | None:
-    received = F.col("loaded_at")
-    newest, untimed = union_all(inputs).agg(F.max(received), F.count_if(received.isNull())).first()
-    if untimed:
-        raise DockledgerError(f"{untimed} rows have no loaded_at, so they belong to no load.")
-    return newest
-
-
-def _received(start: str, end: str) -> Column:
-    since, until = (F.lit(moment).cast("timestamp_ntz") for moment in (start, end))
-    return (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
+
+def received_before(day: date) -> Column:
+    return F.col("loaded_at") < F.lit(str(day)).cast("timestamp_ntz")
+
+
+def _listing(tables: InputTables, entity: Entity) -> DataFrame:
+    """A table's files, none of which is opened."""
+    found = tables.spark.read.format("binaryFile").load(tables.path(entity))
+    written = F.unix_micros("_metadata.file_modification_time").alias("written")
+    name = tables.source_file().alias("file")
+    return found.select(name, "_metadata.file_path", "_metadata.file_size", written)
+
+
+def _rows_in(chosen: DataFrame, tables: InputTables, entity: Entity) -> DataFrame:
+    """The rows of the `chosen` files. Files written before or after all of them are not opened."""
+    present = materialize(_listing(tables, entity).join(chosen, "file", "left_semi"))
+    span = present.agg(F.min("written"), F.max("written")).first()
+    first, last = (F.timestamp_micros(F.lit(moment).cast("long")) for moment in span)
+    return (
+        tables.read(entity)
+        .where(F.col("_metadata.file_modification_time").between(first, last))
+        .select("*", "_metadata.file_path")
+        .join(present, "file_path", "left_semi")
+        .drop("file_path")
+    )

@@ -35,7 +35,7 @@ class MonthlyOrderFact:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{_ORDER_SCHEMA}, order_value decimal(38,2), year_month string"
-        self._table = AppendTable(spark, folder, schema, ["year_month"])
+        self._table = AppendTable(spark, child(folder, "fact_order"), schema, ["year_month"])
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
         self._table.append(load_id, _with_month(fact_order(orders), "order_date"))

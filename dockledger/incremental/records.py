@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators.fulfilment import latest_shipments
-from dockledger.operators.history import extend_versions
+from dockledger.operators.history import supplier_versions
 from dockledger.operators.inventory import current_positions
-from dockledger.operators.relational import union_all
-from dockledger.schemas import SHIPMENTS
-from dockledger.sources.stores import MergeTable
+from dockledger.operators.relational import join_lookup, union_all
+from dockledger.operators.suppliers import supplier_ids
+from dockledger.runtime.files import child
+from dockledger.schemas import SHIPMENTS, SUPPLIERS
+from dockledger.sources.stores import AppendTable, MergeTable
 
 
 class CurrentShipments:
     """The latest report of every shipment. Loads may come in any order."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergeTable(spark, folder, SHIPMENTS.loaded_schema.toDDL(), SHIPMENTS.key)
+        schema = SHIPMENTS.loaded_schema.toDDL()
+        self._table = MergeTable(spark, folder, schema, SHIPMENTS.key, sorted_by="shipment_id")
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
@@ -27,20 +30,28 @@ class CurrentShipments:
 
 
 class SupplierHistory:
-    """The versioned supplier dimension. Loads must come in the order of ``loaded_at``."""
+    """The versioned supplier dimension. Loads may come in any order.
+
+    All reports are kept, since a late one may fall between two equal ones and so open two versions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        reported = SUPPLIERS.loaded_schema.toDDL()
+        self._reports = AppendTable(spark, child(folder, "reports"), reported, partitions=[])
         self._table = MergeTable(
             spark,
             folder,
             "supplier_id bigint, version_no int, supplier_name string, country string, "
             "lead_time_days int, quality_score double, valid_from timestamp_ntz, "
             "valid_to timestamp_ntz, is_current boolean",
-            keys=["supplier_id", "version_no"],
+            keys=["supplier_id"],
         )
 
     def apply(self, load_id: str, suppliers: DataFrame) -> None:
-        self._table.merge(load_id, suppliers, extend_versions, on=["supplier_id"])
+        if not self._table.has(load_id):
+            self._reports.append(load_id, suppliers)
+            concerned = join_lookup(self._reports.read(), supplier_ids(suppliers), "supplier_id")
+            self._table.upsert(load_id, supplier_versions(concerned))
 
     def read(self) -> DataFrame:
         return self._table.read()

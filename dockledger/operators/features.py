@@ -146,10 +146,15 @@ def daily_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def delivery_totals(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The `daily_totals` of deliveries alone. They can be added across distinct supplier rows."""
+    no_orders = empty_table(shipments.sparkSession, ORDERS.schema.toDDL())
+    return daily_totals(activity_events(no_orders, shipments), suppliers)
+
+
 def daily_deliveries(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The units, defects and on-time share per known supplier and delivery day."""
-    no_orders = empty_table(shipments.sparkSession, ORDERS.schema.toDDL())
-    totals = daily_totals(activity_events(no_orders, shipments), suppliers)
+    totals = delivery_totals(shipments, suppliers)
     return with_daily_ratios(totals).select(*DAY_KEY, "qty_delivered", "defect_units", "on_time")
 
 

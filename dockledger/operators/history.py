@@ -40,13 +40,6 @@ def supplier_versions(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def extend_versions(versions: DataFrame, later_rows: DataFrame) -> DataFrame:
-    """Continue `versions` with supplier rows that were received after those they were made from."""
-    columns = ["supplier_id", *ATTRIBUTES, "loaded_at"]
-    as_rows = versions.withColumnRenamed("valid_from", "loaded_at").select(*columns)
-    return supplier_versions(as_rows.unionByName(later_rows.select(*columns)))
-
-
 def lead_time_timeline(suppliers: DataFrame) -> DataFrame:
     """Each supplier's lead time by the end of each day, as a timeline, beside its current one.
 

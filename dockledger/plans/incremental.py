@@ -1,19 +1,27 @@
-"""Jobs that keep a stored table current from the rows received since their last run.
+"""Jobs that keep a stored table current from the input files added since their last run.
 
 On an empty output folder, a job first backfills the table from the rows received before `cutoff`
-and then merges in the rest as one load. Later runs on that folder merge in only what is new.
+and then merges in the rest as one load. Later runs on that folder merge in the new files, whatever
+the times of receipt in them.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.incremental.features import FeatureStore
-from dockledger.incremental.kpis import MonthlyFillRate
-from dockledger.incremental.loads import apply_new_loads
+from dockledger.incremental.kpis import ClosedMonths, MonthlyFillRate
+from dockledger.incremental.loads import Ledger, apply_new_loads
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
+from dockledger.operators import closing
+from dockledger.operators.features import delivery_totals
+from dockledger.operators.relational import join_lookup
+from dockledger.operators.star import dim_supplier
+from dockledger.operators.suppliers import supplier_ids
 from dockledger.plans.common import as_report, state_folder
+from dockledger.schemas import ORDERS, SHIPMENTS, SUPPLIERS
 from dockledger.sources.tables import InputTables
 
 FACT_CUTOFF = date(2025, 12, 1)
@@ -26,7 +34,7 @@ def upsert_shipments(
     """Keep one row per shipment, in which deliveries and corrections replace dispatch notices."""
     folder = state_folder(spark, out_dir, "upsert_shipments")
     shipments = CurrentShipments(spark, folder)
-    apply_new_loads([InputTables(spark, data_dir).shipments], shipments.apply, folder, cutoff)
+    apply_new_loads(InputTables(spark, data_dir), [SHIPMENTS], shipments.apply, folder, cutoff)
     return shipments.read()
 
 
@@ -36,7 +44,7 @@ def supplier_history(
     """Keep a versioned supplier dimension that shows which attributes held when."""
     folder = state_folder(spark, out_dir, "supplier_history")
     history = SupplierHistory(spark, folder)
-    apply_new_loads([InputTables(spark, data_dir).suppliers], history.apply, folder, cutoff)
+    apply_new_loads(InputTables(spark, data_dir), [SUPPLIERS], history.apply, folder, cutoff)
     return history.read()
 
 
@@ -46,7 +54,7 @@ def reload_late_order_months(
     """Add a load to the order fact stored by month, and show which months it touched."""
     folder = state_folder(spark, out_dir, "reload_late_order_months")
     fact = MonthlyOrderFact(spark, folder)
-    last_load = apply_new_loads([InputTables(spark, data_dir).orders], fact.apply, folder, cutoff)
+    last_load = apply_new_loads(InputTables(spark, data_dir), [ORDERS], fact.apply, folder, cutoff)
     return as_report(fact.effect_of(last_load))
 
 
@@ -57,7 +65,7 @@ def incremental_fill_rate(
     tables = InputTables(spark, data_dir)
     folder = state_folder(spark, out_dir, "incremental_fill_rate")
     rates = MonthlyFillRate(spark, folder)
-    last_load = apply_new_loads([tables.orders, tables.shipments], rates.apply, folder, cutoff)
+    last_load = apply_new_loads(tables, [ORDERS, SHIPMENTS], rates.apply, folder, cutoff)
     return rates.effect_of(last_load, tables.suppliers)
 
 
@@ -67,6 +75,30 @@ def incremental_feature_store(
     """Update the stored features with a load, repairing the means and labels that it changes."""
     tables = InputTables(spark, data_dir)
     folder = state_folder(spark, out_dir, "incremental_feature_store")
-    features = FeatureStore(tables.suppliers, folder)
-    last_load = apply_new_loads([tables.orders, tables.shipments], features.apply, folder, cutoff)
-    return as_report(features.effect_of(last_load))
+    ledger = Ledger(tables, [SUPPLIERS, ORDERS, SHIPMENTS], folder)
+    for arrival in ledger.arrivals():
+        suppliers, catch_up = arrival.rows[SUPPLIERS], []
+        if arrival.number > 1:
+            known = arrival.earlier_rows(SUPPLIERS)
+            gained = dim_supplier(suppliers).subtract(dim_supplier(known))
+            suppliers = known.unionByName(suppliers)
+            if not gained.isEmpty():
+                earlier = arrival.earlier_rows(SHIPMENTS)
+                theirs = join_lookup(earlier, supplier_ids(gained), "supplier_id")
+                catch_up = [delivery_totals(theirs, gained)]
+        for load in arrival.loads([ORDERS, SHIPMENTS], cutoff):
+            FeatureStore(suppliers, folder).apply(*load, *catch_up)
+    return as_report(FeatureStore(tables.suppliers, folder).effect_of(ledger.last_load))
+
+
+def close_kpi_months(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Freeze each month's KPIs as known at its close, and show how late rows have restated them.
+
+    A stored figure changes only if rows turn up that had been received before its month closed.
+    """
+    tables = InputTables(spark, data_dir)
+    inputs = tables.suppliers, tables.contracts, tables.orders, tables.shipments
+    is_closed = F.col("year_month") < F.lit(closing.first_open_month(*inputs))
+    frozen = ClosedMonths(spark, state_folder(spark, out_dir, "close_kpi_months"))
+    frozen.record(closing.closing_figures(*inputs).where(is_closed))
+    return closing.restatements(frozen.read(), closing.current_figures(*inputs).where(is_closed))

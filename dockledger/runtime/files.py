@@ -1,5 +1,7 @@
 """Small marker and manifest files, on whichever file system Spark is configured for."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of entries in a folder; 0 if it does not exist."""
+def prefix_pattern(spark: SparkSession, folder: str) -> str:
+    """A regex for what stands before an entry of `folder` in its path, however that is escaped."""
+    depth = len(re.split("/+", qualified(spark, folder).rstrip("/")))
+    return f"^(?:[^/]+/+){{{depth}}}"
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
     file_system, location = resolve(spark, folder)
-    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Files are cut into the same blocks on every read, even while the cluster changes size.
+    "spark.sql.files.minPartitionNum": "16",
     # A whole run generates more than the hundred classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes large plans slow to build.

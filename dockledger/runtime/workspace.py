@@ -40,7 +40,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"dockledger-{application}", f"{purpose}-{uuid4().hex}")
 
 
-def store(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partition: str | list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at `path` with `rows`, and return the stored table."""
     rows.write.parquet(path, mode="overwrite", partitionBy=partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,8 +4,11 @@ A load writes only the rows that it adds or changes, into folders of its own. A
 at a time.
 """
 
+import operator
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +16,11 @@ from pyspark.sql import types as T
 
 from dockledger.operators.relational import join_null_safe
 from dockledger.runtime import files
+from dockledger.runtime.manifest import Manifest
 from dockledger.runtime.session import cached, empty_table
 
-LOADS_PER_SNAPSHOT = 16
+MAX_PARTS = 16
+MAX_KEY_RANGES = 64
 
 
 def in_partitions_of(rows: DataFrame, partition: str) -> Column:
@@ -25,6 +30,26 @@ def in_partitions_of(rows: DataFrame, partition: str) -> Column:
     return listed | F.col(partition).isNull() if None in values else listed
 
 
+def in_ranges_of(rows: DataFrame, key: str) -> Column:
+    """A filter of a few ranges that hold every `key` in `rows`, and only those if they are few.
+
+    In files that are sorted by the key, the scan skips the row groups and pages outside them.
+    """
+    ranges = (
+        rows.select(key)
+        .distinct()
+        .repartitionByRange(MAX_KEY_RANGES, key)
+        .groupBy(F.spark_partition_id(), F.col(key).isNull())
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .collect()
+    )
+    tests = [
+        F.col(key).isNull() if each.low is None else F.col(key).between(each.low, each.high)
+        for each in ranges
+    ]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 class AppendTable:
     """A table that only grows. Each load owns a ``load_id`` folder in the partitions it feeds."""
 
@@ -41,7 +66,7 @@ class AppendTable:
 
     def append(self, load_id: str, rows: DataFrame) -> None:
         """Add a load's rows. Giving the load again replaces what it wrote before."""
-        stamped = rows.withColumn("load_id", F.lit(_checked(load_id)))
+        stamped = rows.withColumn("load_id", F.lit(checked_load_id(load_id)))
         arranged = stamped.hint("rebalance", *self._partitions)
         _overwrite(arranged, self._folder, "dynamic", [*self._partitions, "load_id"])
 
@@ -49,12 +74,13 @@ class AppendTable:
 class MergeTable:
     """A table whose rows are replaced by key: a snapshot, and the rows that later loads changed.
 
-    For each key, the rows of the last load that had it are current. A load counts from the moment
-    its marker file appears in ``loads``, so readers never see part of one, and whatever a stopped
-    load left behind is overwritten. Every `LOADS_PER_SNAPSHOT` loads, the changes are folded into a
-    new snapshot; two folders take turns to hold it.
+    For each key, the rows of the last part that has it are current. A load counts from the moment
+    the manifest lists its part, so readers never see half of one, and whatever a stopped load left
+    behind is overwritten. At `MAX_PARTS`, the changes are folded into one part. The snapshot is
+    rewritten only once they have grown to half its size, so that cost follows the loads' too.
 
-    If `partition` is given, it must follow from the key.
+    A load reads only its own `partition` values, which must follow from the key, and in a table
+    that is `sorted_by` a key column only its own ranges of that column.
     """
 
     def __init__(
@@ -64,50 +90,49 @@ class MergeTable:
         schema: str,
         keys: Sequence[str],
         partition: str | None = None,
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
         self._keys = list(keys)
         self._partition = partition
+        self._sorted_by = sorted_by
+        self._manifest = Manifest(spark, folder)
 
-    def read(self, partitions: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; if given, only in matching `partitions` and with one of `keys`."""
-        last_load = self._load_count() - 1
-        if last_load < 0:
-            return empty_table(self._spark, self._schema)
-        changes = last_load % LOADS_PER_SNAPSHOT
-        reader = self._spark.read.schema(f"{self._schema}, change_no int")
-        stored = reader.parquet(self._generation(last_load)).where(F.col("change_no") <= changes)
-        if partitions is not None:
-            stored = stored.where(partitions)
+    def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; if given, only `where` their key matches and is one of `keys`."""
+        return self._read(self._manifest.read().get("parts", []), where, keys)
 
-        rows = stored if keys is None else join_null_safe(stored, keys, keys.columns, "left_semi")
-        if changes:
-            last_changes = (
-                stored.where(F.col("change_no") > 0)
-                .groupBy(*self._keys)
-                .agg(F.max("change_no").alias("last_change"))
-            )
-            is_current = F.col("change_no") == F.coalesce("last_change", F.lit(0))
-            rows = join_null_safe(rows, last_changes, self._keys, "left").where(is_current)
-        return self._in_schema(rows)
+    def has(self, load_id: str) -> bool:
+        """Whether the load was applied. The latest one may still lack its marker file."""
+        is_marked = files.exists(self._spark, self._marker(load_id))
+        return is_marked or self._manifest.read().get("last_load") == load_id
 
     def upsert(self, load_id: str, rows: DataFrame) -> None:
         """Store `rows` in place of all rows with their keys, unless the load is already applied."""
-        marker = self._marker(load_id)
-        if files.exists(self._spark, marker):
+        if self.has(load_id):
             return
-        load_no = self._load_count()
+        state = {"parts": [], "retired": []} | self._manifest.read()
+        if state["parts"] and not files.exists(self._spark, self._marker(state["last_load"])):
+            files.write_text(self._spark, self._marker(state["last_load"]))
+
+        n_kept = self._parts_to_keep(state["parts"])
+        # Folded parts are not written over until the next fold, as others may still be reading.
+        folded = state["parts"][n_kept:]
+        retired = folded or state["retired"]
+        part = next(free for free in count() if free not in [*state["parts"], *retired])
         changed = self._in_schema(rows)
-        if load_no and load_no % LOADS_PER_SNAPSHOT == 0:
+        if folded:
             with cached(changed):
                 replaced = changed.select(*self._keys)
-                kept = join_null_safe(self.read(), replaced, self._keys, "left_anti")
-                self._write(kept.unionByName(changed), load_no)
+                kept = join_null_safe(self._read(folded), replaced, self._keys, "left_anti")
+                self._write(kept.unionByName(changed), part)
         else:
-            self._write(changed, load_no)
-        files.write_text(self._spark, marker)
+            self._write(changed, part)
+        parts = [*state["parts"][:n_kept], part]
+        self._manifest.write(last_load=load_id, parts=parts, retired=retired)
+        files.write_text(self._spark, self._marker(load_id))
 
     def merge(
         self,
@@ -117,17 +142,19 @@ class MergeTable:
         on: Sequence[str] | None = None,
     ) -> None:
         """Upsert `combine(stored, load)`, given the stored rows that match the load `on` keys."""
-        if files.exists(self._spark, self._marker(load_id)):
+        if self.has(load_id):
             return
-        if self._load_count() == 0:
+        if not self._manifest.read():
             self.upsert(load_id, combine(self.read(), load))
             return
         with cached(load):
             # Filling the cache shows Spark the load's true size. If it is small, its keys are
             # broadcast and the stored rows are not shuffled.
             load.count()
-            partitions = in_partitions_of(load, self._partition) if self._partition else None
-            stored = self.read(partitions, load.select(*on or self._keys).distinct())
+            touched = in_partitions_of(load, self._partition) if self._partition else F.lit(True)
+            if self._sorted_by:
+                touched &= in_ranges_of(load, self._sorted_by)
+            stored = self.read(touched, load.select(*on or self._keys).distinct())
             self.upsert(load_id, combine(stored, load))
 
     def add_totals(
@@ -145,28 +172,47 @@ class MergeTable:
     def _in_schema(self, rows: DataFrame) -> DataFrame:
         return rows.to(T.StructType.fromDDL(self._schema))
 
-    def _write(self, rows: DataFrame, load_no: int) -> None:
-        folder, change_no = self._generation(load_no), load_no % LOADS_PER_SNAPSHOT
+    def _read(
+        self, parts: list[int], where: Column | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        if not parts:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(f"{self._schema}, part int")
+        stored = reader.option("basePath", self._folder).parquet(*map(self._location, parts))
+        if where is not None:
+            stored = stored.where(where)
+
+        rows = stored if keys is None else join_null_safe(stored, keys, keys.columns, "left_semi")
+        if len(parts) > 1:
+            order = F.array_position(F.lit(parts), F.col("part"))
+            changes = stored.where(F.col("part") != parts[0])
+            latest = changes.groupBy(*self._keys).agg(F.max(order).alias("latest"))
+            is_current = order == F.coalesce("latest", F.lit(1))
+            rows = join_null_safe(rows, latest, self._keys, "left").where(is_current)
+        return self._in_schema(rows)
+
+    def _parts_to_keep(self, parts: list[int]) -> int:
+        if len(parts) < MAX_PARTS:
+            return len(parts)
+        snapshot, *changes = (files.size_of(self._spark, self._location(part)) for part in parts)
+        return 1 if 2 * sum(changes) < snapshot else 0
+
+    def _write(self, rows: DataFrame, part: int) -> None:
         levels = [self._partition] if self._partition else []
-        if levels:
+        if self._sorted_by:
+            rows = rows.orderBy(*levels, self._sorted_by)
+        elif levels:
             rows = rows.hint("rebalance", *levels)
-        if change_no:
-            _overwrite(rows, files.child(folder, f"change_no={change_no}"), "static", levels)
-        else:
-            snapshot = rows.withColumn("change_no", F.lit(0))
-            _overwrite(snapshot, folder, "static", ["change_no", *levels])
+        _overwrite(rows, self._location(part), "static", levels)
 
-    def _generation(self, load_no: int) -> str:
-        return files.child(self._folder, f"generation-{load_no // LOADS_PER_SNAPSHOT % 2}")
+    def _location(self, part: int) -> str:
+        return files.child(self._folder, f"part={part}")
 
     def _marker(self, load_id: str) -> str:
-        return files.child(self._folder, "loads", _checked(load_id))
-
-    def _load_count(self) -> int:
-        return files.count_entries(self._spark, files.child(self._folder, "loads"))
+        return files.child(self._folder, "loads", checked_load_id(load_id))
 
 
-def _checked(load_id: str) -> str:
+def checked_load_id(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load_id):
         raise ValueError(f"A load id must be usable as a file name, unlike {load_id!r}")
     return load_id

@@ -3,12 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger import schemas
+from dockledger.errors import DockledgerError
 from dockledger.runtime import files
 from dockledger.schemas import Entity
 
+# While curated tables are being replaced, a file of this name beside them says so.
+REPLACEMENT_NOTICE = "_notice"
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -47,8 +52,16 @@ class InputTables:
 
     def path(self, entity: Entity) -> str:
         curated = files.child(self.folder, entity.curated_name)
-        received = files.child(self.folder, f"{entity.name}.parquet")
-        return curated if files.exists(self.spark, curated) else received
+        if not files.exists(self.spark, curated):
+            return files.child(self.folder, f"{entity.name}.parquet")
+        if notice := files.read_text(self.spark, files.child(self.folder, REPLACEMENT_NOTICE)):
+            raise DockledgerError(f"{self.folder}: {notice}")
+        return curated
+
+    def source_file(self) -> Column:
+        """The file that a scanned row comes from, as a path below the folder."""
+        folder = files.prefix_pattern(self.spark, self.folder)
+        return F.regexp_replace("_metadata.file_path", folder, "")
 
     def read(self, entity: Entity) -> DataFrame:
         return self.spark.read.schema(entity.loaded_schema).parquet(self.path(entity))

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dockledger.runtime.files import child
+from dockledger.errors import DockledgerError
+from dockledger.runtime import files
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,27 @@ CATCH_UP = Pace()
 def run_stream(
     stream: DataFrame, apply: Callable[[str, DataFrame], None], folder: str, pace: Pace
 ) -> None:
-    """Call `apply(load_id, rows)` per micro-batch, resuming from the checkpoint in `folder`."""
+    """Call `apply(load_id, rows)` per micro-batch, resuming from the checkpoint in `folder`.
+
+    Batch numbers mean something only within one checkpoint, so the table stays bound to its first.
+    """
+    spark, checkpoint = stream.sparkSession, files.child(folder, "checkpoint")
+    identity, binding = files.child(checkpoint, "metadata"), files.child(folder, "_fed_by")
+    fed_by = files.read_text(spark, binding)
+    if fed_by and fed_by != files.read_text(spark, identity):
+        raise DockledgerError(
+            f"The checkpoint that fed the table in {folder} was reset, so new rows cannot be told "
+            "from old ones. Restore it, or rebuild into an empty output folder."
+        )
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        if not fed_by and number == 0:
+            files.write_text(spark, binding, files.read_text(spark, identity))
+        apply(f"batch-{number}", rows)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, number: apply(f"batch-{number}", rows))
-        .option("checkpointLocation", child(folder, "checkpoint"))
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint)
         .trigger(**pace.trigger)
         .start()
     )

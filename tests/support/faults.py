@@ -1,4 +1,4 @@
-"""Stopping a job on purpose at a chosen point."""
+"""Stopping a job on purpose at a chosen point, and seeing what it read and wrote."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -25,3 +26,19 @@ def stopped_at(owner, name: str, after: bool = False) -> Iterator[None]:
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files below `folder`, with the times at which they were written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, and count what the file scans behind them had to decode."""
+    rows.collect()
+    waiting, scanned = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName().startswith("Scan parquet"):
+            scanned += node.longMetric("numOutputRows").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return scanned

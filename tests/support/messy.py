@@ -81,3 +81,11 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "inventory": rows(400, count),
         "dashboard_filters": filters,
     }
+
+
+def received(seed: int, before: datetime, since: datetime = datetime.min) -> dict[str, list[tuple]]:
+    """The rows of the five record `tables` that were received in a period."""
+    records = {name: rows for name, rows in tables(seed).items() if name != "dashboard_filters"}
+    return {
+        name: [row for row in rows if since <= row[-1] < before] for name, rows in records.items()
+    }

@@ -1,21 +1,29 @@
 """Tables that are built load by load end up as if they had been built at once."""
 
+import os
 import random
-from datetime import date, datetime
+from contextlib import nullcontext
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockledger.errors import DockledgerError
 from dockledger.incremental.features import FeatureStore
+from dockledger.incremental.kpis import MonthlyOnTime
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
 from dockledger.plans import incremental
 from dockledger.plans.common import as_report
+from dockledger.runtime.workspace import materialize
 from dockledger.schemas import ORDERS, SHIPMENTS, SUPPLIERS
-from dockledger.sources.stores import MergeTable
+from dockledger.sources.stores import AppendTable, MergeTable
 from dockledger.sources.tables import InputTables
-from tests.support.faults import data_files, stopped_at
+from tests.support import messy
+from tests.support.faults import data_files, rows_scanned, stopped_at
 from tests.support.tables import (
     assert_as_defined,
     assert_rows,
@@ -23,6 +31,7 @@ from tests.support.tables import (
     frame,
     query,
     rows_of,
+    settings,
     write_tables,
 )
 
@@ -33,16 +42,122 @@ def shuffled_rows(data_dir, entity):
     return rows
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        incremental.upsert_shipments,
-        incremental.supplier_history,
-        incremental.reload_late_order_months,
-        incremental.incremental_fill_rate,
-        incremental.incremental_feature_store,
-    ],
-)
+# Each job, and the columns of its result that describe the last load rather than the table.
+LOAD_COLUMNS = {
+    incremental.upsert_shipments: [],
+    incremental.supplier_history: [],
+    incremental.reload_late_order_months: ["rows_before", "touched"],
+    incremental.incremental_fill_rate: ["change_type"],
+    incremental.incremental_feature_store: ["is_new"],
+}
+
+
+@pytest.mark.parametrize("job", LOAD_COLUMNS)
+def test_files_count_whatever_their_order_and_times_and_despite_a_stop(spark, tmp_path, job):
+    tables = messy.tables(seed=11)
+    inputs = {entity.name: tables[entity.name] for entity in (SUPPLIERS, ORDERS, SHIPMENTS)}
+    for rows in inputs.values():
+        random.Random(3).shuffle(rows)
+        rows[0] = (*rows[0][:-1], datetime(2099, 1, 1))
+    is_appended = job is incremental.reload_late_order_months
+    write = (AppendTable, "append") if is_appended else (MergeTable, "upsert")
+
+    for part in range(3):
+        instalment = {name: rows[part::3] for name, rows in inputs.items()}
+        data_dir = write_tables(tmp_path / "site's data", f"part-{9 - part}", **instalment)
+        with stopped_at(*write, after=True) if part == 1 else nullcontext():
+            result = job(spark, data_dir, tmp_path / "out")
+    expected = defined(data_dir, job.__name__).drop_columns(LOAD_COLUMNS[job])
+    assert_rows(result.drop(*LOAD_COLUMNS[job]), rows_of(expected))
+
+
+def test_an_old_looking_file_is_taken_and_a_changed_one_is_refused(spark, tmp_path):
+    def run_after(part, *notes):
+        rows = [(note, *[None] * 6, datetime(2025, 12, 20)) for note in notes]
+        data_dir = write_tables(tmp_path / "data", part, shipments=rows)
+        if part == "restored":
+            os.utime(f"{data_dir}/shipments.parquet/{part}.parquet", (1e9, 1e9))
+        return incremental.upsert_shipments(spark, data_dir, tmp_path / "out").select("shipment_id")
+
+    run_after("fresh", "A")
+    assert_rows(run_after("restored", "B"), [("A",), ("B",)])
+    with pytest.raises(DockledgerError, match="fresh.parquet has changed"):
+        run_after("fresh", "A", "C")
+
+
+def test_a_late_report_between_two_equal_ones_opens_two_versions(spark, tmp_path):
+    history = SupplierHistory(spark, str(tmp_path))
+    for name, days in {"Alder": [1, 3], "Birch": [2]}.items():
+        reports = [(1, name, "US", 5, 0.9, datetime(2024, 1, day)) for day in days]
+        history.apply(name, frame(spark, reports, SUPPLIERS.loaded_schema))
+    versions = history.read().select("version_no", "supplier_name")
+    assert_rows(versions, [(1, "Alder"), (2, "Birch"), (3, "Alder")])
+
+
+@pytest.mark.parametrize("kind", [CurrentShipments, FeatureStore, MonthlyOnTime])
+def test_a_load_of_ten_rows_reads_a_small_part_of_a_large_table(spark, tmp_path, kind):
+    size, day = 40_000, date(2024, 1, 1)
+    made_up = {"shipment_id": F.col("id").cast("string"), "shipped_date": F.lit(day)}
+    made_up |= dict.fromkeys(["order_id", "supplier_id"], F.col("id"))
+    made_up |= dict.fromkeys(["order_date", "delivered_date"], F.lit(day))
+    rows = spark.range(size).withColumns(made_up)
+    suppliers, orders = rows.to(SUPPLIERS.loaded_schema), rows.to(ORDERS.loaded_schema)
+    shipments = rows.to(SHIPMENTS.loaded_schema)
+
+    with settings(spark, {"parquet.page.row.count.limit": "100"}):
+        if kind is FeatureStore:
+            apply = partial(FeatureStore(suppliers, str(tmp_path)).apply, orders=orders.limit(0))
+        elif kind is MonthlyOnTime:
+            apply = MonthlyOnTime(suppliers.limit(9), materialize(orders), str(tmp_path)).apply
+        else:
+            apply = CurrentShipments(spark, str(tmp_path)).apply
+        apply("bulk", shipments=shipments)
+
+    scanned = []
+    with mock.patch.object(MergeTable, "upsert") as upsert:
+        upsert.side_effect = lambda _, merged: scanned.append(rows_scanned(merged))
+        apply("small", shipments=shipments.where(F.col("order_id") % (size // 10) == 7))
+    assert 10 <= sum(scanned) <= size / 20
+
+
+def test_months_close_on_what_had_been_received_and_only_once(spark, messy_dir, tmp_path):
+    def figures(data_dir):
+        return {row[:3]: row[3] for row in rows_of(defined(data_dir, "monthly_kpi_figures"))}
+
+    current, closed = figures(messy_dir), {}
+    for month in {key[2] for key in current}:
+        close = (datetime.fromisoformat(f"{month}-28") + timedelta(4)).replace(day=6)
+        known = messy.received(seed=7, before=close)
+        then = figures(write_tables(tmp_path / month, **known))
+        closed |= {key: rate for key, rate in then.items() if key[2] == month}
+
+    def status(key):
+        if key not in closed:
+            return "added"
+        return "unchanged" if closed[key] == pytest.approx(current[key], abs=1e-9) else "restated"
+
+    expected = [(*key, closed.get(key), rate, status(key)) for key, rate in current.items()]
+    assert {row[-1] for row in expected} == {"added", "unchanged", "restated"}
+    assert_rows(incremental.close_kpi_months(spark, messy_dir, tmp_path / "out"), expected)
+    stored = data_files(tmp_path / "out")
+    incremental.close_kpi_months(spark, messy_dir, tmp_path / "out")
+    assert stored and data_files(tmp_path / "out") == stored
+
+
+def test_a_month_closes_as_the_sixth_of_the_next_begins(spark, tmp_path):
+    close = datetime(2024, 2, 6)
+    orders = [
+        (1, None, date(2024, 1, 9), 1, Decimal(10), None, close - timedelta.resolution),
+        (2, None, date(2024, 1, 9), 3, Decimal(10), 5, close),
+        (3, None, date(2024, 2, 1), 1, Decimal(10), None, close),
+    ]
+    contract = (5, 1, date(2024, 1, 1), date(2024, 1, 31), None, None, datetime(2024, 1, 1))
+    data_dir = write_tables(tmp_path, purchase_orders=orders, contracts=[contract])
+    closed = incremental.close_kpi_months(spark, data_dir)
+    assert_rows(closed, [("leakage", None, "2024-01", 1.0, 0.25, "restated")])
+
+
+@pytest.mark.parametrize("job", LOAD_COLUMNS)
 def test_running_a_job_twice_changes_nothing(spark, tiny_dir, tmp_path, job):
     job(spark, tiny_dir, tmp_path)
     assert_as_defined(job(spark, tiny_dir, tmp_path), tiny_dir, job.__name__)

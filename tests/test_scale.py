@@ -5,6 +5,7 @@ import re
 import statistics
 from datetime import date
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
@@ -19,7 +20,7 @@ from dockledger.operators.ordering import SLICE, SlicedWindow, with_shared_rank
 from dockledger.operators.relational import join_lookup
 from dockledger.operators.timelines import join_timeline, term_timeline
 from dockledger.plans import features, kpis
-from dockledger.runtime.workspace import shared_folder
+from dockledger.runtime.workspace import materialize, shared_folder, working_tables
 from dockledger.sources.tables import InputTables
 from tests.support.tables import AS_IF_LARGE, assert_rows, frame, rows_of, settings
 
@@ -117,12 +118,12 @@ def test_a_long_chain_is_connected_in_few_passes(spark, shuffled):
     chain = random.Random(6).sample(range(500), 500) if shuffled else list(range(500))
     star = [(2000, leaf) for leaf in range(1000, 1100)]
     links = frame(spark, [*pairwise(chain), *star, (7000, 7000)], "node long, parent long")
-    with mock.patch.object(components, "materialize", wraps=components.materialize) as stored:
-        roots = components.smallest_connected(links)
+    stored = mock.Mock(wraps=materialize)
+    roots = components.smallest_connected(links, stored)
     in_chain = [(node, 0) for node in range(1, 500)]
     in_star = [(node, 1000) for node in [*range(1001, 1100), 2000]]
     assert_rows(roots, in_chain + in_star)
-    assert stored.call_count <= 25
+    assert 1 < stored.call_count <= 25
 
 
 def test_a_supplier_filter_reaches_the_scans_of_a_kpi(spark, tiny_dir, plan_of):
@@ -148,5 +149,15 @@ def test_working_space_is_the_shared_folder_and_never_local_on_a_cluster():
     with pytest.raises(DockledgerError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn"))
     laptop = session_stub("local[2]")
-    shared_folder(laptop)
-    laptop.sparkContext.setCheckpointDir.assert_called_once()
+    assert Path(shared_folder(laptop)).is_dir()
+    laptop.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_working_tables_go_when_their_block_ends_and_results_stay(spark):
+    with working_tables(spark) as table:
+        working = table(spark.range(3))
+        paths = [Path(uri.removeprefix("file://")) for uri in working.inputFiles()]
+        assert paths and all(path.exists() for path in paths)
+        result = materialize(working)
+    assert not any(path.exists() for path in paths)
+    assert_rows(result, [(0,), (1,), (2,)])

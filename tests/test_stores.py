@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from dockledger.runtime import files
+from dockledger.runtime.manifest import Manifest
 from dockledger.sources import stores
 from dockledger.sources.stores import AppendTable, MergeTable
 from tests.support.faults import data_files, stopped_at
@@ -25,7 +26,7 @@ def add(spark, table, load_id, rows):
 @pytest.mark.parametrize("partition", [None, "month"])
 def test_totals_survive_snapshots_stops_and_repeats(spark, tmp_path, monkeypatch, partition):
     items, months = [None, 1, 2], [None, "2024-01", "2024-02"]
-    monkeypatch.setattr(stores, "LOADS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
     dice, expected = random.Random(1), Counter()
 
     def assert_current():
@@ -45,7 +46,7 @@ def test_totals_survive_snapshots_stops_and_repeats(spark, tmp_path, monkeypatch
             expected[item, month] += units
         assert_current()
 
-    assert len(list(tmp_path.glob("generation-*/change_no=*"))) <= 2 * 3
+    assert len(list(tmp_path.glob("part=*"))) <= 2 * 3
 
 
 def test_a_load_writes_only_its_own_keys(spark, tmp_path):
@@ -59,6 +60,34 @@ def test_a_load_writes_only_its_own_keys(spark, tmp_path):
     assert_rows(spark.read.parquet(*map(str, after.keys() - before.keys())), [(7, 3, "2024-01")])
 
 
+def test_small_loads_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    table = MergeTable(spark, str(tmp_path), SCHEMA, ["item", "month"], sorted_by="item")
+    add(spark, table, "first", [(item, 1, "2024-01") for item in [None, *range(20_000)]])
+    snapshot = data_files(tmp_path)
+    for number in range(4):
+        add(spark, table, f"load-{number}", [(number % 2, 1, "2024-01"), (None, 1, "2024-01")])
+
+    assert snapshot.items() < data_files(tmp_path).items()
+    assert_rows(table.read().where("units > 1").drop("month"), [(0, 3), (1, 3), (None, 5)])
+
+
+def test_a_load_is_remembered_if_the_job_stops_before_marking_it(spark, tmp_path):
+    table = totals_table(spark, tmp_path)
+    with stopped_at(Manifest, "write", after=True):
+        add(spark, table, "first", [(1, 1, None)])
+    for load_id in ("first", "second", "first"):
+        add(spark, table, load_id, [(1, 1, None)])
+    assert_rows(table.read(), [(1, 2, None)])
+
+
+def test_a_manifest_that_was_cut_short_leaves_the_one_before(spark, tmp_path):
+    manifest = Manifest(spark, str(tmp_path))
+    manifest.write(state="whole")
+    files.write_text(spark, str(tmp_path / "_manifest-0.json"), '{"version": 2, "sta')
+    assert manifest.read() == {"version": 1, "state": "whole"}
+
+
 def test_appending_a_load_again_replaces_it(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), SCHEMA, ["month"])
     assert_rows(table.read(), [])

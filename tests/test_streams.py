@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 import threading
 import time
 from datetime import date, datetime
@@ -11,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from dockledger.errors import DockledgerError
 from dockledger.operators.features import ROLLING_MEANS
 from dockledger.plans import risk
 from dockledger.runtime import files
@@ -113,6 +115,14 @@ def test_a_file_that_looks_old_is_still_taken_in(spark, tmp_path):
     assert_rows(positions_after("restored"), [("fresh",), ("restored",)])
 
 
+def test_a_table_refuses_a_stream_whose_checkpoint_was_reset(spark, messy_dir, tmp_path):
+    jobs.stream_inventory_position(spark, messy_dir, tmp_path / "out")
+    reset = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "out", tmp_path / "reset", ignore=reset)
+    with pytest.raises(DockledgerError, match="was reset"):
+        jobs.stream_inventory_position(spark, messy_dir, tmp_path / "reset")
+
+
 def test_a_credit_withdraws_an_overrun_alert(spark, tmp_path):
     def after_order(part, units):
         order = (1, 1, date(2024, 1, 1), units, Decimal(10), 5, LOADED)
