@@ -9,25 +9,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.schemas import MONEY
-
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_INSIDE = r'\G"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _DIGITS = r"\A-?[0-9]++"
 _DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line as an array; null if its quoting is broken."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.transform(raw_fields, _unquote)
-    )
+    """The fields of a line without the quotes around them; null if its quoting is broken.
 
+    Quotes inside a field stay doubled until `unescaped`, so no lambda keeps this out of generated
+    code.
+    """
+    insides = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_INSIDE), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), insides)
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+def unescaped(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _is_number(field: Column, decimals: str = "[0-9]++") -> Column:
@@ -38,35 +38,24 @@ def _is_day(field: Column) -> Column:
     return field.rlike(_DAY) & field.try_cast("date").isNotNull()
 
 
-def _whole_part(field: Column) -> Column:
-    return F.substring_index(field, ".", 1)
-
-
-def fits_type(field: Column, type_name: Column) -> Column:
-    """Whether a field is empty or spells a value of the named type. Any text is a string.
+def typed_value(field: Column, kind: T.DataType) -> Column:
+    """The value that a field spells; null if it is empty or does not fit. Any text is a string.
 
     Integers may end in ``.0``, which is how dataframe tools export an id column that has gaps.
     """
-    whole, money = _whole_part(field), MONEY.simpleString()
-    checks = {
-        "bigint": _is_number(field, "0") & whole.try_cast("bigint").isNotNull(),
-        "int": _is_number(field, "0") & whole.try_cast("int").isNotNull(),
-        "date": _is_day(field),
-        money: _is_number(field, f"[0-9]{{1,{MONEY.scale}}}") & field.try_cast(money).isNotNull(),
-        "double": _is_number(field) & (F.abs(field.try_cast("double")) < float("inf")),
-    }
-    verdict = F.when(field == "", True)
-    for name, check in checks.items():
-        verdict = verdict.when(type_name == name, check)
-    return verdict.otherwise(True)
-
-
-def typed_value(field: Column, kind: T.DataType) -> Column:
-    """The value of a field that `fits_type`; null if the field is empty."""
-    text = F.when(field != "", field)
-    if isinstance(kind, T.IntegralType):
-        text = _whole_part(text)
-    return text.try_cast(kind.simpleString())
+    name = kind.simpleString()
+    match kind:
+        case T.IntegralType():
+            return F.when(_is_number(field, "0"), F.substring_index(field, ".", 1).try_cast(name))
+        case T.DecimalType(scale=scale):
+            return F.when(_is_number(field, f"[0-9]{{1,{scale}}}"), field.try_cast(name))
+        case T.DoubleType():
+            value = field.try_cast(name)
+            return F.when(_is_number(field) & (F.abs(value) < float("inf")), value)
+        case T.DateType():
+            return F.when(field.rlike(_DAY), field.try_cast(name))
+        case _:
+            return F.when(field != "", unescaped(field))
 
 
 def narrowest_kind(field: Column) -> Column:

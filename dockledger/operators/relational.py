@@ -13,13 +13,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def across_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread an input that is too small, or too coarsely stored, to give every core a task."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    is_narrow = len(scanned.inputFiles()) < cores and scanned.rdd.getNumPartitions() < cores / 2
-    return scanned.repartition(cores) if is_narrow else scanned
-
-
 def splittable(lookup: DataFrame, key: str) -> DataFrame:
     """Prepare an aggregated `lookup` so that Spark can split a hot `key` in a join with it.
 

@@ -20,9 +20,8 @@ from dockledger.plans.risk import TEST_SCORES, train_and_report
 from dockledger.plans.warehouse import WAREHOUSE
 from dockledger.runtime.files import child
 from dockledger.runtime.session import empty_table
-from dockledger.runtime.workspace import store
+from dockledger.runtime.workspace import store, working_tables
 from dockledger.sources.curation import DropGate, curated_paths
-from dockledger.sources.raw_files import read_raw_lines
 from dockledger.sources.warehouse import KPI_VIEWS, TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,12 +75,14 @@ class Flow:
         return union_all(counts) if counts else none
 
     def _curate(self) -> Outputs:
-        gate = DropGate(read_raw_lines(self.spark, self.raw_dir))
-        gate.log_findings()
-        if not gate.admits_any():
-            raise NoDropPublishedError(f"No drop in {self.raw_dir} passes the quality gate.")
-        store(gate.findings, child(self.out_dir, DROP_FINDINGS))
-        curated = gate.publish(child(self.out_dir, CURATED))
+        with working_tables(self.spark) as table:
+            gate = DropGate(self.spark, self.raw_dir, table)
+            gate.log_findings()
+            if not gate.admits_any():
+                verdict = f"No drop in {self.raw_dir} passes the quality gate."
+                raise NoDropPublishedError(f"{verdict} {gate.whereabouts()}")
+            store(gate.findings, child(self.out_dir, DROP_FINDINGS))
+            curated = gate.publish(child(self.out_dir, CURATED))
         return {entity.curated_name: rows for entity, rows in curated.items()}
 
     def _publish_warehouse(self) -> Outputs:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from dockledger.errors import DockledgerError
 from dockledger.plans.common import as_report, output_folder
 from dockledger.runtime.files import child, qualified
-from dockledger.runtime.workspace import store
+from dockledger.runtime.workspace import store, working_tables
 from dockledger.schemas import ENTITIES, ORDERS, SUPPLIERS, Entity
-from dockledger.sources.csv_drops import CsvDrops, typed_rows
+from dockledger.sources.csv_drops import LINE_REPORT, CsvDrops, typed_rows
 from dockledger.sources.curation import DropGate, curate_rows
-from dockledger.sources.raw_files import read_raw_lines
 from dockledger.sources.tables import InputTables
 
 CURATED = "curated"
@@ -22,7 +21,7 @@ DROP_FINDINGS = "drop_findings"
 
 
 def _read_files(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    return typed_rows(CsvDrops(read_raw_lines(spark, data_dir), [entity]).checked_lines(), entity)
+    return typed_rows(CsvDrops(spark, data_dir, [entity]).checked_lines(), entity)
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,22 +36,23 @@ def read_supplier_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line that cannot be read and why, so that its sender can repair it."""
-    lines = CsvDrops(read_raw_lines(spark, data_dir)).checked_lines()
-    return lines.where(F.col("reason").isNotNull()).drop("values")
+    lines = CsvDrops(spark, data_dir).checked_lines()
+    return lines.where(F.col("reason").isNotNull()).select(*LINE_REPORT)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that the values of each raw column suggest, to show drift between drops."""
-    return CsvDrops(read_raw_lines(spark, data_dir)).infer_schemas()
+    return CsvDrops(spark, data_dir).infer_schemas()
 
 
 def curate_csv_drops(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the drops that pass the quality gate, and record why the others were refused."""
     folder = output_folder(spark, out_dir, "curate_csv_drops")
-    gate = DropGate(read_raw_lines(spark, data_dir))
-    gate.log_findings()
-    store(gate.findings, child(folder, DROP_FINDINGS))
-    return gate.summary(gate.publish(child(folder, CURATED)))
+    with working_tables(spark) as table:
+        gate = DropGate(spark, data_dir, table)
+        gate.log_findings()
+        store(gate.findings, child(folder, DROP_FINDINGS))
+        return gate.summary(gate.publish(child(folder, CURATED)))
 
 
 def curate_with_quarantine(

@@ -7,45 +7,41 @@ non-empty line is one record, so lines are parsed independently wherever they ha
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from dockledger.functions.csv_fields import fits_type, narrowest_kind, split_fields, typed_value
-from dockledger.operators.relational import across_all_cores
+from dockledger.functions.csv_fields import narrowest_kind, split_fields, typed_value, unescaped
 from dockledger.runtime.workspace import materialize
 from dockledger.schemas import ENTITIES, Entity
+from dockledger.sources.raw_files import read_raw_lines
 
 FILE_KEY = ["drop_id", "file_name"]
+LINE_REPORT = [*FILE_KEY, "line_no", "line_text", "reason", "column_name"]
 HEADER_LINE_NO = 1
 
 
 class CsvDrops:
-    """The files of `entities` behind a table of ``drop_id, file_name, line_no, line_text``."""
+    """The files of `entities` in a raw folder. No other file is read."""
 
-    def __init__(self, lines: DataFrame, entities: Sequence[Entity] = ENTITIES):
-        self._all_lines = lines
+    def __init__(self, spark: SparkSession, raw_dir: str, entities: Sequence[Entity] = ENTITIES):
         self._entities = entities
-        file_names = [entity.file_name for entity in entities]
-        is_wanted = F.col("file_name").isin(file_names) & (F.col("line_text") != "")
+        lines = read_raw_lines(spark, raw_dir, [entity.file_name for entity in entities])
+        lines = lines.where(F.col("line_text") != "")
         is_header = F.col("line_no") == HEADER_LINE_NO
         fields = split_fields(F.col("line_text"))
 
-        data_lines = across_all_cores(lines.where(is_wanted & ~is_header))
-        self._data_lines = data_lines.withColumn("fields", fields)
+        self._data_lines = lines.where(~is_header).withColumn("fields", fields)
         # Once stored, the headers have a known size, so Spark can broadcast them when they are few
         # and split the large files in a shuffle when they are not.
-        headers = lines.where(is_wanted & is_header).select(*FILE_KEY, fields.alias("header"))
-        self._headers = materialize(headers).dropna()
+        header = F.transform(fields, unescaped).alias("header")
+        self._headers = materialize(lines.where(is_header).select(*FILE_KEY, header)).dropna()
 
-    def drop_ids(self) -> DataFrame:
-        return self._all_lines.select("drop_id").distinct()
-
-    def missing_parts(self) -> DataFrame:
+    def missing_parts(self, drop_ids: DataFrame) -> DataFrame:
         """What each drop lacks: a ``column_name``, or, where that is null, a file or its header."""
-        lacking = F.array_except(F.map_keys("declared"), "header")
+        lacking = F.array_except(F.map_values("declared"), "header")
         return (
-            self.drop_ids()
-            .select("drop_id", F.explode(self._declared_types()).alias("file_name", "declared"))
+            drop_ids.select("drop_id", F.explode(self._declared()).alias("file_name", "declared"))
             .join(self._headers, FILE_KEY, "left")
             .where(F.col("header").isNull() | (F.size(lacking) > 0))
             .select(*FILE_KEY, F.explode_outer(lacking).alias("column_name"))
@@ -56,41 +52,32 @@ class CsvDrops:
 
         ``reason`` is null for a sound line, else ``quoting``, ``field_count`` or ``value``. For
         the last, ``column_name`` is the leftmost column whose value does not fit its type. A sound
-        line of a file with all its columns has their ``values``, in the declared order.
+        line of a file with all its columns ``is_readable``, and has their values in its `_slots`.
         """
-        declared = self._declared_types()[F.col("file_name")]
-
-        def position(name: Column) -> Column:
-            return F.array_position("header", name).cast("int")
-
-        layouts = self._headers.withColumns(
-            {
-                "types": F.transform(
-                    "header", lambda name, index: F.when(position(name) > index, declared[name])
-                ),
-                "positions": F.transform(F.map_keys(declared), position),
-            }
+        kinds = {slot: field.dataType for each in self._entities for slot, field in _slots(each)}
+        names = self._declared()[F.col("file_name")]
+        places = {slot: F.col(f"{slot}_at") for slot in kinds}
+        positions = {slot: F.array_position("header", names[slot]).cast("int") for slot in kinds}
+        layouts = self._headers.select(
+            "*",
+            *[(position - 1).alias(f"{slot}_at") for slot, position in positions.items()],
+            (F.least(*positions.values()) > 0).alias("is_complete"),
         )
+
+        texts = {slot: F.get("fields", place) for slot, place in places.items()}
+        unfit = [F.when(F.col(slot).isNull() & (texts[slot] != ""), places[slot]) for slot in kinds]
         broken_shape = F.when(F.col("fields").isNull(), "quoting").when(
             F.size("fields") != F.size("header"), "field_count"
         )
-        first_unfit = F.array_position(F.zip_with("fields", "types", fits_type), False)
-        unfit_column = F.when(broken_shape.isNull(), F.get("header", first_unfit.cast("int") - 1))
-        is_readable = F.col("reason").isNull() & (F.array_min("positions") > 0)
-        values = F.transform("positions", lambda place: F.element_at("fields", place))
+        unfit_column = F.when(broken_shape.isNull(), F.get("header", F.least(*unfit)))
         return (
             self._data_lines.join(layouts, FILE_KEY)
+            .withColumns({slot: typed_value(texts[slot], kind) for slot, kind in kinds.items()})
             # As a generator, the costly check is not copied into every filter that uses its result.
             .withColumn("column_name", F.explode(F.array(unfit_column)))
             .withColumn("reason", broken_shape.when(F.col("column_name").isNotNull(), "value"))
-            .select(
-                *FILE_KEY,
-                "line_no",
-                "line_text",
-                "reason",
-                "column_name",
-                F.when(is_readable, values).alias("values"),
-            )
+            .withColumn("is_readable", F.col("reason").isNull() & F.col("is_complete"))
+            .select(*LINE_REPORT, "is_readable", *kinds)
         )
 
     def infer_schemas(self) -> DataFrame:
@@ -114,10 +101,10 @@ class CsvDrops:
             .withColumnRenamed("index", "column_no")
         )
 
-    def _declared_types(self) -> Column:
-        """A map from file name to a map from column name to type name."""
+    def _declared(self) -> Column:
+        """A map from file name to a map from slot to column name."""
         declared = {
-            entity.file_name: {field.name: field.dataType.simpleString() for field in entity.schema}
+            entity.file_name: {slot: field.name for slot, field in _slots(entity)}
             for entity in self._entities
         }
         return F.from_json(F.lit(json.dumps(declared)), "map<string, map<string, string>>")
@@ -125,10 +112,13 @@ class CsvDrops:
 
 def typed_rows(checked_lines: DataFrame, entity: Entity) -> DataFrame:
     """The readable lines of an entity's files as rows of its declared schema."""
-    values = F.col("values")
-    columns = [
-        typed_value(values[index], column.dataType).alias(column.name)
-        for index, column in enumerate(entity.schema)
-    ]
-    readable = checked_lines.where((F.col("file_name") == entity.file_name) & values.isNotNull())
+    columns = [F.col(slot).alias(field.name) for slot, field in _slots(entity)]
+    readable = checked_lines.where((F.col("file_name") == entity.file_name) & F.col("is_readable"))
     return readable.select("drop_id", "line_no", *columns)
+
+
+def _slots(entity: Entity) -> list[tuple[str, StructField]]:
+    """Name each column by its type and its number among those, so all files fit a few columns."""
+    kinds = [field.dataType.typeName() for field in entity.schema]
+    slots = [f"{kind}_{kinds[:index].count(kind)}" for index, kind in enumerate(kinds)]
+    return list(zip(slots, entity.schema, strict=True))

@@ -1,21 +1,24 @@
 """The two ways from raw input to curated tables: refuse whole drops, or quarantine single rows."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.measures import total
 from dockledger.operators import quality
 from dockledger.operators.quality import DEFAULT_RULES, Rule, Tables
 from dockledger.operators.relational import union_all
-from dockledger.runtime.files import child
+from dockledger.runtime.files import child, write_text
 from dockledger.runtime.session import map_concurrently
-from dockledger.runtime.workspace import materialize, store, store_all
+from dockledger.runtime.workspace import Materializer, fresh_folder, store, store_all
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
 from dockledger.sources.csv_drops import CsvDrops, typed_rows
+from dockledger.sources.raw_files import read_drop_ids
+from dockledger.sources.tables import REPLACEMENT_NOTICE
 
 log = logging.getLogger(__name__)
 
@@ -40,33 +43,46 @@ def curated_paths(curated_dir: str) -> dict[Entity, str]:
 class DropGate:
     """Judges each CSV drop as a whole, and publishes only the drops without any finding.
 
-    Lines are parsed once, into the shared space, so what is published is what was checked.
-    ``findings`` has a row per drop, file, ``problem`` and column, with its ``occurrences``.
+    Lines are parsed once, into a working `table`, so what is published is what was checked.
+    ``findings`` has a row per drop, file, ``problem`` and column, with its ``occurrences``. It
+    lies in the shared space at ``findings_path``, even if nothing is ever published.
     """
 
-    def __init__(self, lines: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES):
-        self._drops = CsvDrops(lines)
-        self._lines = materialize(self._drops.checked_lines().drop("line_text"), "file_name")
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_dir: str,
+        table: Materializer,
+        rules: Sequence[Rule] = DEFAULT_RULES,
+    ):
+        self._drops, self._drop_ids = CsvDrops(spark, raw_dir), read_drop_ids(spark, raw_dir)
+        self._lines = table(self._drops.checked_lines().drop("line_text"), "file_name")
         self._rows = {entity: typed_rows(self._lines, entity) for entity in ENTITIES}
-        self.findings = materialize(
-            union_all([self._missing_parts(), self._malformed_lines(), self._broken_rules(rules)])
-        )
+        findings = [self._missing_parts(), self._malformed_lines(), self._broken_rules(rules)]
+        self.findings_path = fresh_folder(spark, "drop_findings")
+        self.findings = store(union_all(findings), self.findings_path)
 
     def statuses(self) -> DataFrame:
         """Each drop's ``status``: the gravest of its refusals, or ``published``."""
         gravity = F.array_position(F.lit(list(REFUSALS)), F.col("status"))
         refused = self.findings.groupBy("drop_id").agg(F.min_by("status", gravity).alias("status"))
-        return self._drops.drop_ids().join(refused, "drop_id", "left").fillna(PUBLISHED, "status")
+        return self._drop_ids.join(refused, "drop_id", "left").fillna(PUBLISHED, "status")
 
     def admits_any(self) -> bool:
         return not self.statuses().where(F.col("status") == PUBLISHED).isEmpty()
 
     def log_findings(self) -> None:
-        """Log the first findings; the ``findings`` table has them all."""
-        for found in self.findings.orderBy(*self.findings.columns).take(_MAX_LOGGED_FINDINGS):
+        """Log the first findings, how many there are, and where all of them can be read."""
+        first = self.findings.orderBy(*self.findings.columns).take(_MAX_LOGGED_FINDINGS)
+        for found in first:
             place = " ".join(filter(None, [found.file_name, found.column_name]))
             detail = f"{found.problem} in {place} ({found.occurrences})"
             log.warning("Drop %s is refused as %s: %s", found.drop_id, found.status, detail)
+        if len(first) == _MAX_LOGGED_FINDINGS:
+            log.warning("These are the first findings. %s", self.whereabouts())
+
+    def whereabouts(self) -> str:
+        return f"All {self.findings.count()} findings are in the Parquet table {self.findings_path}"
 
     def publish(self, curated_dir: str) -> dict[Entity, DataFrame]:
         """Replace the five curated tables with the admitted rows, and return the stored tables."""
@@ -75,7 +91,8 @@ class DropGate:
             entity.curated_name: rows.join(refused, "drop_id", "left_anti")
             for entity, rows in self._rows.items()
         }
-        stored = store_all(admitted, curated_dir)
+        with _replacing(refused.sparkSession, curated_dir):
+            stored = store_all(admitted, curated_dir)
         return {entity: stored[entity.curated_name] for entity in ENTITIES}
 
     def summary(self, curated: Tables) -> DataFrame:
@@ -97,7 +114,8 @@ class DropGate:
 
     def _missing_parts(self) -> DataFrame:
         problem = F.when(F.col("column_name").isNull(), "no_file_or_header").otherwise("no_column")
-        return _findings(self._drops.missing_parts(), "incomplete", problem, F.lit(1).cast("long"))
+        missing = self._drops.missing_parts(self._drop_ids)
+        return _findings(missing, "incomplete", problem, F.lit(1).cast("long"))
 
     def _malformed_lines(self) -> DataFrame:
         malformed = self._lines.where(F.col("reason").isNotNull())
@@ -114,6 +132,15 @@ class DropGate:
         return _findings(broken, "invalid", F.col("rule_name"), F.col("violations"))
 
 
+@contextmanager
+def _replacing(spark: SparkSession, curated_dir: str) -> Iterator[None]:
+    """Keep jobs from reading a mix of old and new tables, also after a stop inside the block."""
+    notice = child(curated_dir, REPLACEMENT_NOTICE)
+    write_text(spark, notice, "These tables are only partly replaced. Let curation run to its end.")
+    yield
+    write_text(spark, notice)
+
+
 def _findings(rows: DataFrame, status: str, problem: Column, occurrences: Column) -> DataFrame:
     return rows.select(
         "drop_id",
@@ -149,5 +176,6 @@ def curate_rows(
             outcome = F.col("reason")
         return written.select(F.lit(entity.name).alias("table_name"), outcome.alias("outcome"))
 
-    outcomes = map_concurrently(suppliers.sparkSession, write, product(tables, (True, False)))
+    with _replacing(suppliers.sparkSession, curated_dir):
+        outcomes = map_concurrently(suppliers.sparkSession, write, product(tables, (True, False)))
     return union_all(outcomes).groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

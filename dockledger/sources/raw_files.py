@@ -1,9 +1,14 @@
-"""Reading a raw folder as numbered CSV lines: ``drop_id, file_name, line_no, line_text``."""
+"""Reading a raw folder as numbered CSV lines: ``drop_id, file_name, line_no, line_text``.
+
+The folder holds those lines as ``csv_lines.parquet``, or else files as ``<drop id>/*.csv``. A
+drop's folder is named by a positive number without leading zeros, so no two share an id. Files in
+the raw folder itself form drop 0.
+"""
 
 import logging
-import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.runtime import files
@@ -14,50 +19,68 @@ log = logging.getLogger(__name__)
 
 LOOSE_FILES_DROP_ID = 0
 
+_LANDED_LINES = "csv_lines.parquet"
+_BLOCK_KEY = ["file_path", "file_block_start", "file_block_length"]
+_BLOCKS_MOVED = (
+    "The CSV files changed, or were cut into other blocks, after their lines were counted. "
+    "If the cluster changes size, set spark.sql.files.minPartitionNum."
+)
+
 
-def read_raw_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The lines of a raw folder: its ``csv_lines.parquet`` if it has one, else its CSV files."""
-    landed = files.child(raw_dir, "csv_lines.parquet")
-    if files.exists(spark, landed):
-        return spark.read.schema(CSV_LINES).parquet(landed)
-    return read_csv_files(spark, raw_dir)
+def read_drop_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The id of every drop in a raw folder. CSV files are listed but not opened."""
+    if (landed := _landed_lines(spark, raw_dir)) is not None:
+        return landed.select("drop_id").distinct()
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    listed = reader.format("binaryFile").load(raw_dir)
+    paths = listed.select("_metadata.file_path").withColumn("drop_id", _drop_id(spark, raw_dir))
+    strays, example = paths.where("drop_id IS NULL").agg(F.count("*"), F.min("file_path")).first()
+    if strays:
+        log.warning("%d CSV files belong to no drop, such as %s", strays, example)
+    return paths.select("drop_id").dropna().distinct()
 
 
-def read_csv_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Number the lines of ``<raw_dir>/<drop id>/*.csv``. Files in `raw_dir` itself form drop 0.
+def read_raw_lines(spark: SparkSession, raw_dir: str, file_names: Sequence[str] = ()) -> DataFrame:
+    """The lines of a raw folder's CSV files. With `file_names`, no other file is opened.
 
-    A drop's folder is named by a positive number without leading zeros, so no two share an id.
-    A large file is read in blocks by many tasks. Each task numbers its own lines, and the line
-    counts of the blocks then give each block its place in the file.
+    A large file is read in blocks by many tasks. Each task numbers its own lines, and a pass that
+    only counts them gives each block its place in the file.
     """
-    text = spark.read.text(raw_dir, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    depth = len(re.split("/+", files.qualified(spark, raw_dir).rstrip("/")))
-    in_a_drop = rf"^(?:[^/]+/+){{{depth}}}(?:([1-9][0-9]{{0,17}})/)?[^/]+$"
-    if strays := [path for path in text.inputFiles() if not re.match(in_a_drop, path)]:
-        log.warning("%d CSV files belong to no drop, such as %s", len(strays), strays[0])
-
-    lines = materialize(
-        text.select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
-        )
+    if (landed := _landed_lines(spark, raw_dir)) is not None:
+        return landed.where(F.col("file_name").isin(*file_names)) if file_names else landed
+
+    pattern = f"{{{','.join(file_names)}}}" if file_names else "*.csv"
+    lines = spark.read.text(raw_dir, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+        *[f"_metadata.{name}" for name in _BLOCK_KEY],
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
     )
-    block_key = ["file_path", "file_block_start"]
     so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-    folder_number = F.regexp_extract("file_path", in_a_drop, 1).try_cast("long")
     blocks = materialize(
-        lines.groupBy(*block_key)
+        lines.groupBy(*_BLOCK_KEY)
         .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .where(F.col("file_path").rlike(in_a_drop))
-        .select(
-            *block_key,
-            F.coalesce(folder_number, F.lit(LOOSE_FILES_DROP_ID)).alias("drop_id"),
-            F.substring_index("file_path", "/", -1).alias("file_name"),
-            (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"),
-        )
+        .withColumn("drop_id", _drop_id(spark, raw_dir))
+        .withColumn("last_no", F.sum("lines").over(so_far))
     )
-    return lines.join(blocks, block_key).select(
-        "drop_id", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    lines_after = F.col("last_serial") - F.col("serial")
+    line_no = F.when(lines_after.between(0, F.col("lines") - 1), F.col("last_no") - lines_after)
+    return (
+        lines.join(blocks, _BLOCK_KEY, "left")
+        .where(F.col("drop_id").isNotNull() | F.col("lines").isNull())
+        .withColumn("file_name", F.substring_index("file_path", "/", -1))
+        .withColumn("line_no", line_no.otherwise(F.raise_error(_BLOCKS_MOVED)))
+        .select(*CSV_LINES.fieldNames())
     )
+
+
+def _landed_lines(spark: SparkSession, raw_dir: str) -> DataFrame | None:
+    path = files.child(raw_dir, _LANDED_LINES)
+    return spark.read.schema(CSV_LINES).parquet(path) if files.exists(spark, path) else None
+
+
+def _drop_id(spark: SparkSession, raw_dir: str) -> Column:
+    """The drop that ``file_path`` lies in; null if it lies in some other folder."""
+    in_a_drop = files.prefix_pattern(spark, raw_dir) + "(?:([1-9][0-9]{0,17})/)?[^/]+$"
+    folder_number = F.regexp_extract("file_path", in_a_drop, 1).try_cast("long")
+    drop_id = F.coalesce(folder_number, F.lit(LOOSE_FILES_DROP_ID))
+    return F.when(F.col("file_path").rlike(in_a_drop), drop_id)

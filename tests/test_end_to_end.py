@@ -1,5 +1,6 @@
 """The whole flow from raw CSV drops to the model, and the command line that drives it."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -67,6 +68,15 @@ def test_nothing_is_written_if_no_drop_passes(spark, tmp_path, caplog):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_failed_run_leads_to_every_reason(spark, tmp_path, caplog):
+    lines = [line for number in range(60) for line in drops.drop(number, shipments=None)]
+    run_end_to_end(spark, write_tables(tmp_path / "raw", csv_lines=lines), tmp_path / "out")
+    path = re.search(r"Stage curate failed.* All 60 findings are in .* (\S+)", caplog.text)[1]
+    reasons = spark.read.parquet(path).select("drop_id", "problem")
+    assert_rows(reasons, [(number, "no_file_or_header") for number in range(60)])
+    assert not (tmp_path / "out").exists()
+
+
 def test_earlier_stages_stand_if_no_model_can_be_fitted(spark, tmp_path, caplog):
     lines = drops.drop(1)
     found = run_end_to_end(spark, write_tables(tmp_path / "raw", csv_lines=lines), tmp_path / "out")

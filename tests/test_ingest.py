@@ -10,8 +10,10 @@ import pytest
 from dockledger.errors import DockledgerError
 from dockledger.plans import ingest, quality
 from dockledger.schemas import ENTITIES
+from dockledger.sources import curation
 from dockledger.sources.raw_files import read_raw_lines
 from tests.support import csv_rules, drops
+from tests.support.faults import stopped_at
 from tests.support.tables import AS_IF_LARGE, assert_rows, query, rows_of, settings, write_tables
 
 each_csv_job = pytest.mark.parametrize(
@@ -54,6 +56,33 @@ def test_files_read_in_many_blocks_keep_their_line_numbers(spark, tiny_dir, tmp_
         assert_rows(read_raw_lines(spark, raw_dir), lines)
 
 
+def test_reading_suppliers_opens_no_other_file_and_stays_in_generated_code(spark, tmp_path, capsys):
+    suppliers = ingest.read_supplier_files(spark, drops.write_files(tmp_path, drops.drop(1)))
+    assert len(suppliers.collect()) == 1
+    opened = [path.rpartition("/")[2] for path in suppliers.inputFiles() if path.endswith(".csv")]
+    assert opened == ["suppliers.csv"]
+
+    suppliers.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    checks = [step for step in final_plan.splitlines() if "RLIKE" in step]
+    assert checks and all("*(" in step for step in checks)
+
+
+def test_lines_are_never_numbered_from_blocks_that_were_not_counted(spark, tmp_path):
+    lines = read_raw_lines(spark, drops.write_files(tmp_path, drops.drop(1)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
+        with pytest.raises(Exception, match="cut into other blocks"):
+            lines.collect()
+
+
+def test_partly_replaced_curated_tables_are_refused(spark, tmp_path):
+    raw_dir = write_tables(tmp_path / "raw", csv_lines=drops.drop(1))
+    with stopped_at(curation, "store_all", after=True):
+        ingest.curate_csv_drops(spark, raw_dir, tmp_path)
+    with pytest.raises(DockledgerError, match="partly replaced"):
+        quality.dq_null_counts(spark, str(tmp_path / "curated"))
+
+
 def test_five_loose_files_are_one_drop(spark, tmp_path, caplog):
     drops.write_files(tmp_path, drops.drop(8))
     drops.write_files(tmp_path / "8" / "archive", drops.drop(9))
