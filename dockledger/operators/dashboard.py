@@ -161,6 +161,28 @@ def filter_trends(kpi: DataFrame, rate: str, selections: DataFrame, target_pct:
     return points.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def detail_tables(on_time: DataFrame, fill_rate: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each point of both `filter_trends`, with its unclipped ``raw_rate`` and no smoothing."""
+    points = join_lookup(selections, _supplier_series(on_time, fill_rate), "supplier_id")
+    return points.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(
+        "filter_id",
+        "kpi",
+        "supplier_id",
+        "month",
+        F.col("rate").alias("raw_rate"),
+        F.when(F.col("clip_rates"), clip("rate")).otherwise(F.col("rate")).alias("rate"),
+    )
+
+
+def _supplier_series(on_time: DataFrame, fill_rate: DataFrame) -> DataFrame:
+    return union_all(
+        [
+            selectable_series(on_time, "on_time_rate").withColumn("kpi", F.lit("on_time")),
+            selectable_series(fill_rate, "fill_rate").withColumn("kpi", F.lit("fill_rate")),
+        ]
+    )
+
+
 def leakage_trends(leakage: DataFrame, filters: DataFrame) -> DataFrame:
     """The leakage line for each smoothing and clipping setting in use; there are twelve at most."""
     setting = ["smoothing_months", "clip_rates"]
@@ -208,12 +230,7 @@ def headlines(
     On-time and fill rate are the selection's latest; among suppliers that share the latest month,
     the highest id is shown. Mean utilization and latest leakage are the same for every filter.
     """
-    series = union_all(
-        [
-            selectable_series(on_time, "on_time_rate").withColumn("kpi", F.lit("on_time")),
-            selectable_series(fill_rate, "fill_rate").withColumn("kpi", F.lit("fill_rate")),
-        ]
-    )
+    series = _supplier_series(on_time, fill_rate)
     selective = ("on_time", "fill_rate")
     point = F.struct("month", F.col("supplier_id").try_cast("long").alias("id"), "rate")
     latest = series.groupBy("supplier_id").agg(

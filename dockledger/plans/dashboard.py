@@ -8,23 +8,22 @@ from dockledger.plans.kpis import kpi_contract_utilization, kpi_fill_rate, kpi_o
 from dockledger.plans.warehouse import WAREHOUSE
 from dockledger.runtime.files import child
 from dockledger.runtime.workspace import store_all
-from dockledger.schemas import CONTRACTS, ORDERS, SHIPMENTS, SUPPLIERS
 from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import (
     FILL_RATE_VIEW,
     LEAKAGE_VIEW,
     ON_TIME_VIEW,
     UTILIZATION_VIEW,
+    PrivateViews,
     Warehouse,
 )
 
 DASHBOARD = "dashboard"
-FILTERED_PANELS = ("headlines", "on_time", "fill_rate", "leakage")
+FILTERED_PANELS = ("headlines", "on_time", "fill_rate", "leakage", "details")
 
 
-def publish_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
+def publish_dashboard(warehouse: Warehouse | PrivateViews, folder: str) -> dict[str, DataFrame]:
     """Store the default view of a built warehouse: trends, headlines, directory and contracts."""
-    warehouse.register()
     on_time, fill_rate, leakage = map(warehouse.read, (ON_TIME_VIEW, FILL_RATE_VIEW, LEAKAGE_VIEW))
     utilization, suppliers = warehouse.read(UTILIZATION_VIEW), warehouse.read("dim_supplier")
     panels = store_all(
@@ -41,7 +40,6 @@ def publish_dashboard(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]
 
 def filtered_panels(warehouse: Warehouse, filters: DataFrame) -> dict[str, DataFrame]:
     """The `FILTERED_PANELS` of a built warehouse under any settings. Nothing is stored."""
-    warehouse.register()
     on_time, fill_rate, leakage = map(warehouse.read, (ON_TIME_VIEW, FILL_RATE_VIEW, LEAKAGE_VIEW))
     picks = dashboard.resolve_filters(filters, warehouse.read("dim_supplier"))
     panels = (
@@ -49,17 +47,22 @@ def filtered_panels(warehouse: Warehouse, filters: DataFrame) -> dict[str, DataF
         dashboard.filter_trends(on_time, "on_time_rate", picks, "on_time_target_pct"),
         dashboard.filter_trends(fill_rate, "fill_rate", picks, "fill_target_pct"),
         dashboard.leakage_trends(leakage, filters),
+        dashboard.detail_tables(on_time, fill_rate, picks),
     )
     return dict(zip(FILTERED_PANELS, panels, strict=True))
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the KPI views, publish the dashboard's default view, and return its trend lines."""
-    tables = InputTables(spark, data_dir)
+    """Publish the dashboard's default view, and return its trend lines.
+
+    With an `out_dir`, the KPI views of the warehouse that was built there are read, and nothing in
+    it changes. Without one, they are worked out from `data_dir`.
+    """
     folder = output_folder(spark, out_dir, "refresh_dashboard")
-    warehouse = Warehouse(spark, child(folder, WAREHOUSE))
-    needed = (SUPPLIERS, CONTRACTS, ORDERS, SHIPMENTS)
-    warehouse.build({entity: tables.path(entity) for entity in needed})
+    if out_dir:
+        warehouse = Warehouse(spark, child(folder, WAREHOUSE))
+    else:
+        warehouse = PrivateViews(InputTables(spark, data_dir))
     return publish_dashboard(warehouse, child(folder, DASHBOARD))["trends"]
 
 
@@ -90,6 +93,12 @@ def fill_rate_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.filter_trends(fill_rate, "fill_rate", selections, "fill_target_pct")
 
 
+def dashboard_detail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables under the charts of every saved filter: each true rate beside the plotted one."""
+    on_time, fill_rate = kpi_on_time_rate(spark, data_dir), kpi_fill_rate(spark, data_dir)
+    return dashboard.detail_tables(on_time, fill_rate, _selections(spark, data_dir))
+
+
 def leakage_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly leakage line for each smoothing and clipping setting in use."""
     tables = InputTables(spark, data_dir)

@@ -1,16 +1,27 @@
 """Jobs that build the star schema, whole or one table at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockledger.incremental.loads import Ledger, received_before
+from dockledger.incremental.warehouse import add_load
 from dockledger.operators import star
-from dockledger.plans.common import as_report, output_folder
+from dockledger.plans.common import as_report, output_folder, state_folder
 from dockledger.runtime.files import child
 from dockledger.runtime.workspace import store
 from dockledger.schemas import ENTITIES
+from dockledger.sources.stores import MergeTable
 from dockledger.sources.tables import InputTables
-from dockledger.sources.warehouse import TABLES, Warehouse
+from dockledger.sources.warehouse import DEFAULT_SCHEMA, TABLES, Warehouse, control_totals
 
 WAREHOUSE = "warehouse"
+LOAD_CUTOFFS = (date(2025, 1, 1), date(2025, 12, 1))
+
+_LOAD_TOTALS = (
+    "load_no int, object_name string, object_kind string, row_count bigint, control_total double"
+)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,7 +29,41 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tables = InputTables(spark, data_dir)
     warehouse = Warehouse(spark, child(output_folder(spark, out_dir, "build_warehouse"), WAREHOUSE))
     warehouse.build({entity: tables.path(entity) for entity in ENTITIES})
-    return warehouse.control_totals(warehouse.register())
+    warehouse.register()
+    return control_totals(spark)
+
+
+def serve_sql_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
+    cutoffs: tuple[date, date] = LOAD_CUTOFFS,
+) -> DataFrame:
+    """Keep the warehouse in `schema` current, and list what SQL users saw after each load.
+
+    The first run takes three loads: the rows received between the two `cutoffs`, then the backfill
+    of earlier ones, then the rest. Each later run takes the new input files as one more load.
+    """
+    folder = state_folder(spark, out_dir, "serve_sql_warehouse")
+    warehouse = Warehouse(spark, child(folder, WAREHOUSE), schema)
+    seen = MergeTable(spark, child(folder, "control_totals"), _LOAD_TOTALS, ["load_no"])
+    for arrival in Ledger(InputTables(spark, data_dir), ENTITIES, folder).arrivals():
+        loads = _first_loads(*cutoffs) if arrival.number == 1 else {arrival.number + 2: F.lit(True)}
+        for number, in_load in loads.items():
+            if not seen.has(load_id := f"load-{number}"):
+                load = {entity: rows.where(in_load) for entity, rows in arrival.rows.items()}
+                add_load(warehouse, load_id, load)
+                warehouse.register()
+                totals = control_totals(spark.newSession(), schema)
+                seen.upsert(load_id, totals.withColumn("load_no", F.lit(number)))
+    warehouse.register()
+    return seen.read()
+
+
+def _first_loads(start: date, end: date) -> dict[int, Column]:
+    is_early, is_late = received_before(start), ~received_before(end)
+    return {1: ~is_early & ~is_late, 2: is_early, 3: ~is_early & is_late}
 
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +99,4 @@ def fact_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def _replace_table(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     derive, entity = TABLES[name]
     rows = derive(InputTables(spark, data_dir).read(entity))
-    return as_report(store(rows, child(output_folder(spark, out_dir, name), WAREHOUSE, name)))
+    return as_report(store(rows, child(output_folder(spark, out_dir, name), name)))

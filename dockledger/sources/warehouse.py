@@ -1,24 +1,29 @@
 """The star schema as SQL users see it: staging views, stored tables and KPI views.
 
-The tables are external Parquet tables in a catalog schema. The views are the library's operators
-under session-wide names, so a session gets them by calling `Warehouse.register`.
+The tables are external Parquet tables, and all fifteen objects are stored in one catalog schema.
+A manifest in the warehouse's folder says which files are current.
 """
 
-import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from importlib import resources
+from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.errors import WarehouseMissingError
+from dockledger.functions.months import month_label
 from dockledger.operators import kpis, star
-from dockledger.operators.relational import union_all
 from dockledger.runtime import files
-from dockledger.runtime.session import map_concurrently
+from dockledger.runtime.manifest import Manifest
+from dockledger.runtime.session import empty_table, map_concurrently
 from dockledger.runtime.workspace import store
 from dockledger.schemas import CONTRACTS, ENTITIES, INVENTORY, ORDERS, SHIPMENTS, SUPPLIERS, Entity
+from dockledger.sources.tables import InputTables
+
+DEFAULT_SCHEMA = "analytics"
 
 # Each stored table, with the operator that builds it and the entity it is built from.
 TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], Entity]] = {
@@ -30,12 +35,20 @@ TABLES: dict[str, tuple[Callable[[DataFrame], DataFrame], Entity]] = {
     "fact_inventory": (star.fact_inventory, INVENTORY),
 }
 
+# Each fact is divided by ``year_month``, the month of this day, and then by ``load_id``.
+FACT_DAYS = {
+    "fact_order": "order_date",
+    "fact_shipment": "delivered_date",
+    "fact_inventory": "date",
+}
+
 ON_TIME_VIEW = "v_kpi_supplier_ontime"
 FILL_RATE_VIEW = "v_kpi_supplier_fillrate"
 UTILIZATION_VIEW = "v_kpi_contract_utilization"
 LEAKAGE_VIEW = "v_kpi_spend_leakage"
 
-# Each KPI view, with its operator and the tables that the operator takes.
+# Each KPI view, with its operator and the tables that the operator takes. The folder ``views`` has
+# the same logic as SQL, since only SQL can be stored in a catalog.
 KPI_VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     ON_TIME_VIEW: (kpis.on_time_rate, ("fact_shipment", "dim_supplier", "fact_order")),
     FILL_RATE_VIEW: (kpis.fill_rate, ("fact_order", "fact_shipment", "dim_supplier")),
@@ -43,6 +56,8 @@ KPI_VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     LEAKAGE_VIEW: (kpis.spend_leakage, ("fact_order", "dim_contract")),
 }
 
+OBJECTS = (*(entity.staging_view for entity in ENTITIES), *TABLES, *KPI_VIEWS)
+
 _CONTROL_COLUMNS = {
     "fact_order": "order_value",
     "fact_shipment": "qty_delivered",
@@ -54,102 +69,143 @@ _CONTROL_COLUMNS = {
 }
 
 
+def table_from(name: str, rows: DataFrame) -> DataFrame:
+    """One of the `TABLES`, derived from the rows of its entity. Facts get their ``year_month``."""
+    table = TABLES[name][0](rows)
+    day = FACT_DAYS.get(name)
+    return table.withColumn("year_month", month_label(day)) if day else table
+
+
+@dataclass(frozen=True)
+class PrivateViews:
+    """A warehouse's tables and KPIs straight over input files. Nothing is stored or published."""
+
+    inputs: InputTables
+
+    def read(self, name: str) -> DataFrame:
+        if name in KPI_VIEWS:
+            return _kpi(name, self.read)
+        return table_from(name, self.inputs.read(TABLES[name][1]))
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """A warehouse kept in `folder`, whose tables appear in the catalog under `schema`."""
+    """A warehouse kept in `folder`, whose objects appear in the catalog under `schema`."""
 
     spark: SparkSession
     folder: str
-    schema: str = "analytics"
+    schema: str = DEFAULT_SCHEMA
 
     def build(self, curated: Mapping[Entity, str]) -> None:
-        """Replace the stored tables with all those that the `curated` Parquet tables allow.
+        """Replace the stored tables with those of the five `curated` Parquet tables.
 
-        The manifest is emptied first and filled last, so a build that was cut short is never
-        taken for a warehouse.
+        They are written beside the current ones, which serve readers until the manifest switches.
         """
-        files.write_text(self.spark, self._manifest)
+        generation = self.next_generation()
+        locations = {name: self.location(generation, name) for name in TABLES}
 
         def write(name: str) -> None:
-            derive, entity = TABLES[name]
-            store(derive(self._staged(entity, curated[entity])), self._location(name))
+            _, entity = TABLES[name]
+            rows = table_from(name, self.spark.read.schema(entity.schema).parquet(curated[entity]))
+            if name in FACT_DAYS:
+                rows = rows.withColumn("load_id", F.lit("full")).hint("rebalance", "year_month")
+            store(rows, locations[name], ["year_month", "load_id"] if name in FACT_DAYS else None)
 
-        map_concurrently(self.spark, write, _tables_from(curated))
-        paths = {entity.name: files.qualified(self.spark, path) for entity, path in curated.items()}
-        files.write_text(self.spark, self._manifest, json.dumps(paths, indent=2))
+        map_concurrently(self.spark, write, TABLES)
+        self.publish(locations, curated)
 
-    def register(self) -> list[str]:
-        """Make a built warehouse queryable in this session, and return its objects' names."""
-        curated = self._curated_paths()
-        staged = {entity: self._staged(entity, path) for entity, path in curated.items()}
-        for entity, rows in staged.items():
-            rows.createOrReplaceTempView(entity.staging_view)
-
-        self.spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": self.schema, "folder": files.qualified(self.spark, self.folder)},
-        )
-        tables = _tables_from(curated)
-        for name in tables:
-            derive, entity = TABLES[name]
-            self._register_table(name, derive(staged[entity]).schema)
+    def next_generation(self) -> str:
+        """The folder for new tables. Two take turns, so a rebuild never touches what is current."""
+        return f"generation-{Manifest(self.spark, self.folder).next_version() % 2}"
+
+    def location(self, *names: str) -> str:
+        return files.qualified(self.spark, files.child(self.folder, *names))
 
-        views = [name for name, (_, inputs) in KPI_VIEWS.items() if set(inputs) <= set(tables)]
-        for name in views:
-            kpi, inputs = KPI_VIEWS[name]
-            kpi(*map(self.read, inputs)).createOrReplaceTempView(name)
-        return [*(entity.staging_view for entity in curated), *tables, *views]
+    def publish(self, tables: Mapping[str, str], staged: Mapping[Entity, str]) -> None:
+        """Make these locations current. An entity without `staged` files is shown from its fact."""
+        paths = {entity.name: files.qualified(self.spark, path) for entity, path in staged.items()}
+        Manifest(self.spark, self.folder).write(tables=tables, staged=paths)
 
     def read(self, name: str) -> DataFrame:
-        """A registered table or view."""
-        return self.spark.table(self._qualified(name) if name in TABLES else name)
-
-    def control_totals(self, names: list[str]) -> DataFrame:
-        """Each object's row count and, for facts and KPIs, the sum of its main measure."""
-
-        def measure(name: str) -> DataFrame:
-            control = F.sum(_CONTROL_COLUMNS[name]) if name in _CONTROL_COLUMNS else F.lit(None)
-            return self.read(name).agg(
-                F.lit(name).alias("object_name"),
-                F.lit("table" if name in TABLES else "view").alias("object_kind"),
-                F.count("*").alias("row_count"),
-                control.cast("double").alias("control_total"),
-            )
-
-        return union_all(measure(name) for name in names)
-
-    def _register_table(self, name: str, columns: StructType) -> None:
-        """Point the catalog at a stored table. It is never dropped, as others may be reading it."""
-        table, location = self._qualified(name), self._location(name)
+        """A published table or KPI view. The catalog is neither needed nor changed."""
+        if name in KPI_VIEWS:
+            return _kpi(name, self.read)
+        location = self._published()["tables"][name]
+        return self.spark.read.schema(self._columns(name)).parquet(location)
+
+    def register(self) -> list[str]:
+        """Point the catalog's schema at this warehouse, and return the names of its objects.
+
+        Every session of that catalog can then query them. This one gets bare view names too.
+        """
+        published, schema = self._published(), _quoted(self.schema)
+        create = f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder"
+        self.spark.sql(create, {"folder": self.location()})
+        for name, location in published["tables"].items():
+            self._register_table(name, location)
+
+        views = {name: _kpi_sql(name, schema) for name in KPI_VIEWS}
+        for entity in ENTITIES:
+            path = published["staged"].get(entity.name)
+            views[entity.staging_view] = _staging_sql(entity, path, schema)
+
+        def define(name: str) -> None:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {views[name]}")
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {schema}.{name}")
+
+        map_concurrently(self.spark, define, views)
+        return list(OBJECTS)
+
+    def _register_table(self, name: str, location: str) -> None:
+        """Point the catalog at a stored table. It is never dropped, as others may be reading it.
+
+        Its partitions are left to be found from its folders, so one change of location moves all.
+        """
+        table = f"{_quoted(self.schema)}.{name}"
         if self.spark.catalog.tableExists(table):
-            arguments = {"table": table, "location": location}
-            self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", arguments)
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", {"location": location})
         else:
-            self.spark.catalog.createTable(table, location, "parquet", columns)
+            self.spark.catalog.createTable(table, location, "parquet", self._columns(name))
+
+    def _columns(self, name: str) -> StructType:
+        columns = table_from(name, empty_table(self.spark, TABLES[name][1].schema.toDDL())).schema
+        return columns.add("load_id", "string") if name in FACT_DAYS else columns
+
+    def _published(self) -> dict:
+        if published := Manifest(self.spark, self.folder).read():
+            return published
+        raise WarehouseMissingError(
+            f"There is no complete warehouse in {self.folder}. "
+            "Run build_warehouse or run_end_to_end first."
+        )
+
+
+def control_totals(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> DataFrame:
+    """By SQL alone: each object's row count and, for facts and KPIs, the sum of its measure."""
+    measures = [
+        f"SELECT '{name}', '{'table' if name in TABLES else 'view'}', count(*), "
+        f"double(sum({_CONTROL_COLUMNS.get(name, 'NULL')})) FROM {_quoted(schema)}.{name}"
+        for name in OBJECTS
+    ]
+    totals = spark.sql(" UNION ALL ".join(measures))
+    return totals.toDF("object_name", "object_kind", "row_count", "control_total")
+
 
-    @property
-    def _manifest(self) -> str:
-        return files.child(self.folder, "_curated_tables.json")
+def _kpi(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+    kpi, inputs = KPI_VIEWS[name]
+    return kpi(*map(read, inputs))
 
-    def _curated_paths(self) -> dict[Entity, str]:
-        manifest = files.read_text(self.spark, self._manifest)
-        if not manifest:
-            raise WarehouseMissingError(
-                f"There is no complete warehouse in {self.folder}. "
-                "Run build_warehouse or run_end_to_end first."
-            )
-        paths = json.loads(manifest)
-        return {entity: paths[entity.name] for entity in ENTITIES if entity.name in paths}
 
-    def _staged(self, entity: Entity, path: str) -> DataFrame:
-        return self.spark.read.schema(entity.schema).parquet(path)
+def _kpi_sql(name: str, schema: str) -> str:
+    text = (resources.files(__package__) / "views" / f"{name}.sql").read_text(encoding="utf-8")
+    return Template(text).substitute(schema=schema)
 
-    def _location(self, table: str) -> str:
-        return files.qualified(self.spark, files.child(self.folder, table))
 
-    def _qualified(self, table: str) -> str:
-        return f"{self.schema}.{table}"
+def _staging_sql(entity: Entity, path: str | None, schema: str) -> str:
+    facts = {TABLES[name][1]: f"{schema}.{name}" for name in FACT_DAYS}
+    source = f"parquet.{_quoted(path)}" if path else facts[entity]
+    return f"SELECT {', '.join(entity.columns)} FROM {source}"
 
 
-def _tables_from(curated: Mapping[Entity, str]) -> list[str]:
-    return [name for name, (_, entity) in TABLES.items() if entity in curated]
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

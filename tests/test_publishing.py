@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
@@ -9,8 +10,9 @@ from dockledger.errors import WarehouseMissingError
 from dockledger.plans import dashboard, features, kpis, warehouse
 from dockledger.plans.common import as_report
 from dockledger.sources import warehouse as warehouse_module
-from dockledger.sources.warehouse import Warehouse
-from tests.support.faults import stopped_at
+from dockledger.sources.warehouse import Warehouse, control_totals
+from tests.support import messy
+from tests.support.faults import data_files, rows_scanned, stopped_at
 from tests.support.tables import (
     AS_IF_LARGE,
     assert_as_defined,
@@ -34,26 +36,89 @@ def test_a_later_session_sees_the_rebuilt_warehouse(spark, tiny_dir, messy_dir,
     assert_as_defined(later.table("v_kpi_supplier_ontime"), messy_dir, "kpi_on_time_rate")
 
 
-def test_the_dashboard_refuses_a_missing_or_half_built_warehouse(spark, empty_dir, tmp_path):
-    def publish():
-        source = Warehouse(spark, str(tmp_path / "warehouse"))
-        dashboard.publish_dashboard(source, tmp_path / "shown")
+@pytest.fixture(scope="module")
+def built(spark, messy_dir, tmp_path_factory):
+    out = tmp_path_factory.mktemp("built")
+    warehouse.build_warehouse(spark, messy_dir, out)
+    Warehouse(spark, str(out / "warehouse"), schema="served").register()
+    return out
+
+
+@pytest.mark.parametrize(
+    ("view", "job"),
+    [
+        ("v_kpi_supplier_ontime", "kpi_on_time_rate"),
+        ("v_kpi_supplier_fillrate", "kpi_fill_rate"),
+        ("v_kpi_contract_utilization", "kpi_contract_utilization"),
+        ("v_kpi_spend_leakage", "kpi_spend_leakage"),
+    ],
+)
+def test_a_session_with_only_sql_sees_the_kpis(spark, built, messy_dir, view, job):
+    rows = spark.newSession().sql(f"SELECT * FROM served.{view}")
+    assert_as_defined(as_report(rows), messy_dir, job)
+
+
+def test_a_query_for_one_month_reads_only_that_month(spark, built):
+    month = spark.sql("SELECT * FROM served.fact_order WHERE year_month = '2024-11'")
+    assert rows_scanned(month) == month.count() > 0
+
+
+def test_a_stopped_rebuild_leaves_the_earlier_warehouse(spark, built, messy_dir, tiny_dir):
+    with stopped_at(warehouse_module, "store", after=True):
+        warehouse.build_warehouse(spark, tiny_dir, built)
+    later = spark.newSession()
+    Warehouse(later, str(built / "warehouse"), schema="served").register()
+    assert_as_defined(control_totals(later, "served"), messy_dir, "build_warehouse")
 
+
+def test_served_loads_equal_full_builds_despite_a_stop(spark, tmp_path):
+    def serve():
+        return warehouse.serve_sql_warehouse(spark, data_dir, tmp_path / "out", "by_load")
+
+    def full_build(load_no, folder):
+        return [(load_no, *row) for row in rows_of(defined(folder, "build_warehouse"))]
+
+    start, end, expected = datetime(2025, 1, 1), datetime(2025, 12, 1), []
+    for load_no, period in enumerate([(end, start), (end,), (datetime.max,)], start=1):
+        data_dir = write_tables(tmp_path / f"to-{load_no}", **messy.received(7, *period))
+        expected += full_build(load_no, data_dir)
+    with stopped_at(Warehouse, "publish"):
+        serve()
+    assert_rows(serve(), expected)
+
+    facts = tmp_path / "out" / "serve_sql_warehouse" / "warehouse" / "loaded"
+    before = data_files(facts)
+    write_tables(tmp_path / "to-3", "later", **messy.received(8, start))
+    assert_rows(serve(), expected + full_build(4, data_dir))
+    assert before.items() < data_files(facts).items()
+
+
+def test_the_dashboard_refuses_a_missing_or_half_built_warehouse(spark, empty_dir, tmp_path):
     with pytest.raises(WarehouseMissingError, match="build_warehouse"):
-        publish()
-    warehouse.build_warehouse(spark, empty_dir, tmp_path)
-    with stopped_at(warehouse_module, "store"):
+        dashboard.refresh_dashboard(spark, empty_dir, tmp_path)
+    with stopped_at(warehouse_module, "store", after=True):
         warehouse.build_warehouse(spark, empty_dir, tmp_path)
     with pytest.raises(WarehouseMissingError):
-        publish()
-    assert not (tmp_path / "shown").exists()
+        dashboard.refresh_dashboard(spark, empty_dir, tmp_path)
+    assert not (tmp_path / "dashboard").exists()
+
+
+def test_a_private_dashboard_copies_no_fact_and_leaves_the_catalog_alone(spark, built, tiny_dir):
+    before = spark.table("analytics.fact_order").inputFiles()
+    with mock.patch.object(warehouse_module, "store") as stored:
+        dashboard.refresh_dashboard(spark, tiny_dir)
+    stored.assert_not_called()
+    assert spark.table("analytics.fact_order").inputFiles() == before
 
 
-def test_the_dashboard_delivers_all_its_panels(spark, messy_dir, tmp_path):
-    dashboard.refresh_dashboard(spark, messy_dir, tmp_path)
+def test_the_dashboard_only_reads_and_delivers_all_its_panels(spark, built, messy_dir, empty_dir):
+    before = data_files(built / "warehouse")
+    trends = dashboard.refresh_dashboard(spark, empty_dir, built)
+    assert_as_defined(trends, messy_dir, "refresh_dashboard")
+    assert data_files(built / "warehouse") == before
 
     def panel(name):
-        return as_report(spark.read.parquet(str(tmp_path / "dashboard" / name)))
+        return as_report(spark.read.parquet(str(built / "dashboard" / name)))
 
     assert_as_defined(panel("supplier_directory"), messy_dir, "supplier_directory")
     assert_as_defined(panel("contract_utilization"), messy_dir, "utilization_report")
