@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockledger.functions.measures import ratio
 from dockledger.functions.months import label_months, month_start
 from dockledger.operators.relational import greatest_per_key
 
@@ -63,3 +64,26 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
         .where(F.col("days_counted") > 0)
         .drop("episode")
     )
+
+
+def days_of_cover(inventory: DataFrame) -> DataFrame:
+    """Each SKU's mean daily usage, and how many days its last counted stock lasts at that pace.
+
+    Usage shows only between counts on consecutive days, if stock neither rose nor ran out.
+    """
+    in_order, on_hand = Window.partitionBy("sku").orderBy("date"), F.col("on_hand")
+    fall = F.lag(on_hand).over(in_order) - on_hand
+    follows_a_count = F.datediff("date", F.lag("date").over(in_order)) == 1
+    cover = F.when(_is_out_of_stock(), 0.0).otherwise(ratio(on_hand, "daily_usage"))
+    return (
+        daily_counts(inventory.where(on_hand.isNotNull()))
+        .withColumn("usage", F.when(follows_a_count & ~_is_out_of_stock() & (fall >= 0), fall))
+        .groupBy("sku")
+        .agg(
+            F.max("date").alias("last_date"),
+            F.max_by(on_hand, "date").alias("on_hand"),
+            F.count("usage").cast("int").alias("usage_days"),
+            F.avg("usage").alias("daily_usage"),
+        )
+        .withColumn("days_of_cover", cover)
+    )

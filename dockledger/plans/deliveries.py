@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.ml import effects
+from dockledger.ml import arrivals, effects
 from dockledger.operators import deliveries, fulfilment, sketches
 from dockledger.plans.common import output_folder
 from dockledger.plans.kpis import kpi_on_time_rate
@@ -80,3 +80,9 @@ def approx_distinct_activity(
     folder = output_folder(spark, out_dir, "approx_distinct_activity")
     monthly = sketches.monthly_activity_sketches(InputTables(spark, data_dir).shipments)
     return sketches.distinct_activity(store(monthly, child(folder, "monthly_activity_sketches")))
+
+
+def predict_open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected arrival day of every shipment under way, and its chance of being late."""
+    tables = InputTables(spark, data_dir)
+    return arrivals.expected_arrivals(tables.shipments, tables.suppliers)

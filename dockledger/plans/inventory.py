@@ -14,3 +14,8 @@ def inventory_monthly_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period in which a SKU was out of stock, and when it recovered."""
     return inventory.stockout_episodes(InputTables(spark, data_dir).inventory)
+
+
+def inventory_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's daily usage as its counts show it, and how long its last stock will last."""
+    return inventory.days_of_cover(InputTables(spark, data_dir).inventory)
