@@ -4,6 +4,10 @@ Shards of the training sample run stochastic gradient descent side by side, and
 averaged after each epoch. Scoring is one pass over the texts without a shuffle.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +20,7 @@ from dockledger.llm.subwords import Features, SubwordModel
 from dockledger.runtime.workspace import working_tables
 
 _EXAMPLES_PER_SHARD = 4000
-# A small shard is gone through repeatedly in an epoch, as learning takes steps and not passes.
+# A small sample is gone through repeatedly in an epoch, as learning takes steps and not passes.
 _MIN_STEPS_PER_EPOCH = 1000
 
 
@@ -40,10 +44,9 @@ def train_quality_model(
     model = SubwordModel.untrained(n_buckets, dimensions)
     with working_tables(docs.sparkSession) as table:
         examples = table(_bags(_sample(keyed(docs), labels, max_examples), n_buckets))
-        n_shards = -(-examples.count() // _EXAMPLES_PER_SHARD)
-        rates = np.linspace(learning_rate, 0, epochs + 1)
-        for epoch in range(epochs if n_shards else 0):
-            model = _run_epoch(model, examples, n_shards, epoch, rates[epoch : epoch + 2])
+        n_examples, rates = examples.count(), np.linspace(learning_rate, 0, epochs + 1)
+        for epoch in range(epochs if n_examples else 0):
+            model = _run_epoch(model, examples, n_examples, epoch, rates[epoch : epoch + 2])
     return model
 
 
@@ -93,26 +96,34 @@ def _bags(sample: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def _run_epoch(
-    model: SubwordModel, examples: DataFrame, n_shards: int, epoch: int, rates: np.ndarray
+    model: SubwordModel, examples: DataFrame, n_examples: int, epoch: int, rates: np.ndarray
 ) -> SubwordModel:
     """Train a copy of `model` per shard, with the rate falling between `rates`, and average."""
     shared = examples.sparkSession.sparkContext.broadcast(tuple(model))
-
-    def descend(shard: pa.Table) -> pa.Table:
-        local = SubwordModel(*(array.copy() for array in shared.value))
-        order = np.argsort(shard["draw"].to_numpy())
-        order = np.resize(order, max(len(order), _MIN_STEPS_PER_EPOCH))
-        for row, rate in zip(order, np.linspace(*rates, len(order)), strict=True):
-            buckets = np.frombuffer(shard["buckets"][row].as_buffer(), np.int32)
-            shares = np.frombuffer(shard["shares"][row].as_buffer(), np.float32)
-            local.step(buckets, shares, shard["label"][row].as_py(), rate)
-        return pa.table({name: [array.tobytes()] for name, array in local._asdict().items()})
+    n_shards = -(-n_examples // _EXAMPLES_PER_SHARD)
+    n_passes = -(-_MIN_STEPS_PER_EPOCH // n_examples)
+    n_steps = n_examples * n_passes / n_shards
+
+    def rows_of(incoming: Batches) -> Iterator[dict]:
+        for batch in batches.of_limited_size(incoming, "buckets"):
+            yield from batch.to_pylist()
+
+    def descend(incoming: Batches) -> Batches:
+        for _, rows in groupby(rows_of(incoming), itemgetter("shard")):
+            local = SubwordModel(*(array.copy() for array in shared.value))
+            for step, row in enumerate(rows):
+                buckets = np.frombuffer(row["buckets"], np.int32)
+                shares = np.frombuffer(row["shares"], np.float32)
+                local.step(buckets, shares, row["label"], np.interp(step, [0, n_steps], rates))
+            yield pa.record_batch([[array.tobytes()] for array in local], names=local._fields)
 
     trained = (
-        examples.withColumn("draw", F.xxhash64(F.lit(epoch), "doc_id"))
+        examples.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(n_passes))))
+        .withColumn("draw", F.xxhash64(F.lit(epoch), "pass", "doc_id"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
-        .groupBy("shard")
-        .applyInArrow(descend, "embeddings binary, output binary, bias binary")
+        .repartition("shard")
+        .sortWithinPartitions("shard", "draw")
+        .mapInArrow(descend, "embeddings binary, output binary, bias binary")
         .collect()
     )
     shared.destroy()
