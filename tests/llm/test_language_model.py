@@ -42,10 +42,14 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, history):
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_learned_weights_beat_even_ones_on_unseen_text(model):
-    learned = Mixer(*model).code_lengths(events(UNSEEN)).mean()
-    even = Mixer(model.counters, Mixer.initial_parameters()).code_lengths(events(UNSEEN)).mean()
-    assert learned < 0.95 * even
+def test_learning_closes_most_of_the_gap_to_the_entropy_of_the_source(model):
+    # A word has one to three syllables, so two on average, and a space.
+    syllable_bytes = np.mean([len(syllable.encode()) for syllable in corpus.SYLLABLES])
+    entropy = (np.log2(3) + 2 * np.log2(len(corpus.SYLLABLES))) / (2 * syllable_bytes + 1)
+    unseen = events(UNSEEN.lower())
+    learned = Mixer(*model).code_lengths(unseen).mean()
+    even = Mixer(model.counters, Mixer.initial_parameters()).code_lengths(unseen).mean()
+    assert 0 < learned - entropy < (even - entropy) / 2
 
 
 def test_scores_rank_texts_and_depend_on_nothing_else(spark, model):
