@@ -7,6 +7,7 @@ from dockledger.functions.measures import ratio, total, total_if, transit_days
 from dockledger.functions.months import label_months, month_from_number, month_number, month_start
 from dockledger.operators.deliveries import allowed_days
 from dockledger.operators.relational import greatest_per_key, union_all
+from dockledger.runtime.workspace import materialize
 from dockledger.schemas import SHIPMENTS
 
 DISPATCH_WINDOW_DAYS = 30
@@ -112,7 +113,7 @@ def on_time_in_full(orders: DataFrame, shipments: DataFrame, suppliers: DataFram
 
 def open_backlog(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Each supplier's unfilled orders at every month end up to that of the latest order."""
-    live = _live_orders(orders)
+    live = materialize(_live_orders(orders))
     last_month = live.agg(month_number(F.max("order_date"))).scalar()
 
     # An order's shortfall changes only in the month it is placed and in months with receipts.
