@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger.operators.contracts import order_totals, with_overrun
 from dockledger.operators.deliveries import late_days, merge_bursts
-from dockledger.sources.stores import MergeTable
+from dockledger.sources.stores import MergeTable, cited_by
 
 MIN_BURST_SHIPMENTS = 3
 
@@ -30,7 +30,8 @@ class ContractOverruns:
     def apply(self, load_id: str, orders: DataFrame) -> None:
         citing = orders.where(F.col("contract_id").isNotNull())
         spend = order_totals(citing, "contract_id").withColumnRenamed("spend", "actual_spend")
-        self._table.add_totals(load_id, spend, lambda sums: with_overrun(sums, self._contracts))
+        contracts = cited_by(citing, self._contracts, "contract_id")
+        self._table.add_totals(load_id, spend, lambda sums: with_overrun(sums, contracts))
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("overrun").isNotNull())

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators import closing, kpis
-from dockledger.operators.relational import join_lookup
 from dockledger.operators.suppliers import supplier_ids
 from dockledger.runtime.workspace import working_tables
-from dockledger.sources.stores import MergeTable, in_ranges_of
+from dockledger.sources.stores import MergeTable, cited_by
 
 
 class MonthlyOnTime:
@@ -28,10 +27,7 @@ class MonthlyOnTime:
         )
 
     def apply(self, load_id: str, shipments: DataFrame) -> None:
-        # Order ids rise over time, so the load's ranges of them let the scan skip most old orders.
-        cited = shipments.select("order_id").distinct()
-        nearby = self._orders.where(in_ranges_of(cited, "order_id"))
-        orders = join_lookup(nearby, cited, "order_id", "left_semi")
+        orders = cited_by(shipments, self._orders, "order_id")
         counts = kpis.on_time_counts(shipments, self._suppliers, orders)
         self._table.add_totals(load_id, counts, kpis.with_on_time_rate)
 
@@ -53,7 +49,8 @@ class MonthlyLeakage:
         )
 
     def apply(self, load_id: str, orders: DataFrame) -> None:
-        spend = kpis.monthly_contract_spend(orders, self._contracts)
+        contracts = cited_by(orders, self._contracts, "contract_id")
+        spend = kpis.monthly_contract_spend(orders, contracts)
         self._table.add_totals(load_id, spend, kpis.with_leakage_rate)
 
     def read(self) -> DataFrame:

@@ -40,8 +40,8 @@ class Arrival:
 class Ledger:
     """Which files of some input tables a job has applied, kept in the job's `folder`.
 
-    A new file is taken whatever the times in it. Files must not change once they were applied, but
-    may be removed, and the input folder may move as a whole.
+    A new file is taken whatever the times in it. The input folder may move as a whole, but applied
+    files must stay as they are: rows that were rewritten into other files would count twice.
     """
 
     def __init__(self, tables: InputTables, entities: Sequence[Entity], folder: str):
@@ -72,13 +72,14 @@ class Ledger:
     def _plan(self, number: int) -> Arrival | None:
         listed = union_all(_listing(self._tables, entity) for entity in self._entities)
         known = self._files_before(number).withColumnRenamed("file_size", "known_size")
-        compared = listed.join(known, "file", "left")
-        if changed := compared.where(F.col("file_size") != F.col("known_size")).first():
+        compared, is_new = listed.join(known, "file", "full"), F.col("known_size").isNull()
+        is_unchanged = F.col("file_size").eqNullSafe(F.col("known_size"))
+        if changed := compared.where(~is_new & ~is_unchanged).first():
             raise DockledgerError(
-                f"{changed.file} has changed since it was applied. Deliver new rows as new files, "
-                "or rebuild into an empty output folder."
+                f"{changed.file} has changed or gone since it was applied. Deliver new rows as "
+                "further files, or rebuild into an empty output folder."
             )
-        new_files = compared.where(F.col("known_size").isNull()).select("file", "file_size")
+        new_files = compared.where(is_new).select("file", "file_size")
         if store(new_files, child(self._folder, f"arrival={number}")).isEmpty():
             return None
         arrival = self._arrival(number)

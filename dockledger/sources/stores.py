@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockledger.operators.relational import join_null_safe
+from dockledger.operators.relational import join_lookup, join_null_safe
 from dockledger.runtime import files
 from dockledger.runtime.manifest import Manifest
 from dockledger.runtime.session import cached, empty_table
@@ -50,6 +50,12 @@ def in_ranges_of(rows: DataFrame, key: str) -> Column:
     return reduce(operator.or_, tests, F.lit(False))
 
 
+def cited_by(load: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The `records` whose `key` a load has. Ids rise over time, so most old files are skipped."""
+    cited = load.select(key).distinct()
+    return join_lookup(records.where(in_ranges_of(cited, key)), cited, key, "left_semi")
+
+
 class AppendTable:
     """A table that only grows. Each load owns a ``load_id`` folder in the partitions it feeds."""
 

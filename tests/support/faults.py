@@ -31,14 +31,16 @@ def data_files(folder: Path) -> dict[Path, int]:
 def rows_scanned(rows: DataFrame) -> int:
     """Compute `rows`, and count what the file scans behind them had to decode."""
     rows.collect()
-    waiting, scanned = [rows._jdf.queryExecution().executedPlan()], 0
+    waiting, scans = [rows._jdf.queryExecution().executedPlan()], {}
     while waiting:
         node = waiting.pop()
         if node.nodeName().startswith("Scan parquet"):
-            scanned += node.longMetric("numOutputRows").value()
+            scans[node.id()] = node.longMetric("numOutputRows").value()
         elif node.nodeName() == "AdaptiveSparkPlan":
             waiting.append(node.executedPlan())
+        elif node.nodeName() == "InMemoryTableScan":
+            waiting.append(node.relation().cachedPlan())
         elif node.nodeName().endswith("QueryStage"):
             waiting.append(node.plan())
         waiting += [node.children().apply(index) for index in range(node.children().size())]
-    return scanned
+    return sum(scans.values())

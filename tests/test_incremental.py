@@ -83,6 +83,8 @@ def test_an_old_looking_file_is_taken_and_a_changed_one_is_refused(spark, tmp_pa
     assert_rows(run_after("restored", "B"), [("A",), ("B",)])
     with pytest.raises(DockledgerError, match="fresh.parquet has changed"):
         run_after("fresh", "A", "C")
+    with pytest.raises(DockledgerError, match="or gone"):
+        incremental.upsert_shipments(spark, write_tables(tmp_path / "rewritten"), tmp_path / "out")
 
 
 def test_a_late_report_between_two_equal_ones_opens_two_versions(spark, tmp_path):
