@@ -51,8 +51,7 @@ def drop_repeated_bytes(
     with working_tables(docs.sparkSession) as table:
         single = texts.select("text_id", "data", F.lit(1).alias("copies"))
         cutter = _Cutter(window_bytes, n_grams=window_bytes - window_bytes // 6)
-        found = _repeats(single, cutter, anchor_bytes, table)
-        removed = materialize(spans.merged(found, ["text_id"]))
+        removed = materialize(_repeats(single, cutter, anchor_bytes, table))
     return (
         texts.join(removed, "text_id", "left")
         .withColumn("spans", spans.or_none("spans"))
@@ -76,7 +75,7 @@ class _Cutter:
     SCHEMA = "text_id binary, anchor long, offset int, size int, repeats boolean"
 
     def finer(self) -> "_Cutter":
-        return replace(self, n_grams=max(self.n_grams // 5, 1))
+        return replace(self, n_grams=max(self.n_grams // 7, 1))
 
     def outline(self, incoming: Batches) -> Batches:
         """A row per fragment, without bytes. It ``repeats`` if it alone has its anchor twice."""
@@ -120,7 +119,7 @@ def _digest(data: Column | str) -> Column:
 def _repeats(
     texts: DataFrame, cutter: _Cutter, anchor_bytes: int, table: Materializer
 ) -> DataFrame:
-    """The ``start`` and ``end`` of the repeats in `texts`, rows of ``text_id, data, copies``."""
+    """The maximal repeated ``spans`` of `texts`, which are rows of ``text_id, data, copies``."""
     placed = table(_shared_fragments(texts.where(F.length("data") >= cutter.window), cutter, table))
     fragments = table(_distinct(placed, "fragment_id", "anchor"))
     load = (F.sum("size") > anchor_bytes) & (F.count("*") > 1) & F.lit(cutter.n_grams > 1)
@@ -131,11 +130,11 @@ def _repeats(
     else:
         left_over = fragments.join(crowded, "anchor", "left_semi")
         left_over = table(left_over.select(F.col("fragment_id").alias("text_id"), "data", "copies"))
-        deeper = _repeats(left_over, cutter.finer(), anchor_bytes, table)
+        deeper = table(_repeats(left_over, cutter.finer(), anchor_bytes, table))
         found = _indexed_repeats(fragments.join(crowded, "anchor", "anti"), cutter.window)
-        found = found.unionByName(deeper.withColumnRenamed("text_id", "fragment_id"))
+        found = found.union(deeper.select("text_id", F.inline("spans")))
     shifted = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    return placed.join(found.distinct(), "fragment_id").select("text_id", *shifted)
+    return spans.merged(placed.join(found, "fragment_id").select("text_id", *shifted), ["text_id"])
 
 
 def _distinct(rows: DataFrame, *keys: str) -> DataFrame:
