@@ -20,8 +20,8 @@ CLASHING_COLUMNS = [
 
 ODD_TEXTS = [
     *[None, None, "", " \t\r\n\x0b\x0c", "one", "Two words", "two\tWORDS\n", "twowords", "a a a a"],
-    "no break wide\x1cfield\x85next\x00nul",
-    "ΟΔΟΣ İstanbul é 榆树 🙂🙂 it's 'tis we'LL 2024 <|endoftext|> <|startoftext|>x",
+    "no\u00a0break\u2003wide\x1cfield\x85next\x00nul",
+    "ΟΔΟΣ İstanbul e\u0301 榆树 🙂🙂 it's 'tis we'LL 2024 <|endoftext|> <|startoftext|>x",
 ]
 
 

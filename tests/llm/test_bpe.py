@@ -19,8 +19,8 @@ from tests.support.tables import assert_rows, frame
 each_tokenizer = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 
 TRICKY = [
-    *["'", "s", "t", "re", "ll", "l", "D", " ", "  ", "\n", "\t", " ", "\x1c", "\x85", "."],
-    *["7", "²", "Σ", "İ", "e", "́", "榆", "🙂", "<|endoftext|>", "<|startoftext|>", "</w>"],
+    *["'", "s", "t", "re", "ll", "l", "D", " ", "  ", "\n", "\t", "\u00a0", "\x1c", "\x85", "."],
+    *["7", "²", "Σ", "İ", "e", "\u0301", "榆", "🙂", "<|endoftext|>", "<|startoftext|>", "</w>"],
 ]
 tricky_texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=20).map("".join)
 
