@@ -28,8 +28,8 @@ class NewtonSearch:
 
     @property
     def weights(self) -> list[float]:
-        """The intercept and weights with the lowest objective so far, for uncentred inputs."""
-        intercept, *weights = self._best.tolist()
+        """The intercept and weights at which the search ended, for inputs that are not centred."""
+        intercept, *weights = self.trial.tolist()
         return [intercept - float(self._centre @ weights), *weights]
 
     def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
@@ -37,7 +37,7 @@ class NewtonSearch:
         self._iterations += 1
         self._step(loss, gradient, curvature)
         if self._iterations >= MAX_ITERATIONS and not self.is_done:
-            self.is_done = True
+            self.trial, self.is_done = self._best, True
             message = f"No convergence in {MAX_ITERATIONS} steps; the best point so far is used."
             warnings.warn(message, RuntimeWarning, stacklevel=2)
 
