@@ -37,13 +37,13 @@ def train_quality_model(
 
     `labels` has ``doc_id`` and ``quality`` (0 or 1). Nulls in it are ignored, and several labels of
     one id count by their mean. Without any example the model scores every text 0.5. The model has
-    `n_buckets` times `dimensions` numbers, which bounds what is broadcast and collected per shard.
+    `n_buckets` times `dimensions` numbers, which bounds what is broadcast and collected.
     """
     if min(max_examples, n_buckets, dimensions, epochs) < 1:
         raise ValueError("max_examples, n_buckets, dimensions and epochs must be positive.")
     model = SubwordModel.untrained(n_buckets, dimensions)
     with working_tables(docs.sparkSession) as table:
-        examples = table(_bags(_sample(keyed(docs), labels, max_examples), n_buckets))
+        examples = table(_sample(keyed(docs), labels, max_examples))
         n_examples, rates = examples.count(), np.linspace(learning_rate, 0, epochs + 1)
         for epoch in range(epochs if n_examples else 0):
             model = _run_epoch(model, examples, n_examples, epoch, rates[epoch : epoch + 2])
@@ -82,54 +82,42 @@ def _sample(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame
     )
 
 
-def _bags(sample: DataFrame, n_buckets: int) -> DataFrame:
-    """The features of each example. As bytes, they are stored and shuffled without conversion."""
-
-    def compute(incoming: Batches) -> Batches:
-        for batch in batches.of_limited_size(incoming):
-            texts = (batch["text"].slice(row, 1) for row in range(len(batch)))
-            bags = [Features.of(text, n_buckets).bag() for text in texts]
-            buckets, shares = ([bag[part].tobytes() for bag in bags] for part in range(2))
-            yield batches.replace_column(batch, "text", buckets=buckets, shares=shares)
-
-    return sample.mapInArrow(compute, "doc_id long, label double, buckets binary, shares binary")
-
-
 def _run_epoch(
     model: SubwordModel, examples: DataFrame, n_examples: int, epoch: int, rates: np.ndarray
 ) -> SubwordModel:
     """Train a copy of `model` per shard, with the rate falling between `rates`, and average."""
-    shared = examples.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = examples.sparkSession.sparkContext.broadcast(model.to_matrix())
+    n_buckets, dimensions = model.embeddings.shape
+    columns = [f"dimension_{number}" for number in range(dimensions)]
     n_shards = -(-n_examples // _EXAMPLES_PER_SHARD)
     n_passes = -(-_MIN_STEPS_PER_EPOCH // n_examples)
     n_steps = n_examples * n_passes / n_shards
 
-    def rows_of(incoming: Batches) -> Iterator[dict]:
-        for batch in batches.of_limited_size(incoming, "buckets"):
-            yield from batch.to_pylist()
+    def examples_in(incoming: Batches) -> Iterator[tuple]:
+        for batch in batches.of_limited_size(incoming):
+            shards, labels = batch["shard"].to_pylist(), batch["label"].to_pylist()
+            bags = Features.of(batch["text"], n_buckets).bags()
+            yield from zip(shards, labels, bags, strict=True)
 
     def descend(incoming: Batches) -> Batches:
-        for _, rows in groupby(rows_of(incoming), itemgetter("shard")):
-            local = SubwordModel(*(array.copy() for array in shared.value))
-            for step, row in enumerate(rows):
-                buckets = np.frombuffer(row["buckets"], np.int32)
-                shares = np.frombuffer(row["shares"], np.float32)
-                local.step(buckets, shares, row["label"], np.interp(step, [0, n_steps], rates))
-            yield pa.record_batch([[array.tobytes()] for array in local], names=local._fields)
-
-    trained = (
+        for _, shard in groupby(examples_in(incoming), itemgetter(0)):
+            local = SubwordModel.from_matrix(shared.value)
+            for step, (_, label, bag) in enumerate(shard):
+                local.step(*bag, label, np.interp(step, [0, n_steps], rates))
+            matrix = local.to_matrix()
+            yield pa.record_batch([np.arange(len(matrix)), *matrix.T], names=["row", *columns])
+
+    averaged = (
         examples.withColumn("pass", F.explode(F.sequence(F.lit(1), F.lit(n_passes))))
         .withColumn("draw", F.xxhash64(F.lit(epoch), "pass", "doc_id"))
         .withColumn("shard", F.pmod("draw", F.lit(n_shards)))
         .repartition("shard")
         .sortWithinPartitions("shard", "draw")
-        .mapInArrow(descend, "embeddings binary, output binary, bias binary")
-        .collect()
+        .mapInArrow(descend, ", ".join(["row long", *(f"{name} float" for name in columns)]))
+        .groupBy("row")
+        .agg(*[F.avg(name).cast("float").alias(name) for name in columns])
+        .toArrow()
+        .sort_by("row")
     )
     shared.destroy()
-
-    def averaged(name: str) -> np.ndarray:
-        total = sum(np.frombuffer(row[name], np.float32).astype(np.float64) for row in trained)
-        return (total / len(trained)).astype(np.float32).reshape(getattr(model, name).shape)
-
-    return SubwordModel(*map(averaged, SubwordModel._fields))
+    return SubwordModel.from_matrix(np.column_stack([averaged[name] for name in columns]))

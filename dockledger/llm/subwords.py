@@ -3,13 +3,15 @@
 See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016).
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from dockledger.llm.batches import TEXT_END, WORD_END, Tokens
+from dockledger.llm.batches import TEXT_END, WORD_END, Tokens, ranges, run_starts
 from dockledger.llm.winnowing import window_hashes
 
 CHARACTER_GRAMS = (2, 3, 4)
@@ -60,12 +62,16 @@ class Features(NamedTuple):
         paired = np.bincount(self.tokens.owners, values[self.pairs])
         return (own + paired) / self.tokens.total(np.bincount(self.sources) + 1.0)
 
-    def bag(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct buckets of a single text, and the share of its features in each."""
-        times = np.append(np.bincount(self.tokens.codes)[self.sources], np.ones(len(self.pairs)))
-        buckets, which = np.unique(np.append(self.buckets, self.pairs), return_inverse=True)
-        shares = np.bincount(which, times) / times.sum()
-        return buckets.astype(np.int32), shares.astype(np.float32)
+    def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per text, its distinct buckets and the share of its features in each."""
+        by_token = self.buckets[np.argsort(self.sources, kind="stable")]
+        sizes = np.bincount(self.sources)
+        starts = np.cumsum(sizes) - sizes
+        for first, last in pairwise([*run_starts(self.tokens.owners), len(self.pairs)]):
+            codes, pairs = self.tokens.codes[first:last], self.pairs[first:last]
+            features = np.append(by_token[ranges(starts[codes], sizes[codes])], pairs)
+            buckets, counts = np.unique(features, return_counts=True)
+            yield buckets, (counts / len(features)).astype(np.float32)
 
 
 class SubwordModel(NamedTuple):
@@ -82,8 +88,17 @@ class SubwordModel(NamedTuple):
         output /= np.linalg.norm(output[:, 1] - output[:, 0])
         return cls(np.zeros((n_buckets, dimensions), np.float32), output, np.zeros(2, np.float32))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> "SubwordModel":
+        return cls(matrix[:-4].copy(), matrix[-4:-2].T.copy(), matrix[-2:, 0].copy())
+
+    def to_matrix(self) -> np.ndarray:
+        """All parameters as rows of one width, in which form copies of a model are averaged."""
+        biases = np.repeat(self.bias[:, None], len(self.output), axis=1)
+        return np.vstack([self.embeddings, self.output.T, biases])
+
     def step(self, buckets: np.ndarray, shares: np.ndarray, label: float, rate: float) -> None:
-        """One step of gradient descent on the cross-entropy of a text's `Features.bag`."""
+        """One step of gradient descent on the cross-entropy of one of `Features.bags`."""
         vectors = self.embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = hidden @ self.output + self.bias
@@ -102,4 +117,4 @@ class SubwordModel(NamedTuple):
 
 def _buckets(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """Scale the high half of each hash to a bucket number."""
-    return (((hashes >> 32) & 0xFFFFFFFF) * n_buckets) >> 32
+    return ((((hashes >> 32) & 0xFFFFFFFF) * n_buckets) >> 32).astype(np.int32)

@@ -77,9 +77,11 @@ def test_strata_share_the_error_probability(strata):
 def test_scoring_averages_the_features_that_training_sees():
     texts = pa.array([text or "" for text in corpus.ODD_TEXTS] + [corpus.prose(1, 300)])
     values = np.random.default_rng(1).normal(size=1000)
-    bags = [Features.of(texts.slice(row, 1), 1000).bag() for row in range(len(texts))]
-    expected = [shares @ values[buckets] for buckets, shares in bags]
-    assert Features.of(texts, 1000).means(values) == pytest.approx(expected, abs=1e-6)
+    alone = [Features.of(texts.slice(row, 1), 1000).means(values)[0] for row in range(len(texts))]
+    together = Features.of(texts, 1000)
+    trained_on = [shares @ values[buckets] for buckets, shares in together.bags()]
+    assert together.means(values) == pytest.approx(alone)
+    assert trained_on == pytest.approx(alone, abs=1e-6)
 
 
 def test_a_bounded_sample_is_enough_to_tell_unseen_junk(spark):
