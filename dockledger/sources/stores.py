@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockledger.errors import DockledgerError
 from dockledger.operators.relational import join_lookup, join_null_safe
 from dockledger.runtime import files
 from dockledger.runtime.manifest import Manifest
@@ -108,18 +109,18 @@ class MergeTable:
 
     def read(self, where: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; if given, only `where` their key matches and is one of `keys`."""
-        return self._read(self._manifest.read().get("parts", []), where, keys)
+        return self._read(self._state()["parts"], where, keys)
 
     def has(self, load_id: str) -> bool:
         """Whether the load was applied. The latest one may still lack its marker file."""
-        is_marked = files.exists(self._spark, self._marker(load_id))
-        return is_marked or self._manifest.read().get("last_load") == load_id
+        is_latest = self._state()["last_load"] == load_id
+        return is_latest or files.exists(self._spark, self._marker(load_id))
 
     def upsert(self, load_id: str, rows: DataFrame) -> None:
         """Store `rows` in place of all rows with their keys, unless the load is already applied."""
         if self.has(load_id):
             return
-        state = {"parts": [], "retired": []} | self._manifest.read()
+        state = self._state()
         if state["parts"] and not files.exists(self._spark, self._marker(state["last_load"])):
             files.write_text(self._spark, self._marker(state["last_load"]))
 
@@ -150,7 +151,7 @@ class MergeTable:
         """Upsert `combine(stored, load)`, given the stored rows that match the load `on` keys."""
         if self.has(load_id):
             return
-        if not self._manifest.read():
+        if not self._state()["parts"]:
             self.upsert(load_id, combine(self.read(), load))
             return
         with cached(load):
@@ -175,6 +176,16 @@ class MergeTable:
 
         self.merge(load_id, totals, combine)
 
+    def _state(self) -> dict:
+        has_loads = files.exists(self._spark, files.child(self._folder, "loads"))
+        state = self._manifest.read()
+        if has_loads and not state:
+            raise DockledgerError(
+                f"The table in {self._folder} has taken loads but has no manifest, so it is "
+                "damaged or from an earlier version. Rebuild into an empty output folder."
+            )
+        return state or {"last_load": None, "parts": [], "retired": []}
+
     def _in_schema(self, rows: DataFrame) -> DataFrame:
         return rows.to(T.StructType.fromDDL(self._schema))
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from dockledger.errors import DockledgerError
 from dockledger.runtime import files
 from dockledger.runtime.manifest import Manifest
 from dockledger.sources import stores
@@ -81,6 +82,12 @@ def test_a_load_is_remembered_if_the_job_stops_before_marking_it(spark, tmp_path
     assert_rows(table.read(), [(1, 2, None)])
 
 
+def test_a_table_without_its_manifest_is_not_taken_for_empty(spark, tmp_path):
+    files.write_text(spark, str(tmp_path / "loads" / "first"))
+    with pytest.raises(DockledgerError, match="no manifest"):
+        add(spark, totals_table(spark, tmp_path), "first", [])
+
+
 def test_a_manifest_that_was_cut_short_leaves_the_one_before(spark, tmp_path):
     manifest = Manifest(spark, str(tmp_path))
     manifest.write(state="whole")
