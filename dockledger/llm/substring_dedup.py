@@ -4,9 +4,10 @@ Each window of k words is an *edge*, and a document is a walk along edges. An ed
 documents with different ids walk it. Where all walks through one repeated edge go on into the same
 next edge and no other walk joins them, the path does not branch, and its edges are compacted into
 one. Each walk along such a path is finally checked against the words at its source coordinates.
-"""
 
-from functools import partial
+Walks enter the graph in *stretches*, the runs of windows with one anchor. Equal stretches are
+folded first, so the graph's work follows the distinct text and not the number of its copies.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,13 @@ def repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
         raise ValueError("window_words must be positive.")
     with working_tables(docs.sparkSession) as table:
         suspects = table(_suspects(keyed(docs).drop("doc_id"), window_words, table))
-        steps = suspects.mapInArrow(
-            partial(_walk, window_words=window_words),
-            f"{KEY_SCHEMA}, start int, edge long, next_edge long",
-        )
+        stretches = table(_stretches(suspects, window_words))
+        steps = _steps(table(_folded(stretches)))
         paths = _compacted_paths(table(_repeated_edges(steps)), table)
-        walks = steps.join(paths, "edge").select(
-            *KEY, "start", (F.col("start") + F.col("n_edges") + (window_words - 1)).alias("end")
+        start = F.col("start") + F.col("step")
+        end = start + F.col("n_edges") + (window_words - 1)
+        walks = stretches.join(steps.join(paths, "edge"), "stretch").select(
+            *KEY, start.alias("start"), end.alias("end")
         )
         texts = suspects.drop("anchors")
         removed = spans.merged(_later_copies(table(_with_digests(walks, texts))), KEY)
@@ -76,7 +77,8 @@ def _suspects(texts: DataFrame, window_words: int, table: Materializer) -> DataF
 
     listed = table(texts.mapInArrow(list_anchors, f"{KEY_SCHEMA}, found array<long>"))
     anchors = listed.select(*KEY, F.explode("found").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(_has_several_ids().alias("is_shared")).where("is_shared")
+    is_shared = (F.min("doc_rank") < F.max("doc_rank")).alias("is_shared")
+    shared = anchors.groupBy("anchor").agg(is_shared).where("is_shared")
     per_document = (
         join_lookup(anchors, shared, "anchor", "left_semi")
         .groupBy(*KEY)
@@ -85,24 +87,53 @@ def _suspects(texts: DataFrame, window_words: int, table: Materializer) -> DataF
     return texts.dropDuplicates(KEY).join(per_document, KEY)
 
 
-def _has_several_ids() -> Column:
-    return F.min("doc_rank") < F.max("doc_rank")
+def _stretches(suspects: DataFrame, window_words: int) -> DataFrame:
+    """Each run of windows with a shared anchor: its ``start``, and its ``edges`` with one more.
+
+    The last window of a text leads to edge 0. ``stretch`` is a hash of the edges.
+    """
+
+    def cut(incoming: Batches) -> Batches:
+        for batch in batches.of_limited_size(incoming):
+            starts, sizes, edges = [], [], []
+            for text, shared in zip(batches.as_bytes(batch["text"]), batch["anchors"], strict=True):
+                hashes = _word_hashes(text)
+                anchors = _anchors(hashes, window_words)
+                cuts = np.append(batches.run_starts(anchors), len(anchors))
+                wanted = np.flatnonzero(np.isin(anchors[cuts[:-1]], shared.values.to_numpy()))
+                starts.append(cuts[wanted].astype(np.int32))
+                sizes.append(cuts[wanted + 1] - cuts[wanted] + 1)
+                walk = np.append(window_hashes(hashes, window_words), 0)
+                edges.append(walk[batches.ranges(starts[-1], sizes[-1])])
+            keys = batch.select(KEY).take(np.repeat(np.arange(len(batch)), list(map(len, starts))))
+            borders = np.cumsum(np.concatenate([[0], *sizes]))
+            lists = pa.ListArray.from_arrays(borders, np.concatenate(edges))
+            columns = [*keys.columns, np.concatenate(starts), lists]
+            yield pa.record_batch(columns, names=[*KEY, "start", "edges"])
+
+    stretches = suspects.mapInArrow(cut, f"{KEY_SCHEMA}, start int, edges array<long>")
+    return stretches.withColumn("stretch", F.xxhash64("edges"))
+
+
+def _folded(stretches: DataFrame) -> DataFrame:
+    return stretches.groupBy("stretch").agg(
+        F.first("edges").alias("edges"),
+        F.count("*").alias("n_walks"),
+        F.min(F.struct(*KEY, "start")).alias("place"),
+        F.max("doc_rank").alias("last_rank"),
+    )
 
 
-def _walk(incoming: Batches, window_words: int) -> Batches:
-    """One step per window with a shared anchor. The last window of a text leads to edge 0."""
-    for batch in batches.of_limited_size(incoming):
-        starts, edges, next_edges = [], [], []
-        for text, shared in zip(batches.as_bytes(batch["text"]), batch["anchors"], strict=True):
-            hashes = _word_hashes(text)
-            at = np.flatnonzero(np.isin(_anchors(hashes, window_words), shared.values.to_numpy()))
-            walk = np.append(window_hashes(hashes, window_words), 0)
-            starts.append(at.astype(np.int32))
-            edges.append(walk[at])
-            next_edges.append(walk[at + 1])
-        keys = batch.select(KEY).take(np.repeat(np.arange(len(batch)), list(map(len, starts))))
-        columns = [*keys.columns, *map(np.concatenate, (starts, edges, next_edges))]
-        yield pa.record_batch(columns, names=[*KEY, "start", "edge", "next_edge"])
+def _steps(folded: DataFrame) -> DataFrame:
+    """A row per ``step`` of each distinct stretch, from its ``edge`` to the ``next_edge``."""
+    n_steps = F.size("edges") - 1
+    pairs = F.arrays_zip(
+        F.slice("edges", 1, n_steps).alias("edge"), F.slice("edges", 2, n_steps).alias("next_edge")
+    )
+    place = F.col("place").withField("start", F.col("place.start") + F.col("step"))
+    return folded.select("*", F.posexplode(pairs).alias("step", "pair")).select(
+        "stretch", "step", "pair.*", "n_walks", "last_rank", place.alias("place")
+    )
 
 
 def _repeated_edges(steps: DataFrame) -> DataFrame:
@@ -111,13 +142,13 @@ def _repeated_edges(steps: DataFrame) -> DataFrame:
     return (
         steps.groupBy("edge")
         .agg(
-            _has_several_ids().alias("is_repeated"),
-            F.count("*").alias("n_walks"),
+            F.sum("n_walks").alias("n_walks"),
             F.when(successor == F.max("next_edge"), successor).otherwise(0).alias("successor"),
-            F.min(F.struct(*KEY, "start")).alias("place"),
+            F.min("place").alias("place"),
+            F.max("last_rank").alias("last_rank"),
         )
-        .where("is_repeated")
-        .drop("is_repeated")
+        .where(F.col("place.doc_rank") < F.col("last_rank"))
+        .drop("last_rank")
     )
 
 
