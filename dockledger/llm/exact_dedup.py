@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.documents import BLANKS, KEY, keyed
 from dockledger.runtime.files import child
-from dockledger.runtime.workspace import Materializer, materialize, store, working_tables
+from dockledger.runtime.workspace import Materializer, materialize, working_tables
 
 
 def exact_duplicates(
@@ -25,8 +25,9 @@ def exact_duplicates(
     points stays, then the one with the smallest id. Null, empty and blank texts form one group.
     Repeated rows each count in ``group_size``, and only one row of a group is ``kept``.
 
-    The index is left in `index_dir` if that is given. `bucket_capacity` counts distinct hashes.
-    Neither it nor `hash_bits` changes the result, as bytes decide.
+    The index is left in `index_dir` if that is given. One that lies there already is never
+    replaced, and fails the call. `bucket_capacity` counts distinct hashes. Neither it nor
+    `hash_bits` changes the result, as bytes decide.
     """
     if bucket_capacity < 1 or not 1 <= hash_bits <= 62:
         raise ValueError("bucket_capacity must be positive, and hash_bits between 1 and 62.")
@@ -40,9 +41,7 @@ def exact_duplicates(
         directory = Directory.grown_for(hashes, bucket_capacity, hash_bits, table)
         records = table(_records(texts, hashes))
         entries = _chained_entries(records, directory)
-        if index_dir:
-            store(directory.buckets(), child(index_dir, "directory"))
-        entries = store(entries, child(index_dir, "entries")) if index_dir else table(entries)
+        entries = _saved(entries, directory, index_dir) if index_dir else table(entries)
         return materialize(
             records.join(entries, ["hash", "content"]).select(
                 *KEY,
@@ -134,3 +133,9 @@ def _chained_entries(records: DataFrame, directory: Directory) -> DataFrame:
         .repartitionByRange("bucket")
         .withColumn("link", F.row_number().over(chain))
     )
+
+
+def _saved(entries: DataFrame, directory: Directory, index_dir: str) -> DataFrame:
+    directory.buckets().write.parquet(child(index_dir, "directory"))
+    entries.write.parquet(path := child(index_dir, "entries"))
+    return entries.sparkSession.read.schema(entries.schema).parquet(path)

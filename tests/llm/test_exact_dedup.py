@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from dockledger.llm.documents import KEY
 from dockledger.llm.exact_dedup import exact_duplicates
 from tests.llm import brute_force, corpus
@@ -37,3 +40,13 @@ def test_only_overfull_buckets_split(spark, tmp_path):
         assert len(owned) <= 6
         assert all(entry.bucket == slot.bucket for entry in owned)
         assert slot.local_depth == min(depths) or len(within(slot.bucket, slot.local_depth - 1)) > 6
+
+
+@pytest.mark.parametrize("part", ["directory", "entries"])
+def test_files_in_the_index_folder_are_not_replaced(spark, tmp_path, part):
+    earlier = tmp_path / part / "earlier.txt"
+    earlier.parent.mkdir()
+    earlier.write_text("mine")
+    with pytest.raises(AnalysisException, match="already exists"):
+        exact_duplicates(corpus.documents(spark, ROWS), str(tmp_path))
+    assert earlier.read_text() == "mine"
