@@ -14,7 +14,7 @@ from dockledger.llm.documents import read_table, retain, rewrite
 from dockledger.llm.exact_dedup import exact_duplicates
 from dockledger.llm.quality_rules import apply_quality_rules
 from dockledger.llm.simhash import near_duplicates
-from dockledger.llm.substring_dedup import repeated_passages
+from dockledger.llm.substring_dedup import repeated_passages, without_passages
 from dockledger.llm.tokenizer import BYTE_TOKENIZER, tokenizer_path
 from dockledger.runtime.session import start_session
 from dockledger.runtime.workspace import materialize, working_tables
@@ -38,7 +38,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that a smaller id has. A text left without words goes."""
-    return rewrite(docs, repeated_passages(docs, window_words=50))
+    return rewrite(docs, repeated_passages(docs, window_words=50), without_passages)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

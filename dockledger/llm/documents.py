@@ -49,9 +49,10 @@ def retain(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return _single_rows(docs).join(chosen.select(*KEY).distinct(), KEY, "left_semi").select("row.*")
 
 
-def rewrite(docs: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per document, with the ``kept_text`` that `changes` has for its `KEY`, if any.
+def rewrite(docs: DataFrame, changes: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
+    """One row per document, with the text that `edit` makes of its own. Null leaves it as it is.
 
+    `edit` can use the columns of `changes`, which has at most one row per `KEY`.
     Documents that a change leaves without a word go. An ``n_chars`` column follows the new text.
     """
     row, text = F.col("row"), F.col("kept_text")
@@ -60,7 +61,9 @@ def rewrite(docs: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return (
         _single_rows(docs)
-        .join(changes.select(*KEY, text), KEY, "left")
+        .join(changes, KEY, "left")
+        # Filters stay above a generator, so the edit is not computed again for this one.
+        .select(row, F.explode(F.array(edit(row["text"]))).alias("kept_text"))
         .where(text.isNull() | text.rlike(f"[^{BLANK_CLASS}]"))
         .select(F.when(text.isNull(), row).otherwise(changed).alias("row"))
         .select("row.*")

@@ -30,14 +30,13 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame
     remaining ``text``, in which words keep the white space after them. Windows are judged on the
     input. Repeats within one id stay, and so do texts shorter than a window.
     """
-    changes = repeated_passages(docs, window_words)
-    text = F.coalesce("kept_text", "text").alias("text")
-    joined = keyed(docs).join(changes, KEY, "left")
+    joined = keyed(docs).join(repeated_passages(docs, window_words), KEY, "left")
+    text = F.coalesce(without_passages(F.col("text")), "text").alias("text")
     return joined.select(*KEY, "doc_id", spans.or_none("spans").alias("spans"), text)
 
 
 def repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
-    """The key, ``spans`` and ``kept_text`` of only those documents that lose words."""
+    """The key and ``spans`` of only those documents that lose words."""
     if window_words < 1:
         raise ValueError("window_words must be positive.")
     with working_tables(docs.sparkSession) as table:
@@ -50,10 +49,21 @@ def repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame:
         walks = stretches.join(steps.join(paths, "edge"), "stretch").select(
             *KEY, start.alias("start"), end.alias("end")
         )
-        texts = suspects.drop("anchors")
-        removed = spans.merged(_later_copies(table(_with_digests(walks, texts))), KEY)
-        kept_text = _without(F.col("spans"), F.col("text")).alias("kept_text")
-        return materialize(texts.join(removed, KEY).select(*KEY, "spans", kept_text))
+        verified = table(_with_digests(walks, suspects.drop("anchors")))
+        return materialize(spans.merged(_later_copies(verified), KEY))
+
+
+def without_passages(text: Column) -> Column:
+    """The `text` without the words in its row's ``spans``, or null if those are null."""
+
+    def join_gaps(pieces: Column) -> Column:
+        gaps = spans.gaps(F.col("spans"), F.size(pieces))
+        kept = F.transform(gaps, lambda gap: F.slice(pieces, gap["first"], gap["size"]))
+        return F.array_join(F.flatten(kept), "")
+
+    word_with_blanks = f"[{BLANK_CLASS}]*[^{BLANK_CLASS}]+[{BLANK_CLASS}]*"
+    pieces = F.regexp_extract_all(text, F.lit(word_with_blanks), 0)
+    return F.when(F.col("spans").isNotNull(), bind(pieces, join_gaps))
 
 
 def _word_hashes(text: bytes) -> np.ndarray:
@@ -196,13 +206,3 @@ def _with_digests(walks: DataFrame, texts: DataFrame) -> DataFrame:
 def _later_copies(walks: DataFrame) -> DataFrame:
     earliest = walks.groupBy("digest").agg(F.min("doc_rank").alias("first_rank"))
     return join_lookup(walks, earliest, "digest").where(F.col("doc_rank") > F.col("first_rank"))
-
-
-def _without(removed: Column, text: Column) -> Column:
-    def join_gaps(pieces: Column) -> Column:
-        gaps = spans.gaps(removed, F.size(pieces))
-        kept = F.transform(gaps, lambda gap: F.slice(pieces, gap["first"], gap["size"]))
-        return F.array_join(F.flatten(kept), "")
-
-    word_with_blanks = f"[{BLANK_CLASS}]*[^{BLANK_CLASS}]+[{BLANK_CLASS}]*"
-    return bind(F.regexp_extract_all(text, F.lit(word_with_blanks), 0), join_gaps)
