@@ -30,7 +30,9 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFrame
     remaining ``text``, in which words keep the white space after them. Windows are judged on the
     input. Repeats within one id stay, and so do texts shorter than a window.
     """
-    joined = keyed(docs).join(repeated_passages(docs, window_words), KEY, "left")
+    # The spans grow with the corpus, so they are hashed per partition. The texts need no sort.
+    removed = repeated_passages(docs, window_words).hint("shuffle_hash")
+    joined = keyed(docs).join(removed, KEY, "left")
     text = F.coalesce(without_passages(F.col("text")), "text").alias("text")
     return joined.select(*KEY, "doc_id", spans.or_none("spans").alias("spans"), text)
 
