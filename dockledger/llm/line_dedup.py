@@ -5,6 +5,7 @@ equal. So every such variant becomes a hashed key, lines that share a key are jo
 distance confirms them. See Bocek et al., "Fast Similarity Search in Large Dictionaries" (2007).
 """
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -195,6 +196,35 @@ def _near_repeats(lines: DataFrame, max_edits: int, table: Materializer) -> Data
         .distinct()
         .join(others, "other_id")
         .join(lines, "id")
-        .where(F.levenshtein("line", "other_line", max_edits) >= 0)
+        .where(_within_edits(F.col("line"), F.col("other_line"), max_edits))
         .select(*_PLACE)
     )
+
+
+def _within_edits(line: Column, other: Column, max_edits: int) -> Column:
+    """Whether the edit distance is at most `max_edits`.
+
+    Spark's function takes quadratic time even with a bound. A common head and tail add nothing to
+    the distance, so they are measured by bisection and it gets only what lies between them.
+    """
+    steps = F.lit([1 << bit for bit in reversed(range(31))])
+
+    def common(end: Callable[[Column, Column], Column], limit: Column) -> Column:
+        def widen(found: Column, step: Column) -> Column:
+            size = found + step
+            agrees = (size <= limit) & (end(line, size) == end(other, size))
+            return F.when(agrees, size).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), widen)
+
+    def compare(head: Column, tail: Column) -> Column:
+        middles = (text.substr(head + 1, F.length(text) - head - tail) for text in (line, other))
+        return F.levenshtein(*middles, max_edits) >= 0
+
+    def trim(shorter: Column) -> Column:
+        return bind(
+            common(F.left, shorter),
+            lambda head: bind(common(F.right, shorter - head), lambda tail: compare(head, tail)),
+        )
+
+    return bind(F.least(F.length(line), F.length(other)), trim)

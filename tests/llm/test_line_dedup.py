@@ -34,3 +34,11 @@ def test_crowded_neighbourhoods(spark, max_edits):
     rows = [(number, "\n".join(line() for _ in range(8))) for number in range(40)]
     found = drop_repeated_lines(corpus.documents(spark, rows), max_edits, min_chars=3)
     assert_rows(found.drop(*KEY), brute_force.line_dedup(rows, max_edits, min_chars=3))
+
+
+def test_very_long_lines_that_are_one_edit_apart(spark):
+    line = corpus.prose(1, 40_000, per_line=40_000)
+    middle = len(line) // 2
+    one_edit, two_edits = (f"{line[:middle]}{added}{line[middle:]}" for added in ("🙂", "##"))
+    found = drop_repeated_lines(corpus.documents(spark, enumerate([line, one_edit, two_edits])))
+    assert_rows(found.drop(*KEY), [(0, 1, 0, line), (1, 1, 1, ""), (2, 1, 0, two_edits)])
