@@ -5,6 +5,9 @@ See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -13,6 +16,7 @@ from dockledger.llm.batches import portions, ranges
 
 _NO_MERGE = np.iinfo(np.uint32).max
 _BYTES_AT_A_TIME = 1 << 17
+_PASSES_IN_STEP = 24
 
 
 class MergeTransducer:
@@ -78,11 +82,17 @@ class MergeTransducer:
             cursors, ends = cursors[~is_whole], ends[~is_whole]
 
     def _merge(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Merge within each window, best rank first. A token takes the place of its first byte."""
+        """Merge within each window, best rank first. A token takes the place of its first byte.
+
+        A pass applies one rank in every window, which soon finishes ordinary words. A long and
+        varied one would take hundreds of passes, so it is finished on its own.
+        """
         merged = np.full(len(tokens), -1, np.int32)
         places = np.arange(len(tokens), dtype=np.int32)
         ranks, is_stale = np.empty(len(tokens), np.uint32), np.ones(len(tokens), bool)
-        while len(sizes):
+        for _ in range(_PASSES_IN_STEP):
+            if not len(sizes):
+                break
             stale, ends = np.flatnonzero(is_stale[:-1]), np.cumsum(sizes)
             pairs = tokens[stale].astype(np.int64) * len(self._sizes) + tokens[stale + 1]
             # A pair without a merge is found at -1, which as an unsigned rank is _NO_MERGE.
@@ -102,8 +112,38 @@ class MergeTransducer:
             sizes = np.add.reduceat(goes_on, ends - sizes)[best != _NO_MERGE]
             left = np.flatnonzero(goes_on)
             tokens, places, ranks, is_stale = (a[left] for a in (tokens, places, ranks, is_stale))
+        for start, end in pairwise([0, *np.cumsum(sizes)]):
+            merged[places[start:end]] = self._merge_alone(tokens[start:end].tolist())
         return merged
 
+    def _merge_alone(self, window: list[int]) -> list[int]:
+        """Merge one window from a heap of its pairs. A token that is swallowed becomes -1."""
+        tokens, size, merges, heap = [*window, -1], len(window), self._merges_by_pair, []
+        # The closing -1 is the neighbour of both ends, and merges with nothing.
+        before, after = [size, *range(size)], [*range(1, size + 1), 0]
+
+        def offer(at: int) -> None:
+            if merge := merges.get((tokens[at], tokens[after[at]])):
+                heappush(heap, (*merge, at))
+
+        for at in range(size):
+            offer(at)
+        while heap:
+            rank, product, at = heappop(heap)
+            swallowed = after[at]
+            if merges.get((tokens[at], tokens[swallowed])) == (rank, product):
+                tokens[at], tokens[swallowed] = product, -1
+                after[at], before[after[swallowed]] = after[swallowed], at
+                offer(before[at])
+                offer(at)
+        return tokens[:size]
+
+    @cached_property
+    def _merges_by_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The rank and product of each pair, built only in tasks that meet a long word."""
+        pairs = (divmod(pair, len(self._sizes)) for pair in self._pairs.tolist())
+        return dict(zip(pairs, enumerate(self._products.tolist()), strict=True))
+
 
 def _sufficient_lookahead(merges: Sequence[tuple[int, int, int]], sizes: dict[int, int]) -> int:
     """How many bytes before the end of the known input a token can still be changed by more input.

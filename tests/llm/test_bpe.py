@@ -3,6 +3,7 @@
 import json
 import random
 from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -50,6 +51,14 @@ def test_words_longer_than_the_window(name):
     assert own_tokenizer(name).encode(texts) == library_ids(name, texts)
 
 
+@each_tokenizer
+def test_words_of_every_length_beside_a_very_long_one(name):
+    dice = random.Random(3)
+    words = ["".join(dice.choices(ascii_lowercase, k=size)) for size in [*range(1, 200), 100_000]]
+    texts = [" ".join(dice.sample(words, len(words)))]
+    assert own_tokenizer(name).encode(texts) == library_ids(name, texts)
+
+
 def test_the_lookahead_covers_a_chain_of_merges_that_runs_leftwards():
     # Each pair outranks the one to its left, so the last byte decides how all before it pair up.
     merges = [(left, left + 1, 300 + left) for left in reversed(range(8))]
