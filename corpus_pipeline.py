@@ -9,15 +9,19 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.llm import packing
+from dockledger.errors import DockledgerError
+from dockledger.llm import bpe, packing
 from dockledger.llm.documents import read_table, retain, rewrite
 from dockledger.llm.exact_dedup import exact_duplicates
 from dockledger.llm.quality_rules import apply_quality_rules
 from dockledger.llm.simhash import near_duplicates
 from dockledger.llm.substring_dedup import repeated_passages, without_passages
 from dockledger.llm.tokenizer import BYTE_TOKENIZER, tokenizer_path
+from dockledger.runtime.files import child, exists
 from dockledger.runtime.session import start_session
-from dockledger.runtime.workspace import materialize, working_tables
+from dockledger.runtime.workspace import Materializer, materialize, working_tables
+
+SEQUENCE_TOKENS = 2048
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and place its pieces in sequences of 2048 tokens."""
-    return packing.layout(docs, tokenizer_path(BYTE_TOKENIZER), capacity=2048)
+    """Tokenize every row, and place its pieces in sequences of `SEQUENCE_TOKENS`."""
+    return packing.layout(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -57,17 +61,36 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
-    *cleaning, (_, finish) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    _, finish = STAGES[-1]
     with working_tables(spark) as table:
-        for _, stage in cleaning:
-            docs = table(stage(spark, docs, sf_dir))
-        return materialize(finish(spark, docs, sf_dir))
+        return materialize(finish(spark, _cleaned(spark, sf_dir, table), sf_dir))
+
+
+def export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write what a training run reads: the cleaned ``documents``, and ``sequences`` of their ids.
+
+    `run` only says where each piece lies. An `out_dir` that exists is refused before any work.
+    """
+    if exists(spark, out_dir):
+        raise DockledgerError(f"{out_dir} already exists. Name a new folder for the corpus.")
+    with working_tables(spark) as table:
+        docs = _cleaned(spark, data_dir, table)
+        docs.write.parquet(child(out_dir, "documents.parquet"))
+        encoded = bpe.encode(docs, tokenizer_path(BYTE_TOKENIZER))
+        packed = packing.pack(packing.cut_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+        packing.sequences(packed).write.parquet(child(out_dir, "sequences.parquet"))
+
+
+def _cleaned(spark: SparkSession, data_dir: str, table: Materializer) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = table(stage(spark, docs, data_dir))
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("out_dir", help="a new folder for the layout of the sequences")
+    parser.add_argument("out_dir", help="a new folder for the cleaned documents and the sequences")
     arguments = parser.parse_args()
-    run(start_session(), arguments.data_dir).write.parquet(arguments.out_dir)
+    export(start_session(), arguments.data_dir, arguments.out_dir)

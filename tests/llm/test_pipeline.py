@@ -1,17 +1,23 @@
 """Each stage's decisions take effect, and awkward rows get through all of them."""
 
+import zlib
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from dockledger.errors import DockledgerError
 from dockledger.llm.documents import read_table
+from dockledger.llm.tokenizer import ID_TYPE
 from dockledger.runtime.workspace import fresh_folder, materialize
 from tests.llm import brute_force, corpus
 from tests.support.tables import assert_rows, rows_of
 
 
-def test_each_planted_case_is_handled_by_its_stage(spark, tmp_path):
+@pytest.fixture(scope="module")
+def planted_corpus(tmp_path_factory):
+    """A data folder with a case for each stage, and the rows that should be left of it."""
     rows, labels = corpus.labelled_rows(400)
     essay, passage, own = corpus.prose(900, 4000), corpus.prose(901, 55), corpus.prose(902, 80)
     first_use = f"{corpus.prose(903, 80)} {passage}"
@@ -24,15 +30,39 @@ def test_each_planted_case_is_handled_by_its_stage(spark, tmp_path):
         (1005, first_use),
         (1006, f"{passage}\n{own}"),
     ]
-    data_dir = corpus.write_corpus(tmp_path, rows + planted, labels)
+    data_dir = corpus.write_corpus(tmp_path_factory.mktemp("planted"), rows + planted, labels)
 
     good = [row for row, (_, quality) in zip(rows, labels, strict=True) if quality]
-    expected = [*good, (1003, f"{essay}\n"), (1005, first_use), (1006, own)]
+    return data_dir, [*good, (1003, f"{essay}\n"), (1005, first_use), (1006, own)]
+
+
+def test_each_planted_case_is_handled_by_its_stage(spark, planted_corpus):
+    data_dir, expected = planted_corpus
     layout = corpus_pipeline.run(spark, data_dir)
     assert_rows(layout.drop("sequence_id", "offset"), brute_force.pieces(expected))
     assert not list(Path(fresh_folder(spark, "any")).parent.glob("working-*"))
 
 
+def test_the_export_holds_the_cleaned_texts_and_all_their_tokens(spark, planted_corpus, tmp_path):
+    (data_dir, expected), out_dir = planted_corpus, str(tmp_path / "corpus")
+    corpus_pipeline.export(spark, data_dir, out_dir)
+    assert_rows(read_table(spark, out_dir, "documents").select("doc_id", "text"), expected)
+
+    found = []
+    for sequence in read_table(spark, out_dir, "sequences").collect():
+        ids = np.frombuffer(sequence.ids, ID_TYPE)
+        assert len(ids) == sum(sequence.lengths) <= corpus_pipeline.SEQUENCE_TOKENS
+        found += np.split(ids, np.cumsum(sequence.lengths)[:-1])
+    pieces = [(length, checksum) for *_, length, checksum in brute_force.pieces(expected)]
+    assert sorted((len(ids), zlib.crc32(ids)) for ids in found) == sorted(pieces)
+
+
+def test_the_export_replaces_nothing(spark, planted_corpus):
+    data_dir, _ = planted_corpus
+    with pytest.raises(DockledgerError, match="already exists"):
+        corpus_pipeline.export(spark, data_dir, data_dir)
+
+
 def surviving_ids(name, rows):
     """The ids that a stage should keep. Repeated rows leave it as one."""
     distinct = list(dict.fromkeys(rows))
