@@ -16,6 +16,9 @@ from dockledger.llm.winnowing import MULTIPLIER
 ORDERS = (0, 1, 2, 3, 4, 5)
 ORDER_ACROSS_WORDS = 3
 
+# An ordinary batch is one block of events, and only a very long text takes several.
+BLOCK_BYTES = 2 * BATCH_BYTES
+
 _PRIOR_COUNT = 0.3
 _CONFIDENCE_LEVELS = 8
 _N_GATES = _CONFIDENCE_LEVELS**2 * 8
@@ -26,7 +29,7 @@ _LEARNING_RATE = 0.05
 _BIT_PLACES = np.arange(8)[:, None]
 
 
-def events_of(stream: np.ndarray, block_size: int = 2 * BATCH_BYTES) -> Iterator[np.ndarray]:
+def events_of(stream: np.ndarray, block_size: int = BLOCK_BYTES) -> Iterator[np.ndarray]:
     """The event of each byte of a token stream, in blocks. No history reaches into another text."""
     padded = np.concatenate([np.full(7, TEXT_END, np.uint8), stream])
     masks = (1 << 8 * np.arange(1, max(ORDERS) + 2)) - 1

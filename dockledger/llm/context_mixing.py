@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm import batches
 from dockledger.llm.batches import TEXT_END, Batches
-from dockledger.llm.bit_mixer import Bits, Mixer, events_of
+from dockledger.llm.bit_mixer import BLOCK_BYTES, Bits, Mixer, events_of
 from dockledger.llm.documents import KEY, KEY_SCHEMA, keyed
 from dockledger.runtime.workspace import working_tables
 
@@ -26,6 +26,7 @@ _EVENTS_PER_STEP = 256
 # A small shard is gone through repeatedly, as learning takes steps and not passes.
 _MIN_STEPS = 500
 _EVENTS_AT_A_TIME = 2048
+_CELLS_AT_A_TIME = 1 << 18
 
 
 class MixingModel(NamedTuple):
@@ -60,11 +61,7 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     def score(incoming: Batches) -> Batches:
         mixer = Mixer(*shared.value)
         for batch in batches.of_limited_size(incoming):
-            stream = _stream(batch)
-            ends = np.flatnonzero(stream == TEXT_END) + 1
-            n_bytes = np.diff(ends, prepend=0)
-            costs = np.concatenate([_costs(mixer, events) for events in events_of(stream)])
-            bits = np.add.reduceat(costs, ends - n_bytes)
+            n_bytes, bits = text_costs(mixer, _stream(batch))
             yield batches.replace_column(batch, "text", n_bytes=n_bytes, bits=bits)
 
     scored = keyed(docs).mapInArrow(score, f"{KEY_SCHEMA}, doc_id long, n_bytes long, bits double")
@@ -77,6 +74,20 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     )
 
 
+def text_costs(
+    mixer: Mixer, stream: np.ndarray, block_size: int = BLOCK_BYTES
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and the bits of each text in a token stream, added up block by block."""
+    ends = np.flatnonzero(stream == TEXT_END) + 1
+    starts, bits = np.append(0, ends[:-1]), np.zeros(len(ends))
+    blocks = zip(_chunks(len(stream), block_size), events_of(stream, block_size), strict=True)
+    for block, events in blocks:
+        texts = slice(ends.searchsorted(block.start, "right"), starts.searchsorted(block.stop))
+        borders = np.maximum(starts[texts] - block.start, 0)
+        bits[texts] += np.add.reduceat(_costs(mixer, events), borders)
+    return ends - starts, bits
+
+
 def _stream(batch: pa.RecordBatch) -> np.ndarray:
     return batches.token_stream(pc.ascii_lower(batch["text"]))
 
@@ -108,8 +119,9 @@ def _fill_counters(events: DataFrame, n_slots: int) -> np.ndarray:
                 bits = Bits.of(batch["event"][at].to_numpy(), n_slots)
                 cells, n = np.broadcast_arrays(2 * bits.slots + bits.values, batch["n"][at])
                 np.add.at(totals, cells.ravel(), n.ravel())
-        used = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": used.astype(np.int32), "n": totals[used]})
+        for at in _chunks(len(totals), _CELLS_AT_A_TIME):
+            used = at.start + np.flatnonzero(totals[at])
+            yield pa.record_batch({"cell": used.astype(np.int32), "n": totals[used]})
 
     cells = events.mapInArrow(tally, "cell int, n long").groupBy("cell")
     counters = np.zeros(2 * n_slots, np.float32)

@@ -8,7 +8,7 @@ import pytest
 
 from dockledger.llm.batches import token_stream
 from dockledger.llm.bit_mixer import Mixer, events_of
-from dockledger.llm.context_mixing import mixing_scores, train_mixing_model
+from dockledger.llm.context_mixing import mixing_scores, text_costs, train_mixing_model
 from dockledger.llm.documents import KEY
 from dockledger.llm.unigram import unigram_scores
 from tests.llm import brute_force, corpus
@@ -62,6 +62,14 @@ def test_scores_rank_texts_and_depend_on_nothing_else(spark, model):
     assert plain.score == pytest.approx(-plain.bits_per_byte * plain.n_bytes * np.log10(2))
 
 
+@pytest.mark.parametrize("block_size", [1, 4, 7, 1000])
+def test_a_text_costs_the_same_wherever_blocks_end(model, block_size):
+    mixer, texts = Mixer(*model), ["", "ka", "", UNSEEN[:100], "lo mi", ""]
+    n_bytes, bits = text_costs(mixer, token_stream(pa.array(texts)), block_size)
+    assert n_bytes.tolist() == [len(events(text)) for text in texts]
+    assert bits == pytest.approx([mixer.code_lengths(events(text)).sum() for text in texts])
+
+
 def test_training_does_not_depend_on_order_or_partitions(spark, model):
     again = train_mixing_model(corpus.documents(spark, TRAINING[::-1]).repartition(3), 20)
     assert all(map(np.array_equal, again, model))
