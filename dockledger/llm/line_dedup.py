@@ -18,27 +18,33 @@ from dockledger.runtime.workspace import Materializer, materialize, working_tabl
 _PLACE = [*KEY, "line_no"]
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_chars: int | None = None
+) -> DataFrame:
     """Remove each line that is within `max_edits` character edits of an earlier line.
 
     Returns the key, ``doc_id, n_lines, n_removed`` and the remaining ``text``. Lines end at "\\n".
     Earlier means in a document with a smaller id or higher up in the same one, and lines are judged
     on the input, so a removed line still counts as earlier. Different texts with one id are ordered
-    by their hash. Blank lines and lines under `min_chars` code points resemble each other by
-    chance, so they stay and are compared with nothing. A null or empty text is one blank line.
+    by their hash. Blank lines are layout and stay. A null or empty text is one blank line.
+
+    Exact repeats go at any length. Near ones are sought among lines of at least `min_chars` code
+    points, by default `max_edits` + 1, as shorter lines would match without a character in common.
 
     The work for a line that resembles another grows with its length to the power of `max_edits`.
     """
+    if min_chars is None:
+        min_chars = max_edits + 1
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
 
     def is_compared(line: Column) -> Column:
-        return (F.length(line) >= min_chars) & line.rlike(f"[^{BLANK_CLASS}]")
+        return line.rlike(f"[^{BLANK_CLASS}]")
 
     texts = keyed(docs)
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     with working_tables(docs.sparkSession) as table:
-        firsts = table(_first_copies(lines.where(is_compared(F.col("line"))), max_edits))
+        firsts = table(_first_copies(lines.where(is_compared(F.col("line"))), max_edits, min_chars))
         survivors = firsts.select(*_PLACE)
         if max_edits:
             suspects = _numbered(table(_lines_at(texts, _sharing_a_segment(firsts))), table)
@@ -62,12 +68,16 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 20
     )
 
 
-def _first_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The first place of each distinct line, with its ``segments``. No text is shuffled."""
+def _first_copies(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The first place of each distinct line, with its ``segments``. No text is shuffled.
+
+    A line under `min_chars` has no segments, and so no part in the search for near copies.
+    """
+    segments = F.when(F.length("line") >= min_chars, _segments(F.col("line"), max_edits))
     return (
         lines.select(
             F.unhex(F.sha2("line", 256)).alias("digest"),
-            F.struct(*_PLACE, _segments(F.col("line"), max_edits).alias("segments")).alias("copy"),
+            F.struct(*_PLACE, segments.alias("segments")).alias("copy"),
         )
         .groupBy("digest")
         .agg(F.min("copy").alias("first"))

@@ -71,16 +71,20 @@ def within_edits(one, other, limit):
     return any(within_edits(one[same + a :], other[same + b :], limit - 1) for a, b in skips)
 
 
-def line_dedup(rows, max_edits=1, min_chars=20):
+def line_dedup(rows, max_edits=1, min_chars=None):
+    min_chars = min_chars or max_edits + 1
     seen, results = defaultdict(set), {}
     for doc_id, text in sorted(set(rows), key=lambda row: rank(row[0])):
         lines, kept = (text or "").split("\n"), []
         for line in lines:
             sizes = range(len(line) - max_edits, len(line) + max_edits + 1)
+            sizes = [size for size in sizes if min(size, len(line)) >= min_chars]
             earlier = (other for size in sizes for other in seen[size])
-            if len(line) < min_chars or not words(line):
+            if not words(line):
                 kept.append(line)
                 continue
+            if line in seen[len(line)]:
+                continue
             if not any(within_edits(line, other, max_edits) for other in earlier):
                 kept.append(line)
             seen[len(line)].add(line)

@@ -19,7 +19,7 @@ def test_worked_example(spark):
         drop_repeated_lines(corpus.documents(spark, rows), min_chars=8).drop(*KEY),
         [
             (1, 7, 3, "copyright 2024\nshort\n          \n"),
-            (2, 5, 2, "copyrihgt 2024\nshort\n          "),
+            (2, 5, 3, "copyrihgt 2024\n          "),
         ],
     )
 
@@ -36,6 +36,28 @@ def test_crowded_neighbourhoods(spark, max_edits):
     assert_rows(found.drop(*KEY), brute_force.line_dedup(rows, max_edits, min_chars=3))
 
 
+def test_a_short_line_shared_by_many_documents_stays_only_in_the_first(spark):
+    # Page furniture made up for the test.
+    page = "Privacy Policy\n\n*\nAdvertisement"
+    rows = [*((number, page) for number in range(200)), (200, "Privacy policy\n-\n-")]
+    assert_rows(
+        drop_repeated_lines(corpus.documents(spark, rows)).drop(*KEY),
+        [(0, 4, 0, page), *((number, 4, 3, "") for number in range(1, 200)), (200, 3, 2, "-")],
+    )
+
+
+@pytest.mark.parametrize("max_edits", [0, 1, 2])
+def test_lines_about_as_short_as_the_edit_bound(spark, max_edits):
+    dice = random.Random(max_edits)
+
+    def line():
+        return "".join(dice.choices("abcdefghij 🙂", k=dice.randint(0, max_edits + 3)))
+
+    rows = [(number, "\n".join(line() for _ in range(8))) for number in range(30)]
+    found = drop_repeated_lines(corpus.documents(spark, rows), max_edits)
+    assert_rows(found.drop(*KEY), brute_force.line_dedup(rows, max_edits))
+
+
 def test_very_long_lines_that_are_one_edit_apart(spark):
     line = corpus.prose(1, 40_000, per_line=40_000)
     middle = len(line) // 2
