@@ -7,6 +7,7 @@ the stream learn side by side and are averaged, so the input's partitioning does
 """
 
 import math
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -19,35 +20,47 @@ from dockledger.llm import batches
 from dockledger.llm.batches import TEXT_END, Batches
 from dockledger.llm.bit_mixer import BLOCK_BYTES, Bits, Mixer, events_of
 from dockledger.llm.documents import KEY, KEY_SCHEMA, keyed
-from dockledger.runtime.workspace import working_tables
+from dockledger.runtime.workspace import Materializer, working_tables
 
 _EVENTS_PER_SHARD = 1 << 18
 _EVENTS_PER_STEP = 256
 # A small shard is gone through repeatedly, as learning takes steps and not passes.
 _MIN_STEPS = 500
 _EVENTS_AT_A_TIME = 2048
-_CELLS_AT_A_TIME = 1 << 18
+_EVENTS_PER_TALLY = 1 << 14
+_CELLS_AT_A_TIME = 1 << 23
+# Prose has about eight bit contexts per distinct event, so this leaves two slots or more for each.
+_SLOTS_PER_EVENT = 16
+_MIN_SLOTS = 1 << 22
+_SLOT_BYTES = 8
 
 
 class MixingModel(NamedTuple):
-    """The arrays of a `Mixer`. Their size is set by ``table_bits`` and not by the corpus."""
+    """The arrays of a `Mixer`. Only the counters grow with the corpus, within a memory bound."""
 
     counters: np.ndarray
     parameters: np.ndarray
 
 
-def train_mixing_model(training: DataFrame, table_bits: int = 22) -> MixingModel:
+def train_mixing_model(
+    training: DataFrame, table_bits: int | None = None, max_table_bytes: int = 256 << 20
+) -> MixingModel:
     """Learn from all texts, repeated rows included. Without any, every bit is a coin toss.
 
-    The predictors share 2**`table_bits` slots of eight bytes, which bounds what is collected here
-    and broadcast for scoring.
+    The predictors share a hashed table of eight-byte slots, which is collected here and held by
+    each worker that scores. It is sized from the number of distinct events, up to
+    `max_table_bytes`. Beyond that all counts are still kept, but more contexts share a slot, and a
+    warning says so. Giving `table_bits` fixes the table at 2**`table_bits` slots instead.
     """
-    if not 8 <= table_bits <= 27:
+    if table_bits is not None and not 8 <= table_bits <= 27:
         raise ValueError("table_bits must be between 8 and 27.")
+    if not _SLOT_BYTES << 8 <= max_table_bytes <= _SLOT_BYTES << 27:
+        raise ValueError("max_table_bytes must be between 2 KiB and 1 GiB.")
     with working_tables(training.sparkSession) as table:
         partial = keyed(training).select("text").mapInArrow(_count_events, "event long, n long")
         events = table(partial.groupBy("event").agg(F.sum("n").alias("n")))
-        counters = _fill_counters(events, 1 << table_bits)
+        n_slots = 1 << table_bits if table_bits else _slots_for(events.count(), max_table_bytes)
+        counters = _fill_counters(events, n_slots, table)
         return MixingModel(counters, _learn_parameters(events, counters))
 
 
@@ -111,22 +124,39 @@ def _count_events(incoming: Batches) -> Batches:
             yield pa.record_batch({"event": distinct, "n": counts})
 
 
-def _fill_counters(events: DataFrame, n_slots: int) -> np.ndarray:
+def _slots_for(n_events: int, max_bytes: int) -> int:
+    """The least power of two with room for the events, or else the greatest within `max_bytes`."""
+    needed = 1 << (n_events * _SLOTS_PER_EVENT - 1).bit_length()
+    allowed = 1 << ((max_bytes // _SLOT_BYTES).bit_length() - 1)
+    if needed > allowed:
+        warnings.warn(
+            f"{n_events} distinct events call for {needed * _SLOT_BYTES} bytes of counters, but "
+            f"max_table_bytes is {max_bytes}. More contexts share a slot, which blunts the scores.",
+            stacklevel=3,
+        )
+    return min(max(needed, _MIN_SLOTS), allowed)
+
+
+def _fill_counters(events: DataFrame, n_slots: int, table: Materializer) -> np.ndarray:
+    """Cells are added up and collected in portions, so only the result grows with `n_slots`."""
+
     def tally(incoming: Batches) -> Batches:
-        totals = np.zeros(2 * n_slots, np.int64)
         for batch in incoming:
-            for at in _chunks(len(batch), _EVENTS_AT_A_TIME):
+            for at in _chunks(len(batch), _EVENTS_PER_TALLY):
                 bits = Bits.of(batch["event"][at].to_numpy(), n_slots)
                 cells, n = np.broadcast_arrays(2 * bits.slots + bits.values, batch["n"][at])
-                np.add.at(totals, cells.ravel(), n.ravel())
-        for at in _chunks(len(totals), _CELLS_AT_A_TIME):
-            used = at.start + np.flatnonzero(totals[at])
-            yield pa.record_batch({"cell": used.astype(np.int32), "n": totals[used]})
+                used = pa.array(cells.astype(np.int32).ravel()).dictionary_encode()
+                totals = np.zeros(len(used.dictionary), np.int64)
+                np.add.at(totals, used.indices.to_numpy(), n.ravel())
+                yield pa.record_batch({"cell": used.dictionary, "n": totals})
 
     cells = events.mapInArrow(tally, "cell int, n long").groupBy("cell")
+    sums = table(cells.agg(F.sum("n").cast("float").alias("n")))
     counters = np.zeros(2 * n_slots, np.float32)
-    for batch in cells.agg(F.sum("n").cast("float").alias("n")).toArrow().to_batches():
-        counters[batch["cell"].to_numpy()] = batch["n"].to_numpy()
+    for at in _chunks(len(counters), _CELLS_AT_A_TIME):
+        portion = sums.where(F.col("cell").between(at.start, at.stop - 1))
+        for batch in portion.toArrow().to_batches():
+            counters[batch["cell"].to_numpy()] = batch["n"].to_numpy()
     return counters.reshape(n_slots, 2)
 
 

@@ -1,6 +1,7 @@
 """The context-mixing model is a true distribution, and learns what its corpus is like."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,24 @@ def test_training_does_not_depend_on_order_or_partitions(spark, model):
     assert all(map(np.array_equal, again, model))
 
 
+def test_a_varied_corpus_gets_a_larger_table_and_sharper_scores(spark):
+    # Noise made up for the test, in which nearly every byte is a new event.
+    noise = "".join(random.Random(1).choices(string.digits + string.punctuation, k=300_000))
+    training = corpus.documents(spark, [*TRAINING, (100, noise)])
+    sized, fixed = train_mixing_model(training), train_mixing_model(training, table_bits=22)
+    assert len(sized.counters) == 1 << 23
+    assert sized.counters.sum(dtype=float) == fixed.counters.sum(dtype=float)
+    unseen = events(UNSEEN.lower())
+    assert Mixer(*sized).code_lengths(unseen).mean() < Mixer(*fixed).code_lengths(unseen).mean()
+
+
+def test_a_table_at_its_memory_bound_warns_and_keeps_every_count(spark, model):
+    with pytest.warns(UserWarning, match="max_table_bytes"):
+        bounded = train_mixing_model(corpus.documents(spark, TRAINING), max_table_bytes=100_000)
+    assert bounded.counters.nbytes == 1 << 16
+    assert bounded.counters.sum(dtype=float) == model.counters.sum(dtype=float)
+
+
 def test_rare_words_are_joined_to_the_same_scores(spark):
     rows = TRAINING[:20]
     training = corpus.documents(spark, [row for row in rows if brute_force.fold(row[0]) != 1])
