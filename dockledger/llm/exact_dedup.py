@@ -2,8 +2,9 @@
 
 The *directory* maps the leading bits of a hash to a bucket, which is a range of hashes. While a
 bucket is overfull, the directory doubles and that bucket alone splits. Each task then owns a range
-of buckets and writes their *entries*, chaining different texts that share a hash. Documents find
-their entry by hash and bytes. See Fagin et al., "Extendible Hashing" (1979).
+of buckets and writes their *entries*, chaining different texts that share a hash. A document
+follows the directory to its bucket and its hash to a chain, in which its bytes pick the entry.
+See Fagin et al., "Extendible Hashing" (1979).
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.llm.documents import BLANKS, KEY, keyed
+from dockledger.operators.relational import join_lookup
 from dockledger.runtime.files import child
 from dockledger.runtime.workspace import Materializer, materialize, working_tables
 
@@ -42,8 +44,9 @@ def exact_duplicates(
         records = table(_records(texts, hashes))
         entries = _chained_entries(records, directory)
         entries = _saved(entries, directory, index_dir) if index_dir else table(entries)
+        found = directory.with_bucket(records).join(entries, ["bucket", "hash", "content"])
         return materialize(
-            records.join(entries, ["hash", "content"]).select(
+            found.select(
                 *KEY,
                 "doc_id",
                 "keep_id",
@@ -96,6 +99,11 @@ class Directory:
         first_hash = F.call_function("shiftleft", prefix, self.hash_bits - local_depth)
         return self.slots.withColumn("bucket", first_hash)
 
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """The `rows` with the ``bucket`` that the slot of their ``hash`` points to."""
+        pointers = self.buckets().select("slot", "bucket")
+        return join_lookup(rows.select("*", self.slot()), pointers, "slot").drop("slot")
+
 
 def _without_blanks(text: Column | str) -> Column:
     for blank in BLANKS:
@@ -127,9 +135,7 @@ def _chained_entries(records: DataFrame, directory: Directory) -> DataFrame:
             best["record"].alias("keep_record"),
             F.count("*").alias("group_size"),
         )
-        .select("*", directory.slot())
-        .join(directory.buckets().select("slot", "bucket"), "slot")
-        .drop("slot")
+        .transform(directory.with_bucket)
         .repartitionByRange("bucket")
         .withColumn("link", F.row_number().over(chain))
     )

@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from dockledger.llm import exact_dedup
 from dockledger.llm.documents import KEY
 from dockledger.llm.exact_dedup import exact_duplicates
 from tests.llm import brute_force, corpus
@@ -24,6 +26,20 @@ def test_texts_whose_hashes_collide_are_chained_and_stay_apart(spark, tmp_path):
     assert sorted((entry.hash, entry.link) for entry in entries) == sorted(links)
 
 
+def test_a_document_is_looked_up_only_in_the_bucket_that_the_directory_names(spark, monkeypatch):
+    chained_entries = exact_dedup._chained_entries
+
+    def with_strays(records, directory):
+        # Made up for the test: a false twin of each entry, filed under another bucket.
+        entries = chained_entries(records, directory)
+        strays = entries.withColumns({"bucket": F.col("bucket") + 1, "keep_id": F.lit(-1)})
+        return entries.unionByName(strays)
+
+    monkeypatch.setattr(exact_dedup, "_chained_entries", with_strays)
+    found = exact_duplicates(corpus.documents(spark, ROWS), bucket_capacity=6, hash_bits=8)
+    assert_rows(found.drop(*KEY), brute_force.exact_dedup(ROWS))
+
+
 def test_only_overfull_buckets_split(spark, tmp_path):
     exact_duplicates(corpus.documents(spark, ROWS), str(tmp_path), bucket_capacity=6, hash_bits=40)
     slots = spark.read.parquet(str(tmp_path / "directory")).collect()
