@@ -17,8 +17,9 @@ from dockledger.functions.measures import (
     transit_days,
 )
 from dockledger.operators.kpis import lead_time_versions, within_lead_time
-from dockledger.operators.relational import union_all
+from dockledger.operators.relational import join_lookup, union_all
 from dockledger.runtime.session import empty_table
+from dockledger.runtime.sizing import spread_by
 from dockledger.schemas import ORDERS
 
 DAY_KEY = ("supplier_id", "date")
@@ -71,11 +72,13 @@ def daily_totals(events: DataFrame, suppliers: DataFrame) -> DataFrame:
     Every order counts. A delivery counts once per distinct row of its supplier, so not at all if
     the supplier is unknown.
     """
+    cell = (*DAY_KEY, "is_delivery", "transit_days")
     # The join, the second aggregate and any window that follows all share the shuffle by supplier.
     cells = (
-        events.groupBy(*DAY_KEY, "is_delivery", "transit_days")
+        spread_by(events, *cell)
+        .groupBy(*cell)
         .agg(F.count("*").alias("events"), *[F.sum(name).alias(name) for name in QUANTITIES])
-        .repartition("supplier_id")
+        .transform(spread_by, "supplier_id")
     )
     lead_times = lead_time_versions(suppliers).withColumnRenamed("supplier_id", "known_id")
     delivered_by = (F.col("supplier_id") == F.col("known_id")) & F.col("is_delivery")
@@ -174,7 +177,7 @@ def add_daily_totals(stored: DataFrame, load: DataFrame) -> DataFrame:
     """Add a load's `daily_totals` to stored ones. ``in_load`` marks the days that it touched."""
     return (
         union_all([stored.select(*DAY_KEY, *DAILY_TOTALS), load.withColumn("in_load", F.lit(True))])
-        .repartition("supplier_id")
+        .transform(spread_by, "supplier_id")
         .groupBy(*DAY_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in DAILY_TOTALS],
@@ -204,9 +207,11 @@ def _days_needed_for(load: DataFrame, stored: DataFrame) -> DataFrame:
     The earlier ones are the rows whose labels may change, and the rows behind their rolling means.
     """
     starts = load.groupBy("supplier_id").agg(F.min("date").alias("start"))
-    # All days from the start on share the first rank. Spark applies the limit before the shuffle.
+    # In a plain join, the stored days would be shuffled into only as many tasks as `starts` has.
+    days = join_lookup(spread_by(stored, "supplier_id"), starts, "supplier_id")
+    # All days from the start on share the first rank.
     backwards = Window.partitionBy("supplier_id").orderBy(F.least("date", "start").desc())
-    ranked = stored.join(starts, "supplier_id").withColumn("back", F.dense_rank().over(backwards))
+    ranked = days.withColumn("back", F.dense_rank().over(backwards))
     return ranked.where(F.col("back") <= LABEL_HORIZON_ROWS + ROLLING_ROWS)
 
 
