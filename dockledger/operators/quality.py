@@ -7,13 +7,16 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.measures import ratio, total_if
+from dockledger.functions.measures import ratio, total, total_if
 from dockledger.operators.relational import join_lookup, union_all
+from dockledger.runtime.sizing import spread_by
 from dockledger.schemas import CONTRACTS, ORDERS, SHIPMENTS, SUPPLIERS, Entity
 
 Tables = Mapping[Entity, DataFrame]
 
 _SUPPLIER_FOUND = "_supplier_found"
+_LANE = "_lane"
+_LANES_PER_KEY = 1024
 
 
 class Check(StrEnum):
@@ -202,12 +205,19 @@ def broken_foreign_keys(
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Keys held by several rows. ``versions`` counts their distinct rows, so 1 means copies."""
+    # Copies share a lane, so a key with very many versions is counted in parts that add up.
+    lane = F.pmod(F.xxhash64(*columns), F.lit(_LANES_PER_KEY))
     return (
         rows.dropna(subset=list(key))
-        .groupBy(*columns)
+        .select(*columns, lane.alias(_LANE))
+        .transform(spread_by, *key, _LANE)
+        .groupBy(*columns, _LANE)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*key)
+        .groupBy(*key, _LANE)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
+        .transform(spread_by, *key)
+        .groupBy(*key)
+        .agg(F.sum("row_count").alias("row_count"), total("versions").alias("versions"))
         .where(F.col("row_count") > 1)
         .select(
             F.concat_ws("|", *[F.col(name).cast("string") for name in key]).alias("key_text"),

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from dockledger.catalog import JOBS
 from dockledger.operators.features import DAILY_TOTALS, _days_needed_for, repaired_features
+from dockledger.operators.quality import repeated_keys
 from dockledger.runtime.sizing import TASK_BYTES_SETTING, spread_by
 from dockledger.runtime.workspace import materialize
 from tests.support.tables import (
     AS_IF_LARGE,
     assert_as_defined,
     assert_rows,
+    frame,
     rows_of,
     settings,
 )
@@ -84,10 +86,25 @@ def test_a_load_that_reaches_far_back_is_repaired_in_small_tasks(spark):
         assert_rows(repaired, expected)
 
 
+def test_a_key_with_many_versions_is_counted_exactly_in_small_tasks(spark):
+    nan = float("nan")
+    alike = [(1, score) for score in (0.0, -0.0, nan, -nan, None, None)]
+    crowded = [(0, float(number % 2_000)) for number in range(3_000)]
+    copies = [(key, 1.0) for key in range(2, 2_402)] * 2
+    keyless = [(None, 1.0)] * 2
+    rows = materialize(frame(spark, alike + crowded + copies + keyless, "id long, score double"))
+    with settings(spark, in_shares(rows)):
+        found = repeated_keys(rows, ["id"], ["id", "score"])
+        assert max(task_rows(found)) < 1.5 * 2_400 / SHARES
+        twice = [(str(key), 2, 1) for key in range(2, 2_402)]
+        assert_rows(found, [("0", 3_000, 2_000), ("1", 6, 3), *twice])
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "incremental_feature_store",
+        "dq_repeated_keys",
     ],
 )
 def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
