@@ -105,6 +105,7 @@ def test_a_key_with_many_versions_is_counted_exactly_in_small_tasks(spark):
     [
         "incremental_feature_store",
         "dq_repeated_keys",
+        "stream_daily_activity",
     ],
 )
 def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
