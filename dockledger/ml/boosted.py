@@ -1,5 +1,6 @@
 """A gradient-boosted late-shipment model on the same inputs as the logistic one."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from dockledger.ml.scoring import MODEL_INPUTS, require_both_classes
 
+# MLlib caches about 200 bytes a row, and a task reads its whole share for each level of each tree.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -26,9 +30,14 @@ class BoostedModel:
 
 
 def fit_boosted(train: DataFrame, trees: int = 10, depth: int = 4) -> BoostedModel:
-    require_both_classes(*train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
+    rows, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    require_both_classes(rows, positives)
+    examples = train.select(*MODEL_INPUTS, "label")
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    if tasks > examples.rdd.getNumPartitions():
+        examples = examples.repartition(tasks)
     stages = [
         VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features"),
         GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.25, seed=1),
     ]
-    return BoostedModel(Pipeline(stages=stages).fit(train))
+    return BoostedModel(Pipeline(stages=stages).fit(examples))

@@ -3,13 +3,17 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.catalog import JOBS
+from dockledger.ml.boosted import fit_boosted
+from dockledger.ml.scoring import MODEL_INPUTS
 from dockledger.operators.features import DAILY_TOTALS, _days_needed_for, repaired_features
 from dockledger.operators.quality import repeated_keys
 from dockledger.runtime.sizing import TASK_BYTES_SETTING, spread_by
@@ -100,6 +104,14 @@ def test_a_key_with_many_versions_is_counted_exactly_in_small_tasks(spark):
         assert_rows(found, [("0", 3_000, 2_000), ("1", 6, 3), *twice])
 
 
+def test_boosted_trees_learn_from_all_rows_in_tasks_of_a_bounded_size(spark):
+    inputs = [f"double(id % 7) AS {name}" for name in MODEL_INPUTS]
+    train = spark.range(0, 600_000, numPartitions=1).selectExpr(*inputs, "int(id % 2) AS label")
+    with mock.patch.object(Pipeline, "fit") as fit:
+        fit_boosted(train)
+    assert task_rows(*fit.call_args.args) == [200_000] * 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
