@@ -123,3 +123,14 @@ def test_boosted_trees_learn_from_all_rows_in_tasks_of_a_bounded_size(spark):
 def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
     with a_task_per_share(spark, messy_dir):
         assert_as_defined(JOBS[name](spark, messy_dir), messy_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_supplier_risk",
+    ],
+)
+def test_a_model_job_builds_its_features_in_many_small_tasks(spark, messy_dir, name):
+    with a_task_per_share(spark, messy_dir):
+        assert JOBS[name](spark, messy_dir).collect()
