@@ -118,6 +118,7 @@ def test_boosted_trees_learn_from_all_rows_in_tasks_of_a_bounded_size(spark):
         "incremental_feature_store",
         "dq_repeated_keys",
         "stream_daily_activity",
+        "reconcile_totals",
     ],
 )
 def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
