@@ -131,6 +131,7 @@ def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
     "name",
     [
         "stream_supplier_risk",
+        "late_model_coefficients",
     ],
 )
 def test_a_model_job_builds_its_features_in_many_small_tasks(spark, messy_dir, name):
