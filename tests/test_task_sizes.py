@@ -136,6 +136,7 @@ def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
         "train_late_model",
         "approx_feature_quantiles",
         "late_model_backtest",
+        "late_model_calibration",
     ],
 )
 def test_a_model_job_builds_its_features_in_many_small_tasks(spark, messy_dir, name):
