@@ -137,6 +137,7 @@ def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
         "approx_feature_quantiles",
         "late_model_backtest",
         "late_model_calibration",
+        "late_model_metrics",
     ],
 )
 def test_a_model_job_builds_its_features_in_many_small_tasks(spark, messy_dir, name):
