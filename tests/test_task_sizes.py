@@ -139,6 +139,7 @@ def test_a_job_in_many_small_tasks_equals_its_sql(spark, messy_dir, name):
         "late_model_calibration",
         "late_model_metrics",
         "late_model_tuning",
+        "supplier_late_models",
     ],
 )
 def test_a_model_job_builds_its_features_in_many_small_tasks(spark, messy_dir, name):
