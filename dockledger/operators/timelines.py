@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.operators.relational import splittable
+from dockledger.runtime.sizing import shuffled_if_large
 
 
 def latest_credible_day(rows: DataFrame, day: str) -> date | None:
@@ -61,4 +62,4 @@ def join_timeline(
     has_begun = F.col("from_day").isNull() | (F.col(day) >= F.col("from_day"))
     has_ended = F.coalesce(F.col(day) >= F.col("until_day"), F.lit(False))
     matches = (F.col(key) == F.col("_timeline_key")) & has_begun & ~has_ended
-    return facts.join(periods, matches, how).drop("_timeline_key")
+    return facts.join(shuffled_if_large(periods), matches, how).drop("_timeline_key")

@@ -69,6 +69,22 @@ def test_a_hot_key_is_split_in_a_join_with_a_timeline(spark, hot_facts, plan_of)
     assert {(row.covering, row.terms) for row in on_one_day} == {(200, 10_000)}
 
 
+def test_a_timeline_that_outgrows_the_broadcast_limit_is_shuffled(spark, hot_facts, plan_of):
+    terms = materialize(hot_facts.selectExpr("key", "day AS start_date", "day + 5 AS end_date"))
+    stored = sum(Path(uri.removeprefix("file://")).stat().st_size for uri in terms.inputFiles())
+    results = []
+    for limit, is_broadcast in ((2 * stored, False), (100 * stored, True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+            joined = join_timeline(hot_facts, term_timeline(terms, ["key"]), "key", "day", "left")
+            results.append(joined.collect())
+            assert ("BroadcastExchange" in plan_of(joined)) == is_broadcast
+    assert_rows(*results)
+    with settings(spark, TINY_SKEW_LIMITS):
+        joined = join_timeline(hot_facts, term_timeline(terms, ["key"]), "key", "day", "left")
+        assert len(joined.collect()) == 30_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_sliced_windows_equal_plain_ones_and_split_a_large_group(spark):
     dice = random.Random(5)
     teams, notes = ["big", "big", "big", None, "small"], [None, "a", "b"]
