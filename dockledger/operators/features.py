@@ -217,6 +217,11 @@ def _days_needed_for(load: DataFrame, stored: DataFrame) -> DataFrame:
 
 def latest_days(features: DataFrame, count: int = 1) -> DataFrame:
     """Each supplier's `count` most recent rows."""
+    if count == 1:
+        # A task then holds one row per supplier, where a window would sort all days that it reads.
+        others = [name for name in features.columns if name != "supplier_id"]
+        latest = [F.max_by(name, "date").alias(name) for name in others]
+        return features.groupBy("supplier_id").agg(*latest).select(*features.columns)
     newest_first = Window.partitionBy("supplier_id").orderBy(F.desc("date"))
     numbered = features.withColumn("recency", F.row_number().over(newest_first))
     return numbered.where(F.col("recency") <= count).drop("recency")

@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 from dockledger.catalog import JOBS
 from dockledger.ml.boosted import fit_boosted
 from dockledger.ml.scoring import MODEL_INPUTS
-from dockledger.operators.features import DAILY_TOTALS, _days_needed_for, repaired_features
+from dockledger.operators.features import (
+    DAILY_TOTALS,
+    _days_needed_for,
+    latest_days,
+    repaired_features,
+)
 from dockledger.operators.quality import repeated_keys
+from dockledger.plans.features import features_of
 from dockledger.runtime.sizing import TASK_BYTES_SETTING, spread_by
 from dockledger.runtime.workspace import materialize
+from dockledger.sources.tables import InputTables
 from tests.support.tables import (
     AS_IF_LARGE,
     assert_as_defined,
@@ -90,6 +97,15 @@ def test_a_load_that_reaches_far_back_is_repaired_in_small_tasks(spark):
         assert_rows(repaired, expected)
 
 
+def test_the_latest_day_is_found_without_sorting_the_history(spark, messy_dir, capsys):
+    features = materialize(features_of(InputTables(spark, messy_dir)))
+    by_date = sorted(features.collect(), key=lambda row: row.date)
+    latest = latest_days(features)
+    assert_rows(latest, {row.supplier_id: tuple(row) for row in by_date}.values())
+    latest.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_a_key_with_many_versions_is_counted_exactly_in_small_tasks(spark):
     nan = float("nan")
     alike = [(1, score) for score in (0.0, -0.0, nan, -nan, None, None)]
