@@ -19,7 +19,7 @@ from dockledger.functions.measures import (
 from dockledger.operators.kpis import lead_time_versions, within_lead_time
 from dockledger.operators.relational import join_lookup, union_all
 from dockledger.runtime.session import empty_table
-from dockledger.runtime.sizing import spread_by
+from dockledger.runtime.sizing import shuffled_if_large, spread_by
 from dockledger.schemas import ORDERS
 
 DAY_KEY = ("supplier_id", "date")
@@ -84,7 +84,7 @@ def daily_totals(events: DataFrame, suppliers: DataFrame) -> DataFrame:
     delivered_by = (F.col("supplier_id") == F.col("known_id")) & F.col("is_delivery")
     versions = F.col("versions")
     return (
-        cells.join(lead_times, delivered_by, "left")
+        cells.join(shuffled_if_large(lead_times, "shuffle_hash"), delivered_by, "left")
         .where(~F.col("is_delivery") | versions.isNotNull())
         .groupBy(*DAY_KEY)
         .agg(

@@ -17,6 +17,8 @@ from dockledger.ml.scoring import MODEL_INPUTS
 from dockledger.operators.features import (
     DAILY_TOTALS,
     _days_needed_for,
+    activity_events,
+    daily_totals,
     latest_days,
     repaired_features,
 )
@@ -97,6 +99,19 @@ def test_a_load_that_reaches_far_back_is_repaired_in_small_tasks(spark):
         assert_rows(repaired, expected)
 
 
+def test_a_task_holds_only_its_own_share_of_many_suppliers(spark, messy_dir, capsys):
+    tables = InputTables(spark, messy_dir)
+    limit = {"spark.sql.autoBroadcastJoinThreshold": str(2 * bytes_of(tables.suppliers))}
+    events = activity_events(tables.orders, tables.shipments)
+    expected = rows_of(daily_totals(events, tables.suppliers))
+    with settings(spark, limit | in_shares(tables.shipments)):
+        totals = daily_totals(events, tables.suppliers)
+        assert_rows(totals, expected)
+        assert totals.rdd.getNumPartitions() >= SHARES
+        totals.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_the_latest_day_is_found_without_sorting_the_history(spark, messy_dir, capsys):
     features = materialize(features_of(InputTables(spark, messy_dir)))
     by_date = sorted(features.collect(), key=lambda row: row.date)
