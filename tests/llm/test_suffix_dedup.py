@@ -52,6 +52,16 @@ def test_worked_example(spark):
     ]
 
 
+def test_a_shared_passage_goes_from_400_bytes_however_many_words_it_has(spark):
+    # The passages are made up for the test. Each has over 50 words.
+    short, long = (" ".join(f"{letter}{n}" for n in range(200)) for letter in "ab")
+    passages = [short[:399], short[:399], long[:400], long[:400]]
+    rows = [(number, f"{number}{passage}{number}") for number, passage in enumerate(passages)]
+    found = drop_repeated_bytes(corpus.documents(spark, rows))
+    counts = found.select("doc_id", "n_bytes", spans.covered("spans"))
+    assert_rows(counts, [(0, 401, 0), (1, 401, 0), (2, 402, 400), (3, 402, 400)])
+
+
 @pytest.mark.parametrize("anchor_bytes", [MAX_ANCHOR_BYTES, 100])
 def test_a_common_phrase_in_varied_surroundings(spark, anchor_bytes):
     dice = random.Random(3)
