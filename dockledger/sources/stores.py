@@ -19,6 +19,7 @@ from dockledger.operators.relational import join_lookup, join_null_safe
 from dockledger.runtime import files
 from dockledger.runtime.manifest import Manifest
 from dockledger.runtime.session import cached, empty_table
+from dockledger.runtime.sizing import in_small_tasks
 
 MAX_PARTS = 16
 MAX_KEY_RANGES = 64
@@ -237,4 +238,6 @@ def checked_load_id(load_id: str) -> str:
 
 def _overwrite(rows: DataFrame, folder: str, scope: str, partitions: Sequence[str]) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partitions).parquet(folder)
+    # A task holds all of its rows at once, to merge them with stored ones and to sort them.
+    with in_small_tasks(rows.sparkSession):
+        writer.partitionBy(*partitions).parquet(folder)

@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest import mock
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from dockledger.operators.quality import repeated_keys
 from dockledger.plans.features import features_of
 from dockledger.runtime.sizing import TASK_BYTES_SETTING, spread_by
 from dockledger.runtime.workspace import materialize
+from dockledger.sources.stores import AppendTable, MergeTable
 from dockledger.sources.tables import InputTables
+from tests.support.faults import data_files
 from tests.support.tables import (
     AS_IF_LARGE,
     assert_as_defined,
@@ -39,6 +42,9 @@ from tests.support.tables import (
 # More than the session's shuffle partitions and the blocks that it cuts files into.
 SHARES = 24
 
+ADVISED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+UNITS_SCHEMA = "item bigint, units bigint, month string"
+
 
 def bytes_of(rows: DataFrame) -> int:
     return sum(Path(uri.removeprefix("file://")).stat().st_size for uri in rows.inputFiles())
@@ -53,6 +59,16 @@ def task_rows(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def file_rows(folder: Path) -> list[int]:
+    """The rows per file. A task writes one file for each month that it holds."""
+    return [pq.read_metadata(path).num_rows for path in data_files(folder)]
+
+
+def units_of_one_month(spark: SparkSession, n_items: int) -> DataFrame:
+    items = spark.range(0, n_items, numPartitions=SHARES)
+    return items.selectExpr("id AS item", "pmod(xxhash64(id), 99) AS units", "'2024-01' AS month")
+
+
 def next_job_id(spark: SparkSession) -> int:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -112,6 +128,55 @@ def test_a_task_holds_only_its_own_share_of_many_suppliers(spark, messy_dir, cap
     assert "BroadcastExchange" not in capsys.readouterr().out
 
 
+def test_a_large_month_is_stored_in_small_tasks(spark, tmp_path):
+    load = units_of_one_month(spark, 24_000)
+    merged = MergeTable(spark, str(tmp_path / "merged"), UNITS_SCHEMA, ["item", "month"], "month")
+    appended = AppendTable(spark, str(tmp_path / "appended"), UNITS_SCHEMA, ["month"])
+    with settings(spark, in_shares(materialize(load))):
+        merged.upsert("first", load)
+        appended.append("first", load)
+    assert max(file_rows(tmp_path)) < 1.5 * 24_000 / SHARES
+    for table in (merged, appended):
+        assert_rows(table.read().select(*load.columns), rows_of(load))
+
+
+def test_a_later_load_is_stored_in_tasks_that_follow_its_own_size(spark, tmp_path):
+    load = units_of_one_month(spark, 24_000)
+    table = MergeTable(spark, str(tmp_path), UNITS_SCHEMA, ["item", "month"], "month")
+    table.upsert("first", load)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": str(SHARES),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    with settings(spark, scaled_down | in_shares(materialize(load))):
+        table.add_totals("backlog", load, lambda sums: sums)
+        table.add_totals("trickle", load.where("item < 10"), lambda sums: sums)
+    assert max(file_rows(tmp_path / "part=1")) < 1.5 * 24_000 / SHARES
+    assert file_rows(tmp_path / "part=2") == [10]
+    expected = load.withColumn("units", F.expr("units * if(item < 10, 3, 2)"))
+    assert_rows(table.read(), rows_of(expected))
+
+
+@pytest.mark.parametrize("chosen", [{}, {ADVISED_BYTES: "1g"}])
+def test_storing_leaves_the_session_as_it_was_even_if_it_fails(spark, tmp_path, chosen):
+    load = units_of_one_month(spark, 10)
+    table = AppendTable(spark, str(tmp_path), UNITS_SCHEMA, ["month"])
+    with settings(spark, chosen):
+        before = spark.conf.getAll
+        table.append("whole", load)
+        assert spark.conf.getAll == before
+        with pytest.raises(Exception, match="on purpose"):
+            table.append("broken", load.where("assert_true(item < 5, 'on purpose') IS NULL"))
+        assert spark.conf.getAll == before
+
+
+def test_storing_keeps_to_a_session_that_asks_for_smaller_tasks(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), UNITS_SCHEMA, ["month"])
+    with settings(spark, {ADVISED_BYTES: "4k"}):
+        table.append("first", units_of_one_month(spark, 24_000))
+    assert max(file_rows(tmp_path)) < 1.5 * 24_000 / SHARES
+
+
 def test_the_latest_day_is_found_without_sorting_the_history(spark, messy_dir, capsys):
     features = materialize(features_of(InputTables(spark, messy_dir)))
     by_date = sorted(features.collect(), key=lambda row: row.date)
