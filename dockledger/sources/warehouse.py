@@ -58,6 +58,8 @@ KPI_VIEWS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 
 OBJECTS = (*(entity.staging_view for entity in ENTITIES), *TABLES, *KPI_VIEWS)
 
+_FACTS_AND_THEIR_STAGING = {*FACT_DAYS, *(TABLES[name][1].staging_view for name in FACT_DAYS)}
+
 _CONTROL_COLUMNS = {
     "fact_order": "order_value",
     "fact_shipment": "qty_delivered",
@@ -182,15 +184,21 @@ class Warehouse:
 
 def control_totals(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> DataFrame:
     """By SQL alone: each object's row count and, for facts and KPIs, the sum of its measure."""
-    measures = [
-        f"SELECT '{name}', '{'table' if name in TABLES else 'view'}', count(*), "
-        f"double(sum({_CONTROL_COLUMNS.get(name, 'NULL')})) FROM {_quoted(schema)}.{name}"
-        for name in OBJECTS
-    ]
-    totals = spark.sql(" UNION ALL ".join(measures))
+    totals = spark.sql(" UNION ALL ".join(_totals_sql(name, _quoted(schema)) for name in OBJECTS))
     return totals.toDF("object_name", "object_kind", "row_count", "control_total")
 
 
+def _totals_sql(name: str, schema: str) -> str:
+    labels = f"'{name}', '{'table' if name in TABLES else 'view'}'"
+    source, measure = f"FROM {schema}.{name}", _CONTROL_COLUMNS.get(name)
+    if name not in _FACTS_AND_THEIR_STAGING:
+        return f"SELECT {labels}, count(*), double(sum({measure or 'NULL'})) {source}"
+    # Spark answers all scalar subqueries on one table from one scan, so a staging view that shows
+    # a fact is counted along with it.
+    total = f"(SELECT sum({measure}) {source})" if measure else "NULL"
+    return f"SELECT {labels}, (SELECT count(*) {source}), double({total})"
+
+
 def _kpi(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     kpi, inputs = KPI_VIEWS[name]
     return kpi(*map(read, inputs))

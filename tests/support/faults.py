@@ -28,19 +28,27 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    """Compute `rows`, and count what the file scans behind them had to decode."""
+def rows_scanned(rows: DataFrame, table: str = "") -> int:
+    """Compute `rows`, and count what the file scans behind them (of one `table`) had to decode."""
+    return sum(
+        node.longMetric("numOutputRows").value()
+        for node in _executed_steps(rows)
+        if node.nodeName().startswith("Scan parquet") and node.nodeName().endswith(table)
+    )
+
+
+def _executed_steps(rows: DataFrame) -> list:
     rows.collect()
-    waiting, scans = [rows._jdf.queryExecution().executedPlan()], {}
+    waiting, steps = [rows._jdf.queryExecution().executedPlan()], {}
     while waiting:
         node = waiting.pop()
-        if node.nodeName().startswith("Scan parquet"):
-            scans[node.id()] = node.longMetric("numOutputRows").value()
-        elif node.nodeName() == "AdaptiveSparkPlan":
+        steps[node.id()] = node
+        if node.nodeName() == "AdaptiveSparkPlan":
             waiting.append(node.executedPlan())
         elif node.nodeName() == "InMemoryTableScan":
             waiting.append(node.relation().cachedPlan())
         elif node.nodeName().endswith("QueryStage"):
             waiting.append(node.plan())
-        waiting += [node.children().apply(index) for index in range(node.children().size())]
-    return sum(scans.values())
+        for below in (node.children(), node.subqueries()):
+            waiting += [below.apply(index) for index in range(below.size())]
+    return list(steps.values())

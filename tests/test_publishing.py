@@ -7,9 +7,12 @@ from unittest import mock
 import pytest
 
 from dockledger.errors import WarehouseMissingError
+from dockledger.incremental.warehouse import add_load
 from dockledger.plans import dashboard, features, kpis, warehouse
 from dockledger.plans.common import as_report
+from dockledger.schemas import ENTITIES
 from dockledger.sources import warehouse as warehouse_module
+from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import Warehouse, control_totals
 from tests.support import messy
 from tests.support.faults import data_files, rows_scanned, stopped_at
@@ -93,6 +96,21 @@ def test_served_loads_equal_full_builds_despite_a_stop(spark, tmp_path):
     assert before.items() < data_files(facts).items()
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_a_served_fact_and_its_staging_view_share_a_scan(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    served = Warehouse(spark, str(tmp_path), "one_scan")
+    add_load(served, "all", InputTables(spark, data_dir).by_entity(*ENTITIES))
+    served.register()
+
+    totals = control_totals(spark.newSession(), served.schema)
+    for fact in warehouse_module.FACT_DAYS:
+        n_kpis = sum(fact in inputs for _, inputs in warehouse_module.KPI_VIEWS.values())
+        n_rows = served.read(fact).count()
+        assert n_rows <= rows_scanned(totals, fact) <= (1 + n_kpis) * n_rows
+    assert_as_defined(totals, data_dir, "build_warehouse")
+
+
 def test_the_dashboard_refuses_a_missing_or_half_built_warehouse(spark, empty_dir, tmp_path):
     with pytest.raises(WarehouseMissingError, match="build_warehouse"):
         dashboard.refresh_dashboard(spark, empty_dir, tmp_path)
