@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockledger.runtime.session import map_concurrently
 from dockledger.runtime.workspace import store
@@ -23,19 +24,31 @@ def add_load(warehouse: Warehouse, load_id: str, load: Mapping[Entity, DataFrame
     def received(entity: Entity) -> str:
         return warehouse.location("received", entity.name)
 
-    def write(name: str) -> str:
+    def location(name: str) -> str:
+        return warehouse.location("loaded" if name in FACT_DAYS else generation, name)
+
+    def append_fact(name: str, rows: DataFrame) -> AppendTable:
+        rows = table_from(name, rows)
+        fact = AppendTable(spark, location(name), rows.schema.toDDL(), ["year_month"])
+        fact.append(load_id, rows)
+        return fact
+
+    def renew_dimension(name: str, rows: DataFrame) -> None:
+        folder = received(TABLES[name][1])
+        store(rows, f"{folder}/{own_folder}")
+        store(table_from(name, spark.read.schema(rows.schema).parquet(folder)), location(name))
+
+    def write(name: str) -> None:
         _, entity = TABLES[name]
-        if name in FACT_DAYS:
-            rows, location = table_from(name, load[entity]), warehouse.location("loaded", name)
-            AppendTable(spark, location, rows.schema.toDDL(), ["year_month"]).append(load_id, rows)
-            return location
-        needed = load[entity].select(*entity.columns)
+        if name not in FACT_DAYS:
+            renew_dimension(name, load[entity].select(*entity.columns))
+            return
+        fact = append_fact(name, load[entity])
         if entity is ORDERS:
-            needed = needed.select("order_date").distinct()
-        store(needed, f"{received(entity)}/{own_folder}")
-        so_far = spark.read.schema(needed.schema).parquet(received(entity))
-        store(table_from(name, so_far), warehouse.location(generation, name))
-        return warehouse.location(generation, name)
+            # Picking a load out of its source may read all of that; its stored files hold only it.
+            added = fact.read().where(F.col("load_id") == load_id)
+            renew_dimension("dim_date", added.select("order_date").distinct())
 
-    locations = dict(zip(TABLES, map_concurrently(spark, write, TABLES), strict=True))
+    map_concurrently(spark, write, [name for name in TABLES if name != "dim_date"])
+    locations = {name: location(name) for name in TABLES}
     warehouse.publish(locations, {entity: received(entity) for entity in (SUPPLIERS, CONTRACTS)})

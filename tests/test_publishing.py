@@ -1,16 +1,17 @@
 """The warehouse, the dashboard tables and the CSV exports, as their users meet them."""
 
 import csv
-from datetime import datetime
+from datetime import date, datetime
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockledger.errors import WarehouseMissingError
 from dockledger.incremental.warehouse import add_load
 from dockledger.plans import dashboard, features, kpis, warehouse
 from dockledger.plans.common import as_report
-from dockledger.schemas import ENTITIES
+from dockledger.schemas import ENTITIES, ORDERS
 from dockledger.sources import warehouse as warehouse_module
 from dockledger.sources.tables import InputTables
 from dockledger.sources.warehouse import Warehouse, control_totals
@@ -21,6 +22,7 @@ from tests.support.tables import (
     assert_as_defined,
     assert_rows,
     defined,
+    frame,
     rows_of,
     settings,
     write_tables,
@@ -111,6 +113,27 @@ def test_a_served_fact_and_its_staging_view_share_a_scan(spark, request, tmp_pat
     assert_as_defined(totals, data_dir, "build_warehouse")
 
 
+def test_a_load_is_read_once_for_the_order_fact_and_the_calendar(spark, empty_dir, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        n_read.add(1)
+        return True
+
+    served, others = Warehouse(spark, str(tmp_path)), InputTables(spark, empty_dir)
+    for load_id, days, calendar in [
+        ("empty", [], []),
+        ("07", [5, 5, None, 6], [5, 6]),
+        ("7", [3], [3, 4, 5, 6]),
+    ]:
+        rows = [(1, None, day and date(2024, 1, day), None, None, None) for day in days]
+        orders, n_read.value = frame(spark, rows, ORDERS.schema).where(counted("order_id")), 0
+        add_load(served, load_id, others.by_entity(*ENTITIES) | {ORDERS: orders})
+        assert n_read.value == len(days)
+        assert_rows(served.read("dim_date").select(F.day("date")), zip(calendar))
+
+
 def test_the_dashboard_refuses_a_missing_or_half_built_warehouse(spark, empty_dir, tmp_path):
     with pytest.raises(WarehouseMissingError, match="build_warehouse"):
         dashboard.refresh_dashboard(spark, empty_dir, tmp_path)
