incremental_feature_store: order the first load before adding features

Symptom: the first load shuffled its daily totals to merge them with an empty table, then shuffled the finished features again to store them in supplier order.
Evidence: on 0.08 GB these two shuffles wrote 64 and 111 of 637 MB, and sampling for the sort ran all windows twice.
Fix: a first load deals its narrow totals out by supplier range, which serves both the windows and the sorted write. Files still hold separate ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 981 s, shuffle 6.47 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.86 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4879 -> 3754 s, shuffle 39.34 -> 29.35 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 11.17 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1160 -> 908 s, shuffle 5.75 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.75 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -8,6 +8,7 @@ from dockledger.ml.scoring import RiskModel, score
 from dockledger.operators import features
 from dockledger.operators.features import DAILY_TOTALS, DAY_KEY, ROLLING_MEANS, ROLLING_ROWS
 from dockledger.operators.relational import union_all
+from dockledger.runtime.sizing import spread_in_order
 from dockledger.sources.stores import MergeTable
 
 _DAY_SCHEMA = (
@@ -62,9 +63,16 @@ class FeatureStore:
         self, load_id: str, orders: DataFrame, shipments: DataFrame, *catch_up: DataFrame
     ) -> None:
         """Add a load, and any further `daily_totals` that earlier loads could not yet count."""
+        is_whole_history = self._table.is_new() and not catch_up
 
         def combine(stored: DataFrame, load: DataFrame) -> DataFrame:
-            return features.repaired_features(stored, load).withColumn("load_id", F.lit(load_id))
+            if is_whole_history:
+                # The windows and the table's order share one shuffle, made before the rows widen.
+                days = spread_in_order(load, "supplier_id")
+                changed = features.with_features(days).withColumn("is_new", F.lit(True))
+            else:
+                changed = features.repaired_features(stored, load)
+            return changed.withColumn("load_id", F.lit(load_id))
 
         totals = features.daily_totals(features.activity_events(orders, shipments), self._suppliers)
         self._table.merge(load_id, union_all([totals, *catch_up]), combine, on=["supplier_id"])

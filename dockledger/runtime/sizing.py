@@ -34,6 +34,19 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def spread_in_order(rows: DataFrame, key: str) -> DataFrame:
+    """Like `spread_by`, but each task gets a range of `key`, so a sort by it needs no shuffle.
+
+    To find the ranges, Spark runs the last stage behind `rows` one more time.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(_source_bytes(rows) / _task_bytes(spark))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(spark.sparkContext.defaultParallelism, partitions):
+        return rows.repartitionByRange(key)
+    return rows.repartitionByRange(tasks, key)
+
+
 @contextmanager
 def in_small_tasks(spark: SparkSession) -> Iterator[None]:
     """Have adaptive execution cut the shuffles inside the block into a few megabytes a task.

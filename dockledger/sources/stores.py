@@ -112,6 +112,10 @@ class MergeTable:
         """The current rows; if given, only `where` their key matches and is one of `keys`."""
         return self._read(self._state()["parts"], where, keys)
 
+    def is_new(self) -> bool:
+        """Whether the table still awaits its first load."""
+        return not self._state()["parts"]
+
     def has(self, load_id: str) -> bool:
         """Whether the load was applied. The latest one may still lack its marker file."""
         is_latest = self._state()["last_load"] == load_id

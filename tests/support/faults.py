@@ -37,6 +37,15 @@ def rows_scanned(rows: DataFrame, table: str = "") -> int:
     )
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and count the rows written by the shuffles that carry `column`."""
+    return sum(
+        node.longMetric("shuffleRecordsWritten").value()
+        for node in _executed_steps(rows)
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+    )
+
+
 def _executed_steps(rows: DataFrame) -> list:
     rows.collect()
     waiting, steps = [rows._jdf.queryExecution().executedPlan()], {}

@@ -6,6 +6,7 @@ from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -16,15 +17,18 @@ from dockledger.incremental.features import FeatureStore
 from dockledger.incremental.kpis import MonthlyOnTime
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
+from dockledger.operators.features import delivery_totals
 from dockledger.plans import incremental
 from dockledger.plans.common import as_report
 from dockledger.runtime.workspace import materialize
 from dockledger.schemas import ORDERS, SHIPMENTS, SUPPLIERS
+from dockledger.sources import stores
 from dockledger.sources.stores import AppendTable, MergeTable
 from dockledger.sources.tables import InputTables
 from tests.support import messy
-from tests.support.faults import data_files, rows_scanned, stopped_at
+from tests.support.faults import data_files, rows_scanned, rows_shuffled, stopped_at
 from tests.support.tables import (
+    AS_IF_LARGE,
     assert_as_defined,
     assert_rows,
     defined,
@@ -122,6 +126,59 @@ def test_a_load_of_ten_rows_reads_a_small_part_of_a_large_table(spark, tmp_path,
     assert 10 <= sum(scanned) <= size / 20
 
 
+@pytest.fixture(scope="module")
+def order_history(spark):
+    """An order from each of 400 suppliers on each of the 100 days up to 2024-01-01."""
+    orders = spark.range(40_000).selectExpr(
+        "id % 400 AS supplier_id",
+        "date'2024-01-01' - int(id / 400) AS order_date",
+        "id % 7 AS qty_ordered",
+    )
+    return materialize(orders.to(ORDERS.loaded_schema))
+
+
+def days_shuffled(store, load_id, orders, shipments):
+    """Apply a load, and count the supplier days that were shuffled to write it."""
+    counts, overwrite = [], stores._overwrite
+
+    def count_and_write(rows, *where):
+        counts.append(rows_shuffled(rows, "deliveries"))
+        overwrite(rows, *where)
+
+    with mock.patch.object(stores, "_overwrite", count_and_write):
+        store.apply(load_id, orders, shipments)
+    return sum(counts)
+
+
+def test_first_features_are_stored_in_order_by_one_shuffle(
+    spark, order_history, empty_dir, tmp_path
+):
+    none = InputTables(spark, empty_dir)
+    store = FeatureStore(none.suppliers, str(tmp_path))
+    with settings(spark, AS_IF_LARGE):
+        assert days_shuffled(store, "history", order_history, none.shipments) == 40_000
+
+    by_file = spark.read.parquet(str(tmp_path / "part=0")).groupBy("_metadata.file_name")
+    spans = [row[1:] for row in rows_of(by_file.agg(F.min("supplier_id"), F.max("supplier_id")))]
+    assert len(spans) > 1 and all(one[1] < other[0] for one, other in pairwise(sorted(spans)))
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_feature_loads_too_large_to_broadcast_equal_their_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    with settings(spark, AS_IF_LARGE):
+        result = incremental.incremental_feature_store(spark, data_dir)
+        assert_as_defined(result, data_dir, "incremental_feature_store")
+
+
+def test_further_totals_are_added_to_a_first_feature_load(spark, messy_dir, tmp_path):
+    tables = InputTables(spark, messy_dir)
+    store = FeatureStore(tables.suppliers, str(tmp_path))
+    deliveries = delivery_totals(tables.shipments, tables.suppliers)
+    store.apply("first", tables.orders, tables.shipments.limit(0), deliveries)
+    assert_as_defined(as_report(store.read()), messy_dir, "build_feature_store")
+
+
 def test_months_close_on_what_had_been_received_and_only_once(spark, messy_dir, tmp_path):
     def figures(data_dir):
         return {row[:3]: row[3] for row in rows_of(defined(data_dir, "monthly_kpi_figures"))}
