incremental_feature_store: shuffle the snapshot once for a large load

Symptom: when a load had too many suppliers to broadcast, the stored days were shuffled twice in a row by supplier.
Evidence: on 0.08 GB, the table wrote 57 MB to pick the load's suppliers, and the repair 51 MB more to join them again.
Fix: a lone snapshot is matched beforehand only if Spark broadcasts the keys; otherwise the repair's own join picks the rows. Small loads and tables with several parts keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1130 -> 981 s, shuffle 6.47 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.86 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4879 -> 3754 s, shuffle 39.34 -> 29.35 GB, spill 0.00 -> 0.00 GB, read 11.20 -> 11.17 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1160 -> 908 s, shuffle 5.75 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.75 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -80,6 +80,12 @@ def shuffled_if_large(lookup: DataFrame, join_hint: str = "merge") -> DataFrame:
     return lookup.hint(join_hint) if is_large else lookup
 
 
+def is_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark expects `lookup` to be so small that the other side of a join stays put."""
+    expected = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(expected)) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
 

@@ -19,7 +19,7 @@ from dockledger.operators.relational import join_lookup, join_null_safe
 from dockledger.runtime import files
 from dockledger.runtime.manifest import Manifest
 from dockledger.runtime.session import cached, empty_table
-from dockledger.runtime.sizing import in_small_tasks
+from dockledger.runtime.sizing import in_small_tasks, is_broadcast
 
 MAX_PARTS = 16
 MAX_KEY_RANGES = 64
@@ -153,10 +153,14 @@ class MergeTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         on: Sequence[str] | None = None,
     ) -> None:
-        """Upsert `combine(stored, load)`, given the stored rows that match the load `on` keys."""
+        """Upsert `combine(stored, load)`, given the stored rows that have the load's keys.
+
+        To match `on` a part of the key, `combine` must join on it too, as it may get further rows.
+        """
         if self.has(load_id):
             return
-        if not self._state()["parts"]:
+        parts = self._state()["parts"]
+        if not parts:
             self.upsert(load_id, combine(self.read(), load))
             return
         with cached(load):
@@ -166,8 +170,12 @@ class MergeTable:
             touched = in_partitions_of(load, self._partition) if self._partition else F.lit(True)
             if self._sorted_by:
                 touched &= in_ranges_of(load, self._sorted_by)
-            stored = self.read(touched, load.select(*on or self._keys).distinct())
-            self.upsert(load_id, combine(stored, load))
+            keys = load.select(*on or self._keys).distinct()
+            if on and len(parts) == 1 and not is_broadcast(keys):
+                # Matching here would shuffle the snapshot, only for `combine` to do so again. With
+                # more parts it is kept, as it also thins the join that finds the current rows.
+                keys = None
+            self.upsert(load_id, combine(self.read(touched, keys), load))
 
     def add_totals(
         self, load_id: str, totals: DataFrame, derive: Callable[[DataFrame], DataFrame]

@@ -17,7 +17,7 @@ from dockledger.incremental.features import FeatureStore
 from dockledger.incremental.kpis import MonthlyOnTime
 from dockledger.incremental.orders import MonthlyOrderFact
 from dockledger.incremental.records import CurrentShipments, SupplierHistory
-from dockledger.operators.features import delivery_totals
+from dockledger.operators.features import delivery_totals, supplier_features
 from dockledger.plans import incremental
 from dockledger.plans.common import as_report
 from dockledger.runtime.workspace import materialize
@@ -163,6 +163,23 @@ def test_first_features_are_stored_in_order_by_one_shuffle(
     assert len(spans) > 1 and all(one[1] < other[0] for one, other in pairwise(sorted(spans)))
 
 
+@pytest.mark.parametrize(("chosen", "stored_days"), [(AS_IF_LARGE, 40_000), ({}, 20_000)])
+def test_a_later_feature_load_shuffles_the_snapshot_once_at_most(
+    spark, order_history, empty_dir, tmp_path, chosen, stored_days
+):
+    none = InputTables(spark, empty_dir)
+    store = FeatureStore(none.suppliers, str(tmp_path))
+    store.apply("history", order_history, none.shipments)
+    late = order_history.where("order_date = '2024-01-01' AND supplier_id % 2 = 0")
+    with settings(spark, chosen):
+        shuffled = days_shuffled(store, "late", late, none.shipments)
+
+    # Per supplier, 14 stored days and the late one are summed, and 8 changed rows are sorted.
+    assert shuffled <= stored_days + 200 * (15 + 8)
+    at_once = supplier_features(order_history.union(late), none.shipments, none.suppliers)
+    assert_rows(store.read(), rows_of(at_once))
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
 def test_feature_loads_too_large_to_broadcast_equal_their_sql(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
