@@ -1,5 +1,7 @@
 """Matching shipments to their own orders: what was received, what is owed, and what left when."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,19 @@ SHIPMENT_PRECEDENCE = (
 )
 
 
-def latest_shipments(shipments: DataFrame) -> DataFrame:
-    """The last report of each shipment, so deliveries and corrections replace dispatch notices."""
+def latest_shipments(
+    shipments: DataFrame, columns: Sequence[str] | None = None, hash_ids: bool = True
+) -> DataFrame:
+    """The last report of each shipment, so deliveries and corrections replace dispatch notices.
+
+    If only some `columns` are wanted, ties that cannot change them are left unbroken. For the
+    price of `hash_ids`, see `greatest_per_key`.
+    """
+    columns = columns or SHIPMENTS.loaded_schema.fieldNames()
+    last = max((i for i, name in enumerate(SHIPMENT_PRECEDENCE) if name in columns), default=0)
     identified = shipments.where(F.col("shipment_id").isNotNull())
-    latest = greatest_per_key(identified, ["shipment_id"], SHIPMENT_PRECEDENCE)
-    return latest.select(*SHIPMENTS.loaded_schema.fieldNames())
+    ranking = SHIPMENT_PRECEDENCE[: last + 1]
+    return greatest_per_key(identified, ["shipment_id"], ranking, hash_ids).select(*columns)
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
@@ -44,7 +54,9 @@ def _live_orders(orders: DataFrame) -> DataFrame:
 
 def _receipts(shipments: DataFrame) -> DataFrame:
     needed = ["order_id", "delivered_date", "qty_delivered"]
-    return latest_shipments(shipments).dropna(subset=needed)
+    # A shipment has few reports, so nearly every row is shuffled and its width counts most.
+    latest = latest_shipments(shipments, [*needed, "shipped_date"], hash_ids=False)
+    return latest.dropna(subset=needed)
 
 
 def order_fulfilment(orders: DataFrame, shipments: DataFrame) -> DataFrame:

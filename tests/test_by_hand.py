@@ -135,6 +135,21 @@ def test_an_order_is_complete_on_the_first_whole_day_that_fills_it(run):
     )
 
 
+def test_tied_reports_of_a_shipment_count_once_and_for_the_winning_order(run):
+    orders = table("order_id qty_ordered", (1, 5), (2, 5))
+    shipments = table(
+        "shipment_id delivered_date qty_delivered defect_units shipped_date order_id supplier_id",
+        *[("a", jan(5), 1, 0, None, 1, 5), ("a", jan(5), 1, None, jan(1), 2, 5)],
+        *[("b", jan(6), 4, 0, jan(2), 1, 5), ("b", jan(6), 4, 0, jan(1), 2, 5)],
+        *[("c", jan(7), 2, 0, jan(1), 2, None), ("c", jan(7), 2, 0, jan(1), None, 9)],
+        *[("", jan(8), 1, 0, jan(1), 2, supplier) for supplier in (None, 5, 5, 6)],
+        (None, jan(9), 9, 0, jan(1), 2, 5),
+    )
+    found = run("order_fulfilment", purchase_orders=orders, shipments=shipments)
+    expected = [(1, 5, 5, "complete", jan(6)), (2, 5, 3, "partial", None)]
+    assert_rows(found.drop("supplier_id", "order_date"), expected)
+
+
 def test_a_return_reopens_an_order_that_was_filled_on_the_last_day(run):
     month_end = date(2024, 2, 29)
     expected = [(5, month_end, 1, 3, 29), (None, month_end, 1, 7, 20)]

@@ -19,7 +19,7 @@ from dockledger.operators import components
 from dockledger.operators.ordering import SLICE, SlicedWindow, with_shared_rank
 from dockledger.operators.relational import join_lookup
 from dockledger.operators.timelines import join_timeline, term_timeline
-from dockledger.plans import features, kpis
+from dockledger.plans import deliveries, features, kpis
 from dockledger.runtime.workspace import materialize, shared_folder, working_tables
 from dockledger.sources.tables import InputTables
 from tests.support.tables import AS_IF_LARGE, assert_rows, frame, rows_of, settings
@@ -155,6 +155,14 @@ def test_features_shuffle_the_facts_once_and_their_totals_once(spark, tiny_dir,
     assert len(re.findall(r"\(\d+\) Window\b", plan)) == 1
 
 
+def test_fulfilment_shuffles_only_what_decides_between_reports(spark, messy_dir, plan_of):
+    plan = plan_of(deliveries.order_fulfilment(spark, messy_dir))
+    assert re.search(r"hashpartitioning\(shipment_id#\d+, \d+\)", plan)
+    assert "supplier_id" not in re.search(r"ReadSchema: struct<shipment_id.*", plan)[0]
+    # A hot shipment or order is still reduced before it is shuffled.
+    assert "partial_max(struct(loaded_at" in plan and "partial_sum(qty_delivered" in plan
+
+
 def session_stub(master, setting=None):
     context = mock.Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
