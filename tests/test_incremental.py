@@ -137,12 +137,12 @@ def order_history(spark):
     return materialize(orders.to(ORDERS.loaded_schema))
 
 
-def days_shuffled(store, load_id, orders, shipments):
-    """Apply a load, and count the supplier days that were shuffled to write it."""
+def days_shuffled(store, load_id, orders, shipments, column="deliveries"):
+    """Apply a load, and count the supplier days that were shuffled with `column` to write it."""
     counts, overwrite = [], stores._overwrite
 
     def count_and_write(rows, *where):
-        counts.append(rows_shuffled(rows, "deliveries"))
+        counts.append(rows_shuffled(rows, column))
         overwrite(rows, *where)
 
     with mock.patch.object(stores, "_overwrite", count_and_write):
@@ -157,6 +157,8 @@ def test_first_features_are_stored_in_order_by_one_shuffle(
     store = FeatureStore(none.suppliers, str(tmp_path))
     with settings(spark, AS_IF_LARGE):
         assert days_shuffled(store, "history", order_history, none.shipments) == 40_000
+        again = FeatureStore(none.suppliers, str(tmp_path / "again"))
+        assert days_shuffled(again, "history", order_history, none.shipments, "roll_fill_7") == 0
 
     by_file = spark.read.parquet(str(tmp_path / "part=0")).groupBy("_metadata.file_name")
     spans = [row[1:] for row in rows_of(by_file.agg(F.min("supplier_id"), F.max("supplier_id")))]
